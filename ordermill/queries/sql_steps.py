@@ -113,7 +113,7 @@ prepared AS (
                '"order_id":' || to_json(order_id), '"customer_id":' || to_json(customer_id),
                '"product_id":' || to_json(product_id), '"order_date":' || to_json(order_date),
                '"quantity":' || quantity,
-               '"unit_price":' || if(isfinite(unit_price), '', '"') || unit_price
+               '"unit_price":' || if(isfinite(unit_price), '', '"') || to_json(unit_price)
                                || if(isfinite(unit_price), '', '"'),
                '"order_status":' || to_json(order_status)) || '}}' AS raw_record
     FROM cleaned

@@ -51,7 +51,8 @@ def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
         partial(restore_files, folder=source),
         partial(bronze_stream, source, bronze, FIRST_RUN, lake.path("progress", "bronze")),
     )
-    return bronze.read().select(*RAW_ORDERS.names, "source_file_name", "load_date", "corrupt_record")
+    stored = bronze.read_or_empty()
+    return stored.select(*RAW_ORDERS.names, "source_file_name", "load_date", "corrupt_record")
 
 
 STREAM_RAW_TO_BRONZE_SQL = f"""WITH {sql.INGESTED}
@@ -66,7 +67,7 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     progress = lake.path("progress", "silver")
     writer = partial(silver_stream, orders, products, lake.silver, FIRST_RUN, progress)
     _feed(bronze_orders(spark, folder), orders.append, writer)
-    return lake.silver.curated.read()
+    return lake.silver.curated.read_or_empty()
 
 
 STREAM_BRONZE_TO_SILVER_SQL = f"WITH {sql.SILVER} FROM curated"

@@ -88,6 +88,8 @@ class Table:
         """One row per data file, with its partition value, ``path`` and ``length`` in bytes."""
         schema = StructType.fromDDL(_FILE_LISTING).add(self.schema[self.partition])
         listing = _load(self.spark, self.path, self.spark.read.format("binaryFile").schema(schema))
+        if not listing.inputFiles():
+            listing = no_rows(self.spark, schema.toNullable())
         return listing.select(self.partition, "path", "length")
 
     def holds(self, values: Collection) -> Column:

@@ -1,4 +1,4 @@
-"""Text cleaning. Only U+0020 counts as a space: a tab or a no-break space is a value."""
+"""Text cleaning. In a field only U+0020 is a space: a tab or a no-break space is a value."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def is_filled(name: str) -> Column:
     return F.col(name).isNotNull() & (F.trim(name) != "")
 
 
+def has_content(line: str) -> Column:
+    """Whether a delivered line holds more than ASCII white space, tabs included."""
+    return F.col(line).rlike(r"\S")
+
+
 def blank_to_null(name: str) -> Column:
     """Null for empty or all-space text. Other values keep their padding."""
     return F.when(is_filled(name), F.col(name))

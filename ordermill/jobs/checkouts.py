@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ordermill import schemas
-from ordermill.operators.flatten import flatten
 from ordermill.operators.rules import accepted, refused
+from ordermill.plans.checkouts import checkout_lines
 from ordermill.plans.orders import classify_fields, derive_measures, raw_record
 from ordermill.plans.products import enrich
 from ordermill.plans.sales import gold_rows
@@ -22,17 +22,6 @@ REJECTED_LINES = schemas.declare(
 )
 
 
-def flatten_checkouts(checkouts: DataFrame) -> DataFrame:
-    """One uncleaned row per basket entry; a checkout without entries keeps one row."""
-    return flatten(checkouts, expand={"basket": "entry_no"})
-
-
-def checkout_lines(checkouts: DataFrame) -> DataFrame:
-    """The basket entries of the distinct checkouts, with the order feed's column names."""
-    entries = flatten_checkouts(checkouts.distinct()).dropna(subset="entry_no")
-    return entries.toDF(*(name.removeprefix("basket_") for name in entries.columns))
-
-
 def publish_checkouts(
     checkouts: DataFrame, products: DataFrame, sales: Table, rejected: Table
 ) -> None:

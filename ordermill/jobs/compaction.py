@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
 from ordermill.operators.skew import salt
+from ordermill.schemas import INT, declare
+from ordermill.sources.frames import small_frame
 from ordermill.sources.table import Table
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
@@ -35,19 +37,18 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     if not wanted:
         return
     table = table.as_stored()
-    first_tasks = accumulate(wanted.values(), initial=0)
-    shares = F.create_map(
-        *(
-            entry
-            for (value, files), first in zip(wanted.items(), first_tasks)
-            for entry in (F.array(F.lit(value)), F.array(F.lit(first), F.lit(files)))
-        )
+    # Each partition gets a run of consecutive tasks, one for each of its files.
+    shares = small_frame(
+        table.spark,
+        zip(wanted, wanted.values(), accumulate(wanted.values(), initial=0)),
+        declare(_value=table.schema[table.partition].dataType, _files=INT, _first_task=INT),
     )
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
-        share = shares[F.array(table.partition)]
-        task = share[0] + salt([quoted(name) for name in rows.columns], share[1])
-        placed = rows.withColumn("_task", task.cast("int"))
+        columns = [quoted(name) for name in rows.columns]
+        task = F.col("_first_task") + salt(columns, F.col("_files"))
+        placed = rows.join(shares, F.col(table.partition).eqNullSafe(F.col("_value")))
+        placed = placed.select(*columns, task.cast("int").alias("_task"))
         return placed.repartitionById(sum(wanted.values()), "_task").drop("_task")
 
     table.rewrite_partitions(table.read().where(table.holds(wanted)), one_task_per_file)

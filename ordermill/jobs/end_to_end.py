@@ -4,14 +4,26 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ordermill.jobs.gold import publish
+from ordermill.functions.columns import is_among
+from ordermill.jobs.gold import republish, restate_dates
 from ordermill.jobs.ingest import ingest_feeds
-from ordermill.jobs.silver import build_silver
-from ordermill.schemas import FEEDS, INT
+from ordermill.jobs.silver import Loads, build_silver, merge_loads
+from ordermill.operators.joins import lookup, stack
+from ordermill.plans.lineage import load_order
+from ordermill.plans.orders import derive_measures, sound_orders
+from ordermill.plans.products import product_master
+from ordermill.schemas import FEEDS, INT, LONG, TEXT, declare
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Lake
+from ordermill.sources.ledger import Ledger
+
+# The bronze loads that silver and gold reflect. Bronze only grows, so a load with as many rows as
+# before is unchanged, even if it has been compacted since.
+_REFLECTED_LOADS = declare(feed=TEXT, load=TEXT, rows=LONG)
 
 
 def ingest_lake(lake: Lake, run_id: str, **options: object) -> None:
@@ -35,7 +47,59 @@ def rebuild_lake(
     """
     lake = Lake(spark, root, count_type)
     ingest_lake(lake, run_id, clock=clock, only_new=True)
-    tables = (*map(lake.bronze, FEEDS), *lake.silver)
-    silver = build_silver(spark, *(table.path for table in tables), run_id)
-    publish(silver.curated.read(), lake.gold, whole=True)
+    _rebuild(lake, run_id)
     return lake
+
+
+def refresh_lake(
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    *,
+    clock: datetime | None = None,
+    count_type: DataType = INT,
+) -> Lake:
+    """The daily run: ends with the tables of ``rebuild_lake``, but redoes only what has changed.
+
+    Silver is rewritten for the order loads that have new files, and for older loads that ordered
+    a newly listed product. Gold is restated for the order dates in those loads. All of that is
+    worked out from bronze and noted as done last, so after a stop it is enough to run again.
+    """
+    lake = Lake(spark, root, count_type)
+    ingest_lake(lake, run_id, clock=clock, only_new=True)
+    ledger = Ledger(lake.silver.curated, _REFLECTED_LOADS)
+    if not ledger.exists():
+        _rebuild(lake, run_id)
+    elif changed := ledger.pending(_load_sizes(lake)).collect():
+        loads = ({note.load or None for note in changed if note.feed == feed} for feed in FEEDS)
+        _update(lake, run_id, *loads)
+        ledger.record(changed)
+    return lake
+
+
+def _load_sizes(lake: Lake) -> DataFrame:
+    """One row per bronze load, counted from the files' footers."""
+    rows = (lake.bronze(feed).read().select(F.lit(feed), load_order()) for feed in FEEDS)
+    loads = stack(*(each.toDF("feed", "load") for each in rows)).groupBy("feed", "load")
+    return loads.agg(F.count("*").alias("rows"))
+
+
+def _rebuild(lake: Lake, run_id: str) -> None:
+    loads = _load_sizes(lake).collect()
+    tables = (*map(lake.bronze, FEEDS), *lake.silver)
+    silver = build_silver(lake.spark, *(table.path for table in tables), run_id)
+    republish(silver.curated.read(), lake.gold, unique=True)
+    Ledger(silver.curated, _REFLECTED_LOADS).record(loads)
+
+
+def _update(lake: Lake, run_id: str, order_loads: Loads, product_loads: Loads) -> None:
+    orders, products = (lake.bronze(feed).read() for feed in FEEDS)
+    loads = set(order_loads)
+    if product_loads:
+        listed = product_master(products).where(is_among("load_date", product_loads))
+        older = orders.where(~is_among("load_date", loads))
+        loads |= distinct_values(lookup(older, listed, "product_id", how="left_semi"), "load_date")
+    if written := merge_loads(orders, products, lake.silver, loads, run_id):
+        sound = derive_measures(sound_orders(orders.where(is_among("load_date", written))))
+        dates = distinct_values(sound, "order_date")
+        restate_dates(lake.silver.curated.read(), lake.gold, dates, unique=True)

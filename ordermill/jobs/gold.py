@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -14,8 +14,9 @@ from ordermill.functions.columns import is_among
 from ordermill.plans.sales import gold_rows, net_sales, sales_rows
 from ordermill.schemas import CURATED_ORDERS, INT
 from ordermill.session import described_as, run_together
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Gold
-from ordermill.sources.table import Table, distinct_values
+from ordermill.sources.table import Table
 
 
 def build_gold(
@@ -37,15 +38,17 @@ def build_gold(
     return gold
 
 
-def publish(curated: DataFrame, gold: Gold, *, whole: bool = False) -> None:
-    """Replace the order dates that have sales in ``curated``.
+def publish(curated: DataFrame, gold: Gold) -> None:
+    """Replace the order dates that have sales in ``curated``; other stored dates stay.
 
-    Other stored dates stay, unless ``whole`` is set. Pass every row of a date, from all loads,
-    or that date is replaced by a partial total.
+    Pass every row of a date, from all loads, or that date is replaced by a partial total.
     """
-    write = Table.replace if whole else Table.replace_partitions
-    writes = (partial(write, table, gold_rows(curated, table.schema)) for table in gold)
-    run_together(curated.sparkSession, *writes)
+    _store(curated, gold, Table.replace_partitions)
+
+
+def republish(curated: DataFrame, gold: Gold, *, unique: bool = False) -> None:
+    """Replace both gold tables whole. Set ``unique`` if no order id can occur twice."""
+    _store(curated, gold, Table.replace, unique)
 
 
 def restate_arrivals(curated: DataFrame, arrived: DataFrame, gold: Gold) -> set[date]:
@@ -55,9 +58,11 @@ def restate_arrivals(curated: DataFrame, arrived: DataFrame, gold: Gold) -> set[
     return dates
 
 
-def restate_dates(curated: DataFrame, gold: Gold, dates: Collection[date]) -> None:
+def restate_dates(
+    curated: DataFrame, gold: Gold, dates: Collection[date], *, unique: bool = False
+) -> None:
     """Rebuild the given order dates, removing those that no longer have sales."""
-    _rebuild(curated, gold, is_among("order_date", dates))
+    _rebuild(curated, gold, is_among("order_date", dates), unique)
 
 
 def backfill(curated: DataFrame, gold: Gold, first_date: date, last_date: date) -> None:
@@ -67,12 +72,18 @@ def backfill(curated: DataFrame, gold: Gold, first_date: date, last_date: date)
     _rebuild(curated, gold, F.col("order_date").between(first_date, last_date))
 
 
-def _rebuild(curated: DataFrame, gold: Gold, is_chosen: Column) -> None:
-    chosen = sales_rows(curated).where(is_chosen)
-    publish(chosen, gold)
-    is_stale = is_chosen & ~is_among("order_date", distinct_values(chosen, "order_date"))
-    for table in gold:
-        table.clear_partitions(is_stale)
+def _rebuild(curated: DataFrame, gold: Gold, is_chosen: Column, unique: bool = False) -> None:
+    chosen = curated.where(is_chosen)
+    _store(chosen, gold, lambda to, rows: to.replace_where(is_chosen, rows), unique)
+
+
+def _store(
+    curated: DataFrame, gold: Gold, write: Callable[[Table, DataFrame], None], unique: bool = False
+) -> None:
+    def store(table: Table) -> None:
+        write(table, gold_rows(curated, table.schema, unique=unique))
+
+    run_together(curated.sparkSession, *(partial(store, table) for table in gold))
 
 
 def refresh_net_sales(orders: DataFrame, products: DataFrame, table: Table) -> None:

@@ -15,7 +15,7 @@ from ordermill.session import run_together
 from ordermill.sources.lake import bronze_table
 from ordermill.sources.ledger import Ledger
 from ordermill.sources.lines import list_files, read_lines
-from ordermill.sources.table import Table
+from ordermill.sources.table import Table, unshuffled
 
 _ADDED_COLUMNS = (*schemas.LINEAGE.names, *schemas.INGEST_AUDIT.names)
 _INGESTED_FILES = schemas.declare(source_file_uri=schemas.TEXT)
@@ -56,9 +56,8 @@ def source_fields(bronze: Table) -> StructType:
 
 
 def ingest_files(source: str, bronze: Table, run: IngestRun) -> None:
-    """Append every file below ``source`` to one bronze table."""
-    lines = read_lines(bronze.spark, source)
-    bronze.append(run.stamp(parse_records(lines, source_fields(bronze))))
+    """Append every file below ``source`` to one bronze table, without a shuffle."""
+    bronze.append(_bronze_rows(read_lines(bronze.spark, source), bronze, run), unshuffled)
 
 
 def ingest_new_files(source: str, bronze: Table, run: IngestRun) -> None:
@@ -73,26 +72,25 @@ def append_once(files: DataFrame, lines: DataFrame, bronze: Table, run: IngestRu
     The ledger settles most files without a look at bronze. A file that it lacks may still be
     there, whole or in part, if a run stopped; then only its missing rows are appended.
     """
+    bronze.finish_rewrites()
     ledger = Ledger(bronze, _INGESTED_FILES)
-    pending = files.join(ledger.read(), "source_file_uri", "left_anti")
     # Only addresses are collected: a subset of the listing that Spark holds for any scan.
-    day_of_file = dict(pending.select("source_file_uri", path_load_date()).collect())
+    day_of_file = dict(ledger.pending(files).select("source_file_uri", path_load_date()).collect())
     if not day_of_file and bronze.exists():
         return
 
     is_pending = F.col("source_file_uri").isin(list(day_of_file))
-    fields = source_fields(bronze)
-    rows = run.stamp(parse_records(lines.where(is_pending), fields))
-    bronze.finish_rewrites()
+    rows = _bronze_rows(lines.where(is_pending), bronze, run)
     stored = bronze.read_or_empty().where(is_pending)
     if run.load_date_mode == "FROM_PATH":
         stored = stored.where(bronze.holds(set(day_of_file.values())))
-    if not stored.isEmpty():
-        content = [*fields.names, *schemas.INGEST_AUDIT.names]
+    if stored.isEmpty():
+        bronze.append(rows, unshuffled)
+    else:
+        content = [*source_fields(bronze).names, *schemas.INGEST_AUDIT.names]
         missing = rows.select(*content).exceptAll(stored.select(*content))
-        rows = run.stamp(missing.join(files, "source_file_uri"))
-    bronze.append(rows)
-    ledger.record(files.where(is_pending))
+        bronze.append(run.stamp(missing.join(files, "source_file_uri")))
+    ledger.record([(address,) for address in day_of_file])
 
 
 def ingest_inferred(spark: SparkSession, source: str, target: str, run: IngestRun) -> Table:
@@ -105,5 +103,9 @@ def ingest_inferred(spark: SparkSession, source: str, target: str, run: IngestRu
     lines = read_lines(spark, source)
     fields = infer_schema(lines, known, reserved=_ADDED_COLUMNS)
     bronze = bronze_table(spark, target, fields)
-    bronze.append(run.stamp(parse_records(lines, fields)))
+    bronze.append(_bronze_rows(lines, bronze, run), unshuffled)
     return bronze
+
+
+def _bronze_rows(lines: DataFrame, bronze: Table, run: IngestRun) -> DataFrame:
+    return run.stamp(parse_records(lines, source_fields(bronze)))

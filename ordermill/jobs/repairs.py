@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ordermill import schemas
-from ordermill.functions.columns import is_among
 from ordermill.functions.text import fold
 from ordermill.functions.times import DAY_FORMAT, ORDER_TIME_FORMAT, parse_time
-from ordermill.jobs.gold import publish
+from ordermill.jobs.gold import restate_arrivals
+from ordermill.operators import windows
 from ordermill.operators.dedup import keep_first
 from ordermill.operators.joins import lookup
 from ordermill.operators.rules import REASON, accepted, classify
-from ordermill.operators.skew import key_window
+from ordermill.operators.skew import find_groups
 from ordermill.plans.orders import FIELD_RULES, curated_rows
 from ordermill.plans.products import ATTRIBUTES, UNKNOWN, product_master
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Gold, Silver
 from ordermill.sources.table import Table
+from ordermill.sources.workspace import materialize
 
 # The ways in which senders are known to write an order's time.
 RECOVERABLE_FORMATS = (
@@ -38,18 +40,17 @@ def remove_rerun_copies(curated: DataFrame, target_path: str) -> Table:
     ``copies`` says how many rows the id had. Rows without an id are left out. The target must be
     another folder than the one that ``curated`` is read from.
     """
-    key = ("order_id", "pipeline_run_id")
-    others = [name for name in schemas.CURATED_ORDERS.names if name not in key]
-    per_run = (
-        curated.where(F.col("order_id").isNotNull())
-        .groupBy(*key)
-        .agg(F.min(F.struct(*others)).alias("row"), F.count("*").alias("copies"))
+    identified = curated.where(F.col("order_id").isNotNull())
+    ranked = windows.over_groups(
+        identified,
+        find_groups(identified, "order_id"),
+        [F.desc("pipeline_run_id"), *schemas.CURATED_ORDERS.names],
+        place=windows.row_number(),
+        copies=windows.group_sum(F.lit(1)),
     )
-    counted = per_run.withColumn("copies", F.sum("copies").over(key_window("order_id")))
-    latest = keep_first(counted, ["order_id"], [F.desc("pipeline_run_id")])
     schema = schemas.declare(schemas.CURATED_ORDERS, copies=schemas.LONG)
     target = Table(curated.sparkSession, target_path, schema)
-    target.replace(latest.select(*key, "row.*", "copies"))
+    target.replace(ranked.where(F.col("place") == 1))
     return target
 
 
@@ -64,17 +65,20 @@ def fill_unknown_products(curated: Table, products: DataFrame, gold: Gold) -> Ta
     stored = curated.read()
     is_unknown = F.array(*ATTRIBUTES) == F.lit([UNKNOWN] * len(ATTRIBUTES))
     masters = product_master(products).select("product_id", F.struct(*ATTRIBUTES).alias("master"))
-    looked_up = lookup(stored.where(is_unknown), masters, "product_id")
-    is_found = F.col("master").isNotNull()
+    filled = {name: F.coalesce(f"master.{name}", name) for name in ATTRIBUTES}
+    looked_up = (
+        lookup(stored.where(is_unknown), masters, "product_id")
+        .withColumns({**filled, "repaired": F.col("master").isNotNull()})
+        .drop("master")
+    )
+    looked_up = materialize(looked_up, "unknown-products")
 
-    touched = looked_up.where(is_found).select("load_date", "order_date").distinct().collect()
-    if touched:
-        filled = {name: F.coalesce(f"master.{name}", name) for name in ATTRIBUTES}
-        repaired = looked_up.withColumns({**filled, "repaired": is_found}).drop("master")
-        updated = stored.where(~is_unknown).unionByName(repaired)
+    repaired = looked_up.where("repaired")
+    if loads := distinct_values(repaired, "load_date"):
+        updated = stored.where(~is_unknown).unionByName(looked_up)
         # Gold goes first: once silver is rewritten, a retry would find nothing left to restate.
-        publish(updated.where(is_among("order_date", {day for _, day in touched})), gold)
-        curated.rewrite_partitions(updated.where(curated.holds({load for load, _ in touched})))
+        restate_arrivals(updated, repaired, gold)
+        curated.rewrite_partitions(updated.where(curated.holds(loads)))
     return curated
 
 

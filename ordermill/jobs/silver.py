@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import is_among
+from ordermill.functions.text import is_filled
 from ordermill.operators.joins import lookup
-from ordermill.operators.rules import REASON, Rule, accepted
-from ordermill.plans.orders import STANDARD_RULES, classify_orders, curated_rows, rejected_rows
+from ordermill.operators.rules import REASON, Rule, accepted, classify
+from ordermill.plans.lineage import load_order
+from ordermill.plans.orders import (
+    STANDARD_RULES,
+    classify_orders,
+    curated_rows,
+    prepare,
+    rejected_rows,
+)
 from ordermill.schemas import BRONZE_ORDERS, BRONZE_PRODUCTS
 from ordermill.session import run_together
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Silver
-from ordermill.sources.table import Table, distinct_values
+from ordermill.sources.table import Table
 from ordermill.sources.workspace import cached, materialize
 
+Loads = Collection[str | None]
+
 WRITE_MODES = {"replace": Table.replace, "append": Table.append}
 
 
@@ -54,10 +66,19 @@ def write_silver(
     """``build_silver`` for bronze rows that are already loaded."""
     if mode not in WRITE_MODES:
         raise ValueError(f"Unknown write mode {mode!r}; choose from {tuple(WRITE_MODES)}")
-    write = WRITE_MODES[mode]
-    with cached(classify_orders(orders, rules)) as classified:
+    _store(classify_orders(orders, rules), products, silver, run_id, WRITE_MODES[mode])
+
+
+def _store(
+    classified: DataFrame,
+    products: DataFrame,
+    silver: Silver,
+    run_id: str,
+    write: Callable[[Table, DataFrame], None],
+) -> None:
+    with cached(classified):
         run_together(
-            orders.sparkSession,
+            classified.sparkSession,
             lambda: write(silver.curated, curated_rows(accepted(classified), products, run_id)),
             lambda: write(silver.rejected, rejected_rows(classified, run_id)),
         )
@@ -67,51 +88,42 @@ def merge_loads(
     orders: DataFrame,
     products: DataFrame,
     silver: Silver,
-    loads: Collection[str | None],
+    loads: Loads,
     run_id: str,
-) -> None:
+    *,
+    rules: Sequence[Rule] = STANDARD_RULES,
+) -> Loads:
     """Bring the given load dates of silver to what a full rebuild from ``orders`` would give.
 
     ``orders`` is all of bronze, but of other loads only the ids are read. They are left alone
-    unless they hold a curated order that one of these loads delivered earlier; such a load is
-    redone too. Each load is replaced as a whole, so a repeated merge adds nothing.
+    unless one of the given loads takes a first arrival away from them. Each load is replaced as
+    a whole, so a repeated merge adds nothing. Returns all the loads that were written.
     """
     if not loads:
-        return
-    loads = {*loads, *_displaced_loads(orders, silver.curated, loads)}
-    is_chosen = silver.curated.holds(loads)
+        return set()
+    loads = {*loads, *_displaced_loads(orders, loads)}
+    is_chosen = is_among("load_date", loads)
     chosen = orders.where(is_chosen)
-    # An earlier sighting takes part in the ranking as a row with nothing but its id and load.
-    sightings = (
-        orders.where(~is_chosen & (_load_order() < max(load or "" for load in loads)))
-        .select("order_id", "load_date")
-        .join(chosen, "order_id", "left_semi")
-    )
-    ranked = classify_orders(chosen.unionByName(sightings, allowMissingColumns=True))
-    with cached(ranked.where(is_chosen)) as classified:
-        outcomes = set(classified.select("load_date", F.col(REASON).isNull()).distinct().collect())
-        # Curated goes last: until it changes, a retry finds the same displaced loads.
-        for table, rows, is_valid in (
-            (silver.rejected, rejected_rows(classified, run_id), False),
-            (silver.curated, curated_rows(accepted(classified), products, run_id), True),
-        ):
-            table.replace_partitions(rows)
-            if emptied := [load for load in loads if (load, is_valid) not in outcomes]:
-                table.clear_partitions(table.holds(emptied))
-
-
-def _load_order() -> Column:
-    return F.coalesce("load_date", F.lit(""))
-
-
-def _displaced_loads(orders: DataFrame, curated: Table, loads: Collection[str | None]) -> set:
-    earliest = min(load or "" for load in loads)
-    later = curated.read_or_empty().where(~curated.holds(loads) & (F.col("load_date") > earliest))
-    if later.isEmpty():
+    earlier = orders.where(~is_chosen & (load_order() < max(load or "" for load in loads)))
+    seen = lookup(earlier, chosen.select("order_id").distinct(), "order_id", how="left_semi")
+    classified = classify(prepare(chosen, seen.select("order_id", "load_date").distinct()), rules)
+    _store(classified, products, silver, run_id, lambda to, rows: to.replace_where(is_chosen, rows))
+    return loads
+
+
+def _displaced_loads(orders: DataFrame, loads: Loads) -> Loads:
+    """The other loads that would hold an id's first arrival if the given ones had not come.
+
+    This follows from bronze alone, so a merge that is run again after a stop finds the same.
+    """
+    is_chosen = is_among("load_date", loads)
+    if orders.where(~is_chosen & (load_order() > min(load or "" for load in loads))).isEmpty():
         return set()
-    arrivals = orders.where(curated.holds(loads)).groupBy("order_id")
-    rivals = lookup(later, arrivals.agg(F.min(_load_order()).alias("rival_load")), "order_id")
-    return distinct_values(rivals.where(F.col("rival_load") < F.col("load_date")), "load_date")
+    chosen = orders.where(is_chosen & is_filled("order_id"))
+    own = chosen.groupBy("order_id").agg(F.min(load_order()).alias("own_load"))
+    others = lookup(orders.where(~is_chosen), own, "order_id", how="inner")
+    rivals = others.groupBy("order_id", "own_load").agg(F.min(load_order()).alias("other_load"))
+    return distinct_values(rivals.where("own_load < other_load"), "other_load")
 
 
 def gate_loads(

@@ -1,41 +1,48 @@
 """Current-state tables, in which the latest valid version of an order or product wins.
 
 A row stays for good in the partition ``home_load``: the load that first brought its id. Updates
-mostly concern recent ids, so a merge rewrites few partitions however long the history is. Merges
-keep maxima and never add up, so they can be repeated, and loads can come in any order.
+mostly concern recent ids, so a merge rewrites few partitions however long the history is.
+
+Merges take whole loads. These may come in any order, and again, as they are or with more rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import MapType
 
-from ordermill.functions.text import fold
+from ordermill.operators.dedup import keep_last
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import hashed
 from ordermill.plans import orders as order_plans
 from ordermill.plans import products as product_plans
-from ordermill.schemas import BRONZE_ORDERS, BRONZE_PRODUCTS, LONG, TEXT, declare
-from ordermill.sources.table import Table, distinct_values
-from ordermill.sources.workspace import materialize
-
-
-def _version_type(bronze: StructType, arrival: tuple[str, ...], key: str) -> StructType:
-    """A bronze row as a struct that sorts in arrival order."""
-    return StructType([bronze[name] for name in arrival if name != key])
-
-
-_ORDER_VERSION = _version_type(BRONZE_ORDERS, order_plans.ARRIVAL, "order_id")
-_PRODUCT_VERSION = _version_type(BRONZE_PRODUCTS, product_plans.ARRIVAL, "product_id")
+from ordermill.plans.lineage import load_order
+from ordermill.schemas import DOUBLE, INT, LONG, RAW_PRODUCTS, TEXT, TIMESTAMP, declare
+from ordermill.sources.frames import distinct_values
+from ordermill.sources.table import Table
+from ordermill.sources.workspace import cached, materialize
 
 ORDER_STATE = declare(
     order_id=TEXT,
-    earliest=_ORDER_VERSION,
-    latest=_ORDER_VERSION,
-    loads=ArrayType(declare(load_date=TEXT, versions=LONG)),
+    customer_id=TEXT,
+    product_id=TEXT,
+    order_timestamp=TIMESTAMP,
+    quantity=INT,
+    unit_price=DOUBLE,
+    order_amount=DOUBLE,
+    order_status=TEXT,
+    load_date=TEXT,
+    first_status=TEXT,
+    versions_per_load=MapType(TEXT, LONG),
     home_load=TEXT,
 )
-PRODUCT_STATE = declare(product_id=TEXT, latest=_PRODUCT_VERSION, home_load=TEXT)
+PRODUCT_STATE = declare(RAW_PRODUCTS, load_date=TEXT, home_load=TEXT)
+
+# Takes an id's stored row and its arriving one, as structs, and gives the row to keep.
+Resolve = Callable[[Column, Column], Column]
 
 
 def order_state_table(spark: SparkSession, path: str) -> Table:
@@ -49,79 +56,34 @@ def product_state_table(spark: SparkSession, path: str) -> Table:
 
 
 def merge_orders(state: Table, orders: DataFrame) -> None:
-    """Merge whole loads of bronze orders: new ids are inserted and known ones updated."""
-    version = F.struct(*_ORDER_VERSION.names)
-    per_load = (
-        order_plans.sound_orders(orders)
-        .groupBy("order_id", "load_date")
-        .agg(
-            F.min(version).alias("earliest"),
-            F.max(version).alias("latest"),
-            F.array(F.struct("load_date", F.count("*").alias("versions"))).alias("loads"),
-        )
-        .withColumnRenamed("load_date", "home_load")
-    )
-    combined = (
-        F.min("earliest").alias("earliest"),
-        F.max("latest").alias("latest"),
-        _largest_per_load(F.flatten(F.collect_list("loads"))).alias("loads"),
-    )
-    _upsert(state, "order_id", orders, per_load, *combined)
-
-
-def _largest_per_load(loads: Column) -> Column:
-    # At most two entries per load date, the stored and the arriving one, however hot the id is.
-    ordered = F.sort_array(loads, asc=False)
-    return F.filter(
-        ordered,
-        lambda entry, at: (at == 0) | ~entry.load_date.eqNullSafe(F.get(ordered, at - 1).load_date),
-    )
+    """Merge loads of bronze orders. An invalid resend never replaces a valid version."""
+    _upsert(state, "order_id", _order_versions(orders), _resolve_order)
 
 
 def current_orders(state: Table) -> DataFrame:
-    """Each order's latest valid version, with its first status and its number of versions."""
-    versions = F.aggregate("loads", F.lit(0).cast("long"), lambda total, load: total + load.versions)
-    latest = state.read().select(
-        "order_id",
-        "latest.*",
-        fold("earliest.order_status").alias("first_status"),
-        versions.alias("versions"),
-    )
-    return order_plans.derive_measures(order_plans.interpret(latest)).select(
-        *order_plans.IDS,
-        "order_timestamp",
-        "quantity",
-        "unit_price",
-        "order_amount",
-        "order_status",
-        "load_date",
-        "first_status",
-        "versions",
-    )
+    """Each order's latest valid version, with its first status and its number of ``versions``."""
+    versions = F.aggregate(F.map_values("versions_per_load"), F.lit(0).cast(LONG), F.try_add)
+    return state.read().withColumn("versions", versions).drop("versions_per_load", "home_load")
 
 
 def merge_products(state: Table, products: DataFrame) -> None:
-    """Merge bronze product rows. Incomplete ones are ignored, so they never erase a value."""
-    updates = product_plans.complete_products(products).select(
-        "product_id",
-        F.struct(*_PRODUCT_VERSION.names).alias("latest"),
-        F.col("load_date").alias("home_load"),
-    )
-    _upsert(state, "product_id", products, updates, F.max("latest").alias("latest"))
+    """Merge loads of bronze products. Incomplete rows are ignored, so they never erase a value."""
+    complete = product_plans.complete_products(products)
+    latest = keep_last(complete, ["product_id"], product_plans.ARRIVAL)
+    _upsert(state, "product_id", latest.withColumn("home_load", F.col("load_date")), _later_row)
 
 
 def current_products(state: Table) -> DataFrame:
     """Each product's latest complete version and the load that brought it."""
-    columns = (f"latest.{name}" for name in (*product_plans.ATTRIBUTES, "load_date"))
-    return state.read().select("product_id", *columns)
+    return state.read().drop("home_load")
 
 
 def merge_products_with_outcome(state: Table, products: DataFrame) -> DataFrame:
     """Merge, and return every current product as ``inserted``, ``updated`` or ``unchanged``."""
     attributes = F.struct(*product_plans.ATTRIBUTES)
     state.finish_rewrites()
-    stored = state.read_or_empty().select("product_id", "latest.*")
-    before = materialize(stored.select("product_id", attributes.alias("before")), "products")
+    stored = state.read_or_empty().select("product_id", attributes.alias("before"))
+    before = materialize(stored, "products")
     merge_products(state, products)
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
@@ -132,16 +94,65 @@ def merge_products_with_outcome(state: Table, products: DataFrame) -> DataFrame:
     return compared.withColumn("outcome", outcome).drop("before")
 
 
-def _upsert(state: Table, key: str, bronze: DataFrame, updates: DataFrame, *merged: Column) -> None:
-    """Fold ``updates``, made from ``bronze``, into the partitions where their keys are at home."""
-    home = F.min(F.struct("is_new", "home_load"))["home_load"].alias("home_load")
-    arriving = updates.withColumn("is_new", F.lit(True))
+def _order_versions(orders: DataFrame) -> DataFrame:
+    """The state that these loads alone would give."""
+    version = F.struct(*order_plans.ARRIVAL, "order_timestamp", "clean_status")
+    per_load = (
+        order_plans.sound_orders(orders)
+        .groupBy(*hashed("order_id"), load_order().alias("load"))
+        .agg(
+            F.min(version)["clean_status"].alias("first_status"),
+            F.max(version).alias("latest"),
+            F.count("*").alias("versions"),
+        )
+    )
+    # However hot an id is, it has one row per load here.
+    per_order = per_load.groupBy(*hashed("order_id")).agg(
+        F.max_by("latest", "load").alias("latest"),
+        F.min_by("first_status", "load").alias("first_status"),
+        F.map_from_entries(F.collect_list(F.struct("load", "versions"))).alias("versions_per_load"),
+        F.min_by("latest.load_date", "load").alias("home_load"),
+    )
+    flat = per_order.select("latest.*", "first_status", "versions_per_load", "home_load")
+    return order_plans.derive_measures(flat)
+
+
+def _later_row(stored: Column, arriving: Column) -> Column:
+    is_later = load_order(arriving.load_date) >= load_order(stored.load_date)
+    return F.when(is_later, arriving).otherwise(stored)
+
+
+def _resolve_order(stored: Column, arriving: Column) -> Column:
+    known, new = stored.versions_per_load, arriving.versions_per_load
+    is_earlier = F.array_min(F.map_keys(new)) <= F.array_min(F.map_keys(known))
+    # A load's count is replaced, not added to, so merging it again changes nothing.
+    counts = F.map_zip_with(new, known, lambda _, count, before: F.coalesce(count, before))
+    return (
+        _later_row(stored, arriving)
+        .withField("first_status", F.when(is_earlier, arriving).otherwise(stored).first_status)
+        .withField("versions_per_load", counts)
+    )
+
+
+def _upsert(state: Table, key: str, updates: DataFrame, resolve: Resolve) -> None:
+    """Merge one row per key into the partitions where those keys are at home."""
     if not state.exists():
-        state.replace(arriving.groupBy(key).agg(*merged, home))
+        state.replace(updates)
         return
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(*state.schema.names).alias(name))
+
+    stored, arriving = F.col("stored"), F.col("arriving")
+    merged = (
+        F.when(arriving.isNull(), stored)
+        .when(stored.isNull(), arriving)
+        .otherwise(resolve(stored, arriving).withField("home_load", stored.home_load))
+    )
     state.finish_rewrites()
-    stored = state.read().withColumn("is_new", F.lit(False))
-    known_homes = stored.join(bronze, key, "left_semi").select("home_load")
-    homes = distinct_values(known_homes.union(bronze.select("load_date")), "home_load")
-    rivals = stored.where(state.holds(homes)).unionByName(arriving)
-    state.rewrite_partitions(rivals.groupBy(key).agg(*merged, home))
+    rows = state.read()
+    with cached(updates.select(*state.schema.names)) as updates:
+        known = rows.join(updates, key, "left_semi")
+        at_home = rows.where(state.holds(distinct_values(known.unionByName(updates), "home_load")))
+        pairs = packed(at_home, "stored").join(packed(updates, "arriving"), key, "full")
+        state.rewrite_partitions(pairs.select(merged.alias("row")).select("row.*"))

@@ -16,7 +16,7 @@ from ordermill.plans.sales import sales_rows
 from ordermill.sources.workspace import materialize
 
 _SHOWN = ("order_id", "order_date", "order_status")
-_FEATURE_SLOTS = 2**12
+_SLOTS = 2**12
 
 
 def _log_step(name: str) -> Column:
@@ -53,7 +53,8 @@ def score_cancellations(curated: DataFrame, first_scored_day: date) -> DataFrame
         only_guess = F.lit(0.5 if low is None else low).alias("cancel_probability")
         return sales.where(is_scored).select(*_SHOWN, only_guess)
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_SLOTS)
     learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4)
-    scored = learner.fit(hasher.transform(cells)).transform(hasher.transform(sales.where(is_scored)))
+    model = learner.fit(hasher.transform(cells))
+    scored = model.transform(hasher.transform(sales.where(is_scored)))
     return scored.select(*_SHOWN, vector_to_array("probability")[1].alias("cancel_probability"))

@@ -29,7 +29,8 @@ def suggest_categories(products: DataFrame, is_trusted: Column) -> DataFrame:
     product without a known clue gets the most common category.
     """
     cleaned = products.withColumns({name: blank_to_null(name) for name in RAW_PRODUCTS.names})
-    named = keep_first(cleaned.dropna(subset=["product_id", "product_name"]), ["product_id"], ARRIVAL)
+    with_name = cleaned.dropna(subset=["product_id", "product_name"])
+    named = keep_first(with_name, ["product_id"], ARRIVAL)
     is_example = (is_trusted & F.col("category").isNotNull()).eqNullSafe(True)
     named = materialize(named.select(*RAW_PRODUCTS.names, is_example.alias("is_example")), "named")
     examples, others = named.where("is_example"), named.where("NOT is_example")

@@ -81,4 +81,5 @@ def _shop_demand(training: DataFrame, last_training_day: date) -> DataFrame:
         )
         for day in range(1, 8)
     )
-    return fitted.agg(F.array(*weekdays).alias("week")).select(F.inline("week").alias("weekday", "demand"))
+    week = fitted.agg(F.array(*weekdays).alias("week"))
+    return week.select(F.inline("week").alias("weekday", "demand"))

@@ -1,67 +1,111 @@
-"""Recommending products from what other buyers of the same products bought."""
+"""Recommending products from what other customers bought just before or after the same ones.
+
+The model is a Markov chain over each customer's purchases, smoothed by absolute discounting and
+mixed with overall popularity (Ney, Essen and Kneser, 1994). It learns from consecutive purchases,
+so its work grows with the orders and not with the square of anyone's history.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import windows
 from ordermill.operators.dedup import top_per_key
-from ordermill.operators.joins import lookup
-from ordermill.operators.partners import top_partners
+from ordermill.operators.joins import lookup, stack
 from ordermill.operators.skew import find_groups
 from ordermill.sources.workspace import materialize
 
-# Imaginary buyers added to each product, so that two buyers who agree do not look like certainty.
+# Imaginary steps added to each product, so that two buyers who agree do not look like certainty.
 _DOUBT = 5
-_MIN_COMMON_BUYERS = 2
+# The weight of a product's popularity; the weights of a customer's purchases add up to about 1.
+_POPULARITY_WEIGHT = 0.6
 
 
-def recommend_products(curated: DataFrame, places: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(
+    curated: DataFrame, places: int = 10, min_confidence: float = 0.01
+) -> DataFrame:
     """For each customer, the products they have not bought and are most likely to order next.
 
-    This is item-to-item collaborative filtering (Linden, Smith and York, 2003). A product's
-    ``score`` sums, over the customer's purchases that have it among their nearest neighbours,
-    the share of their buyers who also bought it. Best sellers settle ties and fill short lists,
-    with a score of zero. No customer is ever scored against the whole catalogue.
+    A product's ``score`` is its popularity plus the confidence of each link that leads to it from
+    one of the customer's purchases, recent ones weighing more. Links under ``min_confidence`` are
+    noise and no part of the model. Products without a link rank by popularity alone, so the best
+    of the whole catalogue are found exactly without scoring all of it.
     """
-    purchases = curated.select("customer_id", "product_id").dropna().distinct()
-    bought = materialize(purchases.toDF("basket", "item"), "purchases")
-    popular = windows.over_all_rows(
-        bought.groupBy("item").agg(F.count("*").alias("buyers")),
-        [F.desc("buyers"), "item"],
-        chart_place=windows.row_number(),
-    )
+    purchases = materialize(_purchases(curated), "purchases")
+    chart = materialize(_chart(purchases), "chart")
 
-    related = lookup(top_partners(bought, neighbours, _MIN_COMMON_BUYERS), popular, "item")
-    # Decimals add up to the same score in any order, which keeps ties repeatable.
-    share = (F.col("shared") / (F.col("buyers") + _DOUBT)).cast("decimal(8,7)").alias("score")
-    lists = related.groupBy("item").agg(F.collect_list(F.struct("partner", share)).alias("list"))
-    suggested = lookup(bought, lists, "item", how="inner").select(
-        "basket", F.inline("list").alias("item", "score")
+    weight = 1 / (F.col("recency") * (F.log("purchases") + 1))
+    linked = (
+        lookup(purchases, _links(purchases, min_confidence), "product_id", how="inner")
+        .select("customer_id", weight.alias("weight"), F.inline("links"))
+        .select("customer_id", "product_id", _exact(F.expr("weight * confidence")).alias("pull"))
     )
-    fillers = lookup(_chart_places(bought, places), popular, "chart_place", how="inner")
-    offers = suggested.unionByName(fillers.select("basket", "item"), allowMissingColumns=True)
+    popular = lookup(_chart_places(purchases, places), chart, "chart_place", how="inner")
+    owned = purchases.select("customer_id", "product_id", F.lit(True).alias("owned"))
     unbought = (
-        offers.unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("basket", "item")
-        .agg(F.zeroifnull(F.sum("score")).alias("score"), F.count("owned").alias("owned"))
+        stack(linked, popular.select("customer_id", "product_id"), owned)
+        .groupBy("customer_id", "product_id")
+        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    order = [F.desc("score"), "chart_place"]
-    return top_per_key(lookup(unbought, popular, "item"), ["basket"], order, places, "rank").select(
-        F.col("basket").alias("customer_id"),
-        F.col("rank").alias("recommendation_rank"),
-        F.col("item").alias("product_id"),
-        F.col("score").cast("double"),
+
+    score = F.col("pull") + _POPULARITY_WEIGHT * F.col("popularity")
+    scored = lookup(unbought, chart, "product_id").withColumn("score", score)
+    order = [F.desc("score"), "product_id"]
+    best = top_per_key(scored, ["customer_id"], order, places, "recommendation_rank")
+    return best.select("customer_id", "recommendation_rank", "product_id", "score")
+
+
+def _exact(fraction: Column) -> Column:
+    """Decimals add up to the same sum in any order, which keeps ties repeatable."""
+    return fraction.cast("decimal(8,7)")
+
+
+def _purchases(curated: DataFrame) -> DataFrame:
+    """Each customer's products by ``recency``, from 1, with the product that ``followed`` each."""
+    moment = F.coalesce(F.unix_seconds("order_timestamp"), F.unix_date("order_date") * 86_400.0)
+    bought = curated.dropna(subset=["customer_id", "product_id"])
+    ordered = windows.over_groups(
+        bought.groupBy("customer_id", "product_id").agg(F.min(moment).alias("moment")),
+        find_groups(bought, "customer_id"),
+        [F.desc("moment"), F.desc("product_id")],
+        recency=windows.row_number(),
+        purchases=windows.group_sum(F.lit(1)),
+        followed=windows.previous_row("product_id"),
+    )
+    return ordered.withColumn("followed", F.col("followed.product_id")).drop("moment")
+
+
+def _chart(purchases: DataFrame) -> DataFrame:
+    """Each product's share of all purchases as ``popularity``, and its place by that."""
+    ranked = windows.over_all_rows(
+        purchases.groupBy("product_id").count(),
+        [F.desc("count"), "product_id"],
+        chart_place=windows.row_number(),
+        total=windows.group_sum(F.col("count")),
     )
+    return ranked.selectExpr("product_id", "chart_place", "count / total AS popularity")
 
 
-def _chart_places(bought: DataFrame, places: int) -> DataFrame:
-    """As much of the best-seller chart per customer as surely holds ``places`` unbought products."""
-    numbered = windows.over_groups(
-        bought, find_groups(bought, "basket"), ["item"], purchase_no=windows.row_number()
+def _links(purchases: DataFrame, min_confidence: float) -> DataFrame:
+    """Each product's ``links``. Their confidences add up to under 1, which bounds the list."""
+    forward = purchases.dropna(subset="followed").select("product_id", "followed")
+    steps = forward.union(forward.select("followed", "product_id"))
+    totals = steps.groupBy("product_id").agg(F.count("*").alias("steps"))
+    repeated = steps.groupBy("product_id", "followed").count().where(F.col("count") > 1)
+    confidence = (F.col("count") - 1) / (F.col("steps") + _DOUBT)
+    link = F.struct(F.col("followed").alias("product_id"), confidence.alias("confidence"))
+    return (
+        lookup(repeated, totals, "product_id")
+        .where(confidence >= min_confidence)
+        .groupBy("product_id")
+        .agg(F.collect_list(link).alias("links"))
     )
-    last = F.col("purchase_no") + places
-    first = F.when(F.col("purchase_no") == 1, 1).otherwise(last)
-    return numbered.select("basket", F.explode(F.sequence(first, last)).alias("chart_place"))
+
+
+def _chart_places(purchases: DataFrame, places: int) -> DataFrame:
+    """As much of the chart per customer as surely holds ``places`` unbought products."""
+    last = F.col("recency") + places
+    first = F.when(F.col("recency") == 1, 1).otherwise(last)
+    return purchases.select("customer_id", F.explode(F.sequence(first, last)).alias("chart_place"))

@@ -24,12 +24,9 @@ def _block(key: str, blocks: int) -> Column:
 
 def _bits(key: str) -> dict[str, Column]:
     choices = F.xxhash64(F.lit("bits"), key)
-    return {
-        word: F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftright(choices, 6 * no).bitwiseAND(63).cast("int")
-        )
-        for no, word in enumerate(_WORDS)
-    }
+    places = (F.shiftright(choices, 6 * no).bitwiseAND(63).cast("int") for no in range(len(_WORDS)))
+    one = F.lit(1).cast("long")
+    return {word: F.call_function("shiftleft", one, place) for word, place in zip(_WORDS, places)}
 
 
 def build_filter(rows: DataFrame, key: str, bits_per_key: int = 16) -> DataFrame:
@@ -45,6 +42,7 @@ def build_filter(rows: DataFrame, key: str, bits_per_key: int = 16) -> DataFrame
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true for every value in the stored filter, and rarely for another."""
     header = bloom.select("blocks").first()
-    candidates = rows.join(bloom, _block(key, header.blocks if header else 1) == bloom.block, "left")
+    block = _block(key, header.blocks if header else 1)
+    candidates = rows.join(bloom, block == bloom.block, "left")
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()))
     return candidates.select(*rows.columns, all_set.eqNullSafe(True).alias(flag))

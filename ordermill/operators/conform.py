@@ -8,6 +8,8 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from ordermill.functions.json_values import is_given, read_converting, read_strictly
 
+VERDICTS = ("missing", "fitting", "castable", "failing")
+
 
 class MissingFieldsError(ValueError):
     """The input lacks declared fields altogether."""
@@ -17,40 +19,49 @@ class MissingFieldsError(ValueError):
         self.names = names
 
 
-def _readings(rows: DataFrame, field: StructField) -> tuple[Column, Column, Column]:
-    """Whether a value is given, whether it fits as it is, and the value converted."""
-    value, found = F.col(field.name), rows.schema[field.name].dataType
-    if isinstance(found, VariantType):
-        fits = read_strictly(value, field.dataType).isNotNull()
-        return is_given(value), fits, read_converting(value, field.dataType)
-    fits = value.isNotNull() & F.lit(found == field.dataType)
-    return value.isNotNull(), fits, value.try_cast(field.dataType)
-
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Convert typed or variant columns to their declared types; what cannot be becomes null.
 
-def _require_columns(rows: DataFrame, schema: StructType) -> None:
+    The added struct ``verdicts`` says of each field whether its value was missing, fitted as it
+    came, could be converted, or failed.
+    """
     if missing := [name for name in schema.names if name not in rows.columns]:
         raise MissingFieldsError(missing)
+    values, verdicts = zip(*(_read(rows, field) for field in schema))
+    return rows.withColumns({**dict(zip(schema.names, values)), "verdicts": F.struct(*verdicts)})
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Convert typed or variant columns to their declared types; what cannot be becomes null."""
-    _require_columns(rows, schema)
-    return rows.withColumns({field.name: _readings(rows, field)[2] for field in schema})
-
+def count_verdicts(conformed: DataFrame, schema: StructType) -> DataFrame:
+    """One row per declared field, with the number of its values that got each verdict."""
 
-def conformance(rows: DataFrame, schema: StructType) -> DataFrame:
-    """One row per declared field: how many values are missing, fit, can be converted or fail."""
-    _require_columns(rows, schema)
+    def count(name: str, verdict: str) -> Column:
+        rows = F.sum(F.when(F.col("verdicts")[name] == verdict, F.col("count")))
+        return F.zeroifnull(rows).alias(f"{verdict}_values")
 
-    def line(field: StructField) -> Column:
-        given, fits, converted = _readings(rows, field)
-        return F.struct(
+    lines = (
+        F.struct(
             F.lit(field.name).alias("field_name"),
             F.lit(field.dataType.simpleString()).alias("expected_type"),
-            (F.count("*") - F.count_if(given)).alias("missing_values"),
-            F.count_if(fits).alias("fitting_values"),
-            (F.count(converted) - F.count_if(fits)).alias("castable_values"),
-            (F.count_if(given) - F.count(converted)).alias("failing_values"),
+            *(count(field.name, verdict) for verdict in VERDICTS),
         )
+        for field in schema
+    )
+    patterns = conformed.groupBy("verdicts").count()
+    return patterns.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
-    return rows.agg(F.array(*map(line, schema)).alias("lines")).select(F.inline("lines"))
+
+def _read(rows: DataFrame, field: StructField) -> tuple[Column, Column]:
+    value, found, declared = F.col(field.name), rows.schema[field.name].dataType, field.dataType
+    if isinstance(found, VariantType):
+        given, converted = is_given(value), read_converting(value, declared)
+        fits = read_strictly(value, declared).isNotNull()
+    else:
+        given, converted = value.isNotNull(), value.try_cast(declared)
+        fits = F.lit(found == declared)
+    verdict = (
+        F.when(~given, "missing")
+        .when(fits, "fitting")
+        .when(converted.isNotNull(), "castable")
+        .otherwise("failing")
+    )
+    return converted, verdict.alias(field.name)

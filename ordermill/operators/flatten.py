@@ -25,7 +25,7 @@ def flatten(rows: DataFrame, expand: Mapping[str, str] | None = None) -> DataFra
             raise ValueError(f"There is no list named {name!r} among {flat.columns}")
         _refuse_clashes([*flat.columns, place])
         expanded = F.posexplode_outer(quoted(name)).alias(place, name)
-        entries = flat.select(*(expanded if each == name else quoted(each) for each in flat.columns))
+        entries = flat.select([expanded if each == name else quoted(each) for each in flat.columns])
         flat = _unnest_structs(entries.withColumn(place, F.col(quoted(place)) + 1))
     return flat
 

@@ -53,7 +53,7 @@ def _narrow(baskets: Baskets, pairs: DataFrame) -> Baskets:
     if baskets.large is not None:
         held = held.unionByName(baskets.find_in_large(pairs))
     scope = (*baskets.scope, f"item_{len(baskets.scope) + 1}")
-    members = held.select(*baskets.scope, "item", "basket", "partner").toDF(*scope, "basket", "item")
-    members = materialize(members, "members")
+    moved = held.select(*baskets.scope, "item", "basket", "partner").toDF(*scope, "basket", "item")
+    members = materialize(moved, "members")
     # Narrowing never makes a basket larger.
     return Baskets(members, None, scope) if baskets.large is None else Baskets.split(members, scope)

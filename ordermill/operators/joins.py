@@ -31,7 +31,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
     return joined.select(*facts.columns, *added)
 
 
-def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, time: str, into: str) -> DataFrame:
+def lookup_as_of(
+    facts: DataFrame, versions: DataFrame, key: str, time: str, into: str
+) -> DataFrame:
     """Give each fact the latest version of its key whose ``time`` is not after the fact's.
 
     ``versions`` has one row per key and time; a null time is before all others. Its other

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from ordermill.functions.json_values import is_given, json_type, parse_object, read_strictly
+from ordermill.functions.text import has_content
 
 ValueReader = Callable[[Column, DataType], Column]
 
@@ -62,7 +63,7 @@ def parse_records(
     typed, untyped = F.col("_typed"), F.col("_untyped")
     second_look = _parse_as(schema, lambda f: f.dataType if _is_text(f) else VariantType())
     parsed = (
-        lines.where(F.col("line_text").rlike(r"\S"))
+        lines.where(has_content("line_text"))
         .withColumn("_typed", _parse_as(schema, lambda field: field.dataType))
         .withColumn("_untyped", F.when(typed.isNull(), second_look))
     )

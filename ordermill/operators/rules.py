@@ -51,9 +51,9 @@ def refused(classified: DataFrame) -> DataFrame:
 def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: how many rows break it, break it first, and break nothing else."""
     conditions = _conditions(rules)
-    flags = {f"_broke_{no}": broken.eqNullSafe(True) for no, broken in enumerate(conditions.values())}
-    patterns = rows.groupBy(*(flag.alias(name) for name, flag in flags.items())).count()
-    codes = F.array_compact(F.array(*(F.when(F.col(f), code) for f, code in zip(flags, conditions))))
+    flags = {code: f"_broke_{no}" for no, code in enumerate(conditions)}
+    patterns = rows.groupBy([conditions[code].alias(flag) for code, flag in flags.items()]).count()
+    codes = F.array_compact(F.array([F.when(F.col(flag), code) for code, flag in flags.items()]))
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))

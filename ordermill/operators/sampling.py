@@ -27,7 +27,8 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
         bits = F.shiftrightunsigned(F.xxhash64("_hash", rung), 64 - _HASH_BITS)
         return -F.log((bits + 1) / 2**_HASH_BITS) / (F.col("_copies") - rung)
 
-    rings_at = F.aggregate(F.sequence(F.lit(0), "_rung"), F.lit(0.0), lambda t, rung: t + wait(rung))
+    so_far = F.sequence(F.lit(0), "_rung")
+    rings_at = F.aggregate(so_far, F.lit(0.0), lambda time, rung: time + wait(rung))
     entrants = counted.select(
         "*",
         row_hash.alias("_hash"),

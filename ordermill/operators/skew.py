@@ -17,7 +17,6 @@ HOT_ROWS_SETTING = "spark.ordermill.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MIN_HOT_KEY_SLOTS = 1_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -44,24 +43,25 @@ def task_count(spark: SparkSession) -> int:
 
 
 def find_groups(rows: DataFrame, *keys: str) -> Groups:
-    """Sample the key columns for values with about ``spark.ordermill.hotKeyRows`` rows or more.
+    """Estimate, from a sample of the key columns, which of their values are hot.
 
-    There is a slot for at least one key per task, so a key that gets none holds less than one
-    task's even share of the rows and is safe on the ordinary path.
+    A hot value has at least ``spark.ordermill.hotKeyRows`` rows and half of a task's even share
+    of all rows, so there are never more than two per task.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    expected = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    expected, most_keys = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY), 2 * task_count(spark)
     heaviest = (
         rows.select(*keys)
         .sample(expected / hot_rows, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .rollup(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(F.col("count") >= expected)
         .orderBy(F.desc("count"))
-        .limit(max(_MIN_HOT_KEY_SLOTS, task_count(spark)))
     )
-    return Groups(keys, tuple(row.key_hash for row in heaviest.collect()))
+    counts = dict(heaviest.take(most_keys + 1))
+    total = counts.pop(None, 0)
+    return Groups(keys, tuple(key for key, count in counts.items() if count * most_keys >= total))
 
 
 def salt(columns: Sequence[str], lanes: Column | int) -> Column:
@@ -73,10 +73,15 @@ def salt(columns: Sequence[str], lanes: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(lanes))
 
 
-def key_window(*keys: str | Column) -> WindowSpec:
-    """A window per key that sorts by the key's hash first.
+def hashed(*keys: str) -> list[str | Column]:
+    """The keys behind their hash, for groupings and windows that have to sort.
 
     Spark compares the first eight bytes of a sort key without touching the row. Ids that share
     a long prefix defeat that; their hashes do not.
     """
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return [F.xxhash64(*keys), *keys]
+
+
+def key_window(*keys: str) -> WindowSpec:
+    """A window per key."""
+    return Window.partitionBy(*hashed(*keys))

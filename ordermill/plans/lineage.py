@@ -22,7 +22,7 @@ def file_name() -> Column:
 
 def path_load_date() -> Column:
     """The day in the first dated folder of column ``file_path``, or null."""
-    return F.get(F.regexp_extract_all("file_path", F.lit(_DATED_FOLDER), 1), 0)
+    return F.nullif(F.regexp_extract("file_path", _DATED_FOLDER, 1), F.lit(""))
 
 
 @dataclass(frozen=True)
@@ -77,3 +77,8 @@ def arrival_order(source_fields: list[str]) -> tuple[str, ...]:
     choice of a first row repeatable.
     """
     return ("load_date", "source_file_name", "ingestion_timestamp", *source_fields)
+
+
+def load_order(load_date: Column | str = "load_date") -> Column:
+    """A load date as text that is never null and sorts undated loads first."""
+    return F.coalesce(load_date, F.lit(""))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.text import blank_to_null, fold
 from ordermill.functions.times import parse_order_time, utc_day
 from ordermill.operators.dedup import flag_repeats, keep_first
+from ordermill.operators.joins import stack
 from ordermill.operators.rules import Rule, accepted, classify, refused
 from ordermill.operators.skew import find_groups
 from ordermill.plans.lineage import arrival_order
@@ -64,13 +65,19 @@ def interpret(orders: DataFrame) -> DataFrame:
     )
 
 
-def prepare(orders: DataFrame) -> DataFrame:
+def prepare(orders: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
     """Every bronze row with all the columns that rules may use.
 
     Repeats are judged before validity: after an invalid first row, its correction is a repeat.
+    If ``orders`` are only some loads, ``sightings`` gives the ``order_id`` and ``load_date`` of
+    their ids in other loads, which take part in the ranking and are then left out.
     """
     cleaned = null_blank_ids(orders)
-    return interpret(flag_repeats(cleaned, find_groups(cleaned, "order_id"), ARRIVAL, "is_repeat"))
+    groups = find_groups(cleaned, "order_id")
+    if sightings is None:
+        return interpret(flag_repeats(cleaned, groups, ARRIVAL, "is_repeat"))
+    rivals = stack(cleaned.withColumn("_own", F.lit(True)), sightings)
+    return interpret(flag_repeats(rivals, groups, ARRIVAL, "is_repeat").where("_own").drop("_own"))
 
 
 def classify_orders(orders: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ordermill.functions.columns import quoted
-from ordermill.operators.conform import MissingFieldsError, conform, conformance
+from ordermill.functions.text import has_content
+from ordermill.operators.conform import MissingFieldsError, conform, count_verdicts
+from ordermill.operators.joins import lookup
 from ordermill.operators.parsing import explode_fields, parse_records, parse_variants, source_name
 from ordermill.plans.lineage import path_load_date
-from ordermill.schemas import TEXT, declare
+from ordermill.schemas import LONG, TEXT, declare
 from ordermill.sources.table import Table
-from ordermill.sources.workspace import materialize
 
 
 def faulty_lines(archive: DataFrame, schema: StructType) -> DataFrame:
@@ -32,17 +33,22 @@ def validate_feed(lines: DataFrame, schema: StructType, target_path: str) -> Dat
 
     Nothing is stored if the feed has records and none of them mentions some declared field.
     """
-    records = parse_variants(lines, schema)
-    report = materialize(conformance(records, schema), "conformance")
-    never_filled = report.where(
-        "missing_values > 0 AND fitting_values + castable_values + failing_values = 0"
-    )
-    suspects = [row.field_name for row in never_filled.collect()]
-    if absent := [name for name in suspects if records.where(F.col(name).isNotNull()).isEmpty()]:
+    dated = lines.withColumn("load_date", path_load_date())
+    records = parse_variants(dated, schema).select(*schema.names, "load_date")
+    if absent := _absent_fields(records, schema.names):
         raise MissingFieldsError(absent, "The feed")
-    target = Table(lines.sparkSession, target_path, declare(schema, load_date=TEXT))
-    target.replace(conform(records, schema).withColumn("load_date", path_load_date()))
-    return report
+    conformed = conform(records, schema)
+    target = Table(lines.sparkSession, target_path, conformed.schema)
+    target.replace(conformed)
+    return count_verdicts(target.read(), schema)
+
+
+def _absent_fields(records: DataFrame, names: list[str]) -> list[str]:
+    # One record that mentions every field settles it, and is normally among the first few lines.
+    if not records.dropna(subset=names).isEmpty():
+        return []
+    total, *mentions = records.agg(F.count("*"), *map(F.count, names)).first()
+    return [name for name, count in zip(names, mentions) if total and not count]
 
 
 def schema_drift(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -71,5 +77,36 @@ def describe_fields(rows: DataFrame, fields: StructType) -> DataFrame:
         )
         for field in fields
     ]
-    typed = F.array(*lines).cast("array<struct<field_name string, field_type string, filled_rows long>>")
-    return rows.agg(typed.alias("lines")).select(F.inline("lines"))
+    report = ArrayType(declare(field_name=TEXT, field_type=TEXT, filled_rows=LONG))
+    return rows.agg(F.array(*lines).cast(report).alias("lines")).select(F.inline("lines"))
+
+
+def redeliveries(lines: DataFrame) -> DataFrame:
+    """One row per file: how many of its lines an earlier file had, and which file gave most.
+
+    A sender who delivers a file again under a new name, even with edits, gets past the ingest's
+    ledger. Lines are compared by their SHA-256 digest, and files are ordered by load, then path.
+    """
+    file = F.struct(path_load_date().alias("load_date"), "file_path").alias("file")
+    digested = lines.where(has_content("line_text")).select(
+        F.unhex(F.sha2("line_text", 256)).alias("digest"), "file_path"
+    )
+    shared = (
+        digested.groupBy("digest")
+        .agg(F.min(file)["file_path"].alias("origin"), F.max(file)["file_path"].alias("last"))
+        .where(F.col("origin") != F.col("last"))
+    )
+    is_repeat, count = F.col("origin") != F.col("file_path"), F.col("count")
+    repeated = F.sum(F.when(is_repeat, count).otherwise(0))
+    return (
+        lookup(digested, shared, "digest")
+        .groupBy("file_path", "origin")
+        .count()
+        .groupBy("file_path")
+        .agg(
+            F.sum(count).alias("line_count"),
+            repeated.alias("repeated_lines"),
+            (repeated / F.sum(count)).alias("repeated_share"),
+            F.min(F.when(is_repeat, F.struct(-count, "origin")))["origin"].alias("main_origin"),
+        )
+    )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import is_finite
 from ordermill.functions.text import fold, is_filled
 from ordermill.operators import windows
 from ordermill.operators.joins import lookup, stack
-from ordermill.operators.rules import REASON
+from ordermill.operators.rules import REASON, Rule, first_broken
 from ordermill.operators.sampling import sample_per_group
-from ordermill.operators.skew import find_groups
+from ordermill.operators.skew import find_groups, hashed
 from ordermill.plans.orders import (
     ARRIVAL,
     DUPLICATE_RULE,
@@ -20,10 +23,12 @@ from ordermill.plans.orders import (
     derive_measures,
     interpret,
     null_blank_ids,
+    prepare,
+    sound_orders,
     valid_first_arrivals,
 )
 from ordermill.plans.products import UNKNOWN, complete_products, is_complete
-from ordermill.plans.sales import total_sales
+from ordermill.plans.sales import total_orders, total_sales
 from ordermill.schemas import RAW_ORDERS
 from ordermill.sources.lake import Silver
 
@@ -35,7 +40,8 @@ def account_for_orders(orders: DataFrame, silver: Silver) -> DataFrame:
         return rows.withColumns(marks).select("load_date", *marks)
 
     always = F.lit(True)
-    is_unknown, is_duplicate = F.col("product_name") == UNKNOWN, F.col(REASON) == DUPLICATE_RULE.code
+    is_unknown = F.col("product_name") == UNKNOWN
+    is_duplicate = F.col(REASON) == DUPLICATE_RULE.code
     flagged = stack(
         marked(orders, bronze_rows=always),
         marked(silver.curated.read(), curated_rows=always, unknown_rows=is_unknown),
@@ -52,6 +58,27 @@ def rule_breakers(orders: DataFrame, code: str) -> DataFrame:
     return breakers.select(*RAW_ORDERS.names, "source_file_name", "load_date", REASON)
 
 
+def rule_change_impact(
+    orders: DataFrame, proposed: Sequence[Rule], current: Sequence[Rule] = STANDARD_RULES
+) -> DataFrame:
+    """The rows and finite sales that a new rule list would move, by old and new outcome.
+
+    Both lists are tried in one pass, and nothing is written.
+    """
+    outcomes = {
+        name: F.coalesce(first_broken(rules), F.lit("CURATED"))
+        for name, rules in (("current_outcome", current), ("proposed_outcome", proposed))
+    }
+    amount = F.col("quantity") * F.col("unit_price")
+    return (
+        prepare(orders)
+        .withColumns({**outcomes, "order_amount": F.when(is_finite(amount), amount).otherwise(0)})
+        .groupBy(*outcomes)
+        .agg(F.count("*").alias("order_rows"), total_sales())
+        .where(F.col("current_outcome") != F.col("proposed_outcome"))
+    )
+
+
 def number_arrivals(orders: DataFrame, **extras: windows.Analytic) -> DataFrame:
     """Number the rows of each order id as ``arrival_no``; rows without one form a group too."""
     cleaned = null_blank_ids(orders)
@@ -77,12 +104,29 @@ def duplicate_audit(orders: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(orders: DataFrame) -> DataFrame:
+    """How often a sound resend changes an order's status, by old and new status.
+
+    Silver keeps an order's first row, so gold sees none of these changes.
+    """
+    versions = windows.over_groups(
+        sound_orders(orders),
+        find_groups(orders, "order_id"),
+        ARRIVAL,
+        before=windows.previous_row("clean_status"),
+    )
+    changes = derive_measures(versions.where(F.col("before") != F.struct("clean_status")))
+    return changes.groupBy(
+        F.col("before.clean_status").alias("old_status"), F.col("clean_status").alias("new_status")
+    ).agg(F.count("*").alias("changes"), total_orders(), total_sales())
+
+
 def lost_corrections(orders: DataFrame) -> DataFrame:
     """Orders that are missing from sales because an invalid first row blocks a sound one."""
     row, is_sound = F.struct(*ARRIVAL, REASON), F.col(REASON).isNull()
     earliest = (
         classify_fields(orders)
-        .groupBy("order_id")
+        .groupBy(*hashed("order_id"))
         .agg(F.min(F.when(~is_sound, row)).alias("bad"), F.min(F.when(is_sound, row)).alias("good"))
     )
     blocked = earliest.where(F.col("bad") < F.col("good")).select("good.*", "bad")

@@ -9,6 +9,7 @@ from ordermill.functions.numbers import is_finite, round_to_cents
 from ordermill.functions.times import parse_day
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.medians import exact_medians
+from ordermill.plans.products import product_master
 from ordermill.plans.sales import is_sale, sales_rows, total_sales
 from ordermill.sources.lake import Gold
 
@@ -61,6 +62,25 @@ def reconcile_gold(curated: DataFrame, gold: Gold) -> DataFrame:
     return stack(*sides).groupBy("order_date").agg(*totals)
 
 
+def late_listings(curated: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that sold before the feed first listed them in full, with those early sales."""
+    daily = sales_rows(curated).groupBy("product_id", "order_date").agg(
+        F.count("*").alias("rows"), F.sum("order_amount").alias("order_amount")
+    )
+    listed_on = parse_day(F.col("load_date")).alias("listed_on")
+    listings = product_master(products).select("product_id", listed_on)
+    return (
+        lookup(daily, listings, "product_id", how="inner")
+        .where(F.col("order_date") < F.col("listed_on"))
+        .groupBy("product_id", "listed_on")
+        .agg(
+            F.datediff("listed_on", F.min("order_date")).alias("days_unlisted"),
+            F.sum("rows").alias("order_rows"),
+            total_sales(),
+        )
+    )
+
+
 def price_outliers(curated: DataFrame, factor: float = 10, min_rows: int = 5) -> DataFrame:
     """Orders priced over ``factor`` times, or under a ``factor``-th of, their product's median."""
     price, median = F.col("unit_price"), F.col("median")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ordermill.functions.columns import quoted
-from ordermill.operators.conform import conformance
+from ordermill.operators.conform import conform, count_verdicts
 from ordermill.operators.flatten import flatten
 from ordermill.operators.parsing import infer_schema, parse_records
 from ordermill.plans.lineage import IngestRun
@@ -41,7 +41,7 @@ def _delivered_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _empty_product_table(spark: SparkSession) -> Table:
-    return Table(spark, Lake.scratch(spark).path("bronze", "products"), BRONZE_PRODUCTS)
+    return Lake.scratch(spark).table("bronze", "products", BRONZE_PRODUCTS)
 
 
 def _stamped(spark: SparkSession, folder: str, column: str, run: IngestRun = _RUN) -> DataFrame:
@@ -161,13 +161,14 @@ LOAD_DATE_CURRENT_SQL = "SELECT file_path, line_no, '2026-03-29' AS load_date FR
 def validate_schema(spark: SparkSession, folder: str) -> DataFrame:
     """How the source fields of bronze orders would fare under the types that silver gives them."""
     silver_types = StructType([CURATED_ORDERS[name] for name in RAW_ORDERS.names])
-    return conformance(bronze_orders(spark, folder), silver_types)
+    return count_verdicts(conform(bronze_orders(spark, folder), silver_types), silver_types)
 
 
 def flatten_nested_json(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered orders with every field that they hold: objects as columns and lists as rows."""
     lines = line_archive(spark, folder, "orders")
     schema = infer_schema(lines, RAW_ORDERS, reserved=())
-    records = parse_records(lines, schema).select("file_path", "line_no", *map(quoted, schema.names))
+    columns = map(quoted, ["file_path", "line_no", *schema.names])
+    records = parse_records(lines, schema).select(*columns)
     lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
     return flatten(records, expand={name: f"{name}_no" for name in lists})

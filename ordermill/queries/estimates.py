@@ -24,14 +24,13 @@ from ordermill.queries.common import (
 )
 from ordermill.reports import estimates
 from ordermill.sources.lake import Lake
-from ordermill.sources.table import Table
 from ordermill.sources.workspace import materialize
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each day's buyers per category, and answer longer periods from those."""
-    path = Lake.scratch(spark).path("gold", "customer_sketches")
-    sketches = Table(spark, path, estimates.CUSTOMER_SKETCHES, "order_month")
+    lake = Lake.scratch(spark)
+    sketches = lake.table("gold", "customer_sketches", estimates.CUSTOMER_SKETCHES, "order_month")
     sketches.replace(estimates.customer_sketches(curated_orders(spark, folder)))
     return estimates.distinct_customers(sketches.read())
 

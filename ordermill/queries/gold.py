@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import is_among
-from ordermill.jobs import checkouts
-from ordermill.jobs.end_to_end import rebuild_lake
+from ordermill.jobs.checkouts import REJECTED_LINES, publish_checkouts
+from ordermill.jobs.end_to_end import rebuild_lake, refresh_lake
 from ordermill.jobs.gold import backfill, publish, refresh_net_sales, restate_arrivals
 from ordermill.operators.joins import stack
+from ordermill.plans.checkouts import flatten_checkouts, sales_by_coupon
 from ordermill.plans.lineage import path_load_date
 from ordermill.plans.sales import gold_rows
 from ordermill.queries import sql_steps as sql
@@ -32,7 +33,6 @@ from ordermill.schemas import CATEGORY_SALES
 from ordermill.sources.catalog import query_gold, register_gold
 from ordermill.sources.exports import read_export
 from ordermill.sources.lake import Lake
-from ordermill.sources.table import Table
 from ordermill.sources.workspace import materialize
 
 _IS_EARLY = f"coalesce(load_date <= '{CURATED_HISTORY_END}', true)"
@@ -62,7 +62,8 @@ def raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild_lake(spark, root, FIRST_RUN, clock=CLOCK).gold.daily_product_sales.read()
 
 
-RAW_TO_GOLD_SQL = f"""WITH {sql.INGESTED}, {sql.silver_steps("ingested_orders", "ingested_products")}
+RAW_TO_GOLD_SQL = f"""WITH {sql.INGESTED},
+{sql.silver_steps("ingested_orders", "ingested_products")}
 {sql.BY_PRODUCT} FROM curated GROUP BY ALL"""
 
 _DELIVERY_CUTOFFS = ("2026-03-19", "2026-03-24")
@@ -75,7 +76,7 @@ def successive_loads_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     for number, due in enumerate([*cutoffs, F.lit(True)], start=1):
         deliver(lake, folder, due=due & ~delivered)
         delivered = due
-        rebuild_lake(spark, lake.root, f"delivery_{number}")
+        refresh_lake(spark, lake.root, f"delivery_{number}")
         sales = lake.gold.category_sales.read().select(F.lit(number).alias("round_no"), "*")
         snapshots.append(materialize(sales, "snapshot"))
     return stack(*snapshots)
@@ -136,7 +137,7 @@ WHERE {_IS_EARLY} OR order_date BETWEEN DATE '2026-01-08' AND DATE '2026-01-21'
 
 def gold_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish daily category sales by each order's latest version, without cancellations."""
-    table = Table(spark, Lake.scratch(spark).path("gold", "net_sales"), CATEGORY_SALES, "order_date")
+    table = Lake.scratch(spark).table("gold", "net_sales", CATEGORY_SALES, "order_date")
     refresh_net_sales(bronze_orders(spark, folder), bronze_products(spark, folder), table)
     return table.read()
 
@@ -149,7 +150,7 @@ WHERE order_status IS DISTINCT FROM 'cancelled' GROUP BY ALL"""
 
 def flatten_nested_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Nested checkouts as plain columns, with one row per basket entry."""
-    return checkouts.flatten_checkouts(read_export(spark, folder, "nested_orders"))
+    return flatten_checkouts(read_export(spark, folder, "nested_orders"))
 
 
 FLATTEN_NESTED_ORDERS_SQL = """
@@ -165,34 +166,49 @@ FROM (SELECT *, unnest(if(len(basket) > 0, generate_series(1, len(basket)), [NUL
 def nested_orders_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Take nested checkouts through validation and product lookup to daily category sales."""
     lake = Lake.scratch(spark)
-    rejected = Table(spark, lake.path("silver", "rejected_lines"), checkouts.REJECTED_LINES)
+    rejected = lake.table("silver", "rejected_lines", REJECTED_LINES)
     nested, products = read_export(spark, folder, "nested_orders"), bronze_products(spark, folder)
-    checkouts.publish_checkouts(nested, products, lake.gold.category_sales, rejected)
+    publish_checkouts(nested, products, lake.gold.category_sales, rejected)
     return lake.gold.category_sales.read()
 
 
-NESTED_ORDERS_TO_GOLD_SQL = f"""
-WITH entries AS (
-    SELECT order_id, order_date, order_status, n.customer.id AS customer_id, load_date,
+_CHECKOUT_LINES = f"""
+entries AS (
+    SELECT order_id, order_date, order_status, n.customer.id AS customer_id, coupons, load_date,
            '' AS source_file_name, 0 AS ingestion_timestamp, unnest(basket, recursive := true)
     FROM (SELECT DISTINCT * FROM nested_orders) AS n
 ),
-{sql.silver_steps("entries")}
+{sql.silver_steps("entries")}"""
+
+NESTED_ORDERS_TO_GOLD_SQL = f"""WITH {_CHECKOUT_LINES}
 {sql.BY_CATEGORY} FROM ({sql.as_curated("sound")}) GROUP BY ALL"""
 
 
+def coupon_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What nested checkouts sold under each coupon code, and without one."""
+    return sales_by_coupon(read_export(spark, folder, "nested_orders"))
+
+
+COUPON_SALES_SQL = f"""WITH {_CHECKOUT_LINES}
+SELECT coupon, {sql.TOTALS}, total_sales / total_orders AS average_order_value
+FROM (SELECT order_id, quantity, quantity * unit_price AS order_amount,
+             unnest(if(list_unique(coupons) > 0, list_distinct(coupons), [NULL])) AS coupon
+      FROM sound)
+GROUP BY coupon"""
+
+
 def register_gold_tables(
     spark: SparkSession, folder: str, last_early_date: date = date(2025, 12, 31)
 ) -> DataFrame:
     """Register gold by name, publish more dates, register again; counts rows through the names."""
     curated, lake = curated_orders(spark, folder), Lake.scratch(spark)
     database = f"gold_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": lake.path("catalog", "db")})
+    spark.sql(f"CREATE DATABASE {database} LOCATION :path", {"path": lake.path("catalog", "db")})
     is_early = F.col("order_date") <= last_early_date
     for dates in (is_early, ~is_early):
         publish(curated.where(dates), lake.gold)
         names = register_gold(lake.gold, database)
-    named = (spark.table(full).withColumn("gold_table", F.lit(name)) for name, full in names.items())
+    named = (spark.table(names[name]).withColumn("gold_table", F.lit(name)) for name in names)
     return (
         stack(*named)
         .groupBy("gold_table", "order_date")

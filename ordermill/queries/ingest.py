@@ -32,7 +32,7 @@ def _count_bronze_rows(lake: Lake, *keys: str) -> DataFrame:
 
 
 def _empty_bronze_orders(spark: SparkSession) -> Table:
-    return Table(spark, Lake.scratch(spark).path("bronze", "orders"), BRONZE_ORDERS)
+    return Lake.scratch(spark).table("bronze", "orders", BRONZE_ORDERS)
 
 
 def raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

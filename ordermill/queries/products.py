@@ -10,7 +10,6 @@ from ordermill.plans.orders import derive_measures, valid_first_arrivals
 from ordermill.queries import sql_steps as sql
 from ordermill.queries.common import PRODUCT_HISTORY_END, bronze_orders, bronze_products, loaded_by
 from ordermill.sources.lake import Lake
-from ordermill.sources.table import Table
 
 
 def product_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +31,7 @@ def product_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
 PRODUCT_MASTER_UPSERT_SQL = f"""WITH {sql.PRODUCTS},
 compared AS (
     SELECT *, arg_max([product_name, category, brand], arrival_no)
-                  FILTER (coalesce(load_date, '') <= '{PRODUCT_HISTORY_END}') OVER versions AS before
+               FILTER (coalesce(load_date, '') <= '{PRODUCT_HISTORY_END}') OVER versions AS before
     FROM complete WINDOW versions AS (PARTITION BY product_id)
     QUALIFY arrival_no = max(arrival_no) OVER versions
 )
@@ -80,7 +79,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY p.arrival_no DESC) = 1
 def dropped_products(spark: SparkSession, folder: str) -> DataFrame:
     """Store the product rows that the master leaves out, each with its reason."""
     dropped = products.dropped_products(bronze_products(spark, folder))
-    table = Table(spark, Lake.scratch(spark).path("silver", "rejected_products"), dropped.schema)
+    table = Lake.scratch(spark).table("silver", "rejected_products", dropped.schema)
     table.replace(dropped)
     return table.read()
 

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermill.operators.rules import count_failures
-from ordermill.plans.orders import STANDARD_RULES, classify_orders, prepare, rejected_rows
+from ordermill.plans.orders import (
+    STANDARD_RULES,
+    STRICT_RULES,
+    classify_orders,
+    prepare,
+    rejected_rows,
+)
 from ordermill.quality import bronze, feeds, orders, sales
 from ordermill.queries import sql_steps as sql
 from ordermill.queries.common import (
@@ -23,7 +31,8 @@ from ordermill.schemas import FEEDS, TEXT
 from ordermill.session import run_together
 from ordermill.sources.exports import read_export
 from ordermill.sources.lake import Lake
-from ordermill.sources.table import Table
+
+Audit = Callable[[DataFrame, StructType], DataFrame]
 
 _DECLARED = "declared_fields(feed, field_name, expected_type) AS (VALUES {})".format(
     ", ".join(
@@ -34,6 +43,14 @@ _DECLARED = "declared_fields(feed, field_name, expected_type) AS (VALUES {})".fo
 )
 
 
+def _audit_lines(spark: SparkSession, folder: str, audit: Audit) -> DataFrame:
+    return per_feed(lambda feed: audit(line_archive(spark, folder, feed), FEEDS[feed]))
+
+
+def _audit_bronze(spark: SparkSession, folder: str, audit: Audit) -> DataFrame:
+    return per_feed(lambda feed: audit(read_export(spark, folder, f"bronze_{feed}"), FEEDS[feed]))
+
+
 def validate_feed_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Store both feeds in their declared types; counts the values that fit, convert or fail."""
     lake = Lake.scratch(spark)
@@ -71,8 +88,8 @@ FROM verdicts GROUP BY ALL"""
 
 def quarantine_corrupt_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the unreadable and mistyped lines of both feeds with their exact place."""
-    faulty = per_feed(lambda feed: feeds.faulty_lines(line_archive(spark, folder, feed), FEEDS[feed]))
-    quarantine = Table(spark, Lake.scratch(spark).path("quarantine", "lines"), faulty.schema, "feed")
+    faulty = _audit_lines(spark, folder, feeds.faulty_lines)
+    quarantine = Lake.scratch(spark).table("quarantine", "lines", faulty.schema, "feed")
     quarantine.replace(faulty)
     return quarantine.read()
 
@@ -87,7 +104,7 @@ FROM order_lines WHERE bad_fields <> ''"""
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields and JSON types each load brought, and since when."""
-    return per_feed(lambda feed: feeds.schema_drift(line_archive(spark, folder, feed), FEEDS[feed]))
+    return _audit_lines(spark, folder, feeds.schema_drift)
 
 
 FEED_SCHEMA_DRIFT_SQL = rf"""WITH {sql.LINES}, {_DECLARED},
@@ -105,11 +122,32 @@ SELECT counted.*, expected_type IS NOT NULL AS declared,
 FROM counted LEFT JOIN declared_fields USING (feed, field_name)"""
 
 
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each delivered file had come before under another path, and from where."""
+    return per_feed(lambda feed: feeds.redeliveries(line_archive(spark, folder, feed)))
+
+
+REDELIVERED_FILES_SQL = f"""WITH {sql.LINES},
+traced AS (
+    SELECT feed, file_path, first_value(file_path) OVER (
+        PARTITION BY feed, line_text ORDER BY {sql.ascending("load_date, file_path")}
+    ) AS first_path
+    FROM lines
+),
+origins AS (
+    SELECT feed, file_path, nullif(first_path, file_path) AS origin, count(*) AS n
+    FROM traced GROUP BY ALL
+)
+SELECT feed, file_path, sum(n)::BIGINT AS line_count,
+       sum(if(origin IS NULL, 0, n))::BIGINT AS repeated_lines,
+       repeated_lines / line_count AS repeated_share,
+       any_value(origin ORDER BY n DESC, origin) AS main_origin
+FROM origins GROUP BY feed, file_path"""
+
+
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, blank, padded, distinct and most frequent values of every bronze text field."""
-    return per_feed(
-        lambda feed: bronze.column_profile(read_export(spark, folder, f"bronze_{feed}"), FEEDS[feed])
-    )
+    return _audit_bronze(spark, folder, bronze.column_profile)
 
 
 BRONZE_COLUMN_PROFILE_SQL = "\nUNION ALL".join(
@@ -130,9 +168,7 @@ FROM (SELECT {field.name} AS v, count(*) AS n FROM bronze_{feed} GROUP BY v)"""
 
 def file_lineage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Trace bronze rows to their files and runs, and find files that were ingested again."""
-    return per_feed(
-        lambda feed: bronze.file_lineage(read_export(spark, folder, f"bronze_{feed}"), FEEDS[feed])
-    )
+    return _audit_bronze(spark, folder, bronze.file_lineage)
 
 
 FILE_LINEAGE_AUDIT_SQL = "\nUNION ALL".join(
@@ -192,6 +228,35 @@ FROM classified AS o WHERE {when}"""
 )
 
 
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What adopting the strict order rules would move out of sales, or to another reason."""
+    return orders.rule_change_impact(bronze_orders(spark, folder), STRICT_RULES)
+
+
+RULE_CHANGE_IMPACT_SQL = f"""WITH {sql.ORDERS}
+SELECT coalesce(rejection_reason, 'CURATED') AS current_outcome,
+       coalesce({sql.STRICT_REASON}, 'CURATED') AS proposed_outcome, count(*) AS order_rows,
+       round(sum(if(isfinite(unit_price), quantity * unit_price, 0)), 2) AS total_sales
+FROM classified WHERE current_outcome <> proposed_outcome GROUP BY ALL"""
+
+
+def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The status changes that resends bring and that first-arrival sales never show."""
+    return orders.status_changes(bronze_orders(spark, folder))
+
+
+ORDER_STATUS_CHANGES_SQL = f"""WITH {sql.ORDERS},
+changed AS (
+    SELECT order_id, quantity * unit_price AS order_amount,
+           lag(clean_status) OVER versions AS old_status, clean_status AS new_status
+    FROM sound WINDOW versions AS (PARTITION BY order_id ORDER BY arrival_no)
+    QUALIFY row_number() OVER versions > 1 AND old_status IS DISTINCT FROM new_status
+)
+SELECT old_status, new_status, count(*) AS changes, count(DISTINCT order_id) AS total_orders,
+       {sql.TOTAL_SALES}
+FROM changed GROUP BY ALL"""
+
+
 def duplicate_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Number the arrivals of each repeated order id, and say what each resend changed."""
     return orders.duplicate_audit(bronze_orders(spark, folder))
@@ -226,7 +291,8 @@ QUALIFY sound.arrival_no = min(sound.arrival_no) OVER (PARTITION BY order_id)"""
 
 def unknown_product_causes(spark: SparkSession, folder: str) -> DataFrame:
     """The product ids whose orders miss the lookup, the sales affected and the likely cause."""
-    return orders.unknown_product_causes(bronze_orders(spark, folder), bronze_products(spark, folder))
+    products = bronze_products(spark, folder)
+    return orders.unknown_product_causes(bronze_orders(spark, folder), products)
 
 
 UNKNOWN_PRODUCT_CAUSES_SQL = f"""WITH {sql.SILVER},
@@ -293,6 +359,18 @@ FROM every_row LEFT JOIN s USING (order_date) LEFT JOIN p USING (order_date)
      LEFT JOIN c USING (order_date)"""
 
 
+def late_product_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that sold before the product feed listed them, and so were reported as unknown."""
+    return sales.late_listings(curated_orders(spark, folder), bronze_products(spark, folder))
+
+
+LATE_PRODUCT_LISTINGS_SQL = f"""WITH {sql.SALES}, {sql.PRODUCTS}
+SELECT product_id, listed_on, (listed_on - min(order_date))::INTEGER AS days_unlisted,
+       count(*) AS order_rows, {sql.TOTAL_SALES}
+FROM sales JOIN (SELECT product_id, {_LOAD_DAY} AS listed_on FROM master) USING (product_id)
+WHERE order_date < listed_on GROUP BY product_id, listed_on"""
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Curated orders whose price is far from the product's usual one."""
     return sales.price_outliers(curated_orders(spark, folder))

@@ -143,8 +143,9 @@ def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""WITH {sql.SALES}
 SELECT order_month, category,
-       (row_number() OVER (PARTITION BY order_month, category
-                           ORDER BY total_sales DESC, product_id NULLS FIRST))::INTEGER AS sales_rank,
+       row_number() OVER (
+           PARTITION BY order_month, category ORDER BY total_sales DESC, product_id NULLS FIRST
+       )::INTEGER AS sales_rank,
        product_id, total_orders, total_quantity, total_sales
 FROM (SELECT {_MONTH}, category, product_id, {sql.TOTALS} FROM sales GROUP BY ALL)
 QUALIFY sales_rank <= 10"""
@@ -230,6 +231,31 @@ SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_since, cohort_
 FROM grid LEFT JOIN visits USING (cohort_week, week) GROUP BY cohort_week, week, cohort_size"""
 
 
+def shopping_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's visits: runs of orders that are under half an hour apart."""
+    return customers.shopping_sessions(curated_orders(spark, folder))
+
+
+SHOPPING_SESSIONS_SQL = f"""WITH {sql.SALES},
+timed AS (
+    SELECT * REPLACE ({sql.in_utc("order_timestamp")}) FROM sales
+    WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL
+),
+paused AS (
+    SELECT *, lag(order_timestamp) OVER (PARTITION BY customer_id ORDER BY order_timestamp)
+                  > order_timestamp - INTERVAL 30 MINUTE AS goes_on
+    FROM timed
+),
+numbered AS (
+    SELECT *, sum(if(goes_on, 0, 1)) OVER (PARTITION BY customer_id ORDER BY order_timestamp) AS no
+    FROM paused
+)
+SELECT customer_id, no::BIGINT AS session_no, min(order_timestamp) AS session_start,
+       max(order_timestamp) AS session_end, count(*) AS order_rows,
+       sum(quantity)::BIGINT AS total_quantity, {sql.TOTAL_SALES}
+FROM numbered GROUP BY customer_id, no"""
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the five that its buyers most often order on the same day."""
     return baskets.bought_together(curated_orders(spark, folder))

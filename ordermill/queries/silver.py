@@ -29,8 +29,8 @@ from ordermill.queries.common import (
 from ordermill.schemas import CURATED_ORDERS, FEEDS, RAW_ORDERS
 from ordermill.session import run_together
 from ordermill.sources.exports import export_path
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Lake, Silver
-from ordermill.sources.table import Table, distinct_values
 
 
 def _build(spark: SparkSession, folder: str, silver: Silver) -> Silver:
@@ -120,19 +120,14 @@ def classify_with_custom_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLASSIFY_WITH_CUSTOM_RULES_SQL = f"""WITH {sql.ORDERS}
-SELECT {sql.ORDER_FIELDS}, source_file_name, load_date,
-       CASE WHEN rejection_reason <> 'DUPLICATE_ORDER_ID' THEN rejection_reason
-            WHEN order_status IS NULL THEN 'NULL_ORDER_STATUS'
-            WHEN NOT isfinite(unit_price) THEN 'NON_FINITE_UNIT_PRICE'
-            WHEN strftime(order_timestamp, '%Y-%m-%d') > load_date THEN 'ORDER_AFTER_LOAD'
-            ELSE rejection_reason END AS rejection_reason
+SELECT {sql.ORDER_FIELDS}, source_file_name, load_date, {sql.STRICT_REASON} AS rejection_reason
 FROM classified"""
 
 
 def load_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver but hold back loads with too many rejects; returns each load's verdict."""
     lake = Lake.scratch(spark)
-    holding = Table(spark, lake.path("silver", "orders_held"), CURATED_ORDERS)
+    holding = lake.table("silver", "orders_held", CURATED_ORDERS)
     orders, products = bronze_orders(spark, folder), bronze_products(spark, folder)
     return gate_loads(orders, products, lake.silver, holding, FIRST_RUN)
 

@@ -85,7 +85,8 @@ def split_valid_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each delivered file go on to be curated, and how many are rejected."""
     classified = orders.classify_orders(bronze_orders(spark, folder))
     return classified.groupBy(*_ORIGIN).agg(
-        F.count_if(F.col(REASON).isNull()).alias("valid_rows"), F.count(REASON).alias("rejected_rows")
+        F.count_if(F.col(REASON).isNull()).alias("valid_rows"),
+        F.count(REASON).alias("rejected_rows"),
     )
 
 

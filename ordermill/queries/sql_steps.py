@@ -73,6 +73,13 @@ RULE_CONDITIONS = {
 }
 _FIRST_BROKEN = " ".join(f"WHEN {when} THEN '{code}'" for code, when in RULE_CONDITIONS.items())
 
+# The first broken rule under the strict list, over the step ``classified``.
+STRICT_REASON = """CASE WHEN rejection_reason <> 'DUPLICATE_ORDER_ID' THEN rejection_reason
+    WHEN order_status IS NULL THEN 'NULL_ORDER_STATUS'
+    WHEN NOT isfinite(unit_price) THEN 'NON_FINITE_UNIT_PRICE'
+    WHEN strftime(order_timestamp, '%Y-%m-%d') > load_date THEN 'ORDER_AFTER_LOAD'
+    ELSE rejection_reason END"""
+
 
 def unless_blank(name: str) -> str:
     """The column under its own name, null if it is empty or only spaces."""
@@ -82,7 +89,8 @@ def unless_blank(name: str) -> str:
 def exact_time(text: str, layout: str) -> str:
     """The time that prints back as exactly this text in a ``strftime`` layout."""
     parsed = f"try_strptime({text}, '{layout}')"
-    return f"CASE WHEN isfinite({parsed}) AND strftime({parsed}, '{layout}') = {text} THEN {parsed} END"
+    printed = f"strftime({parsed}, '{layout}')"
+    return f"CASE WHEN isfinite({parsed}) AND {printed} = {text} THEN {parsed} END"
 
 
 def product_steps(source: str = "bronze_products") -> str:
@@ -119,7 +127,7 @@ prepared AS (
     FROM cleaned
 ),
 classified AS (SELECT *, CASE {_FIRST_BROKEN} END AS rejection_reason FROM prepared),
-sound AS (FROM classified WHERE rejection_reason IS NULL OR rejection_reason = 'DUPLICATE_ORDER_ID'),
+sound AS (FROM classified WHERE nullif(rejection_reason, 'DUPLICATE_ORDER_ID') IS NULL),
 rejected AS (
     SELECT raw_record, rejection_reason, source_file_name, load_date, 'run_a' AS pipeline_run_id
     FROM classified WHERE rejection_reason IS NOT NULL

@@ -1,8 +1,8 @@
 """The streaming jobs, fed in deliveries.
 
 The stream is started after each delivery and stops when it has caught up, so every start but the
-first resumes from saved progress. The newest loads come first, which is the hardest order: later
-batches must then correct what earlier ones published.
+first resumes from saved progress. Loads come in order, in two deliveries, except for the earliest:
+it is held up and comes last, so its batch has to correct what the others published.
 """
 
 from __future__ import annotations
@@ -19,27 +19,26 @@ from ordermill.queries import sql_steps as sql
 from ordermill.queries.common import FIRST_RUN, bronze_orders, curated_orders, line_archive
 from ordermill.schemas import BRONZE_ORDERS, BRONZE_PRODUCTS, RAW_ORDERS
 from ordermill.sources.exports import export_path
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Lake
 from ordermill.sources.lines import restore_files
-from ordermill.sources.table import Table, distinct_values
+from ordermill.sources.table import Table
 from ordermill.streaming import monitors
 from ordermill.streaming.layers import bronze_stream, drain, gold_stream, silver_stream
 
-DELIVERIES = 3
-
 
 def _feed(
     rows: DataFrame, land: Callable[[DataFrame], None], writer: Callable[[], DataStreamWriter]
 ) -> None:
-    loads = sorted(distinct_values(rows, "load_date"), key=lambda day: day or "", reverse=True)
-    for number in range(DELIVERIES):
-        due = loads[number * len(loads) // DELIVERIES : (number + 1) * len(loads) // DELIVERIES]
+    loads = sorted(distinct_values(rows, "load_date"), key=lambda day: day or "")
+    middle = len(loads) // 2 + 1
+    for due in (loads[1:middle], loads[middle:], loads[:1]):
         land(rows.where(is_among("load_date", due)))
         drain(writer())
 
 
 def _bronze_orders_table(lake: Lake) -> Table:
-    return Table(lake.spark, lake.path("bronze", "orders"), BRONZE_ORDERS)
+    return lake.table("bronze", "orders", BRONZE_ORDERS)
 
 
 def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,3 +79,40 @@ def cohort_retention(curated: DataFrame) -> DataFrame:
         buyers.alias("active_customers"),
         (buyers / F.col("cohort_size")).alias("retention"),
     )
+
+
+def shopping_sessions(curated: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Join a customer's orders into visits: a break of ``pause`` or more starts a new one.
+
+    The feed has one product per order, so a visit is the nearest thing to a checkout. Orders in
+    one clock slot of that length always share a visit and are totalled first, which leaves even
+    the busiest customer with no more rows than the calendar has slots.
+    """
+    pause_micros = pause // timedelta(microseconds=1)
+    micros = F.unix_micros("order_timestamp")
+    slots = (
+        sales_rows(curated)
+        .dropna(subset=["customer_id", "order_timestamp"])
+        .groupBy("customer_id", micros - F.pmod(micros, F.lit(pause_micros)))
+        .agg(
+            F.min("order_timestamp").alias("first"),
+            F.max("order_timestamp").alias("last"),
+            F.count("*").alias("rows"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("order_amount").alias("order_amount"),
+        )
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("first")
+    break_before = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    session_no = F.count_if(break_before >= pause_micros).over(in_order) + 1
+    return (
+        slots.withColumn("session_no", session_no)
+        .groupBy("customer_id", "session_no")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("rows").alias("order_rows"),
+            total_quantity(),
+            total_sales(),
+        )
+    )

@@ -41,11 +41,11 @@ def daily_dashboard(curated: DataFrame) -> DataFrame:
 def management_rollup(curated: DataFrame) -> DataFrame:
     """Sales by month, category and brand with subtotals; ``detail_level`` counts a row's keys."""
     keys = ("order_month", "category", "brand")
-    level = F.lit(len(keys)) - F.bit_count(F.grouping_id())
+    level = (F.lit(len(keys)) - F.bit_count(F.grouping_id())).alias("detail_level")
     return (
         sales_rows(curated)
         .select("*", order_month())
         .rollup(*keys)
-        .agg(level.alias("detail_level"), total_orders(), total_quantity(), total_sales(), _customers())
+        .agg(level, total_orders(), total_quantity(), total_sales(), _customers())
         .select("detail_level", *keys, "total_orders", "total_quantity", "total_sales", "customers")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, address: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -29,12 +30,12 @@ def is_mounted(spark: SparkSession, address: str) -> bool:
     return filesystem.getUri().getScheme() == "file"
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
     """The addresses directly below a folder; none if it is missing."""
     filesystem, path = _locate(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return [child(folder, status.getPath().getName()) for status in filesystem.listStatus(path)]
+    if filesystem.exists(path):
+        for status in filesystem.listStatus(path):
+            yield child(folder, status.getPath().getName())
 
 
 def touch(spark: SparkSession, address: str) -> None:

@@ -74,6 +74,12 @@ class Lake:
         """The folder of a table, or of a feed's delivered files in layer ``raw``."""
         return child(self.root, layer, name)
 
+    def table(
+        self, layer: str, name: str, schema: StructType, partition: str = "load_date"
+    ) -> Table:
+        """Any other table in a layer."""
+        return Table(self.spark, self.path(layer, name), schema, partition)
+
     def bronze(self, feed: str) -> Table:
         """The bronze table of the feed ``orders`` or ``products``."""
         return bronze_table(self.spark, self.path("bronze", feed), schemas.FEEDS[feed])

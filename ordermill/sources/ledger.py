@@ -1,22 +1,24 @@
-"""A small record, hidden in a table's folder, of the input files that the table reflects."""
+"""A small record, hidden in a table's folder, of the input that the table reflects."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ordermill.sources import filesystem
-from ordermill.sources.table import Table, no_rows
+from ordermill.sources.frames import small_frame
+from ordermill.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Append-only notes about input files.
+    """Append-only notes, one per input file or load.
 
-    Jobs write here last. A stop before that leaves the files pending, so whatever a job does
-    with a pending file must be safe to do again.
+    Jobs write here last. A stop before that leaves the input pending, so whatever a job does
+    with pending input must be safe to do again. Replacing the table whole forgets its notes.
     """
 
     table: Table
@@ -27,13 +29,19 @@ class Ledger:
         """Where the notes are; readers of the table skip folders that start with an underscore."""
         return filesystem.child(self.table.path, "_ledger", "entries")
 
-    def read(self) -> DataFrame:
-        """All notes so far."""
-        spark = self.table.spark
-        if not filesystem.exists(spark, self.path):
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self.path)
-
-    def record(self, entries: DataFrame) -> None:
-        """Add notes."""
-        entries.select(*self.schema.names).hint("rebalance").write.mode("append").parquet(self.path)
+    def exists(self) -> bool:
+        """Whether any note has been made."""
+        return filesystem.exists(self.table.spark, self.path)
+
+    def pending(self, inputs: DataFrame) -> DataFrame:
+        """The inputs that no note matches."""
+        if not self.exists():
+            return inputs
+        notes = self.table.spark.read.schema(self.schema).parquet(self.path)
+        return inputs.join(notes, self.schema.names, "left_anti")
+
+    def record(self, notes: Collection[tuple]) -> None:
+        """Add one run's notes."""
+        if notes:
+            entries = small_frame(self.table.spark, notes, self.schema)
+            entries.hint("rebalance").write.mode("append").parquet(self.path)

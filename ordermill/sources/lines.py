@@ -19,6 +19,9 @@ _PARTS_FOLDER = "/file_path="
 def _file_columns() -> list[Column]:
     uri = F.col("_metadata.file_path")
     escaped = F.substring_index(F.substring_index(uri, _PARTS_FOLDER, -1), "/", 1)
+    # Undoing the two escapes that every such folder has spares most rows a full, slow decoding.
+    for escape, character in (("%252F", "/"), ("%253D", "=")):
+        escaped = F.replace(escaped, F.lit(escape), F.lit(character))
     delivered = F.when(uri.contains(_PARTS_FOLDER), percent_decode(escaped)).otherwise(uri)
     return [uri.alias("source_file_uri"), percent_decode(delivered).alias("file_path")]
 

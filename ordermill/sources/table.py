@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,9 @@ from ordermill.functions.columns import is_among, quoted
 from ordermill.session import scoped_settings
 from ordermill.sources import filesystem
 from ordermill.sources.filesystem import OwnFolder, child
+from ordermill.sources.frames import no_rows
 
+# Decides which task writes which rows. Without one, rows are rebalanced by partition value.
 Layout = Callable[[DataFrame], DataFrame]
 
 _WRITE_SETTINGS = {
@@ -25,22 +27,18 @@ _WRITE_SETTINGS = {
 # A mounted disk lists thousands of folders in less time than a listing job needs to start.
 _MOUNTED_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
-_FILE_LISTING = (
-    "path string NOT NULL, modificationTime timestamp NOT NULL, length long NOT NULL, content binary"
-)
+# The columns of Spark's binary file source.
+_FILE_LISTING = """
+    path string NOT NULL, modificationTime timestamp NOT NULL, length long NOT NULL, content binary
+"""
 _REWRITES = "_rewrites"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the planner knows to be empty, and so drops from joins and unions."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def distinct_values(rows: DataFrame, column: str) -> set:
-    """The values of a partition column: never more than a table has folders."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """The layout for rows that are read from files of one partition value each."""
+    return rows
 
 
 @dataclass(frozen=True)
@@ -52,18 +50,18 @@ class Table:
     schema: StructType
     partition: str = "load_date"
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return filesystem.exists(self.spark, self.path)
+
     def as_stored(self) -> Table:
         """This table with the columns that its files hold, declared or not."""
-        if not self.exists() or not self._scan().inputFiles():
+        if self.read_or_empty().isEmpty():
             return self
-        reader = self.spark.read.format("parquet").option("mergeSchema", True)
-        found = [f for f in _load(self.spark, self.path, reader).schema if f.name != self.partition]
+        stored = self._load(self.spark.read.format("parquet").option("mergeSchema", True))
+        found = [field for field in stored.schema if field.name != self.partition]
         return replace(self, schema=StructType([*found, self.schema[self.partition]]))
 
-    def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return filesystem.exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
         """The stored rows in the declared types. A missing folder is an error."""
         return self._declared_columns(self._scan())
@@ -81,45 +79,46 @@ class Table:
 
         A file that a rewrite removes before its turn is skipped, since its rows come again.
         """
-        reader = self.spark.readStream.schema(self.schema).options(ignoreMissingFiles=True, **options)
-        return self._declared_columns(reader.parquet(self.path))
+        reader = self.spark.readStream.options(ignoreMissingFiles=True, **options)
+        return self._declared_columns(reader.schema(self.schema).parquet(self.path))
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition value, ``path`` and ``length`` in bytes."""
         schema = StructType.fromDDL(_FILE_LISTING).add(self.schema[self.partition])
-        listing = _load(self.spark, self.path, self.spark.read.format("binaryFile").schema(schema))
-        if not listing.inputFiles():
-            listing = no_rows(self.spark, schema.toNullable())
+        folders = filesystem.entries(self.spark, self.path)
+        if any(folder.startswith(child(self.path, f"{self.partition}=")) for folder in folders):
+            listing = self._load(self.spark.read.format("binaryFile").schema(schema))
+        else:
+            listing = no_rows(self.spark, schema)
         return listing.select(self.partition, "path", "length")
 
     def holds(self, values: Collection) -> Column:
         """The condition that selects the given partitions."""
         return is_among(self.partition, values)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows and leave the stored ones as they are."""
         self.finish_rewrites()
-        self._write(rows, "append")
+        self._write(rows, "append", layout=layout)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
         self._write(rows, "overwrite")
 
-    def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows and keep the files of all others."""
         self.finish_rewrites()
-        self._write(rows, "overwrite", "dynamic", layout)
-
-    def clear_partitions(self, condition: Column) -> None:
-        """Replace the matching partitions with no rows, which ``replace_partitions`` cannot say."""
-        stored, column = self._scan(), quoted(self.partition)
-        for value in distinct_values(stored.select(column).where(condition), column):
-            self.spark.sql(
-                f"INSERT OVERWRITE {{stored}} PARTITION ({column} = :value) "
-                f"SELECT * EXCEPT ({column}) FROM {{stored}} WHERE false",
-                args={"value": value},
-                stored=stored,
-            )
+        self._write(rows, "overwrite", "dynamic")
+
+    def replace_where(self, is_chosen: Column, rows: DataFrame) -> None:
+        """``replace_partitions``, except that a chosen partition without new rows is emptied."""
+        self.finish_rewrites()
+        chosen = self.files().where(is_chosen).groupBy(self.partition)
+        one_old_file_each = chosen.agg(F.min("path")).collect()
+        self._write(rows, "overwrite", "dynamic")
+        for value, old_file in one_old_file_each:
+            if filesystem.exists(self.spark, old_file):
+                self._overwrite_with_nothing(value)
 
     def rewrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """``replace_partitions`` for rows that come from this very table.
@@ -146,11 +145,25 @@ class Table:
         replace(self, schema=schema)._write(rows, "overwrite", "dynamic", layout)
         filesystem.touch(self.spark, child(copy, _APPLIED))
 
+    def _overwrite_with_nothing(self, value: object) -> None:
+        column = quoted(self.partition)
+        self.spark.sql(
+            f"INSERT OVERWRITE {{stored}} PARTITION ({column} = :value) "
+            f"SELECT * EXCEPT ({column}) FROM {{stored}} WHERE false",
+            args={"value": value},
+            stored=self._scan(),
+        )
+
     def _scan(self) -> DataFrame:
-        return _load(self.spark, self.path, self.spark.read.format("parquet").schema(self.schema))
+        return self._load(self.spark.read.format("parquet").schema(self.schema))
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        is_mounted = filesystem.is_mounted(self.spark, self.path)
+        with scoped_settings(self.spark, _MOUNTED_READ_SETTINGS if is_mounted else {}):
+            return reader.load(self.path)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, self.schema.names))
+        return rows.selectExpr(*map(quoted, self.schema.names))
 
     def _write(
         self, rows: DataFrame, mode: str, scope: str = "static", layout: Layout | None = None
@@ -161,9 +174,3 @@ class Table:
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer = arranged.write.mode(mode).option("partitionOverwriteMode", scope)
             writer.partitionBy(self.partition).parquet(self.path)
-
-
-def _load(spark: SparkSession, path: str, reader) -> DataFrame:
-    settings = _MOUNTED_READ_SETTINGS if filesystem.is_mounted(spark, path) else {}
-    with scoped_settings(spark, settings):
-        return reader.load(path)

@@ -21,9 +21,10 @@ from ordermill.jobs.ingest import append_once
 from ordermill.jobs.silver import merge_loads
 from ordermill.plans.lineage import IngestRun
 from ordermill.plans.sales import REQUIRED
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Gold, Silver
 from ordermill.sources.lines import stream_lines
-from ordermill.sources.table import Table, distinct_values
+from ordermill.sources.table import Table
 
 
 def for_each_batch(

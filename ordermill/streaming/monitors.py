@@ -20,7 +20,8 @@ from ordermill.operators.rules import REASON
 from ordermill.plans.orders import classify_fields
 from ordermill.plans.sales import sales_rows, total_quantity, total_sales
 from ordermill.schemas import LONG, declare
-from ordermill.sources.table import Table, no_rows
+from ordermill.sources.frames import no_rows
+from ordermill.sources.table import Table
 from ordermill.streaming.layers import for_each_batch
 
 

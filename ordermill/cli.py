@@ -43,12 +43,14 @@ def _gold(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Take a lake's new files through all layers, redoing only what they change."""
-    refresh_lake(build_session(), args.root, args.run_id, count_type=args.count_type)
+    spark = build_session()
+    refresh_lake(spark, args.root, args.run_id, rules=args.rules, count_type=args.count_type)
 
 
 def _rebuild(args: Namespace) -> None:
     """Ingest a lake's new files, then rebuild silver and gold whole."""
-    rebuild_lake(build_session(), args.root, args.run_id, count_type=args.count_type)
+    spark = build_session()
+    rebuild_lake(spark, args.root, args.run_id, rules=args.rules, count_type=args.count_type)
 
 
 def _backfill(args: Namespace) -> None:
@@ -93,13 +95,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+# Each command with the arguments that it takes; its docstring is its help text.
 _COMMANDS: dict[Callable[[Namespace], None], str] = {
     _ingest: """--orders-source --products-source --bronze-orders --bronze-products --run-id
         --load-date-mode --load-date --only-new""",
     _silver: "--bronze-orders --bronze-products --curated --rejected --run-id --mode --strict",
     _gold: "--curated --product-sales --category-sales --run-id --wide-counts",
-    _refresh: "root --run-id --wide-counts",
-    _rebuild: "root --run-id --wide-counts",
+    _refresh: "root --run-id --strict --wide-counts",
+    _rebuild: "root --run-id --strict --wide-counts",
     _backfill: "root first_date last_date --wide-counts",
     _compact: "root --file-bytes",
     _register: "root database --wide-counts",

@@ -1,4 +1,4 @@
-"""Naming and matching columns."""
+"""Naming, matching and shielding columns."""
 
 from __future__ import annotations
 
@@ -18,3 +18,8 @@ def is_among(name: str, values: Collection) -> Column:
     column = F.col(name)
     listed = column.isin([value for value in values if value is not None])
     return column.isNull() | listed if None in values else column.isNotNull() & listed
+
+
+def computed_once(costly: Column) -> Column:
+    """For ``withColumn``: keeps Spark from copying the expression into each later filter on it."""
+    return F.explode(F.array(costly))

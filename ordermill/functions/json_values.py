@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,6 +28,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
 }
 
+# A key that no delivered line can know.
+_SEAL = secrets.token_hex(6)
+
 # The only text that is accepted in place of a number.
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -45,21 +50,17 @@ def parse_object(line: Column, shape: StructType | MapType) -> Column:
     """The line as a value of ``shape``; null unless it is exactly one JSON object that fits.
 
     ``from_json`` stops at the end of the first value, so alone it would accept two records
-    glued together and lose the second. Inside an envelope, anything after the object is an error.
+    glued together and lose the second. So the line is parsed inside an envelope, where the very
+    next thing after it has to be the seal.
     """
-    envelope = (
-        StructType()
-        .add("values", ArrayType(shape))
-        .add("closed", BooleanType())
-        .add("error", StringType())
-    )
-    text = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
+    envelope = StructType().add("entries", MapType(StringType(), shape)).add("error", StringType())
+    text = F.concat(F.lit('{"entries":{"line":'), line, F.lit(f',"{_SEAL}":null}}}}'))
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
+        is_sealed = F.get(F.map_keys(parsed["entries"]), 1) == _SEAL
+        return F.when(is_sealed & parsed["error"].isNull(), parsed["entries"]["line"])
 
-    # Binding the result to a lambda variable parses the line once for all four uses.
+    # Binding the result to a lambda variable parses the line once for all three uses.
     return F.transform(F.array(F.from_json(text, envelope, _STRICT)), unwrap)[0]
 
 

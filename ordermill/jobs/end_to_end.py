@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermill.functions.columns import is_among
-from ordermill.jobs.gold import republish, restate_dates
+from ordermill.jobs.gold import republish, restate_loads
 from ordermill.jobs.ingest import ingest_feeds
 from ordermill.jobs.silver import Loads, build_silver, merge_loads
 from ordermill.operators.joins import lookup, stack
+from ordermill.operators.rules import Rule
 from ordermill.plans.lineage import load_order
-from ordermill.plans.orders import derive_measures, sound_orders
+from ordermill.plans.orders import STANDARD_RULES
 from ordermill.plans.products import product_master
 from ordermill.schemas import FEEDS, INT, LONG, TEXT, declare
 from ordermill.sources.frames import distinct_values
@@ -38,6 +40,7 @@ def rebuild_lake(
     run_id: str,
     *,
     clock: datetime | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
     count_type: DataType = INT,
 ) -> Lake:
     """Ingest the new files below ``<root>/raw``, then rebuild silver and gold whole.
@@ -47,7 +50,7 @@ def rebuild_lake(
     """
     lake = Lake(spark, root, count_type)
     ingest_lake(lake, run_id, clock=clock, only_new=True)
-    _rebuild(lake, run_id)
+    _rebuild(lake, run_id, rules)
     return lake
 
 
@@ -57,6 +60,7 @@ def refresh_lake(
     run_id: str,
     *,
     clock: datetime | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
     count_type: DataType = INT,
 ) -> Lake:
     """The daily run: ends with the tables of ``rebuild_lake``, but redoes only what has changed.
@@ -64,15 +68,16 @@ def refresh_lake(
     Silver is rewritten for the order loads that have new files, and for older loads that ordered
     a newly listed product. Gold is restated for the order dates in those loads. All of that is
     worked out from bronze and noted as done last, so after a stop it is enough to run again.
+    A change of ``rules`` or ``count_type`` calls for a rebuild.
     """
     lake = Lake(spark, root, count_type)
     ingest_lake(lake, run_id, clock=clock, only_new=True)
     ledger = Ledger(lake.silver.curated, _REFLECTED_LOADS)
     if not ledger.exists():
-        _rebuild(lake, run_id)
+        _rebuild(lake, run_id, rules)
     elif changed := ledger.pending(_load_sizes(lake)).collect():
         loads = ({note.load or None for note in changed if note.feed == feed} for feed in FEEDS)
-        _update(lake, run_id, *loads)
+        _update(lake, run_id, rules, *loads)
         ledger.record(changed)
     return lake
 
@@ -84,22 +89,22 @@ def _load_sizes(lake: Lake) -> DataFrame:
     return loads.agg(F.count("*").alias("rows"))
 
 
-def _rebuild(lake: Lake, run_id: str) -> None:
+def _rebuild(lake: Lake, run_id: str, rules: Sequence[Rule]) -> None:
     loads = _load_sizes(lake).collect()
     tables = (*map(lake.bronze, FEEDS), *lake.silver)
-    silver = build_silver(lake.spark, *(table.path for table in tables), run_id)
+    silver = build_silver(lake.spark, *(table.path for table in tables), run_id, rules=rules)
     republish(silver.curated.read(), lake.gold, unique=True)
     Ledger(silver.curated, _REFLECTED_LOADS).record(loads)
 
 
-def _update(lake: Lake, run_id: str, order_loads: Loads, product_loads: Loads) -> None:
+def _update(
+    lake: Lake, run_id: str, rules: Sequence[Rule], order_loads: Loads, product_loads: Loads
+) -> None:
     orders, products = (lake.bronze(feed).read() for feed in FEEDS)
     loads = set(order_loads)
     if product_loads:
         listed = product_master(products).where(is_among("load_date", product_loads))
         older = orders.where(~is_among("load_date", loads))
         loads |= distinct_values(lookup(older, listed, "product_id", how="left_semi"), "load_date")
-    if written := merge_loads(orders, products, lake.silver, loads, run_id):
-        sound = derive_measures(sound_orders(orders.where(is_among("load_date", written))))
-        dates = distinct_values(sound, "order_date")
-        restate_dates(lake.silver.curated.read(), lake.gold, dates, unique=True)
+    written = merge_loads(orders, products, lake.silver, loads, run_id, rules=rules)
+    restate_loads(orders, lake.silver.curated, lake.gold, written)

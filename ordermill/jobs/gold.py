@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermill.functions.columns import is_among
+from ordermill.plans.orders import derive_measures, sound_orders
 from ordermill.plans.sales import gold_rows, net_sales, sales_rows
 from ordermill.schemas import CURATED_ORDERS, INT
 from ordermill.session import described_as, run_together
@@ -58,11 +59,18 @@ def restate_arrivals(curated: DataFrame, arrived: DataFrame, gold: Gold) -> set[
     return dates
 
 
-def restate_dates(
-    curated: DataFrame, gold: Gold, dates: Collection[date], *, unique: bool = False
+def restate_loads(
+    orders: DataFrame, curated: Table, gold: Gold, loads: Collection[str | None]
 ) -> None:
-    """Rebuild the given order dates, removing those that no longer have sales."""
-    _rebuild(curated, gold, is_among("order_date", dates), unique)
+    """Follow a merge of bronze loads into silver, which may take orders away as well as add them.
+
+    The order dates come from bronze, since a date that has lost its last order is in no curated
+    row any more. Such a date is removed.
+    """
+    if loads:
+        sound = derive_measures(sound_orders(orders.where(is_among("load_date", loads))))
+        is_touched = is_among("order_date", distinct_values(sound, "order_date"))
+        _rebuild(curated.read(), gold, is_touched)
 
 
 def backfill(curated: DataFrame, gold: Gold, first_date: date, last_date: date) -> None:
@@ -72,9 +80,8 @@ def backfill(curated: DataFrame, gold: Gold, first_date: date, last_date: date)
     _rebuild(curated, gold, F.col("order_date").between(first_date, last_date))
 
 
-def _rebuild(curated: DataFrame, gold: Gold, is_chosen: Column, unique: bool = False) -> None:
-    chosen = curated.where(is_chosen)
-    _store(chosen, gold, lambda to, rows: to.replace_where(is_chosen, rows), unique)
+def _rebuild(curated: DataFrame, gold: Gold, is_chosen: Column) -> None:
+    _store(curated.where(is_chosen), gold, lambda to, rows: to.replace_where(is_chosen, rows))
 
 
 def _store(

@@ -30,6 +30,9 @@ Loads = Collection[str | None]
 
 WRITE_MODES = {"replace": Table.replace, "append": Table.append}
 
+# Neither silver table takes these columns from a classified row.
+_UNSTORED = ("ingestion_timestamp", "pipeline_run_id", "is_repeat")
+
 
 def build_silver(
     spark: SparkSession,
@@ -76,7 +79,7 @@ def _store(
     run_id: str,
     write: Callable[[Table, DataFrame], None],
 ) -> None:
-    with cached(classified):
+    with cached(classified.drop(*_UNSTORED)) as classified:
         run_together(
             classified.sparkSession,
             lambda: write(silver.curated, curated_rows(accepted(classified), products, run_id)),
@@ -138,7 +141,7 @@ def gate_loads(
 
     Returns each load's verdict, with the number of its rows in the stored curated table.
     """
-    with cached(classify_orders(orders)) as classified:
+    with cached(classify_orders(orders).drop(*_UNSTORED)) as classified:
         verdicts = materialize(_judge_loads(classified, max_rejected_share), "verdicts")
         is_held = holding.holds(distinct_values(verdicts.where(~F.col("passed")), "load_date"))
         valid = curated_rows(accepted(classified), products, run_id)

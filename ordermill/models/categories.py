@@ -20,13 +20,24 @@ def _clues() -> Column:
     return F.explode(F.array_distinct(F.array_compact(clues))).alias("clue")
 
 
+def _votes(examples: DataFrame, sizes: DataFrame) -> DataFrame:
+    sightings = examples.select("category", _clues()).groupBy("clue", "category").count()
+    totals = sightings.groupBy("clue").agg(F.sum("count").alias("total"))
+    by_chance = F.col("total") * (F.col("size") / sizes.select(F.sum("size")).scalar())
+    excess = F.greatest(F.col("count") - by_chance, F.lit(0)) / (F.col("total") + 1)
+    votes = lookup(lookup(sightings, totals, "clue"), sizes, "category").select(
+        "clue", "category", F.pow(excess, 2).cast("decimal(8,7)").alias("vote")
+    )
+    return materialize(votes, "votes").where(F.col("vote") > 0)
+
+
 def suggest_categories(products: DataFrame, is_trusted: Column) -> DataFrame:
     """Learn from the categorised products for which ``is_trusted`` holds, and place all others.
 
-    A product is its first bronze row with a name. Each of its clues votes for the categories it
-    was seen in, by the square of their share, so one word that always meant a category outweighs
-    several that mean little. The votes are a table, and may be as large as the vocabulary is. A
-    product without a known clue gets the most common category.
+    A product is its first bronze row with a name. Each of its clues votes for the categories in
+    which it was seen more often than chance would have it, by the square of that excess, so one
+    telling word outweighs several that mean little. The votes are a table, and may be as large as
+    the vocabulary is. A product without a telling clue gets the most common category.
     """
     cleaned = products.withColumns({name: blank_to_null(name) for name in RAW_PRODUCTS.names})
     with_name = cleaned.dropna(subset=["product_id", "product_name"])
@@ -35,19 +46,15 @@ def suggest_categories(products: DataFrame, is_trusted: Column) -> DataFrame:
     named = materialize(named.select(*RAW_PRODUCTS.names, is_example.alias("is_example")), "named")
     examples, others = named.where("is_example"), named.where("NOT is_example")
 
-    sightings = examples.select("category", _clues()).groupBy("clue", "category").count()
-    totals = sightings.groupBy("clue").agg(F.sum("count").alias("total"))
-    vote = F.pow(F.col("count") / (F.col("total") + 1), 2).cast("decimal(8,7)")
-    votes = lookup(sightings, totals, "clue").select("clue", "category", vote.alias("vote"))
+    sizes = examples.groupBy("category").agg(F.count("*").alias("size"))
     tallies = (
         others.select("product_id", _clues())
-        .join(votes, "clue")
+        .join(_votes(examples, sizes), "clue")
         .groupBy("product_id", F.col("category").alias("elected"))
         .agg(F.sum("vote").alias("votes"))
     )
     winners = keep_first(tallies, ["product_id"], [F.desc("votes"), "elected"])
-    sizes = examples.groupBy("category").count()
-    most_common = sizes.select(F.min(F.struct(-F.col("count"), "category"))["category"]).scalar()
+    most_common = sizes.select(F.min(F.struct(-F.col("size"), "category"))["category"]).scalar()
     return lookup(others, winners, "product_id").select(
         "product_id",
         F.col("category").alias("given_category"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from ordermill.functions.columns import computed_once
 from ordermill.functions.json_values import is_given, json_type, parse_object, read_strictly
 from ordermill.functions.text import has_content
 
@@ -64,8 +65,8 @@ def parse_records(
     second_look = _parse_as(schema, lambda f: f.dataType if _is_text(f) else VariantType())
     parsed = (
         lines.where(has_content("line_text"))
-        .withColumn("_typed", _parse_as(schema, lambda field: field.dataType))
-        .withColumn("_untyped", F.when(typed.isNull(), second_look))
+        .withColumn("_typed", computed_once(_parse_as(schema, lambda field: field.dataType)))
+        .withColumn("_untyped", computed_once(F.when(typed.isNull(), second_look)))
     )
 
     def salvaged(field: StructField) -> Column:
@@ -91,8 +92,8 @@ def parse_records(
 def parse_variants(lines: DataFrame, schema: StructType) -> DataFrame:
     """Keep the lines that are JSON objects and add the schema's fields as untyped variants."""
     record = _parse_as(schema, lambda field: VariantType())
-    # A filter on the parsed line would be pushed below it, and parse each line again.
-    return lines.select("*", F.inline(F.array_compact(F.array(record))))
+    parsed = lines.withColumn("_untyped", computed_once(record))
+    return parsed.where(F.col("_untyped").isNotNull()).select(*lines.columns, "_untyped.*")
 
 
 def explode_fields(lines: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def salt(columns: Sequence[str], lanes: Column | int) -> Column:
     It follows from the row's values and its input partition, never from the order of rows, so a
     task that is run again sends every row the same way.
     """
-    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(lanes))
+    return F.pmod(F.hash(*columns).cast("long") + F.spark_partition_id(), F.lit(lanes))
 
 
 def hashed(*keys: str) -> list[str | Column]:

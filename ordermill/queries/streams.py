@@ -11,7 +11,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.columns import is_among
 from ordermill.plans.lineage import path_load_date
@@ -27,14 +26,12 @@ from ordermill.streaming import monitors
 from ordermill.streaming.layers import bronze_stream, drain, gold_stream, silver_stream
 
 
-def _feed(
-    rows: DataFrame, land: Callable[[DataFrame], None], writer: Callable[[], DataStreamWriter]
-) -> None:
+def _feed(rows: DataFrame, land: Callable[[DataFrame], None], catch_up: Callable[[], None]) -> None:
     loads = sorted(distinct_values(rows, "load_date"), key=lambda day: day or "")
     middle = len(loads) // 2 + 1
     for due in (loads[1:middle], loads[middle:], loads[:1]):
         land(rows.where(is_among("load_date", due)))
-        drain(writer())
+        catch_up()
 
 
 def _bronze_orders_table(lake: Lake) -> Table:
@@ -48,7 +45,7 @@ def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     _feed(
         line_archive(spark, folder, "orders").withColumn("load_date", path_load_date()),
         partial(restore_files, folder=source),
-        partial(bronze_stream, source, bronze, FIRST_RUN, lake.path("progress", "bronze")),
+        lambda: drain(bronze_stream(source, bronze, FIRST_RUN, lake.path("progress", "bronze"))),
     )
     stored = bronze.read_or_empty()
     return stored.select(*RAW_ORDERS.names, "source_file_name", "load_date", "corrupt_record")
@@ -64,8 +61,11 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     orders = _bronze_orders_table(lake)
     products = Table(spark, export_path(folder, "bronze_products"), BRONZE_PRODUCTS)
     progress = lake.path("progress", "silver")
-    writer = partial(silver_stream, orders, products, lake.silver, FIRST_RUN, progress)
-    _feed(bronze_orders(spark, folder), orders.append, writer)
+    _feed(
+        bronze_orders(spark, folder),
+        orders.append,
+        lambda: drain(silver_stream(orders, products, lake.silver, FIRST_RUN, progress)),
+    )
     return lake.silver.curated.read_or_empty()
 
 
@@ -76,8 +76,11 @@ def stream_silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Keep both gold tables current as curated orders stream in; returns category sales."""
     lake = Lake.scratch(spark)
     curated = lake.silver.curated
-    writer = partial(gold_stream, curated, lake.gold, lake.path("progress", "gold"))
-    _feed(curated_orders(spark, folder), curated.append, writer)
+    _feed(
+        curated_orders(spark, folder),
+        curated.append,
+        lambda: drain(gold_stream(curated, lake.gold, lake.path("progress", "gold"))),
+    )
     return lake.gold.category_sales.read_or_empty()
 
 
@@ -89,8 +92,8 @@ def stream_rejection_monitor(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark)
     orders = _bronze_orders_table(lake)
     live = monitors.rejection_counts(orders, lake.path("live", "rejections"))
-    writer = partial(live.writer, lake.path("progress", "rejections"))
-    _feed(bronze_orders(spark, folder), orders.append, writer)
+    catch_up = partial(live.catch_up, lake.path("progress", "rejections"))
+    _feed(bronze_orders(spark, folder), orders.append, catch_up)
     return monitors.with_hour_share(live.read())
 
 
@@ -106,8 +109,8 @@ def stream_sliding_sales(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark)
     curated = lake.silver.curated
     live = monitors.sliding_sales(curated, lake.path("live", "sales"))
-    writer = partial(live.writer, lake.path("progress", "sales"))
-    _feed(curated_orders(spark, folder), curated.append, writer)
+    catch_up = partial(live.catch_up, lake.path("progress", "sales"))
+    _feed(curated_orders(spark, folder), curated.append, catch_up)
     return live.read()
 
 

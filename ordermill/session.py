@@ -16,6 +16,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting a Python call site on every column expression takes longer than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of the jobs generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise the sessions that streams and caches clone would each compile them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These apply unless the submitter has chosen otherwise.
@@ -26,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled lookup whose measured parts are all this small is hashed, so facts are not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Of a repeated JSON key the last then counts inside nested values too.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _lock = threading.Lock()

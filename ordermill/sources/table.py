@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +59,12 @@ class Table:
         if self.read_or_empty().isEmpty():
             return self
         stored = self._load(self.spark.read.format("parquet").option("mergeSchema", True))
-        found = [field for field in stored.schema if field.name != self.partition]
-        return replace(self, schema=StructType([*found, self.schema[self.partition]]))
+        return self._with_schema(self._partition_last(stored.schema))
 
     def read(self) -> DataFrame:
-        """The stored rows in the declared types. A missing folder is an error."""
+        """The stored rows in the declared types. A missing or half-swapped table is an error."""
+        if self._unfinished_rewrites():
+            raise RuntimeError(f"A rewrite of {self.path} is unfinished; run its job again")
         return self._declared_columns(self._scan())
 
     def read_or_empty(self) -> DataFrame:
@@ -80,7 +81,9 @@ class Table:
         A file that a rewrite removes before its turn is skipped, since its rows come again.
         """
         reader = self.spark.readStream.options(ignoreMissingFiles=True, **options)
-        return self._declared_columns(reader.schema(self.schema).parquet(self.path))
+        # Batches always come with the partition column last, even if the stream began on nothing.
+        rows = reader.schema(self._partition_last(self.schema)).parquet(self.path)
+        return self._declared_columns(rows)
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition value, ``path`` and ``length`` in bytes."""
@@ -135,25 +138,38 @@ class Table:
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that was stopped after its rows had been saved."""
-        for copy in filesystem.entries(self.spark, child(self.path, _REWRITES)):
-            ready = filesystem.exists(self.spark, child(copy, _READY))
-            if ready and not filesystem.exists(self.spark, child(copy, _APPLIED)):
-                self._apply(copy, self.spark.read.parquet(copy).schema)
+        for copy in self._unfinished_rewrites():
+            self._apply(copy, self.spark.read.parquet(copy).schema)
+
+    def _unfinished_rewrites(self) -> list[str]:
+        return [
+            copy
+            for copy in filesystem.entries(self.spark, child(self.path, _REWRITES))
+            if filesystem.exists(self.spark, child(copy, _READY))
+            and not filesystem.exists(self.spark, child(copy, _APPLIED))
+        ]
 
     def _apply(self, copy: str, schema: StructType, layout: Layout | None = None) -> None:
         rows = self.spark.read.schema(schema).parquet(copy)
-        replace(self, schema=schema)._write(rows, "overwrite", "dynamic", layout)
+        self._with_schema(schema)._write(rows, "overwrite", "dynamic", layout)
         filesystem.touch(self.spark, child(copy, _APPLIED))
 
     def _overwrite_with_nothing(self, value: object) -> None:
-        column = quoted(self.partition)
         self.spark.sql(
-            f"INSERT OVERWRITE {{stored}} PARTITION ({column} = :value) "
-            f"SELECT * EXCEPT ({column}) FROM {{stored}} WHERE false",
+            f"INSERT OVERWRITE {{stored}} PARTITION ({quoted(self.partition)} = :value) "
+            "SELECT * FROM {nothing}",
             args={"value": value},
             stored=self._scan(),
+            nothing=no_rows(self.spark, self.schema).drop(self.partition),
         )
 
+    def _with_schema(self, schema: StructType) -> Table:
+        return Table(self.spark, self.path, schema, self.partition)
+
+    def _partition_last(self, schema: StructType) -> StructType:
+        others = [field for field in schema if field.name != self.partition]
+        return StructType([*others, self.schema[self.partition]])
+
     def _scan(self) -> DataFrame:
         return self._load(self.spark.read.format("parquet").schema(self.schema))
 

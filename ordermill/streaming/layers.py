@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.jobs.gold import restate_arrivals
+from ordermill.jobs.gold import restate_arrivals, restate_loads
 from ordermill.jobs.ingest import append_once
 from ordermill.jobs.silver import merge_loads
 from ordermill.plans.lineage import IngestRun
@@ -59,13 +59,17 @@ def silver_stream(
     silver: Silver,
     run_id: str,
     progress: str,
+    *,
+    gold: Gold | None = None,
     **source_options: object,
 ) -> DataStreamWriter:
-    """Keep curated and rejected orders equal to a full rebuild, in whatever order loads come."""
+    """Keep silver, and ``gold`` if given, equal to a full rebuild in whatever order loads come."""
 
     def merge(batch: DataFrame, _batch_no: int) -> None:
-        loads = distinct_values(batch, "load_date")
-        merge_loads(orders.read(), products.read(), silver, loads, run_id)
+        bronze, loads = orders.read(), distinct_values(batch, "load_date")
+        written = merge_loads(bronze, products.read(), silver, loads, run_id)
+        if gold:
+            restate_loads(bronze, silver.curated, gold, written)
 
     return for_each_batch(orders.stream(**source_options).select("load_date"), progress, merge)
 
@@ -73,7 +77,11 @@ def silver_stream(
 def gold_stream(
     curated: Table, gold: Gold, progress: str, **source_options: object
 ) -> DataStreamWriter:
-    """Restate, in both gold tables, the order dates that each batch of curated orders touches."""
+    """Restate, in both gold tables, the order dates that each batch of curated orders touches.
+
+    A stream sees only the rows that arrive. If ``silver_stream`` keeps the curated table, it can
+    also take orders away, so let it keep gold as well.
+    """
 
     def restate(batch: DataFrame, _batch_no: int) -> None:
         restate_arrivals(curated.read(), batch, gold)

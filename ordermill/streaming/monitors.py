@@ -13,17 +13,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.dedup import keep_last
 from ordermill.operators.rules import REASON
 from ordermill.plans.orders import classify_fields
 from ordermill.plans.sales import sales_rows, total_quantity, total_sales
 from ordermill.schemas import LONG, declare
+from ordermill.session import scoped_settings
 from ordermill.sources.frames import no_rows
 from ordermill.sources.table import Table
 from ordermill.streaming.layers import for_each_batch
 
+# Rows are totalled before the shuffle, and every state partition writes a file for every batch.
+_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class LiveTotals:
@@ -40,14 +44,22 @@ class LiveTotals:
         totals = self.aggregate(no_rows(spark, self.source.schema)).schema
         return Table(spark, self.path, declare(totals, batch_no=LONG), "batch_no")
 
-    def writer(self, progress: str, **source_options: object) -> DataStreamWriter:
-        """Store the rows that each batch changes. A repeated batch replaces its own rows."""
+    def start(self, progress: str, **trigger: object) -> StreamingQuery:
+        """Store the rows that each batch changes. A repeated batch replaces its own rows.
+
+        Give one of Spark's triggers, such as ``processingTime="1 minute"``.
+        """
 
         def store(changed: DataFrame, batch_no: int) -> None:
             self._log.replace_partitions(changed.withColumn("batch_no", F.lit(batch_no)))
 
-        totals = self.aggregate(self.source.stream(**source_options))
-        return for_each_batch(totals, progress, store).outputMode("update")
+        writer = for_each_batch(self.aggregate(self.source.stream()), progress, store)
+        with scoped_settings(self.source.spark, _STATE_SETTINGS):
+            return writer.outputMode("update").trigger(**trigger).start()
+
+    def catch_up(self, progress: str) -> None:
+        """Count everything that has landed so far, then stop."""
+        self.start(progress, availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
         """The latest published value of every key."""

@@ -55,6 +55,8 @@ _FOLDERS = (
     "load_date=2026-03-22",
     "load_date=2026-03-27",
 )
+_RUNS = ("run_1", "run_2")
+_ODD_QUANTITIES = (None, "3", "-1", " 3", "few", 2.5, 0.5, 2.0, True, 2**31, [1])
 _FILE_NAMES = ("part_10.json", "part_9.json", "with space+plus%20.json", "_hidden.json.gz")
 _BROKEN_LINES = ("", " \t", "{", "[]", '[{"order_id":"O1"}]', "null", "7", "{}", '{"a":1} {"a":2}')
 
@@ -70,21 +72,22 @@ class _Maker(random.Random):
     def order(self) -> dict:
         time = f"2026-03-0{self.randint(1, 4)} {self.choice(('00:00:00', '23:59:59'))}"
         status = self.choice(("completed", "pending", "cancelled"))
+        price = self.choice((5.0, 19.99))
         return {
             "order_id": self.key("O", 400),
             "customer_id": self.key("C", 20),
             "product_id": self.key("P", 45),
             "order_date": self.mostly(time, *_BAD_TIMES),
             "quantity": self.mostly(self.randint(1, 3), None, 0, -1),
-            "unit_price": self.mostly(self.choice((5.0, 19.99)), None, 0.0, -2.5, math.nan, math.inf),
+            "unit_price": self.mostly(price, None, 0.0, -2.5, math.nan, math.inf),
             "order_status": self.mostly(status, *_BLANKS, " PENDING ", 'né "x"\\', "pending\xa0"),
         }
 
     def product(self) -> dict:
-        name = f"Lamp {self.randrange(90)}"
+        name = self.choice((f"Lamp {self.randrange(90)}", "Kettle"))
         return {
             "product_id": self.key("P", 40),
-            "product_name": self.mostly(self.choice((name, "Kettle")), *_BLANKS, " kettle", "UNKNOWN"),
+            "product_name": self.mostly(name, *_BLANKS, " kettle", "UNKNOWN"),
             "category": self.mostly(self.choice(("Home", "Café")), *_BLANKS, "home ", "\t"),
             "brand": self.mostly(f"Brand {self.randrange(3)}", *_BLANKS),
         }
@@ -94,24 +97,25 @@ class _Maker(random.Random):
             "source_file_name": self.choice(_FILE_NAMES),
             "ingestion_timestamp": datetime(2026, 3, 9, self.randrange(3), 59, 59, 999_999, UTC),
             "load_date": self.choice(loads),
-            "pipeline_run_id": self.choice(("run_1", "run_2")),
+            "pipeline_run_id": self.choice(_RUNS),
         }
 
     def curated(self) -> dict:
         day = date(2025, 11, 20) + timedelta(self.choice((0, 1, 7, 42, 48, 49, 56, 62, 63, 70)))
+        midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
         quantity = self.mostly(self.randint(1, 3), 0, -1)
         price = self.mostly(self.choice((5.0, 19.99)), 0.0, 0.25, 1999.0, 7.5, 7.5, 7.5, math.nan)
         unknown = dict.fromkeys(("product_name", "category", "brand"), "UNKNOWN")
         row = self.order() | self.mostly(self.product(), unknown)
         row |= {
-            "order_timestamp": datetime(day.year, day.month, day.day, self.randrange(24), tzinfo=UTC),
+            "order_timestamp": midnight + timedelta(minutes=10 * self.randrange(144)),
             "order_date": day,
             "quantity": quantity,
             "unit_price": price,
             "order_amount": quantity * price,
             "load_date": self.mostly(str(day + timedelta(self.choice((0, -1, 7)))), "late"),
         }
-        return row | {self.mostly("", *row): None, "pipeline_run_id": self.choice(("run_1", "run_2"))}
+        return row | {self.mostly("", *row): None, "pipeline_run_id": self.choice(_RUNS)}
 
     def checkout(self) -> dict:
         address = self.mostly({"town": "Town", "region": None}, None)
@@ -126,7 +130,7 @@ class _Maker(random.Random):
     def order_line(self) -> dict:
         return self.order() | {
             "customer_id": self.mostly(self.key("C", 20), 12, True, {"id": [1]}),
-            "quantity": self.mostly(2, None, "3", "-1", " 3", "few", 2.5, 0.5, 2.0, True, 2**31, [1]),
+            "quantity": self.mostly(2, *_ODD_QUANTITIES),
             "unit_price": self.mostly(19.99, None, 7, "4.50", "12,50", "NaN", "1e2", "", False, {}),
         }
 
@@ -173,5 +177,6 @@ def write_awkward_tables(folder: Path, size: int = 100, seed: int = 7) -> str:
         "nested_orders": (NESTED_ORDERS, make.with_copies(make.checkout, 2 * size)),
     }
     for name, (schema, rows) in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -1,20 +1,14 @@
-"""Holding the ready-made queries against their SQL statements, run by DuckDB."""
+"""Comparing frames with expected rows, and with SQL statements run by DuckDB."""
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-import ordermill.queries
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -27,19 +21,6 @@ _SPARK_TYPES = {
 }
 
 
-def ready_made_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every public query function by name, with its SQL statement if it has one."""
-    found = {}
-    for info in pkgutil.iter_modules(ordermill.queries.__path__):
-        if info.name in ("common", "sql_steps"):
-            continue
-        module = importlib.import_module(f"ordermill.queries.{info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return found
-
-
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each exported table."""
     connection = duckdb.connect()
@@ -49,14 +30,20 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as tuples, with timestamps as UTC wall-clock times."""
+def fetch(statement: str, folder: str) -> list[tuple]:
+    """The rows of a statement over the exported tables."""
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """All or the named columns as tuples, with timestamps as UTC wall-clock times."""
 
     def plain(value):
-        return value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) else value
+        return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    columns = (column.to_pylist() for column in frame.toArrow().columns)
-    return [tuple(map(plain, row)) for row in zip(*columns)]
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    return [tuple(map(plain, row)) for row in zip(*(each.to_pylist() for each in table.columns))]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -71,8 +58,11 @@ def _same_value(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Both lists hold the same rows, as often, in any order; floats may differ in the last bits."""
+def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
+    """Both hold the same rows, as often, in any order; floats may differ in the last bits."""
+    actual, expected = (
+        rows_of(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
     for left, right in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(left) == len(right) and all(map(_same_value, left, right)), f"{left} != {right}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -85,4 +75,4 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         expected_columns = list(zip(result.columns, types))
         assert frame.dtypes == expected_columns, f"{frame.dtypes} != {expected_columns}"
-        assert_same_rows(rows_of(frame), result.fetchall())
+        assert_same_rows(frame, result.fetchall())

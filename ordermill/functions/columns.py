@@ -21,5 +21,8 @@ def is_among(name: str, values: Collection) -> Column:
 
 
 def computed_once(costly: Column) -> Column:
-    """For ``withColumn``: keeps Spark from copying the expression into each later filter on it."""
-    return F.explode(F.array(costly))
+    """The same value, but Spark will not copy the expression into each later filter on it.
+
+    The condition always holds. It only makes the optimiser take the value as unrepeatable.
+    """
+    return F.when(F.spark_partition_id() >= 0, costly)

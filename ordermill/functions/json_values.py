@@ -46,22 +46,21 @@ _FITTING_VARIANTS = (
 )
 
 
-def parse_object(line: Column, shape: StructType | MapType) -> Column:
-    """The line as a value of ``shape``; null unless it is exactly one JSON object that fits.
+def parse_sealed(line: Column, shape: StructType | MapType) -> Column:
+    """Parse a line inside an envelope, for ``unseal`` to open.
 
     ``from_json`` stops at the end of the first value, so alone it would accept two records
-    glued together and lose the second. So the line is parsed inside an envelope, where the very
-    next thing after it has to be the seal.
+    glued together and lose the second. In the envelope, the seal has to follow at once.
     """
     envelope = StructType().add("entries", MapType(StringType(), shape)).add("error", StringType())
     text = F.concat(F.lit('{"entries":{"line":'), line, F.lit(f',"{_SEAL}":null}}}}'))
+    return F.from_json(text, envelope, _STRICT)
 
-    def unwrap(parsed: Column) -> Column:
-        is_sealed = F.get(F.map_keys(parsed["entries"]), 1) == _SEAL
-        return F.when(is_sealed & parsed["error"].isNull(), parsed["entries"]["line"])
 
-    # Binding the result to a lambda variable parses the line once for all three uses.
-    return F.transform(F.array(F.from_json(text, envelope, _STRICT)), unwrap)[0]
+def unseal(parsed: Column) -> Column:
+    """The line's value; null unless the line was exactly one JSON object that fits the shape."""
+    is_whole = (F.get(F.map_keys(parsed["entries"]), 1) == _SEAL) & parsed["error"].isNull()
+    return F.when(is_whole, F.get(F.map_values(parsed["entries"]), 0))
 
 
 def is_given(value: Column) -> Column:

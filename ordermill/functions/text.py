@@ -28,5 +28,4 @@ def fold(name: str) -> Column:
 
 def percent_decode(text: Column) -> Column:
     """Undo the ``%XX`` escapes of a path, in which a plus sign stands for itself."""
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(text.contains("%"), decoded), text)
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -70,7 +70,7 @@ def restate_loads(
     if loads:
         sound = derive_measures(sound_orders(orders.where(is_among("load_date", loads))))
         is_touched = is_among("order_date", distinct_values(sound, "order_date"))
-        _rebuild(curated.read(), gold, is_touched)
+        _rebuild(curated.read(), gold, is_touched, unique=True)
 
 
 def backfill(curated: DataFrame, gold: Gold, first_date: date, last_date: date) -> None:
@@ -80,8 +80,9 @@ def backfill(curated: DataFrame, gold: Gold, first_date: date, last_date: date)
     _rebuild(curated, gold, F.col("order_date").between(first_date, last_date))
 
 
-def _rebuild(curated: DataFrame, gold: Gold, is_chosen: Column) -> None:
-    _store(curated.where(is_chosen), gold, lambda to, rows: to.replace_where(is_chosen, rows))
+def _rebuild(curated: DataFrame, gold: Gold, is_chosen: Column, unique: bool = False) -> None:
+    chosen = curated.where(is_chosen)
+    _store(chosen, gold, lambda to, rows: to.replace_where(is_chosen, rows), unique)
 
 
 def _store(

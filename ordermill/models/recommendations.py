@@ -34,10 +34,11 @@ def recommend_products(
     """
     purchases = materialize(_purchases(curated), "purchases")
     chart = materialize(_chart(purchases), "chart")
+    links = materialize(_links(purchases, min_confidence), "links")
 
     weight = 1 / (F.col("recency") * (F.log("purchases") + 1))
     linked = (
-        lookup(purchases, _links(purchases, min_confidence), "product_id", how="inner")
+        lookup(purchases, links, "product_id", how="inner")
         .select("customer_id", weight.alias("weight"), F.inline("links"))
         .select("customer_id", "product_id", _exact(F.expr("weight * confidence")).alias("pull"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ from pyspark.sql.types import (
 )
 
 from ordermill.functions.columns import computed_once
-from ordermill.functions.json_values import is_given, json_type, parse_object, read_strictly
+from ordermill.functions.json_values import is_given, json_type, parse_sealed, read_strictly, unseal
 from ordermill.functions.text import has_content
+from ordermill.schemas import declare
 
 ValueReader = Callable[[Column, DataType], Column]
 
@@ -35,13 +36,26 @@ def source_name(field: StructField) -> str:
     return field.metadata.get(_SOURCE_NAME, field.name)
 
 
-def _shape(schema: StructType, type_of: Callable[[StructField], DataType]) -> StructType:
-    return StructType([StructField(source_name(field), type_of(field)) for field in schema])
+def _as_delivered(kind: DataType) -> DataType:
+    """The type with JSON keys in place of column names, at any depth."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_delivered(kind.elementType))
+    if isinstance(kind, StructType):
+        return declare(**{source_name(field): _as_delivered(field.dataType) for field in kind})
+    return kind
 
 
-def _parse_as(schema: StructType, type_of: Callable[[StructField], DataType]) -> Column:
-    renamed = StructType([StructField(field.name, type_of(field)) for field in schema])
-    return parse_object(F.col("line_text"), _shape(schema, type_of)).cast(renamed)
+def _retyped(schema: StructType, type_of: Callable[[StructField], DataType]) -> StructType:
+    return StructType([StructField(f.name, type_of(f), metadata=f.metadata) for f in schema])
+
+
+def _with_object(
+    rows: DataFrame, name: str, shape: StructType | MapType, only_if: Column | None = None
+) -> DataFrame:
+    """Add the line as a value of ``shape``, or null if it is no such object."""
+    line = F.col("line_text") if only_if is None else F.when(only_if, F.col("line_text"))
+    sealed = rows.withColumn(name, computed_once(parse_sealed(line, _as_delivered(shape))))
+    return sealed.withColumn(name, unseal(F.col(name)).cast(shape))
 
 
 def _is_text(field: StructField) -> bool:
@@ -62,12 +76,9 @@ def parse_records(
     second time to see what is wrong with them.
     """
     typed, untyped = F.col("_typed"), F.col("_untyped")
-    second_look = _parse_as(schema, lambda f: f.dataType if _is_text(f) else VariantType())
-    parsed = (
-        lines.where(has_content("line_text"))
-        .withColumn("_typed", computed_once(_parse_as(schema, lambda field: field.dataType)))
-        .withColumn("_untyped", computed_once(F.when(typed.isNull(), second_look)))
-    )
+    lenient = _retyped(schema, lambda field: field.dataType if _is_text(field) else VariantType())
+    parsed = _with_object(lines.where(has_content("line_text")), "_typed", schema)
+    parsed = _with_object(parsed, "_untyped", lenient, only_if=typed.isNull())
 
     def salvaged(field: StructField) -> Column:
         return untyped[field.name] if _is_text(field) else read(untyped[field.name], field.dataType)
@@ -91,8 +102,7 @@ def parse_records(
 
 def parse_variants(lines: DataFrame, schema: StructType) -> DataFrame:
     """Keep the lines that are JSON objects and add the schema's fields as untyped variants."""
-    record = _parse_as(schema, lambda field: VariantType())
-    parsed = lines.withColumn("_untyped", computed_once(record))
+    parsed = _with_object(lines, "_untyped", _retyped(schema, lambda field: VariantType()))
     return parsed.where(F.col("_untyped").isNotNull()).select(*lines.columns, "_untyped.*")
 
 
@@ -101,15 +111,12 @@ def explode_fields(lines: DataFrame) -> DataFrame:
 
     Adds ``field_name``, the variant ``value`` and its ``json_type``.
     """
-
-    def parse_map(values: DataType) -> Column:
-        return parse_object(F.col("line_text"), MapType(StringType(), values))
-
+    parsed = _with_object(lines, "_fields", MapType(StringType(), VariantType()))
+    parsed = _with_object(parsed, "_texts", MapType(StringType(), StringType()))
     names = F.map_keys("_fields")
     later_names = F.slice(names, F.col("_at") + 2, F.size(names))
     return (
-        lines.withColumns({"_fields": parse_map(VariantType()), "_texts": parse_map(StringType())})
-        .withColumn("_unique", F.size(F.array_distinct(names)) == F.size(names))
+        parsed.withColumn("_unique", F.size(F.array_distinct(names)) == F.size(names))
         .select("*", F.posexplode_outer("_fields").alias("_at", "field_name", "value"))
         .where(F.col("_at").isNotNull())
         .where(F.col("_unique") | ~F.array_contains(later_names, F.col("field_name")))
@@ -126,18 +133,21 @@ def infer_schema(lines: DataFrame, known: StructType, reserved: Collection[str])
     name is reserved or taken gets trailing underscores, and ``source_name`` recalls its key.
     """
     found = explode_fields(lines).groupBy("field_name").agg(F.schema_of_variant_agg("value"))
-    fields = list(known)
     known_keys = {source_name(field) for field in known}
-    taken = {name.lower() for name in ("", *_OWN_COLUMNS, *lines.columns, *reserved, *known.names)}
-    for key, description in sorted(found.collect()):
-        if key in known_keys:
-            continue
+    new = {key: _described_type(kind) for key, kind in found.collect() if key not in known_keys}
+    taken = (*_OWN_COLUMNS, *lines.columns, *reserved, *known.names)
+    return declare(known, _name_columns(new, taken))
+
+
+def _name_columns(types: Mapping[str, DataType], taken: Collection[str] = ()) -> StructType:
+    columns, used = StructType(), {"", *(name.lower() for name in taken)}
+    for key in sorted(types):
         name = key
-        while name.lower() in taken:
+        while name.lower() in used:
             name += "_"
-        taken.add(name.lower())
-        fields.append(StructField(name, _described_type(description), metadata={_SOURCE_NAME: key}))
-    return StructType(fields)
+        used.add(name.lower())
+        columns.add(name, types[key], metadata={_SOURCE_NAME: key})
+    return columns
 
 
 def _described_type(description: str) -> DataType:
@@ -154,7 +164,7 @@ def _storable(kind: DataType) -> DataType:
     if isinstance(kind, ArrayType):
         return ArrayType(_storable(kind.elementType))
     if isinstance(kind, StructType):
-        fields = [StructField(field.name, _storable(field.dataType)) for field in kind]
+        types = {field.name: _storable(field.dataType) for field in kind}
         # Parquet cannot store a struct without fields.
-        return StructType(fields or [StructField("_empty", StringType())])
+        return _name_columns(types or {"_empty": StringType()})
     return kind

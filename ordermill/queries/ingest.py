@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import INT_MAX, INT_MIN
 from ordermill.jobs.compaction import compact, file_counts
 from ordermill.jobs.end_to_end import ingest_lake
 from ordermill.jobs.ingest import ingest_files, ingest_inferred, ingest_new_files, source_fields
@@ -134,9 +135,10 @@ WHERE load_date BETWEEN '2026-02-15' AND '2026-02-21'"""
 
 def bronze_compaction(spark: SparkSession, folder: str, appends: int = 3) -> DataFrame:
     """Compact a bronze table that was stored in several appends; measures each load afterwards."""
-    bronze = _empty_bronze_orders(spark)
-    for part in bronze_orders(spark, folder).randomSplit([1.0] * appends, seed=0):
-        bronze.append(part)
+    bronze, orders = _empty_bronze_orders(spark), bronze_orders(spark, folder)
+    turn = F.width_bucket(F.hash(*orders.columns), F.lit(INT_MIN), F.lit(INT_MAX + 1), appends)
+    for number in range(1, appends + 1):
+        bronze.append(orders.where(turn == number))
     before = materialize(file_counts(bronze).withColumnRenamed("files", "files_before"), "files")
     compact(bronze)
     after = file_counts(bronze).withColumnRenamed("files", "files_after")

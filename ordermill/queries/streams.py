@@ -1,12 +1,13 @@
 """The streaming jobs, fed in deliveries.
 
 The stream is started after each delivery and stops when it has caught up, so every start but the
-first resumes from saved progress. Loads come in order, in two deliveries, except for the earliest:
-it is held up and comes last, so its batch has to correct what the others published.
+first resumes from saved progress. Loads come in order, in three deliveries, except that the
+earliest is held up until the second, whose batch then has to correct what the first published.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -28,8 +29,9 @@ from ordermill.streaming.layers import bronze_stream, drain, gold_stream, silver
 
 def _feed(rows: DataFrame, land: Callable[[DataFrame], None], catch_up: Callable[[], None]) -> None:
     loads = sorted(distinct_values(rows, "load_date"), key=lambda day: day or "")
-    middle = len(loads) // 2 + 1
-    for due in (loads[1:middle], loads[middle:], loads[:1]):
+    held_up, on_time = loads[:1], loads[1:]
+    third = math.ceil(len(on_time) / 3)
+    for due in (on_time[:third], held_up + on_time[third : 2 * third], on_time[2 * third :]):
         land(rows.where(is_among("load_date", due)))
         catch_up()
 

@@ -21,6 +21,7 @@ CUSTOMER_SKETCHES = schemas.declare(
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
+_MERGING_TASKS = 512
 
 
 def customer_sketches(curated: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def amount_percentiles(curated: DataFrame, rank_error: float = 0.0002) -> DataFr
 
 
 def best_sellers(orders: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """The products on at least ``share`` of the order rows, from one frequent-items sketch.
+    """The products on at least ``share`` of the order rows, from a frequent-items sketch.
 
     Counts are off by less than ``error`` of all rows, and no product under ``share - error`` is
     reported.
@@ -70,10 +71,18 @@ def best_sellers(orders: DataFrame, share: float = 0.005, error: float = 0.001)
     # The sketch is off by at most 3.5 rows in as many as it has counters: here half the error.
     counters = math.ceil(7 / error)
     candidates = min(counters, math.ceil(1 / (share - error)))
-    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(candidates), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    # Merging in two steps keeps one task from receiving the sketch of every input split.
+    lane = F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)).alias("lane")
     return (
         orders.where(is_filled("product_id"))
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select("product_id", lane)
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Unlike a global total, one constant group has no row to fill when there are no orders.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("product_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= (share - error / 2) * F.col("total_rows"))
     )

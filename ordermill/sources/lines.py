@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 from ordermill.functions.text import percent_decode
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_PARTS_FOLDER = "/file_path="
+_PARTS_FOLDER = "file_path="
 
 
-def _file_columns() -> list[Column]:
-    uri = F.col("_metadata.file_path")
-    escaped = F.substring_index(F.substring_index(uri, _PARTS_FOLDER, -1), "/", 1)
+def _with_files(scan: DataFrame, *columns: Column) -> DataFrame:
+    uri, path = F.col("_metadata.file_path"), F.col("file_path")
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    is_part = F.col("_folder").startswith(_PARTS_FOLDER)
+    named = F.substr("_folder", F.lit(len(_PARTS_FOLDER) + 1))
     # Undoing the two escapes that every such folder has spares most rows a full, slow decoding.
     for escape, character in (("%252F", "/"), ("%253D", "=")):
-        escaped = F.replace(escaped, F.lit(escape), F.lit(character))
-    delivered = F.when(uri.contains(_PARTS_FOLDER), percent_decode(escaped)).otherwise(uri)
-    return [uri.alias("source_file_uri"), percent_decode(delivered).alias("file_path")]
+        named = F.replace(named, F.lit(escape), F.lit(character))
+    decoded = percent_decode(F.when(is_part, percent_decode(path)).otherwise(path))
+    return (
+        scan.select(uri.alias("source_file_uri"), folder.alias("_folder"), *columns)
+        .withColumn("file_path", F.when(is_part, named).otherwise(F.col("source_file_uri")))
+        .withColumn("file_path", F.when(path.contains("%"), decoded).otherwise(path))
+        .drop("_folder")
+    )
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(*_file_columns(), F.col("value").alias("line_text"))
+    return _with_files(text, F.col("value").alias("line_text"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +49,7 @@ def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFra
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``source_file_uri`` and ``file_path`` of the files below a folder, none opened."""
-    listing = spark.read.format("binaryFile").options(**_OPTIONS).load(folder)
-    return listing.select(*_file_columns())
+    return _with_files(spark.read.format("binaryFile").options(**_OPTIONS).load(folder))
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

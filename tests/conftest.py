@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.operators.baskets import SMALL_BASKET_SETTING
-from ordermill.operators.skew import HOT_ROWS_SETTING
 from ordermill.session import build_session, scoped_settings
 from ordermill.sources.lake import Lake
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import LOW_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never earn back the time of the JVM's optimising compiler.
@@ -39,8 +39,7 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def low_limits(spark):
-    """Makes a few rows enough to send a key or a basket down the path for very large ones."""
-    with scoped_settings(spark, {HOT_ROWS_SETTING: "20", SMALL_BASKET_SETTING: "4"}):
+    with scoped_settings(spark, LOW_LIMITS):
         yield
 
 

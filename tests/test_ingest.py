@@ -1,5 +1,6 @@
 """Raw to bronze. The broken lines here are made up for the tests."""
 
+import json
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
@@ -121,12 +122,14 @@ def test_the_same_content_under_another_path_is_a_new_file(delivered):
 
 
 def test_an_inferred_table_gains_new_fields_and_keeps_its_types(spark, lake):
-    deliver(lake, "first", DAY_1, {"n": 1})
-    deliver(lake, "second", DAY_2, {"n": "one", "ship": {"town": "X"}})
+    deliver(lake, "first", DAY_1, {"n": 1, "tags": [{"ID": 1, "id": 2}]})
+    drifted = {"n": "one", "ship": {"town": "X"}}
+    deliver(lake, "second", DAY_2, drifted)
     for feed in ("first", "second"):
         paths = lake.path("raw", feed), lake.path("bronze", "open")
         bronze = ingest_inferred(spark, *paths, IngestRun("run_1"))
+    stored = bronze.as_stored().read()
     assert_same_rows(
-        bronze.as_stored().read().select("n", "ship.town", "load_date", "corrupt_record"),
-        [(1, None, DAY_1, None), (None, "X", DAY_2, '{"n": "one", "ship": {"town": "X"}}')],
+        stored.select("n", "tags.id_", "ship.town", "load_date", "corrupt_record"),
+        [(1, [2], None, DAY_1, None), (None, None, "X", DAY_2, json.dumps(drifted))],
     )

@@ -1,12 +1,15 @@
 """Every ready-made query that SQL can state, held against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ordermill.queries.catalogue import QUERIES
+from ordermill.session import scoped_settings
+from tests.builders import LOW_LIMITS
 from tests.comparison import assert_matches_sql
 from tests.query_plans import assert_scales
 
-STATED = [name for name, query in QUERIES.items() if query.sql]
 MAIN_JOBS = [
     "raw_to_bronze",
     "bronze_to_silver",
@@ -15,18 +18,29 @@ MAIN_JOBS = [
     "raw_to_gold",
     "rule_failure_counts",
 ]
+CASES = [
+    *((name, "awkward_tables") for name, query in QUERIES.items() if query.sql),
+    *((name, tables) for name in MAIN_JOBS for tables in ("small_tables", "empty_tables")),
+]
 
 
-@pytest.mark.usefixtures("low_limits")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    result = QUERIES[name].run(spark, awkward_tables)
-    assert_matches_sql(result, QUERIES[name].sql, awkward_tables)
+def check(spark, name, folder):
+    result = QUERIES[name].run(spark, folder)
+    assert_matches_sql(result, QUERIES[name].sql, folder)
     assert_scales(result)
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-@pytest.mark.parametrize("tables", ["small_tables", "empty_tables"])
-def test_main_jobs(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name].run(spark, folder), QUERIES[name].sql, folder)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Runs the selected cases a few at a time, since one tiny job leaves most cores idle."""
+    selected = (item.callspec for item in request.session.items if item.parent is request.node)
+    with scoped_settings(spark, LOW_LIMITS), ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+            for name, tables in ((case.params["name"], case.params["tables"]) for case in selected)
+        }
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()

@@ -13,6 +13,7 @@ from ordermill.functions.columns import is_among
 from ordermill.jobs.gold import republish, restate_loads
 from ordermill.jobs.ingest import ingest_feeds
 from ordermill.jobs.silver import Loads, build_silver, merge_loads
+from ordermill.operators.bloom import prefilter
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.rules import Rule
 from ordermill.plans.lineage import load_order
@@ -22,6 +23,7 @@ from ordermill.schemas import FEEDS, INT, LONG, TEXT, declare
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Lake
 from ordermill.sources.ledger import Ledger
+from ordermill.sources.workspace import materialize
 
 # The bronze loads that silver and gold reflect. Bronze only grows, so a load with as many rows as
 # before is unchanged, even if it has been compacted since.
@@ -103,8 +105,9 @@ def _update(
     orders, products = (lake.bronze(feed).read() for feed in FEEDS)
     loads = set(order_loads)
     if product_loads:
-        listed = product_master(products).where(is_among("load_date", product_loads))
-        older = orders.where(~is_among("load_date", loads))
+        masters = product_master(products).where(is_among("load_date", product_loads))
+        listed = materialize(masters.select("product_id"), "listed-products")
+        older = prefilter(orders.where(~is_among("load_date", loads)), listed, "product_id")
         loads |= distinct_values(lookup(older, listed, "product_id", how="left_semi"), "load_date")
     written = merge_loads(orders, products, lake.silver, loads, run_id, rules=rules)
     restate_loads(orders, lake.silver.curated, lake.gold, written)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import is_among
 from ordermill.functions.text import is_filled
+from ordermill.operators.bloom import prefilter
 from ordermill.operators.joins import lookup
 from ordermill.operators.rules import REASON, Rule, accepted, classify
 from ordermill.plans.lineage import load_order
@@ -108,8 +109,8 @@ def merge_loads(
     is_chosen = is_among("load_date", loads)
     chosen = orders.where(is_chosen)
     earlier = orders.where(~is_chosen & (load_order() < max(load or "" for load in loads)))
-    seen = lookup(earlier, chosen.select("order_id").distinct(), "order_id", how="left_semi")
-    classified = classify(prepare(chosen, seen.select("order_id", "load_date").distinct()), rules)
+    sightings = prefilter(earlier, chosen, "order_id").select("order_id", "load_date").distinct()
+    classified = classify(prepare(chosen, sightings), rules)
     _store(classified, products, silver, run_id, lambda to, rows: to.replace_where(is_chosen, rows))
     return loads
 
@@ -124,7 +125,8 @@ def _displaced_loads(orders: DataFrame, loads: Loads) -> Loads:
         return set()
     chosen = orders.where(is_chosen & is_filled("order_id"))
     own = chosen.groupBy("order_id").agg(F.min(load_order()).alias("own_load"))
-    others = lookup(orders.where(~is_chosen), own, "order_id", how="inner")
+    suspects = prefilter(orders.where(~is_chosen), chosen, "order_id")
+    others = lookup(suspects, own, "order_id", how="inner")
     rivals = others.groupBy("order_id", "own_load").agg(F.min(load_order()).alias("other_load"))
     return distinct_values(rivals.where("own_load < other_load"), "other_load")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.operators.skew import task_count
+from ordermill.operators.skew import lane_count, task_count
 from ordermill.sources.workspace import materialize
 
 SMALL_BASKET_SETTING = "spark.ordermill.smallBasketItems"
@@ -57,8 +57,7 @@ class Baskets:
 
     def count_small_pairs(self) -> DataFrame:
         """How many small baskets each pair has ``shared``."""
-        pairs = self.small_pairs().groupBy(*self.scope, "item", "partner")
-        return pairs.agg(F.count("*").alias("shared"))
+        return count_shared(self.small_pairs(), *self.scope)
 
     def large_reach(self) -> DataFrame:
         """Each item's ``reach``: the number of large baskets that hold it."""
@@ -94,8 +93,13 @@ class Baskets:
         return pairs.agg(F.sum("shared").alias("shared"))
 
 
-def count_meetings(items: DataFrame, partners: DataFrame, *scope: str) -> DataFrame:
-    """How many baskets each ``item`` has ``shared`` with each ``partner``.
+def count_shared(meetings: DataFrame, *scope: str) -> DataFrame:
+    """How many baskets each ``item`` has ``shared`` with each ``partner``, from a row for each."""
+    return meetings.groupBy(*scope, "item", "partner").agg(F.count("*").alias("shared"))
+
+
+def meet(items: DataFrame, partners: DataFrame, *scope: str) -> DataFrame:
+    """Join each ``item`` to the given ``partner`` rows of its basket.
 
     A basket's items are dealt to as many tasks as their number warrants, and its partners are
     copied to each of those.
@@ -103,7 +107,7 @@ def count_meetings(items: DataFrame, partners: DataFrame, *scope: str) -> DataFr
     basket = [*scope, "basket"]
     wanted = F.ceil(F.count("*") / small_basket_limit(items))
     lanes = items.groupBy(*basket).agg(
-        F.least(wanted, F.lit(task_count(items.sparkSession))).alias("lanes")
+        F.least(wanted, F.lit(lane_count(items.sparkSession))).alias("lanes")
     )
     dealt = lookup(items, lanes, *basket).withColumn("lane", F.pmod(F.xxhash64("item"), "lanes"))
     copied = lookup(partners, lanes, *basket, how="inner").withColumn(
@@ -111,5 +115,4 @@ def count_meetings(items: DataFrame, partners: DataFrame, *scope: str) -> DataFr
     )
     # The join yields far more than it reads, so its task count must not follow its input size.
     dealt = dealt.repartition(task_count(items.sparkSession), *basket, "lane")
-    pairs = dealt.join(copied, [*basket, "lane"]).groupBy(*scope, "item", "partner")
-    return pairs.agg(F.count("*").alias("shared"))
+    return dealt.join(copied.hint("merge"), [*basket, "lane"])

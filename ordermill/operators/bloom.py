@@ -8,12 +8,19 @@ evenly spread block number.
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import quoted
+
+BYTES_SETTING = "spark.ordermill.bloomFilterBytes"
+DEFAULT_BYTES = 64 * 1024 * 1024
+
+# At these sizes, about one absent key in a thousand, and one in six, seems present.
+_BITS_PER_KEY = 16
+_FEWEST_USEFUL_BITS = 5
+
 _WORDS = [f"word_{no}" for no in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
 
@@ -22,21 +29,29 @@ def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _bits(key: str) -> dict[str, Column]:
-    choices = F.xxhash64(F.lit("bits"), key)
-    places = (F.shiftright(choices, 6 * no).bitwiseAND(63).cast("int") for no in range(len(_WORDS)))
-    one = F.lit(1).cast("long")
-    return {word: F.call_function("shiftleft", one, place) for word, place in zip(_WORDS, places)}
+def _bits(key: str) -> dict[str, str]:
+    """SQL for the key's bit in each word, picked by six bits of a second hash."""
+    choices = f"xxhash64('bits', {quoted(key)})"
+    return {word: f"(1L << int(({choices} >> {6 * no}) & 63))" for no, word in enumerate(_WORDS)}
+
+
+def _all_set(key: str) -> Column:
+    return F.expr(" AND ".join(f"({word} & {bit}) != 0" for word, bit in _bits(key).items()))
+
 
+def _blocks_for(keys: int) -> int:
+    return max(1, math.ceil(keys * _BITS_PER_KEY / _BLOCK_BITS))
 
-def build_filter(rows: DataFrame, key: str, bits_per_key: int = 16) -> DataFrame:
-    """Summarise a column's values. At 16 bits per key about 0.1% of other values seem present."""
-    blocks = max(1, math.ceil(rows.count() * bits_per_key / _BLOCK_BITS))
-    return (
-        rows.groupBy(_block(key, blocks).alias("block"))
-        .agg(*(F.bit_or(bit).alias(word) for word, bit in _bits(key).items()))
-        .withColumn("blocks", F.lit(blocks).cast("long"))
-    )
+
+def _fill(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in _bits(key).items())
+    return rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
+
+
+def build_filter(rows: DataFrame, key: str) -> DataFrame:
+    """Summarise a column's values in two bytes each, as a table to be stored."""
+    blocks = _blocks_for(rows.count())
+    return _fill(rows, key, blocks).withColumn("blocks", F.lit(blocks).cast("long"))
 
 
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, flag: str) -> DataFrame:
@@ -44,5 +59,19 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, flag: str) -> Data
     header = bloom.select("blocks").first()
     block = _block(key, header.blocks if header else 1)
     candidates = rows.join(bloom, block == bloom.block, "left")
-    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()))
-    return candidates.select(*rows.columns, all_set.eqNullSafe(True).alias(flag))
+    return candidates.select(*rows.columns, _all_set(key).eqNullSafe(True).alias(flag))
+
+
+def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of exact matching, shed most rows whose key ``wanted`` lacks, without a shuffle.
+
+    The filter is broadcast, so it is never given more than ``spark.ordermill.bloomFilterBytes``.
+    If there are too many keys for that to be of use, every row goes on.
+    """
+    most_bits = 8 * int(history.sparkSession.conf.get(BYTES_SETTING, str(DEFAULT_BYTES)))
+    keys = wanted.count()
+    blocks = min(_blocks_for(keys), most_bits // _BLOCK_BITS)
+    if blocks * _BLOCK_BITS <= keys * _FEWEST_USEFUL_BITS:
+        return history
+    bloom = F.broadcast(_fill(wanted, key, blocks))
+    return history.join(bloom, (_block(key, blocks) == F.col("block")) & _all_set(key), "left_semi")

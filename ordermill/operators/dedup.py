@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.skew import Groups, key_window, salt, task_count
+from ordermill.operators.skew import Groups, key_window, lane_count, salt
 
 Order = Sequence[str | Column]
 
 _FINAL_LANE = -1
-# Lanes reach tasks by their hash, so it takes several per task to load them evenly.
-_LANES_PER_TASK = 8
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
@@ -48,7 +46,7 @@ def flag_repeats(rows: DataFrame, groups: Groups, order: Sequence[str], flag: st
 
     def in_two_stages(hot: DataFrame) -> DataFrame:
         return (
-            hot.withColumn("_lane", salt(order, _LANES_PER_TASK * task_count(hot.sparkSession)))
+            hot.withColumn("_lane", salt(order, lane_count(hot.sparkSession)))
             .withColumn("_lane", F.when(is_behind("_lane"), F.col("_lane")).otherwise(_FINAL_LANE))
             .withColumn(flag, is_behind("_lane") | (F.col("_lane") != _FINAL_LANE))
             .drop("_lane")

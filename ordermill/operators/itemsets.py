@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.baskets import Baskets, count_meetings
+from ordermill.operators.baskets import Baskets, count_shared, meet
 from ordermill.operators.joins import lookup
 from ordermill.sources.workspace import materialize
 
@@ -37,10 +37,10 @@ def _frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
         # A pair that is in no small basket needs both of its items in enough large ones.
         regulars = baskets.large_reach().where(F.col("reach") >= min_baskets)
         rows = lookup(baskets.large, regulars, *scope, "item", how="left_semi")
-        large_only = count_meetings(rows, rows.withColumnRenamed("item", "partner"), *scope)
+        meetings = meet(rows, rows.withColumnRenamed("item", "partner"), *scope)
         counts = (
             baskets.add_large_counts(materialize(counts, "pairs"))
-            .unionByName(large_only.where(F.col("item") < F.col("partner")))
+            .unionByName(count_shared(meetings.where("item < partner"), *scope))
             .groupBy(*scope, "item", "partner")
             .agg(F.max("shared").alias("shared"))
         )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import windows
-from ordermill.operators.baskets import Baskets, count_meetings, small_basket_limit
+from ordermill.operators.baskets import Baskets, count_shared, meet, small_basket_limit
 from ordermill.operators.dedup import top_per_key
 from ordermill.operators.joins import lookup
 from ordermill.sources.workspace import materialize
 
-_DEEPENING = 4
+_DEEPENING = 8
 
 
 def top_partners(members: DataFrame, k: int, min_shared: int) -> DataFrame:
@@ -71,25 +71,34 @@ def _search(
     depth = F.least("by_reach", "by_id")
     best, tried, goal = None, 0, small_basket_limit(large)
     while True:
-        batch = large.join(contenders.where(depth.between(tried + 1, goal)), "item", "left_semi")
-        counts = count_meetings(
-            large.join(searchers, "item", "left_semi"), batch.withColumnRenamed("item", "partner")
-        ).where(F.col("shared") >= min_shared)
-        so_far = counts if best is None else counts.unionByName(best.drop("place"))
-        best = materialize(_best(so_far, k), "partners")
+        batch = contenders.where(depth.between(tried + 1, goal))
+        offered = lookup(large, batch, "item", how="inner").selectExpr(
+            "basket", "item AS partner", "reach AS partner_reach"
+        )
+        meetings = meet(lookup(large, searchers, "item", how="inner"), offered)
+        if best is None:
+            counts = count_shared(meetings)
+        else:
+            hopeful = meetings.where(_could_place(F.col("partner_reach"), F.col("partner")))
+            counts = count_shared(hopeful).unionByName(best.drop("place"))
+        best = materialize(_best(counts.where(F.col("shared") >= min_shared), k), "partners")
 
         reach_left, id_left = (
             contenders.where(depth > goal).agg(F.max("reach"), F.min("item")).first()
         )
         if id_left is None:
             return best
-        attainable = F.least("reach", F.lit(reach_left))
-        is_settled = (F.col("shared") > attainable) | (
-            (F.col("shared") == attainable) & (F.col("partner") < id_left)
-        )
-        weakest = lookup(searchers, best.where(F.col("place") == k), "item")
-        unsettled = weakest.where(~is_settled.eqNullSafe(True)).select("item", "reach")
+        bars = best.where(F.col("place") == k).selectExpr("item", "struct(shared, partner) AS bar")
+        with_bar = lookup(searchers.select("item", "reach"), bars, "item")
+        unsettled = with_bar.where(_could_place(F.lit(reach_left), F.lit(id_left)))
         searchers = materialize(unsettled, "searchers")
         if searchers.isEmpty():
             return best
         tried, goal = goal, goal * _DEEPENING
+
+
+def _could_place(partner_reach: Column, partner: Column) -> Column:
+    """Whether such a partner might beat a searcher's ``bar``: its ``k``-th best so far, if any."""
+    attainable, bar = F.least("reach", partner_reach), F.col("bar")
+    wins_tie = (attainable == bar.shared) & (partner < bar.partner)
+    return bar.isNull() | (attainable > bar.shared) | wins_tie

@@ -42,6 +42,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def lane_count(spark: SparkSession) -> int:
+    """How many lanes load those tasks evenly, given that a lane reaches its task by a hash."""
+    return 8 * task_count(spark)
+
+
 def find_groups(rows: DataFrame, *keys: str) -> Groups:
     """Estimate, from a sample of the key columns, which of their values are hot.
 

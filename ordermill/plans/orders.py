@@ -70,7 +70,7 @@ def prepare(orders: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
 
     Repeats are judged before validity: after an invalid first row, its correction is a repeat.
     If ``orders`` are only some loads, ``sightings`` gives the ``order_id`` and ``load_date`` of
-    their ids in other loads, which take part in the ranking and are then left out.
+    rows in other loads, which take part in the ranking and are then left out.
     """
     cleaned = null_blank_ids(orders)
     groups = find_groups(cleaned, "order_id")

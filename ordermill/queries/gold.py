@@ -209,11 +209,12 @@ def register_gold_tables(
         publish(curated.where(dates), lake.gold)
         names = register_gold(lake.gold, database)
     named = (spark.table(names[name]).withColumn("gold_table", F.lit(name)) for name in names)
-    return (
-        stack(*named)
-        .groupBy("gold_table", "order_date")
-        .agg(F.count("*").alias("gold_rows"), F.sum("total_quantity").alias("total_quantity"))
-    )
+    per_date = stack(*named).groupBy("gold_table", "order_date")
+    measures = F.count("*").alias("gold_rows"), F.sum("total_quantity").alias("total_quantity")
+    counts = materialize(per_date.agg(*measures), "gold-rows")
+    # A shared catalog would outlive the scratch lake that these names point to.
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return counts
 
 
 REGISTER_GOLD_TABLES_SQL = f"""WITH {sql.GOLD}

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 from ordermill.sources import filesystem
 from ordermill.sources.frames import small_frame
 from ordermill.sources.table import Table
+from ordermill.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Append-only notes, one per input file or load.
+    """One note per input file or load. Each run adds a file, until ``max_files`` are merged.
 
     Jobs write here last. A stop before that leaves the input pending, so whatever a job does
     with pending input must be safe to do again. Replacing the table whole forgets its notes.
@@ -23,6 +24,7 @@ class Ledger:
 
     table: Table
     schema: StructType
+    max_files: int = 100
 
     @property
     def path(self) -> str:
@@ -37,11 +39,17 @@ class Ledger:
         """The inputs that no note matches."""
         if not self.exists():
             return inputs
-        notes = self.table.spark.read.schema(self.schema).parquet(self.path)
-        return inputs.join(notes, self.schema.names, "left_anti")
+        return inputs.join(self._notes(), self.schema.names, "left_anti")
 
     def record(self, notes: Collection[tuple]) -> None:
         """Add one run's notes."""
-        if notes:
-            entries = small_frame(self.table.spark, notes, self.schema)
-            entries.hint("rebalance").write.mode("append").parquet(self.path)
+        if not notes:
+            return
+        entries, mode = small_frame(self.table.spark, notes, self.schema), "append"
+        if self.exists() and len(self._notes().inputFiles()) >= self.max_files:
+            # A stop during this overwrite can lose notes, which only makes input pending again.
+            entries, mode = materialize(self._notes().union(entries), "ledger"), "overwrite"
+        entries.hint("rebalance").write.mode(mode).parquet(self.path)
+
+    def _notes(self) -> DataFrame:
+        return self.table.spark.read.schema(self.schema).parquet(self.path)

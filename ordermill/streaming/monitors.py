@@ -1,4 +1,4 @@
-"""Live totals, kept by Spark's state store and published as a log of changed rows.
+"""Live totals, kept by Spark's state store and published as a plain table after each batch.
 
 There is no watermark, because an order may arrive weeks late and must still count. The state has
 one row per time window and group, so it grows with the calendar and not with the orders. Every
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.operators.dedup import keep_last
+from ordermill.functions.times import utc_day
 from ordermill.operators.rules import REASON
 from ordermill.plans.orders import classify_fields
 from ordermill.plans.sales import sales_rows, total_quantity, total_sales
-from ordermill.schemas import LONG, declare
+from ordermill.schemas import INT, declare
 from ordermill.session import scoped_settings
 from ordermill.sources.frames import no_rows
 from ordermill.sources.table import Table
@@ -31,39 +31,40 @@ _STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 
 @dataclass(frozen=True)
 class LiveTotals:
-    """An aggregate over a growing table, its key columns, and where it is published."""
+    """An aggregate over a growing table, the name of its time column, and where it is published."""
 
     source: Table
     aggregate: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...]
+    time: str
     path: str
 
     @cached_property
-    def _log(self) -> Table:
+    def _published(self) -> Table:
         spark = self.source.spark
         totals = self.aggregate(no_rows(spark, self.source.schema)).schema
-        return Table(spark, self.path, declare(totals, batch_no=LONG), "batch_no")
+        return Table(spark, self.path, declare(totals, year=INT), "year")
 
     def start(self, progress: str, **trigger: object) -> StreamingQuery:
-        """Store the rows that each batch changes. A repeated batch replaces its own rows.
+        """Run on one of Spark's triggers, such as ``processingTime="1 minute"``.
 
-        Give one of Spark's triggers, such as ``processingTime="1 minute"``.
+        A batch that is repeated after a stop starts from the same state and stores the same rows.
         """
 
-        def store(changed: DataFrame, batch_no: int) -> None:
-            self._log.replace_partitions(changed.withColumn("batch_no", F.lit(batch_no)))
+        def store(totals: DataFrame, _batch_no: int) -> None:
+            dated = totals.withColumn("year", F.year(utc_day(self.time)))
+            self._published.replace_partitions(dated)
 
         writer = for_each_batch(self.aggregate(self.source.stream()), progress, store)
         with scoped_settings(self.source.spark, _STATE_SETTINGS):
-            return writer.outputMode("update").trigger(**trigger).start()
+            return writer.outputMode("complete").trigger(**trigger).start()
 
     def catch_up(self, progress: str) -> None:
         """Count everything that has landed so far, then stop."""
         self.start(progress, availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
-        """The latest published value of every key."""
-        return keep_last(self._log.read_or_empty(), self.keys, ["batch_no"]).drop("batch_no")
+        """The totals as last published."""
+        return self._published.read_or_empty().drop("year")
 
 
 def rejection_counts(orders: Table, path: str) -> LiveTotals:
@@ -78,7 +79,7 @@ def rejection_counts(orders: Table, path: str) -> LiveTotals:
             .select(F.col("window.start").alias("hour_start"), "outcome", "order_rows")
         )
 
-    return LiveTotals(orders, count, ("hour_start", "outcome"), path)
+    return LiveTotals(orders, count, "hour_start", path)
 
 
 def with_hour_share(counts: DataFrame) -> DataFrame:
@@ -101,4 +102,4 @@ def sliding_sales(
             .select(*bounds, "category", "order_rows", "total_quantity", "total_sales")
         )
 
-    return LiveTotals(curated, total, ("window_start", "category"), path)
+    return LiveTotals(curated, total, "window_start", path)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators import windows
+from ordermill.operators import bloom, windows
 from ordermill.operators.dedup import flag_repeats
 from ordermill.operators.joins import lookup
 from ordermill.operators.parsing import parse_records
@@ -60,11 +60,20 @@ def test_a_lookup_too_large_to_broadcast_still_splits_a_hot_key(skewed):
     assert "skew=true" in plan_of(joined)
 
 
-def test_nothing_is_broadcast_against_the_sessions_limit(spark, small_tables):
+def test_products_are_not_broadcast_against_the_sessions_limit(spark, small_tables):
     with scoped_settings(spark, NO_BROADCAST):
         assert "Broadcast" not in plan_of(gold_daily_product_sales(spark, small_tables))
 
 
+@pytest.mark.parametrize(("limit", "most_kept"), [(10**6, 1_100), (1_024, 3_000), (100, ROWS)])
+def test_history_is_thinned_out_in_place_as_far_as_the_size_limit_allows(spark, limit, most_kept):
+    with scoped_settings(spark, {bloom.BYTES_SETTING: str(limit)}):
+        kept = bloom.prefilter(spark.range(ROWS), spark.range(1_000), "id")
+    ids = {key for (key,) in rows_of(kept)}
+    assert ids >= set(range(1_000)) and len(ids) <= most_kept
+    assert ("BroadcastHashJoin" in plan_of(kept)) == (most_kept < ROWS)
+
+
 def test_resent_products_are_thinned_out_before_the_shuffle(spark, small_tables):
     plan = plan_of(product_master(bronze_products(spark, small_tables)))
     assert plan.count("Exchange") == 1

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.jobs.compaction import compact
-from ordermill.schemas import INT, TEXT, declare
+from ordermill.schemas import INT, LONG, TEXT, declare
 from ordermill.session import run_together, scoped_settings
 from ordermill.sources.frames import small_frame
+from ordermill.sources.ledger import Ledger
 from ordermill.sources.table import Table
 from ordermill.sources.workspace import materialize, shared_folder
 from tests.builders import DAY_1, DAY_2, DAY_3, data_files, stopping_before
@@ -119,6 +120,15 @@ def test_a_compaction_that_stops_in_mid_swap_loses_no_rows(spark, table):
     assert_same_rows(table.read(), ROWS * 3)
 
 
+def test_a_ledger_merges_its_files_and_stays_hidden_from_readers(spark, table):
+    ledger = Ledger(table, declare(id=LONG), max_files=2)
+    for note in range(3):
+        ledger.record([(note,)])
+    assert len(list(Path(ledger.path).glob("*.parquet"))) == 1
+    assert_same_rows(ledger.pending(spark.range(4)), [(3,)])
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert_same_rows(stored, [(0,), (1,), (2,)])

@@ -116,6 +116,10 @@ def _folder(of: str) -> dict:
     return dict(required=True, metavar="FOLDER", help=f"the folder of {of}")
 
 
+def _choice(values: tuple[str, ...], meaning: str) -> dict:
+    return dict(choices=values, default=values[0], help=f"{meaning} (default: {values[0]})")
+
+
 def _switch(dest: str, off: object, on: object, meaning: str) -> dict:
     return dict(action="store_const", dest=dest, default=off, const=on, help=meaning)
 
@@ -130,10 +134,10 @@ _ARGUMENTS = {
     "--product-sales": _folder("daily product sales"),
     "--category-sales": _folder("daily category sales"),
     "--run-id": dict(required=True, help="a label for this run, stored on the rows it writes"),
-    "--load-date-mode": dict(choices=LOAD_DATE_MODES, default="FROM_PATH"),
+    "--load-date-mode": _choice(LOAD_DATE_MODES, "where each row's load date comes from"),
     "--load-date": dict(help="the load date in mode STATIC"),
     "--only-new": dict(action="store_true", help="skip the files that bronze already holds"),
-    "--mode": dict(choices=tuple(WRITE_MODES), default="replace"),
+    "--mode": _choice(tuple(WRITE_MODES), "rebuild both tables whole, or add to them"),
     "--strict": _switch("rules", STANDARD_RULES, STRICT_RULES, "apply the strict order rules"),
     "--wide-counts": _switch("count_type", INT, LONG, "gold counts have 64 bits, not 32"),
     "--file-bytes": dict(type=int, default=DEFAULT_FILE_BYTES, help="the file size to aim for"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import Order
-from ordermill.operators.skew import Groups, key_window, task_count
+from ordermill.operators.skew import Groups, key_window
 from ordermill.sources.workspace import materialize
 
 Over = Callable[[Column, WindowSpec], Column]
@@ -111,7 +111,7 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
     # The cuts come from a sample, and are stored because both readers must see the same ones.
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_origin")
+        .repartitionByRange(*keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
     )
     block = F.struct(

@@ -5,7 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from ordermill.session import scoped_settings
+
+# A mounted disk lists thousands of folders in less time than a listing job needs to start.
+_MOUNTED_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
 
 def child(folder: str, *names: str) -> str:
@@ -24,10 +29,12 @@ def exists(spark: SparkSession, address: str) -> bool:
     return filesystem.exists(path)
 
 
-def is_mounted(spark: SparkSession, address: str) -> bool:
-    """Whether the address is on a mounted disk rather than behind a network protocol."""
-    filesystem, _ = _locate(spark, address)
-    return filesystem.getUri().getScheme() == "file"
+def load(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    """``reader.load``, listing the folder in the quickest way for its file system."""
+    filesystem, _ = _locate(spark, folder)
+    is_mounted = filesystem.getUri().getScheme() == "file"
+    with scoped_settings(spark, _MOUNTED_LISTING if is_mounted else {}):
+        return reader.load(folder)
 
 
 def entries(spark: SparkSession, folder: str) -> Iterator[str]:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import percent_decode
+from ordermill.sources.filesystem import load
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _PARTS_FOLDER = "file_path="
@@ -39,7 +40,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines below a folder: ``source_file_uri``, delivered ``file_path`` and ``line_text``."""
-    return _as_lines(spark.read.format("text").options(**_OPTIONS).load(folder))
+    return _as_lines(load(spark, spark.read.format("text").options(**_OPTIONS), folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:
@@ -49,7 +50,7 @@ def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFra
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``source_file_uri`` and ``file_path`` of the files below a folder, none opened."""
-    return _with_files(spark.read.format("binaryFile").options(**_OPTIONS).load(folder))
+    return _with_files(load(spark, spark.read.format("binaryFile").options(**_OPTIONS), folder))
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

@@ -24,8 +24,6 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# A mounted disk lists thousands of folders in less time than a listing job needs to start.
-_MOUNTED_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
 # The columns of Spark's binary file source.
 _FILE_LISTING = """
@@ -174,9 +172,7 @@ class Table:
         return self._load(self.spark.read.format("parquet").schema(self.schema))
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
-        is_mounted = filesystem.is_mounted(self.spark, self.path)
-        with scoped_settings(self.spark, _MOUNTED_READ_SETTINGS if is_mounted else {}):
-            return reader.load(self.path)
+        return filesystem.load(self.spark, reader, self.path)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names))

@@ -8,7 +8,7 @@ new file is counted, so the watched table must only ever be appended to.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -20,13 +20,12 @@ from ordermill.operators.rules import REASON
 from ordermill.plans.orders import classify_fields
 from ordermill.plans.sales import sales_rows, total_quantity, total_sales
 from ordermill.schemas import INT, declare
-from ordermill.session import scoped_settings
 from ordermill.sources.frames import no_rows
 from ordermill.sources.table import Table
 from ordermill.streaming.layers import for_each_batch
 
 # Rows are totalled before the shuffle, and every state partition writes a file for every batch.
-_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -54,9 +53,11 @@ class LiveTotals:
             dated = totals.withColumn("year", F.year(utc_day(self.time)))
             self._published.replace_partitions(dated)
 
-        writer = for_each_batch(self.aggregate(self.source.stream()), progress, store)
-        with scoped_settings(self.source.spark, _STATE_SETTINGS):
-            return writer.outputMode("complete").trigger(**trigger).start()
+        own_session = self.source.spark.newSession()
+        own_session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+        rows = replace(self.source, spark=own_session).stream()
+        writer = for_each_batch(self.aggregate(rows), progress, store)
+        return writer.outputMode("complete").trigger(**trigger).start()
 
     def catch_up(self, progress: str) -> None:
         """Count everything that has landed so far, then stop."""

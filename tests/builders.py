@@ -20,8 +20,12 @@ from ordermill.sources.frames import small_frame
 from ordermill.sources.lake import Lake
 from ordermill.sources.table import Table
 
-# With these, a few rows send a key or a basket down the path for very large ones.
-LOW_LIMITS = {HOT_ROWS_SETTING: "20", SMALL_BASKET_SETTING: "4"}
+# With these, a few rows send a key or a basket down the path for very large ones, in many tasks.
+LOW_LIMITS = {
+    HOT_ROWS_SETTING: "20",
+    SMALL_BASKET_SETTING: "4",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 
 DAY_1, DAY_2, DAY_3 = "2026-03-01", "2026-03-02", "2026-03-03"
 NOON = datetime(2026, 3, 1, 12, tzinfo=UTC)

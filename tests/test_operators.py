@@ -98,8 +98,10 @@ def test_window_functions_continue_across_blocks(grouped):
     assert_same_rows(result.select("key", "value", "place", "through", "total", *structs), expected)
 
 
-def test_a_whole_table_is_numbered_in_order(grouped):
+@pytest.mark.usefixtures("low_limits")
+def test_a_whole_table_is_numbered_in_order_from_several_blocks(grouped):
     numbered = windows.over_all_rows(grouped, [F.desc("value")], place=windows.row_number())
+    assert len(numbered.inputFiles()) > 1
     values = sorted((value for values in GROUPS.values() for value in values), reverse=True)
     assert_same_rows(numbered.select("place", "value"), list(enumerate(values, start=1)))
 

@@ -106,6 +106,13 @@ def over_all_rows(rows: DataFrame, order: Order, /, **outputs: Analytic) -> Data
     return _over_blocks(rows, (), order, outputs)
 
 
+def over_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, /, **outputs: Analytic
+) -> DataFrame:
+    """Like ``over_groups`` where large groups are the rule, so that none need be looked for."""
+    return _over_blocks(rows, keys, order, outputs)
+
+
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     # The input partition is the last sort key, so that a long run of identical rows is cut too.
     # The cuts come from a sample, and are stored because both readers must see the same ones.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -51,6 +52,13 @@ def touch(spark: SparkSession, address: str) -> None:
     filesystem.createNewFile(path)
 
 
+def write_new_file(spark: SparkSession, address: str, content: bytes) -> None:
+    """Create a small file; it is an error if the address is taken."""
+    filesystem, path = _locate(spark, address)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(content)
+
+
 class OwnFolder:
     """A folder made just now under a unique name: the only kind this library ever deletes."""
 

@@ -43,14 +43,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.address
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **write_options: str) -> DataFrame:
     """Write the rows to a scratch table and read them back, which cuts their lineage.
 
     The copy is fixed, is pruned by column when read, and tells the planner its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**write_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

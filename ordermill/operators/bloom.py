@@ -8,6 +8,7 @@ evenly spread block number.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from ordermill.functions.columns import quoted
 BYTES_SETTING = "spark.ordermill.bloomFilterBytes"
 DEFAULT_BYTES = 64 * 1024 * 1024
 
-# At these sizes, about one absent key in a thousand, and one in six, seems present.
+# At this size, about one absent key in a thousand seems present.
 _BITS_PER_KEY = 16
-_FEWEST_USEFUL_BITS = 5
 
 _WORDS = [f"word_{no}" for no in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
@@ -62,16 +62,35 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, flag: str) -> Data
     return candidates.select(*rows.columns, _all_set(key).eqNullSafe(True).alias(flag))
 
 
-def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Ahead of exact matching, shed most rows whose key ``wanted`` lacks, without a shuffle.
+@dataclass(frozen=True)
+class BoundedFilter:
+    """A filter small enough to broadcast, to shed rows ahead of an exact, shuffled match."""
+
+    words: DataFrame
+    blocks: int
+
+    def possible_members(self, rows: DataFrame, key: str) -> DataFrame:
+        """All rows whose key is in the filter, and some others."""
+        return rows.join(F.broadcast(self.words), self._admits(key), "left_semi")
+
+    def certain_strangers(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that ``possible_members`` leaves out."""
+        return rows.join(F.broadcast(self.words), self._admits(key), "left_anti")
+
+    def _admits(self, key: str) -> Column:
+        return (_block(key, self.blocks) == F.col("block")) & _all_set(key)
 
-    The filter is broadcast, so it is never given more than ``spark.ordermill.bloomFilterBytes``.
-    If there are too many keys for that to be of use, every row goes on.
+
+def bounded_filter(wanted: DataFrame, key: str) -> BoundedFilter:
+    """Summarise a column's values in no more than ``spark.ordermill.bloomFilterBytes``.
+
+    Once keys get under two bytes each, the filter lets more strangers through, but misses nothing.
     """
-    most_bits = 8 * int(history.sparkSession.conf.get(BYTES_SETTING, str(DEFAULT_BYTES)))
-    keys = wanted.count()
-    blocks = min(_blocks_for(keys), most_bits // _BLOCK_BITS)
-    if blocks * _BLOCK_BITS <= keys * _FEWEST_USEFUL_BITS:
-        return history
-    bloom = F.broadcast(_fill(wanted, key, blocks))
-    return history.join(bloom, (_block(key, blocks) == F.col("block")) & _all_set(key), "left_semi")
+    most_bits = 8 * int(wanted.sparkSession.conf.get(BYTES_SETTING, str(DEFAULT_BYTES)))
+    blocks = max(1, min(_blocks_for(wanted.count()), most_bits // _BLOCK_BITS))
+    return BoundedFilter(_fill(wanted, key, blocks), blocks)
+
+
+def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of exact matching, shed most rows whose key ``wanted`` lacks, without a shuffle."""
+    return bounded_filter(wanted, key).possible_members(history, key)

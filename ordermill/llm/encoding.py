@@ -73,11 +73,11 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         words = split_words(texts)
         entries = self._remember(words.distinct)
-        by_word = self._memo_ids.take(entries).take(words.texts.values)
+        ids = words.texts.expand(self._memo_ids.take(entries))
         held = self._memo_words.nbytes + self._memo_ids.values.nbytes + self._memo_ids.offsets.nbytes
         if held > self._memo_bytes:
             self._forget()
-        return Ragged(by_word.values, by_word.offsets[words.texts.offsets])
+        return ids
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The memo's entry for each of the distinct words, after adding those that it lacks."""

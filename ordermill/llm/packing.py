@@ -65,7 +65,8 @@ def pack_documents(
     passages = materialize(encoded, "passages", compression="zstd")
 
     statistics = context.broadcast(term_statistics(passages, id_type, encoder.id_limit))
-    shards = Shards.of(_topic_sizes(passages, encoder.id_limit), shard_windows * window)
+    capacity = shard_windows * window
+    shards = Shards.measure(passages, "topic", encoder.id_limit, F.col("length"), capacity)
     dealt = shards.assign(passages, "topic", F.xxhash64("doc_row", "start"))
     return map_groups(
         dealt, "shard", lambda shard: _pack_shard(shard, statistics.value, id_type, window), _PIECES
@@ -92,13 +93,6 @@ def _cut(batch: pa.RecordBatch, encoder: TextEncoder, window: int) -> dict:
     }
 
 
-def _topic_sizes(passages: DataFrame, topics: int) -> np.ndarray:
-    counted = passages.groupBy("topic").agg(F.sum("length").alias("tokens")).toArrow()
-    sizes = np.zeros(topics, np.int64)
-    sizes[counted["topic"].to_numpy()] = counted["tokens"].to_numpy()
-    return sizes
-
-
 def _pack_shard(
     shard: pa.RecordBatch, statistics: TermStatistics, id_type: np.dtype, window: int
 ) -> dict:

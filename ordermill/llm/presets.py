@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.encoding import TextEncoder, tokenizer_file
 from ordermill.llm.mixing import Recipe, cyclic_weights
+from ordermill.llm.toxicity import ToxicityModel, fit_toxicity
+from ordermill.sources.exports import read_export
 
 WINDOW = 4096
+TOXIC_SCORE = 0.3
 
 
 def encoder() -> TextEncoder:
@@ -24,3 +27,14 @@ def mix_recipe() -> Recipe:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def label_is_held_out() -> Column:
+    """The quarter of all documents whose labels are kept back to test the toxicity model."""
+    return in_fold(2, 4)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model learnt from a folder's documents and those labels that are not held out."""
+    labels = read_export(spark, folder, "labels").where(~label_is_held_out())
+    return fit_toxicity(read_export(spark, folder, "documents"), labels)

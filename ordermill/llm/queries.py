@@ -13,10 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import presets
+from ordermill.llm.columns import text_or_empty
+from ordermill.llm.encoding import tokenizer_file
 from ordermill.llm.html_text import extract_main_text
+from ordermill.llm.lattice import PieceModel
+from ordermill.llm.lm_scoring import score_documents
 from ordermill.llm.mixing import plan_mix
+from ordermill.llm.near_duplicates import Resemblance, near_duplicates
+from ordermill.llm.neighbours import nearest_neighbours
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.ragged import Ragged
+from ordermill.llm.range_join import embedding_duplicates
 from ordermill.llm.secret_scan import BASE_RULES, scan_secrets
 from ordermill.llm.tasks import map_batches
 from ordermill.llm.token_store import write_token_store
@@ -24,6 +31,37 @@ from ordermill.sources.exports import read_export
 from ordermill.sources.workspace import scratch_folder
 
 
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    return embedding_duplicates(read_export(spark, folder, "embeddings"), min_cosine=0.95)
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies by word pairs, and whether it is the one kept."""
+    return near_duplicates(read_export(spark, folder, "documents"), Resemblance(shingle_words=2))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector id, the twenty other vectors of largest inner product."""
+    embeddings = read_export(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, k=20)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that never saw the held-out labels."""
+    score = presets.toxicity_model(spark, folder).score(spark, text_or_empty())
+    docs = read_export(spark, folder, "documents")
+    scored = docs.select("doc_id", presets.label_is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= presets.TOXIC_SCORE).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability by subwords and by words, learnt from nine in ten of them."""
+    vocabulary = PieceModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    docs = read_export(spark, folder, "documents")
+    return score_documents(docs, presets.in_fold(0, 10), vocabulary)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
 

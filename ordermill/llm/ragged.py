@@ -88,6 +88,11 @@ class Ragged:
         """Each value replaced by that entry of a table."""
         return Ragged(table[self.values], self.offsets)
 
+    def expand(self, table: Ragged) -> Ragged:
+        """Each value replaced by all values of that row of a table."""
+        parts = table.take(self.values)
+        return Ragged(parts.values, parts.offsets[self.offsets])
+
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows with only the marked values."""
         return Ragged(self.values[keep], offsets_of(keep)[self.offsets])

@@ -28,23 +28,31 @@ class Shards:
     length: int
 
     @classmethod
-    def of(cls, weights: np.ndarray, capacity: int) -> Shards:
-        """The fewest equal shards of at most ``capacity`` for groups 0, 1, ... of these weights."""
-        bounds = offsets_of(weights)
-        total = max(1, int(bounds[-1]))
-        return cls(bounds, math.ceil(total / math.ceil(total / capacity)))
+    def measure(
+        cls, rows: DataFrame, group: str, groups: int, weight: Column, capacity: int
+    ) -> Shards:
+        """The fewest equal shards of at most ``capacity`` for rows of groups 0 to ``groups - 1``."""
+        summed = rows.groupBy(group).agg(F.sum(weight).alias("weight")).toArrow()
+        weights = np.zeros(groups, np.int64)
+        weights[summed[group].to_numpy()] = summed["weight"].to_numpy()
+        total = max(1, int(weights.sum()))
+        return cls(offsets_of(weights), math.ceil(total / math.ceil(total / capacity)))
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The weight of each group."""
+        return np.diff(self.bounds)
 
     def assign(self, rows: DataFrame, group: str, row_hash: Column) -> DataFrame:
         """Add ``shard``. One row per group is broadcast."""
-        weights = np.diff(self.bounds)
-        present = np.flatnonzero(weights)
-        stretches = pa.table({group: present, "low": self.bounds[present], "span": weights[present]})
-        placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(stretches)), group)
+        present = np.flatnonzero(self.weights)
+        stretches = {group: present, "low": self.bounds[present], "span": self.weights[present]}
+        placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(stretches))), group)
         point = F.col("low") + F.floor(F.pmod(row_hash, _POINTS) / _POINTS * F.col("span"))
         return placed.select(*rows.columns, F.floor(point / self.length).alias("shard"))
 
     def of_groups(self) -> Ragged:
         """The shards in which each group can have rows."""
         first, last = self.bounds[:-1] // self.length, (self.bounds[1:] - 1) // self.length
-        counts = np.where(np.diff(self.bounds) > 0, last - first + 1, 0)
+        counts = np.where(self.weights > 0, last - first + 1, 0)
         return Ragged.from_lengths(ranges(first, counts), counts)

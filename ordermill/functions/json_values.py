@@ -31,6 +31,11 @@ _STRICT = {
 # A key that no delivered line can know.
 _SEAL = secrets.token_hex(6)
 
+# From the end of the last match: everything up to the next number outside a string, and that.
+_NEXT_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)"""
+# How a value starts that the parser has turned into text by printing its numbers anew.
+_REPRINTED = r"""(?m)^(?:-?[0-9]++\.|-?0$|[\[{"])"""
+
 # The only text that is accepted in place of a number.
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -63,6 +68,21 @@ def unseal(parsed: Column) -> Column:
     return F.when(is_whole, F.get(F.map_values(parsed["entries"]), 0))
 
 
+def may_be_reprinted(*texts: Column) -> Column:
+    """Whether any of these parsed text fields might hold a number in another form than written."""
+    return F.concat_ws("\n", *texts).rlike(_REPRINTED)
+
+
+def shield_numbers(line: Column) -> Column:
+    """A JSON line with each number wrapped in a marked string, which a parser leaves as it is."""
+    return F.regexp_replace(line, _NEXT_NUMBER, f'$1"<{_SEAL}$2>"')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """A text field of a shielded line, with its numbers as they were written."""
+    return F.regexp_replace(text, f'"?<{_SEAL}([^>]*)>"?', "$1")
+
+
 def is_given(value: Column) -> Column:
     """Whether a variant is present and not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
 
 from ordermill.functions.json_values import is_given, read_converting, read_strictly
+from ordermill.functions.times import parse_order_time, utc_day
 
 VERDICTS = ("missing", "fitting", "castable", "failing")
 
@@ -23,7 +33,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Convert typed or variant columns to their declared types; what cannot be becomes null.
 
     The added struct ``verdicts`` says of each field whether its value was missing, fitted as it
-    came, could be converted, or failed.
+    came, could be converted, or failed. A conversion that would lose something fails, and so does
+    a time that silver would refuse.
     """
     if missing := [name for name in schema.names if name not in rows.columns]:
         raise MissingFieldsError(missing)
@@ -56,7 +67,7 @@ def _read(rows: DataFrame, field: StructField) -> tuple[Column, Column]:
         given, converted = is_given(value), read_converting(value, declared)
         fits = read_strictly(value, declared).isNotNull()
     else:
-        given, converted = value.isNotNull(), value.try_cast(declared)
+        given, converted = value.isNotNull(), _convert(value, found, declared)
         fits = F.lit(found == declared)
     verdict = (
         F.when(~given, "missing")
@@ -65,3 +76,16 @@ def _read(rows: DataFrame, field: StructField) -> tuple[Column, Column]:
         .otherwise("failing")
     )
     return converted, verdict.alias(field.name)
+
+
+def _convert(value: Column, found: DataType, declared: DataType) -> Column:
+    """Text is held to the feeds' own formats, and a number must survive the way back."""
+    if isinstance(found, StringType) and isinstance(declared, DateType | TimestampType):
+        time = parse_order_time(value)
+        return utc_day(time) if isinstance(declared, DateType) else time
+    if isinstance(found, StringType) and isinstance(declared, NumericType):
+        return read_converting(value.cast(VariantType()), declared)
+    converted = value.try_cast(declared)
+    if isinstance(found, NumericType) and isinstance(declared, NumericType):
+        return F.when(converted.try_cast(found) == value, converted)
+    return converted

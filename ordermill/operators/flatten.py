@@ -7,9 +7,12 @@ from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructField, StructType
 
 from ordermill.functions.columns import quoted
+from ordermill.operators.parsing import source_name
+
+_LEAVES = "array<struct<field_path: string, text_value: string, number_value: double>>"
 
 
 def flatten(rows: DataFrame, expand: Mapping[str, str] | None = None) -> DataFrame:
@@ -30,6 +33,55 @@ def flatten(rows: DataFrame, expand: Mapping[str, str] | None = None) -> DataFra
     return flat
 
 
+def flatten_all(rows: DataFrame) -> DataFrame:
+    """``flatten`` with every list at any depth expanded, and its place in ``<list>_no``.
+
+    Lists that lie side by side are aligned by position, so a record yields as many rows as the
+    longest of them has entries, never their product. A list within a list adds another ``_no``.
+    """
+    flat, depths = _unnest_structs(rows), Counter()
+    while lists := [field.name for field in flat.schema if isinstance(field.dataType, ArrayType)]:
+        depths.update(lists)
+        sizes = {name: F.array_size(quoted(name)) for name in lists}
+        place = "_" * (1 + max(map(len, flat.columns)))
+        places = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), *sizes.values())))
+        columns = []
+        for name in flat.columns:
+            value = F.col(quoted(name))
+            if name in lists:
+                own_place = F.when(F.col(place) <= sizes[name], F.col(place))
+                columns.append(own_place.alias(name + "_no" * depths[name]))
+                value = F.try_element_at(value, F.col(place)).alias(name)
+            columns.append(value)
+        entries = flat.withColumn(place, places).select(columns)
+        _refuse_clashes(entries.columns)
+        flat = _unnest_structs(entries)
+    return flat
+
+
+def leaf_values(fields: Iterable[StructField]) -> Column:
+    """A list of every text, number and boolean at any depth of the given columns.
+
+    Each has the ``field_path`` of its source keys and list places, from 1, and either a
+    ``text_value`` or a ``number_value``. Nulls and empty containers give nothing.
+    """
+    none = F.array().cast(_LEAVES)
+
+    def below(value: Column, kind: DataType, *path: Column) -> Column:
+        if isinstance(kind, StructType):
+            parts = (below(value[x.name], x.dataType, *path, F.lit(source_name(x))) for x in kind)
+            return F.concat(none, *parts)
+        if isinstance(kind, ArrayType):
+            parts = F.transform(value, lambda entry, i: below(entry, kind.elementType, *path, i + 1))
+            return F.coalesce(F.flatten(parts), none)
+        values = (None, value) if isinstance(kind, NumericType) else (value, None)
+        leaf = F.array(F.struct(F.concat_ws(".", *path), *map(F.lit, values))).cast(_LEAVES)
+        return F.when(value.isNotNull(), leaf).otherwise(none)
+
+    roots = (below(F.col(quoted(x.name)), x.dataType, F.lit(source_name(x))) for x in fields)
+    return F.concat(none, *roots)
+
+
 def _unnest_structs(rows: DataFrame) -> DataFrame:
     leaves = [
         leaf

@@ -21,14 +21,27 @@ from pyspark.sql.types import (
 )
 
 from ordermill.functions.columns import computed_once
-from ordermill.functions.json_values import is_given, json_type, parse_sealed, read_strictly, unseal
+from ordermill.functions.json_values import (
+    is_given,
+    json_type,
+    may_be_reprinted,
+    parse_sealed,
+    read_strictly,
+    shield_numbers,
+    unseal,
+    unshield_numbers,
+)
 from ordermill.functions.text import has_content
 from ordermill.schemas import declare
 
 ValueReader = Callable[[Column, DataType], Column]
 
 _SOURCE_NAME = "source_name"
-_OWN_COLUMNS = ("_typed", "_untyped", "bad_fields", "corrupt_record")
+_OWN_COLUMNS = ("_typed", "_untyped", "_verbatim", "bad_fields", "corrupt_record")
+_LAST_REPEATED_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
+
+# A feed with more distinct keys than this uses them as data, and has no schema to infer.
+MAX_INFERRED_FIELDS = 10_000
 
 
 def source_name(field: StructField) -> str:
@@ -50,10 +63,12 @@ def _retyped(schema: StructType, type_of: Callable[[StructField], DataType]) ->
 
 
 def _with_object(
-    rows: DataFrame, name: str, shape: StructType | MapType, only_if: Column | None = None
+    rows: DataFrame, name: str, shape: StructType | MapType, line: Column | None = None
 ) -> DataFrame:
     """Add the line as a value of ``shape``, or null if it is no such object."""
-    line = F.col("line_text") if only_if is None else F.when(only_if, F.col("line_text"))
+    # Spark reads this when the plan runs, so it has to stay set.
+    rows.sparkSession.conf.set(_LAST_REPEATED_KEY_COUNTS, "true")
+    line = F.col("line_text") if line is None else line
     sealed = rows.withColumn(name, computed_once(parse_sealed(line, _as_delivered(shape))))
     return sealed.withColumn(name, unseal(F.col(name)).cast(shape))
 
@@ -67,26 +82,30 @@ def parse_records(
 ) -> DataFrame:
     """Add the schema's fields to each line that is more than white space.
 
-    Text fields take any value, as its JSON text. Other values of the wrong type go to ``read``,
-    and where that gives null the field is listed in ``bad_fields``. A line that is no JSON
-    object has null in every field and in ``bad_fields``. Either fault copies the line to
-    ``corrupt_record``.
+    Text fields take any value, as its JSON text with the numbers as written. Other values of the
+    wrong type go to ``read``, and where that gives null the field is listed in ``bad_fields``.
+    A line that is no JSON object has null in every field and in ``bad_fields``. Either fault copies
+    the line to ``corrupt_record``.
 
-    Sound lines are parsed once, straight into the declared types; only the others are parsed a
-    second time to see what is wrong with them.
+    Sound lines are parsed once, straight into the declared types. Only a faulty line is parsed
+    again, to see what is wrong with it, and only one with a fraction in a text field, to copy it.
     """
-    typed, untyped = F.col("_typed"), F.col("_untyped")
+    typed, untyped, line = F.col("_typed"), F.col("_untyped"), F.col("line_text")
     lenient = _retyped(schema, lambda field: field.dataType if _is_text(field) else VariantType())
     parsed = _with_object(lines.where(has_content("line_text")), "_typed", schema)
-    parsed = _with_object(parsed, "_untyped", lenient, only_if=typed.isNull())
+    parsed = _with_object(parsed, "_untyped", lenient, F.when(typed.isNull(), line))
+    texts = StructType([field for field in schema if _is_text(field)])
+    is_inexact = may_be_reprinted(*(F.coalesce(typed[name], untyped[name]) for name in texts.names))
+    parsed = _with_object(parsed, "_verbatim", texts, F.when(is_inexact, shield_numbers(line)))
 
     def salvaged(field: StructField) -> Column:
         return untyped[field.name] if _is_text(field) else read(untyped[field.name], field.dataType)
 
-    values = [
-        F.coalesce(typed[field.name], salvaged(field)).alias(field.name, metadata=field.metadata)
-        for field in schema
-    ]
+    def value(field: StructField) -> Column:
+        verbatim = [unshield_numbers(F.col("_verbatim")[field.name])] if _is_text(field) else []
+        return F.coalesce(*verbatim, typed[field.name], salvaged(field))
+
+    values = [value(field).alias(field.name, metadata=field.metadata) for field in schema]
     lost = [
         F.when(is_given(untyped[field.name]) & salvaged(field).isNull(), field.name)
         for field in schema
@@ -133,8 +152,11 @@ def infer_schema(lines: DataFrame, known: StructType, reserved: Collection[str])
     name is reserved or taken gets trailing underscores, and ``source_name`` recalls its key.
     """
     found = explode_fields(lines).groupBy("field_name").agg(F.schema_of_variant_agg("value"))
+    kinds = found.orderBy("field_name").take(MAX_INFERRED_FIELDS + 1)
+    if len(kinds) > MAX_INFERRED_FIELDS:
+        raise ValueError(f"The lines hold over {MAX_INFERRED_FIELDS} distinct keys; declare a schema")
     known_keys = {source_name(field) for field in known}
-    new = {key: _described_type(kind) for key, kind in found.collect() if key not in known_keys}
+    new = {key: _described_type(kind) for key, kind in kinds if key not in known_keys}
     taken = (*_OWN_COLUMNS, *lines.columns, *reserved, *known.names)
     return declare(known, _name_columns(new, taken))
 

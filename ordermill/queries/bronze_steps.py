@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from ordermill.functions.columns import quoted
 from ordermill.operators.conform import conform, count_verdicts
-from ordermill.operators.flatten import flatten
+from ordermill.operators.flatten import flatten_all
 from ordermill.operators.parsing import infer_schema, parse_records
 from ordermill.plans.lineage import IngestRun
 from ordermill.plans.products import complete_products
@@ -169,6 +169,4 @@ def flatten_nested_json(spark: SparkSession, folder: str) -> DataFrame:
     lines = line_archive(spark, folder, "orders")
     schema = infer_schema(lines, RAW_ORDERS, reserved=())
     columns = map(quoted, ["file_path", "line_no", *schema.names])
-    records = parse_records(lines, schema).select(*columns)
-    lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
-    return flatten(records, expand={name: f"{name}_no" for name in lists})
+    return flatten_all(parse_records(lines, schema).select(*columns))

@@ -15,8 +15,6 @@ from ordermill.sources.filesystem import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _CACHE_SETTINGS = {
-    # Trying dictionary encodings on columns of unique ids doubles the cost of filling a cache.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Lets adaptive execution size the cached partitions by what they hold.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

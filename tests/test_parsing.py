@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.json_values import read_loosely
 from ordermill.operators.conform import MissingFieldsError, conform, count_verdicts
+from ordermill.operators.flatten import flatten_all
 from ordermill.operators.parsing import explode_fields, infer_schema, parse_records, source_name
 from ordermill.quality.feeds import validate_feed
+from ordermill.queries import sql_steps
 from ordermill.queries.bronze_steps import flatten_nested_json, validate_schema
 from ordermill.schemas import DOUBLE, INT, LINE_ARCHIVE, RAW_ORDERS, TEXT, declare
 from ordermill.sources.frames import small_frame
@@ -25,6 +27,18 @@ def archive(spark, *texts):
     return small_frame(spark, rows, LINE_ARCHIVE)
 
 
+class Written(str):
+    """A JSON number as it was written."""
+
+
+def compact(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(key)}:{compact(x)}" for key, x in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return str(value) if isinstance(value, Written) else json.dumps(value)
+
+
 def parse_in_python(line):
     """What the three fields and the corrupt record should be, by Python's JSON parser."""
     try:
@@ -33,7 +47,9 @@ def parse_in_python(line):
         record = None
     if not isinstance(record, dict):
         return None, None, None, line
-    key, units, price = (record.get(name) for name in FEED.names)
+    key = json.loads(line, parse_int=Written, parse_float=Written).get("id")
+    key = key if key is None or type(key) is str else compact(key)
+    units, price = record.get("units"), record.get("price")
     good_units = units if type(units) is int and -(2**31) <= units < 2**31 else None
     good_price = float(price) if type(price) in (int, float) else None
     lost = (units is not None and good_units is None) or (price is not None and good_price is None)
@@ -46,9 +62,24 @@ def assert_parsed_like_python(spark, lines):
     filled = [line for line in lines if line.strip(" \t\r")]
     for line, (_, key, *others) in zip(filled, found, strict=True):
         expected = parse_in_python(line)
-        # A value that is no text is kept as JSON text, which must read back as that value.
-        read_back = key if isinstance(expected[0], str | None) else json.loads(key)
-        assert (read_back, *others) == expected, line
+        if key != expected[0]:
+            # Nested text may be escaped in another way, but every number must be as written.
+            key = compact(json.loads(key, parse_int=Written, parse_float=Written))
+        assert (key, *others) == expected, line
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    values = r"""100001562.0 1.50 1e2 1E+2 1e999 -0 -0.0 20000024566000000001.0 true [1.50,"2.50"]
+        {"a\"-1":1e2,"b":[0.10,null]}""".split()
+    lines = [f'{{"x":"\\\\","id":0.5,"id": {value} ,"units":{n}}}' for value in values for n in (1, 0.5)]
+    parsed = parse_records(archive(spark, *lines, '{"id":"1.50"}', '{"id":"[x"}'), FEED)
+    assert_same_rows(parsed.select("id"), list(zip([*values * 2, "1.50", "[x"])))
+
+
+def test_a_repeated_nested_key_spoils_no_line_in_any_session(spark):
+    lines = archive(spark.newSession(), '{"id":"kept","units":{"n":1,"n":2},"more":{"a":1,"a":2}}')
+    assert rows_of(parse_records(lines, FEED), "id", "bad_fields") == [("kept", "units")]
+    assert infer_schema(lines, FEED, reserved=()).names == [*FEED.names, "more"]
 
 
 def test_odd_lines_are_read_as_a_strict_parser_reads_them(spark):
@@ -169,12 +200,38 @@ def test_typed_columns_are_conformed_by_casting(spark):
         conform(rows.drop("units"), FEED)
 
 
-def test_schema_validation_accounts_for_every_bronze_value(spark, awkward_tables):
+def test_a_conversion_that_loses_something_fails(spark):
+    rows = frame(spark, "id string, units double, price string", [("a", 2.5, " 1"), ("b", 2.0, "1.5")])
+    assert_same_rows(conform(rows, FEED).drop("verdicts"), [("a", None, None), ("b", 2, 1.5)])
+
+
+def test_schema_validation_fails_the_dates_that_silver_refuses(spark, awkward_tables):
     report = validate_schema(spark, awkward_tables).drop("expected_type")
-    counts = {name: (missing, sum(given)) for name, missing, *given in rows_of(report)}
-    for name in RAW_ORDERS.names:
-        statement = f"SELECT count(*) - count({name}), count({name}) FROM bronze_orders"
+    counts = {name: tuple(verdicts) for name, *verdicts in rows_of(report)}
+    for name in set(RAW_ORDERS.names) - {"order_date"}:
+        statement = f"SELECT count(*) - count({name}), count({name}), 0, 0 FROM bronze_orders"
         assert [counts[name]] == fetch(statement, awkward_tables)
+    dates = f"""WITH {sql_steps.ORDERS}
+        SELECT count(*) - count(order_date), 0, count(order_timestamp),
+               count(order_date) - count(order_timestamp) FROM prepared"""
+    assert [counts["order_date"]] == fetch(dates, awkward_tables) and counts["order_date"][-1]
+
+
+def test_lists_at_any_depth_are_expanded_and_siblings_are_aligned(spark):
+    layout = "tags array<string>, ship struct<stops: array<struct<town: string>>>, grid array<array<int>>"
+    record = ["a", "b", "c"], {"stops": [{"town": "X"}, None]}, [[1, 2]]
+    flat = flatten_all(frame(spark, layout, [record, ([], None, None)]))
+    assert flat.columns == "tags_no tags ship_stops_no ship_stops_town grid_no grid_no_no grid".split()
+    assert_same_rows(
+        flat,
+        [
+            (1, "a", 1, "X", 1, 1, 1),
+            (1, "a", 1, "X", 1, 2, 2),
+            (2, "b", 2, None, None, None, None),
+            (3, "c", None, None, None, None, None),
+            (None,) * 7,
+        ],
+    )
 
 
 def test_delivered_objects_become_columns_and_lists_become_rows(spark, tmp_path):

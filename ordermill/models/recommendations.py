@@ -20,42 +20,111 @@ from ordermill.sources.workspace import materialize
 _DOUBT = 5
 # The weight of a product's popularity; the weights of a customer's purchases add up to about 1.
 _POPULARITY_WEIGHT = 0.6
+_DEEPENING = 4
 
 
-def recommend_products(
-    curated: DataFrame, places: int = 10, min_confidence: float = 0.01
-) -> DataFrame:
+def recommend_products(curated: DataFrame, places: int = 10) -> DataFrame:
     """For each customer, the products they have not bought and are most likely to order next.
 
     A product's ``score`` is its popularity plus the confidence of each link that leads to it from
-    one of the customer's purchases, recent ones weighing more. Links under ``min_confidence`` are
-    noise and no part of the model. Products without a link rank by popularity alone, so the best
-    of the whole catalogue are found exactly without scoring all of it.
+    one of the customer's purchases, recent ones weighing more. The result is that of scoring the
+    whole catalogue by all links, found by the threshold algorithm of Fagin, Lotem and Naor (2003):
+    links and best sellers are read from the top, and only as deep as a customer needs to prove that
+    nothing unread can place. A hot product's buyers therefore meet few of its links.
     """
-    purchases = materialize(_purchases(curated), "purchases")
+    weight = 1 / (F.col("recency") * (F.log("purchases") + 1))
+    purchases = materialize(_purchases(curated).withColumn("weight", weight), "purchases")
     chart = materialize(_chart(purchases), "chart")
-    links = materialize(_links(purchases, min_confidence), "links")
+    links = materialize(_links(purchases), "links")
+
+    scored, depth = [], 3 * places
+    while True:
+        reading = _with_slack(purchases, links, depth)
+        seen = materialize(_seen_products(reading, links, chart, depth, places), "candidates")
+        contenders = materialize(_contenders(seen, reading, chart, places), "contenders")
+        unsettled = materialize(_unsettled_customers(contenders, depth), "unsettled")
+        settled = contenders.join(unsettled, "customer_id", "left_anti")
+        scored.append(_full_scores(settled, reading, links.where(F.col("link_place") > depth)))
+        if unsettled.isEmpty():
+            break
+        purchases = materialize(purchases.join(unsettled, "customer_id", "left_semi"), "purchases")
+        depth *= _DEEPENING
+    order = [F.desc("score"), "product_id"]
+    best = top_per_key(stack(*scored), ["customer_id"], order, places, "recommendation_rank")
+    return best.select("customer_id", "recommendation_rank", "product_id", "score")
 
-    weight = 1 / (F.col("recency") * (F.log("purchases") + 1))
-    linked = (
-        lookup(purchases, links, "product_id", how="inner")
-        .select("customer_id", weight.alias("weight"), F.inline("links"))
-        .select("customer_id", "product_id", _exact(F.expr("weight * confidence")).alias("pull"))
+
+def _score(pull: Column, popularity: Column | None = None) -> Column:
+    return pull + _POPULARITY_WEIGHT * (F.col("popularity") if popularity is None else popularity)
+
+
+def _with_slack(purchases: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Add ``slack``: the most that a purchase can add to a product by a link below this depth."""
+    unread = links.where(F.col("link_place") == depth + 1).select("product_id", "confidence")
+    slack = _exact(F.col("weight") * F.zeroifnull("confidence"))
+    return lookup(purchases, unread, "product_id").withColumn("slack", slack).drop("confidence")
+
+
+def _seen_products(
+    reading: DataFrame, links: DataFrame, chart: DataFrame, depth: int, places: int
+) -> DataFrame:
+    """The unbought products met so far, with their ``pull`` and the slack that is ``spent``."""
+    linked = lookup(reading, links.where(F.col("link_place") <= depth), "product_id", how="inner")
+    linked = linked.select(
+        "customer_id",
+        F.col("target").alias("product_id"),
+        _exact(F.expr("weight * confidence")).alias("pull"),
+        F.col("slack").alias("spent"),
     )
-    popular = lookup(_chart_places(purchases, places), chart, "chart_place", how="inner")
-    owned = purchases.select("customer_id", "product_id", F.lit(True).alias("owned"))
+    popular = lookup(_chart_places(reading, places), chart, "chart_place", how="inner")
+    owned = reading.select("customer_id", "product_id", F.lit(True).alias("owned"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("pull", "spent"))
     unbought = (
         stack(linked, popular.select("customer_id", "product_id"), owned)
         .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("owned").alias("owned"))
+        .agg(*sums, F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
+    return lookup(unbought, chart, "product_id").drop("owned", "chart_place")
+
+
+def _contenders(seen: DataFrame, reading: DataFrame, chart: DataFrame, places: int) -> DataFrame:
+    """The seen products that might place, and whether an unseen one might too."""
+    lowest = seen.select("customer_id", _score(F.col("pull")).alias("bar"))
+    bars = top_per_key(lowest, ["customer_id"], [F.desc("bar")], places, "place")
+    limits = reading.groupBy("customer_id").agg(
+        F.sum("slack").alias("slack"), (F.max("purchases") + places + 1).alias("chart_place")
+    )
+    best_unseen = _score(F.col("slack"), F.zeroifnull("popularity")).alias("best_unseen")
+    limits = lookup(limits, chart, "chart_place").select("customer_id", "slack", best_unseen)
+    limits = limits.join(bars.where(F.col("place") == places), "customer_id", "left")
+    bar = F.zeroifnull("bar")
+    is_open = ((F.col("slack") > 0) & (F.col("best_unseen") >= bar)).alias("is_open")
+    return (
+        lookup(seen, limits, "customer_id")
+        .where(_score(F.col("pull") + F.col("slack") - F.col("spent")) >= bar)
+        .select("customer_id", "product_id", "pull", "popularity", "slack", is_open)
+    )
 
-    score = F.col("pull") + _POPULARITY_WEIGHT * F.col("popularity")
-    scored = lookup(unbought, chart, "product_id").withColumn("score", score)
-    order = [F.desc("score"), "product_id"]
-    best = top_per_key(scored, ["customer_id"], order, places, "recommendation_rank")
-    return best.select("customer_id", "recommendation_rank", "product_id", "score")
+
+def _unsettled_customers(contenders: DataFrame, depth: int) -> DataFrame:
+    """Those who must read on, or for whom that is cheaper than looking up all their contenders."""
+    crowded = (F.count("*") > depth) & (F.max("slack") > 0)
+    judged = contenders.groupBy("customer_id").agg((F.max("is_open") | crowded).alias("reads_on"))
+    return judged.where("reads_on").select("customer_id")
+
+
+def _full_scores(contenders: DataFrame, reading: DataFrame, unread: DataFrame) -> DataFrame:
+    """Complete each contender's score by looking up the unread links that lead to it."""
+    wanted = contenders.select("customer_id", F.col("product_id").alias("target"))
+    asked = reading.where(F.col("slack") > 0).join(wanted, "customer_id")
+    rest = lookup(asked, unread, "product_id", "target", how="inner").select(
+        "customer_id",
+        F.col("target").alias("product_id"),
+        _exact(F.expr("weight * confidence")).alias("pull"),
+    )
+    score = _score(F.sum("pull"), F.max("popularity")).alias("score")
+    return stack(contenders, rest).groupBy("customer_id", "product_id").agg(score)
 
 
 def _exact(fraction: Column) -> Column:
@@ -89,20 +158,20 @@ def _chart(purchases: DataFrame) -> DataFrame:
     return ranked.selectExpr("product_id", "chart_place", "count / total AS popularity")
 
 
-def _links(purchases: DataFrame, min_confidence: float) -> DataFrame:
-    """Each product's ``links``. Their confidences add up to under 1, which bounds the list."""
-    forward = purchases.dropna(subset="followed").select("product_id", "followed")
-    steps = forward.union(forward.select("followed", "product_id"))
-    totals = steps.groupBy("product_id").agg(F.count("*").alias("steps"))
-    repeated = steps.groupBy("product_id", "followed").count().where(F.col("count") > 1)
-    confidence = (F.col("count") - 1) / (F.col("steps") + _DOUBT)
-    link = F.struct(F.col("followed").alias("product_id"), confidence.alias("confidence"))
-    return (
-        lookup(repeated, totals, "product_id")
-        .where(confidence >= min_confidence)
-        .groupBy("product_id")
-        .agg(F.collect_list(link).alias("links"))
+def _links(purchases: DataFrame) -> DataFrame:
+    """One row per product and ``target``, with its ``confidence`` and its place by that."""
+    forward = purchases.dropna(subset="followed").selectExpr("product_id", "followed AS target")
+    steps = forward.union(forward.select("target", "product_id"))
+    counted = materialize(steps.groupBy("product_id", "target").count(), "steps")
+    ranked = windows.over_groups(
+        counted,
+        find_groups(counted, "product_id"),
+        [F.desc("count"), "target"],
+        link_place=windows.row_number(),
+        steps=windows.group_sum(F.col("count")),
     )
+    confidence = ((F.col("count") - 1) / (F.col("steps") + _DOUBT)).alias("confidence")
+    return ranked.select("product_id", "target", "link_place", confidence).where("confidence > 0")
 
 
 def _chart_places(purchases: DataFrame, places: int) -> DataFrame:

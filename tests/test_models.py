@@ -146,6 +146,10 @@ def test_recommendations_equal_those_from_scoring_the_whole_catalogue(spark):
     chooser, catalogue = random.Random(5), [f"P{no:02}" for no in range(30)]
     histories = {f"C{no}": chooser.sample(catalogue[:8], 1 + no % 5) for no in range(40)}
     histories["wholesaler"] = catalogue[2:]
+    # The hub has 130 links, all weak and many of equal strength.
+    for no in range(130):
+        histories |= {f"H{no}-{n}": ["hub", f"spoke{no}"] for n in range(2 + (no % 3 == 0))}
+        histories |= {f"S{no}-{n}": [f"spoke{no}"] for n in range(no % 7)}
     rows = [
         {"customer_id": customer, "product_id": product, "order_timestamp": NOON + timedelta(day)}
         for customer, history in histories.items()
@@ -161,11 +165,11 @@ def test_recommendations_equal_those_from_scoring_the_whole_catalogue(spark):
     def score(history, product):
         confidences = [(steps[own][product] - 1) / (steps[own].total() + 5) for own in history]
         recent_first = enumerate(reversed(confidences), start=1)
-        pull = sum(each / recency for recency, each in recent_first if each >= 0.05)
+        pull = sum(each / recency for recency, each in recent_first if each > 0)
         return pull / (math.log(len(history)) + 1) + 0.6 * buyers[product] / buyers.total()
 
     curated = curated_orders(spark, *rows, {"customer_id": None}, {"product_id": None})
-    found = sorted(rows_of(recommend_products(curated, places=3, min_confidence=0.05)))
+    found = sorted(rows_of(recommend_products(curated, places=3)))
     for customer, history in histories.items():
         scores = {each: score(history, each) for each in buyers if each not in history}
         own = [row for row in found if row[0] == customer]

@@ -1,7 +1,8 @@
 """Baskets of items, sorted by whether their pairs can be listed.
 
-A small basket yields a bounded number of pairs per row. A large one is kept as plain rows and is
-only ever searched. Nothing is dropped on either path, so the limit changes speed, not results.
+A small basket yields a bounded number of pairs per row. A large one is kept as plain rows. It is
+searched for given pairs, and of its items only one of each set of twins is ever paired. Nothing is
+dropped on either path, so the limit changes speed, not results.
 """
 
 from __future__ import annotations
@@ -93,6 +94,24 @@ class Baskets:
         return pairs.agg(F.sum("shared").alias("shared"))
 
 
+def without_rare_items(members: DataFrame, min_baskets: int, *scope: str) -> DataFrame:
+    """Store the rows of the items that are in enough baskets to share so many with another."""
+    counted = members.groupBy(*scope, "item").count().where(F.col("count") >= min_baskets)
+    return materialize(lookup(members, counted, *scope, "item", how="left_semi"), "members")
+
+
+def twin_classes(large: DataFrame, min_reach: int, *scope: str) -> DataFrame:
+    """The items of at least this ``reach``, with a 128-bit fingerprint of their baskets.
+
+    Items that agree in that, ``twins``, share the same number of baskets with any other item.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
+    items = large.groupBy(*scope, "item").agg(
+        F.count("*").alias("reach"), F.struct(*halves).alias("twins")
+    )
+    return materialize(items.where(F.col("reach") >= min_reach), "twins")
+
+
 def count_shared(meetings: DataFrame, *scope: str) -> DataFrame:
     """How many baskets each ``item`` has ``shared`` with each ``partner``, from a row for each."""
     return meetings.groupBy(*scope, "item", "partner").agg(F.count("*").alias("shared"))

@@ -11,7 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.baskets import Baskets, count_shared, meet
+from ordermill.operators.baskets import (
+    Baskets,
+    count_shared,
+    meet,
+    twin_classes,
+    without_rare_items,
+)
 from ordermill.operators.joins import lookup
 from ordermill.sources.workspace import materialize
 
@@ -21,39 +27,57 @@ def frequent_sets(members: DataFrame, max_size: int, min_baskets: int) -> DataFr
 
     Returns the ascending list ``items`` and the number of ``baskets`` that hold all of them.
     """
-    baskets, levels = Baskets.split(members), []
+    scope, levels = (), []
     for size in range(2, max_size + 1):
-        pairs = materialize(_frequent_pairs(baskets, min_baskets), "sets")
-        items = F.array(*baskets.scope, "item", "partner").alias("items")
+        baskets = Baskets.split(without_rare_items(members, min_baskets, *scope), scope)
+        listed = baskets.small_pairs()
+        listed = materialize(listed, "pairs") if size < max_size else listed
+        pairs = materialize(_frequent_pairs(baskets, listed, min_baskets), "sets")
+        items = F.array(*scope, "item", "partner").alias("items")
         levels.append(pairs.select(items, F.col("shared").alias("baskets")))
         if size < max_size:
-            baskets = _narrow(baskets, pairs)
+            scope = (*scope, f"item_{size - 1}")
+            held = _holders(baskets, listed, pairs).toDF(*scope, "basket", "item")
+            members = materialize(held, "holders")
     return reduce(DataFrame.unionByName, levels)
 
 
-def _frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    counts, scope = baskets.count_small_pairs(), baskets.scope
+def _frequent_pairs(baskets: Baskets, listed: DataFrame, min_baskets: int) -> DataFrame:
+    counts = count_shared(listed, *baskets.scope)
     if baskets.large is not None:
-        # A pair that is in no small basket needs both of its items in enough large ones.
-        regulars = baskets.large_reach().where(F.col("reach") >= min_baskets)
-        rows = lookup(baskets.large, regulars, *scope, "item", how="left_semi")
-        meetings = meet(rows, rows.withColumnRenamed("item", "partner"), *scope)
         counts = (
             baskets.add_large_counts(materialize(counts, "pairs"))
-            .unionByName(count_shared(meetings.where("item < partner"), *scope))
-            .groupBy(*scope, "item", "partner")
+            .unionByName(_frequent_in_large(baskets, min_baskets))
+            .groupBy(*baskets.scope, "item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
     return counts.where(F.col("shared") >= min_baskets)
 
 
-def _narrow(baskets: Baskets, pairs: DataFrame) -> Baskets:
-    """Move each frequent pair's first item into the scope; its partners are the new items."""
-    held = lookup(baskets.small_pairs(), pairs, *baskets.scope, "item", "partner", how="left_semi")
+def _frequent_in_large(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs that large baskets alone make frequent.
+
+    Sets of twins are paired through one item each, and only those that pass are spelled out.
+    """
+    scope = baskets.scope
+    items = twin_classes(baskets.large, min_baskets, *scope)
+    speakers = materialize(items.groupBy(*scope, "twins").agg(F.min("item").alias("item")), "speakers")
+    rows = lookup(baskets.large, speakers, *scope, "item", how="left_semi")
+    meetings = meet(rows, rows.withColumnRenamed("item", "partner"), *scope).where("item <= partner")
+    pairs = count_shared(meetings, *scope).where(F.col("shared") >= min_baskets)
+    twins = lookup(items.withColumnRenamed("item", "twin"), speakers, *scope, "twins")
+    for end in ("item", "partner"):
+        spelled = twins.select(*scope, F.col("item").alias(end), F.col("twin").alias(f"{end}_twin"))
+        pairs = pairs.join(spelled, [*scope, end])
+    ends = "item_twin", "partner_twin"
+    return pairs.where("item != partner OR item_twin < partner_twin").select(
+        *scope, F.least(*ends).alias("item"), F.greatest(*ends).alias("partner"), "shared"
+    )
+
+
+def _holders(baskets: Baskets, listed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The baskets of each frequent pair. Its first item joins the scope; its partner is the item."""
+    held = lookup(listed, pairs, *baskets.scope, "item", "partner", how="left_semi")
     if baskets.large is not None:
         held = held.unionByName(baskets.find_in_large(pairs))
-    scope = (*baskets.scope, f"item_{len(baskets.scope) + 1}")
-    moved = held.select(*baskets.scope, "item", "basket", "partner").toDF(*scope, "basket", "item")
-    members = materialize(moved, "members")
-    # Narrowing never makes a basket larger.
-    return Baskets(members, None, scope) if baskets.large is None else Baskets.split(members, scope)
+    return held.select(*baskets.scope, "item", "basket", "partner")

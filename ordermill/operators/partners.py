@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import windows
-from ordermill.operators.baskets import Baskets, count_shared, meet, small_basket_limit
+from ordermill.operators.baskets import (
+    Baskets,
+    count_shared,
+    meet,
+    small_basket_limit,
+    twin_classes,
+    without_rare_items,
+)
 from ordermill.operators.dedup import top_per_key
 from ordermill.operators.joins import lookup
 from ordermill.sources.workspace import materialize
@@ -20,7 +27,7 @@ def top_partners(members: DataFrame, k: int, min_shared: int) -> DataFrame:
     Returns ``item``, ``partner``, the number of baskets ``shared`` and the partner's ``place``:
     most baskets first, then the smaller id.
     """
-    baskets = Baskets.split(members)
+    baskets = Baskets.split(without_rare_items(members, min_shared))
     counts = baskets.count_small_pairs()
     if baskets.large is None:
         return _best(_both_ways(counts.where(F.col("shared") >= min_shared)), k)
@@ -43,12 +50,9 @@ def _both_ways(counts: DataFrame) -> DataFrame:
 def _best_in_large(large: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Each item's ``k`` best partners by large baskets alone; the item itself may be one.
 
-    Items that are in exactly the same baskets are twins, known by a 128-bit fingerprint. One of
-    them searches for all, and only the ``k`` smallest can be among anyone's best.
+    One of each set of twins searches for all, and only the ``k`` smallest can be anyone's best.
     """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-    items = large.groupBy("item").agg(F.count("*").alias("reach"), fingerprint.alias("twins"))
-    items = materialize(items.where(F.col("reach") >= min_shared), "twins")
+    items = twin_classes(large, min_shared)
     contenders = top_per_key(items, ["twins"], ["item"], k, "twin_no")
     for name, order in (("by_reach", [F.desc("reach"), "item"]), ("by_id", ["item"])):
         contenders = windows.over_all_rows(contenders, order, **{name: windows.row_number()})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import round_to_cents
+from ordermill.operators.joins import stack
 from ordermill.plans.orders import STATUSES
 from ordermill.plans.sales import order_month, sales_rows, total_orders, total_quantity, total_sales
 
@@ -42,10 +43,13 @@ def management_rollup(curated: DataFrame) -> DataFrame:
     """Sales by month, category and brand with subtotals; ``detail_level`` counts a row's keys."""
     keys = ("order_month", "category", "brand")
     level = (F.lit(len(keys)) - F.bit_count(F.grouping_id())).alias("detail_level")
-    return (
-        sales_rows(curated)
-        .select("*", order_month())
-        .rollup(*keys)
-        .agg(level, total_orders(), total_quantity(), total_sales(), _customers())
-        .select("detail_level", *keys, "total_orders", "total_quantity", "total_sales", "customers")
+    sales = sales_rows(curated).select("*", order_month())
+    sums = sales.groupBy(*keys).agg(*(F.sum(x).alias(x) for x in ("quantity", "order_amount")))
+    # Rolled up together, two distinct counts would make Spark copy every sale twelve times.
+    parts = (
+        sums.rollup(*keys).agg(level, total_quantity(), total_sales()),
+        sales.select(*keys, "order_id").rollup(*keys).agg(level, total_orders()),
+        sales.select(*keys, "customer_id").distinct().rollup(*keys).agg(level, _customers()),
     )
+    measures = "total_orders", "total_quantity", "total_sales", "customers"
+    return stack(*parts).groupBy("detail_level", *keys).agg(*(F.max(x).alias(x) for x in measures))

@@ -9,15 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ordermill.jobs.compaction import DEFAULT_FILE_BYTES, compact
-from ordermill.jobs.end_to_end import rebuild_lake, refresh_lake
+from ordermill.jobs.end_to_end import rebuild_lake, refresh_lake, withdraw_runs
+from ordermill.jobs.erasure import erase_customers
 from ordermill.jobs.gold import backfill, build_gold
 from ordermill.jobs.ingest import ingest_feeds
+from ordermill.jobs.repairs import replay_date_rejects
 from ordermill.jobs.silver import WRITE_MODES, build_silver
-from ordermill.plans.lineage import LOAD_DATE_MODES
+from ordermill.jobs.star import Star, publish_loads
+from ordermill.plans.lineage import LOAD_DATE_MODES, load_order
 from ordermill.plans.orders import STANDARD_RULES, STRICT_RULES
 from ordermill.queries.catalogue import QUERIES
 from ordermill.schemas import FEEDS, INT, LONG
 from ordermill.session import build_session
+from ordermill.sources.bronze import read_bronze
 from ordermill.sources.catalog import query_gold, register_gold
 from ordermill.sources.lake import Lake
 
@@ -26,7 +30,8 @@ def _ingest(args: Namespace) -> None:
     """Append the delivered files of both feeds to bronze, with their lineage."""
     paths = args.orders_source, args.products_source, args.bronze_orders, args.bronze_products
     dating = args.load_date_mode, args.load_date
-    ingest_feeds(build_session(), *paths, args.run_id, *dating, only_new=args.only_new)
+    options = {"only_new": args.only_new, "infer": args.infer}
+    ingest_feeds(build_session(), *paths, args.run_id, *dating, **options)
 
 
 def _silver(args: Namespace) -> None:
@@ -43,20 +48,46 @@ def _gold(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Take a lake's new files through all layers, redoing only what they change."""
-    spark = build_session()
-    refresh_lake(spark, args.root, args.run_id, rules=args.rules, count_type=args.count_type)
+    options = {"rules": args.rules, "count_type": args.count_type, "infer": args.infer}
+    refresh_lake(build_session(), args.root, args.run_id, **options)
 
 
 def _rebuild(args: Namespace) -> None:
     """Ingest a lake's new files, then rebuild silver and gold whole."""
-    spark = build_session()
-    rebuild_lake(spark, args.root, args.run_id, rules=args.rules, count_type=args.count_type)
+    options = {"rules": args.rules, "count_type": args.count_type, "infer": args.infer}
+    rebuild_lake(build_session(), args.root, args.run_id, **options)
 
 
 def _backfill(args: Namespace) -> None:
     """Rebuild a lake's gold tables for a range of order dates."""
     lake = Lake(build_session(), args.root, args.count_type)
-    backfill(lake.silver.curated.read(), lake.gold, args.first_date, args.last_date)
+    backfill(lake.silver.curated, lake.gold, args.first_date, args.last_date)
+
+
+def _withdraw(args: Namespace) -> None:
+    """Take the rows of faulty ingest runs out of a lake's silver and gold, for good."""
+    lake = Lake(build_session(), args.root, args.count_type)
+    withdraw_runs(lake, args.ingest_runs, args.run_id, rules=args.rules)
+
+
+def _replay(args: Namespace) -> None:
+    """Recover a lake's orders that were rejected only for their date format."""
+    lake = Lake(build_session(), args.root, args.count_type)
+    products = read_bronze(lake.spark, lake.path("bronze", "products"), FEEDS["products"])
+    replay_date_rejects(lake.silver, products, args.run_id, gold=lake.gold)
+
+
+def _erase(args: Namespace) -> None:
+    """Erase customers' ids from a lake's bronze, curated and rejected orders."""
+    lake = Lake(build_session(), args.root)
+    erase_customers(lake.spark.read.parquet(args.customers), lake.bronze("orders"), lake.silver)
+
+
+def _star(args: Namespace) -> None:
+    """Publish a lake's curated loads as facts and dimensions in gold/star."""
+    lake = Lake(build_session(), args.root)
+    loads = lake.silver.curated.read().where(load_order() >= args.first_load)
+    publish_loads(loads, Star.at(lake.spark, lake.path("gold", "star")))
 
 
 def _compact(args: Namespace) -> None:
@@ -98,12 +129,16 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 # Each command with the arguments that it takes; its docstring is its help text.
 _COMMANDS: dict[Callable[[Namespace], None], str] = {
     _ingest: """--orders-source --products-source --bronze-orders --bronze-products --run-id
-        --load-date-mode --load-date --only-new""",
+        --load-date-mode --load-date --only-new --infer""",
     _silver: "--bronze-orders --bronze-products --curated --rejected --run-id --mode --strict",
     _gold: "--curated --product-sales --category-sales --run-id --wide-counts",
-    _refresh: "root --run-id --strict --wide-counts",
-    _rebuild: "root --run-id --strict --wide-counts",
+    _refresh: "root --run-id --strict --wide-counts --infer",
+    _rebuild: "root --run-id --strict --wide-counts --infer",
     _backfill: "root first_date last_date --wide-counts",
+    _withdraw: "root ingest_runs --run-id --strict --wide-counts",
+    _replay: "root --run-id --wide-counts",
+    _erase: "root customers",
+    _star: "root --first-load",
     _compact: "root --file-bytes",
     _register: "root database --wide-counts",
     _sql: "root statement --output --wide-counts",
@@ -137,6 +172,8 @@ _ARGUMENTS = {
     "--load-date-mode": _choice(LOAD_DATE_MODES, "where each row's load date comes from"),
     "--load-date": dict(help="the load date in mode STATIC"),
     "--only-new": dict(action="store_true", help="skip the files that bronze already holds"),
+    "--infer": dict(action="store_true", help="keep undeclared fields, and infer the types"),
+    "--first-load": dict(default="", help="the first load date to publish (default: all loads)"),
     "--mode": _choice(tuple(WRITE_MODES), "rebuild both tables whole, or add to them"),
     "--strict": _switch("rules", STANDARD_RULES, STRICT_RULES, "apply the strict order rules"),
     "--wide-counts": _switch("count_type", INT, LONG, "gold counts have 64 bits, not 32"),
@@ -145,6 +182,8 @@ _ARGUMENTS = {
     "root": dict(help="the folder that holds raw, bronze, silver and gold"),
     "first_date": dict(type=date.fromisoformat, help="the first order date, as yyyy-MM-dd"),
     "last_date": dict(type=date.fromisoformat, help="the last order date, which is included"),
+    "ingest_runs": dict(nargs="+", help="the ids of the ingest runs to withdraw"),
+    "customers": dict(help="a Parquet table with the column customer_id"),
     "database": dict(help="an existing database of the session's catalog"),
     "statement": dict(help="a Spark SQL query"),
     "name": dict(choices=tuple(QUERIES), metavar="name", help="a name that 'list' shows"),

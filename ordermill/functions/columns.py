@@ -13,9 +13,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_among(name: str, values: Collection) -> Column:
+def is_among(column: Column | str, values: Collection) -> Column:
     """Like ``isin``, but ``None`` matches null and the result is never null."""
-    column = F.col(name)
+    column = F.col(column) if isinstance(column, str) else column
     listed = column.isin([value for value in values if value is not None])
     return column.isNull() | listed if None in values else column.isNotNull() & listed
 

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermill.functions.columns import is_among
 from ordermill.jobs.gold import republish, restate_loads
 from ordermill.jobs.ingest import ingest_feeds
-from ordermill.jobs.silver import Loads, build_silver, merge_loads
-from ordermill.operators.bloom import prefilter
-from ordermill.operators.joins import lookup, stack
+from ordermill.jobs.silver import Loads, merge_loads, write_silver
+from ordermill.operators.joins import stack
 from ordermill.operators.rules import Rule
 from ordermill.plans.lineage import load_order
 from ordermill.plans.orders import STANDARD_RULES
 from ordermill.plans.products import product_master
 from ordermill.schemas import FEEDS, INT, LONG, TEXT, declare
-from ordermill.sources.frames import distinct_values
+from ordermill.sources.bronze import read_feeds
+from ordermill.sources.frames import distinct_values, small_frame
+from ordermill.sources.indexes import KeyIndex
 from ordermill.sources.lake import Lake
 from ordermill.sources.ledger import Ledger
-from ordermill.sources.workspace import materialize
 
-# The bronze loads that silver and gold reflect. Bronze only grows, so a load with as many rows as
-# before is unchanged, even if it has been compacted since.
-_REFLECTED_LOADS = declare(feed=TEXT, load=TEXT, rows=LONG)
+# The bronze loads that silver and gold reflect. Both counts only grow, so a load with the same
+# counts as before is unchanged, even if it has been compacted since.
+_REFLECTED_LOADS = declare(feed=TEXT, load=TEXT, rows=LONG, withdrawn_rows=LONG)
 
 
 def ingest_lake(lake: Lake, run_id: str, **options: object) -> None:
@@ -44,14 +44,15 @@ def rebuild_lake(
     clock: datetime | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
     count_type: DataType = INT,
+    infer: bool = False,
 ) -> Lake:
     """Ingest the new files below ``<root>/raw``, then rebuild silver and gold whole.
 
     Each job reads what the one before it stored. Running it again, or after a stop, counts
-    nothing twice.
+    nothing twice. With ``infer``, bronze keeps every field of the new files in inferred types.
     """
     lake = Lake(spark, root, count_type)
-    ingest_lake(lake, run_id, clock=clock, only_new=True)
+    ingest_lake(lake, run_id, clock=clock, only_new=True, infer=infer)
     _rebuild(lake, run_id, rules)
     return lake
 
@@ -64,6 +65,7 @@ def refresh_lake(
     clock: datetime | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
     count_type: DataType = INT,
+    infer: bool = False,
 ) -> Lake:
     """The daily run: ends with the tables of ``rebuild_lake``, but redoes only what has changed.
 
@@ -73,41 +75,81 @@ def refresh_lake(
     A change of ``rules`` or ``count_type`` calls for a rebuild.
     """
     lake = Lake(spark, root, count_type)
-    ingest_lake(lake, run_id, clock=clock, only_new=True)
+    ingest_lake(lake, run_id, clock=clock, only_new=True, infer=infer)
+    catch_up(lake, run_id, rules)
+    return lake
+
+
+def withdraw_runs(
+    lake: Lake, ingest_runs: Iterable[str], run_id: str, *, rules: Sequence[Rule] = STANDARD_RULES
+) -> None:
+    """Make silver and gold what they would be had the ``ingest_runs`` brought nothing.
+
+    Bronze stays as the audit trail. The withdrawal is noted first, so every later refresh and
+    rebuild keeps to it, and also completes it after a stop. Only the loads that held those rows,
+    were blocked by them or were enriched from them are rewritten.
+    """
+    lake.silver.amendments.withdraw(ingest_runs)
+    catch_up(lake, run_id, rules)
+
+
+def catch_up(lake: Lake, run_id: str, rules: Sequence[Rule] = STANDARD_RULES) -> None:
+    """Bring silver and gold in line with bronze as it is stored, redoing only what has changed."""
     ledger = Ledger(lake.silver.curated, _REFLECTED_LOADS)
     if not ledger.exists():
         _rebuild(lake, run_id, rules)
-    elif changed := ledger.pending(_load_sizes(lake)).collect():
-        loads = ({note.load or None for note in changed if note.feed == feed} for feed in FEEDS)
-        _update(lake, run_id, rules, *loads)
-        ledger.record(changed)
-    return lake
+        return
+    feeds = _read_feeds(lake)
+    if changed := ledger.pending(_load_sizes(lake, feeds)).collect():
+        loads = [{note.load for note in changed if note.feed == feed} for feed in FEEDS]
+        # The ledger counts undated loads together with any whose date is the empty text.
+        loads = [each | {None} if "" in each else each for each in loads]
+        _update(lake, run_id, rules, *feeds, *loads)
+        ledger.record(small_frame(lake.spark, changed, _REFLECTED_LOADS))
+
+
+def _read_feeds(lake: Lake) -> list[DataFrame]:
+    return read_feeds(lake.spark, *(lake.path("bronze", feed) for feed in FEEDS))
 
 
-def _load_sizes(lake: Lake) -> DataFrame:
-    """One row per bronze load, counted from the files' footers."""
-    rows = (lake.bronze(feed).read().select(F.lit(feed), load_order()) for feed in FEEDS)
-    loads = stack(*(each.toDF("feed", "load") for each in rows)).groupBy("feed", "load")
-    return loads.agg(F.count("*").alias("rows"))
+def _load_sizes(lake: Lake, feeds: list[DataFrame]) -> DataFrame:
+    """One row per bronze load. Unless a run is withdrawn, the files' footers suffice to count."""
+    is_withdrawn = ~lake.silver.amendments.still_counts()
+    marked = (
+        rows.select(F.lit(feed), load_order(), is_withdrawn).toDF("feed", "load", "is_withdrawn")
+        for feed, rows in zip(FEEDS, feeds)
+    )
+    counts = F.count("*").alias("rows"), F.count_if("is_withdrawn").alias("withdrawn_rows")
+    return stack(*marked).groupBy("feed", "load").agg(*counts)
 
 
 def _rebuild(lake: Lake, run_id: str, rules: Sequence[Rule]) -> None:
-    loads = _load_sizes(lake).collect()
-    tables = (*map(lake.bronze, FEEDS), *lake.silver)
-    silver = build_silver(lake.spark, *(table.path for table in tables), run_id, rules=rules)
-    republish(silver.curated.read(), lake.gold, unique=True)
-    Ledger(silver.curated, _REFLECTED_LOADS).record(loads)
+    feeds = _read_feeds(lake)
+    loads = small_frame(lake.spark, _load_sizes(lake, feeds).collect(), _REFLECTED_LOADS)
+    write_silver(*feeds, lake.silver, run_id, rules=rules)
+    republish(lake.silver.curated.read(), lake.gold, unique=True)
+    Ledger(lake.silver.curated, _REFLECTED_LOADS).record(loads)
 
 
 def _update(
-    lake: Lake, run_id: str, rules: Sequence[Rule], order_loads: Loads, product_loads: Loads
+    lake: Lake,
+    run_id: str,
+    rules: Sequence[Rule],
+    orders: DataFrame,
+    products: DataFrame,
+    order_loads: Loads,
+    product_loads: Loads,
 ) -> None:
-    orders, products = (lake.bronze(feed).read() for feed in FEEDS)
-    loads = set(order_loads)
+    loads, ordered = set(order_loads), KeyIndex(lake.silver.curated, "product_id", ("load_date",))
+    ordered.keep_up(orders.where(is_among("load_date", loads)))
     if product_loads:
-        masters = product_master(products).where(is_among("load_date", product_loads))
-        listed = materialize(masters.select("product_id"), "listed-products")
-        older = prefilter(orders.where(~is_among("load_date", loads)), listed, "product_id")
-        loads |= distinct_values(lookup(older, listed, "product_id", how="left_semi"), "load_date")
+        changed = _changed_products(products, product_loads, lake.silver.amendments.still_counts())
+        loads |= distinct_values(ordered.find(changed, history=orders), "load_date")
     written = merge_loads(orders, products, lake.silver, loads, run_id, rules=rules)
-    restate_loads(orders, lake.silver.curated, lake.gold, written)
+    restate_loads(orders, lake.silver, lake.gold, written)
+
+
+def _changed_products(products: DataFrame, loads: Loads, counts: Column) -> DataFrame:
+    """The ids whose master is in these loads, or was until its run was withdrawn."""
+    candidates = stack(product_master(products.where(counts)), products.where(~counts))
+    return candidates.where(is_among("load_date", loads)).select("product_id")

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermill.functions.columns import is_among
-from ordermill.plans.orders import derive_measures, sound_orders
+from ordermill.functions.times import utc_day
+from ordermill.operators.joins import stack
+from ordermill.plans.orders import sound_orders
 from ordermill.plans.sales import gold_rows, net_sales, sales_rows
 from ordermill.schemas import CURATED_ORDERS, INT
 from ordermill.session import described_as, run_together
+from ordermill.sources.catalog import refresh_names
 from ordermill.sources.frames import distinct_values
-from ordermill.sources.lake import Gold
+from ordermill.sources.indexes import pruned_to
+from ordermill.sources.lake import Gold, Silver
 from ordermill.sources.table import Table
 
 
@@ -52,36 +56,48 @@ def republish(curated: DataFrame, gold: Gold, *, unique: bool = False) -> None:
     _store(curated, gold, Table.replace, unique)
 
 
-def restate_arrivals(curated: DataFrame, arrived: DataFrame, gold: Gold) -> set[date]:
+def within_dates(curated: Table, gold: Gold, is_chosen: Column) -> Column:
+    """A condition on ``order_date``, with a filter that skips the loads that hold no such date."""
+    return pruned_to(curated, "order_date", is_chosen, notes_in=gold.category_sales)
+
+
+def restate_dates(curated: Table, gold: Gold, dates: Collection[str]) -> None:
+    """Publish the given order dates anew, from all loads that hold them."""
+    publish(curated.read().where(within_dates(curated, gold, is_among("order_date", dates))), gold)
+
+
+def restate_arrivals(curated: Table, arrived: DataFrame, gold: Gold) -> set[str]:
     """Restate the order dates that newly ``arrived`` rows of ``curated`` touch; returns them."""
     dates = distinct_values(sales_rows(arrived), "order_date")
-    publish(curated.where(is_among("order_date", dates)), gold)
+    restate_dates(curated, gold, dates)
     return dates
 
 
 def restate_loads(
-    orders: DataFrame, curated: Table, gold: Gold, loads: Collection[str | None]
+    orders: DataFrame, silver: Silver, gold: Gold, loads: Collection[str | None]
 ) -> None:
     """Follow a merge of bronze loads into silver, which may take orders away as well as add them.
 
-    The order dates come from bronze, since a date that has lost its last order is in no curated
-    row any more. Such a date is removed.
+    The order dates come from bronze and from the time corrections, since a date that has lost its
+    last order is in no curated row any more. Such a date is removed.
     """
-    if loads:
-        sound = derive_measures(sound_orders(orders.where(is_among("load_date", loads))))
-        is_touched = is_among("order_date", distinct_values(sound, "order_date"))
-        _rebuild(curated.read(), gold, is_touched, unique=True)
+    if not loads:
+        return
+    timed, corrections = sound_orders(orders), silver.amendments.corrections()
+    timed = timed if corrections is None else stack(timed, corrections)
+    dates = distinct_values(timed.where(is_among("load_date", loads)), utc_day("order_timestamp"))
+    _rebuild(silver.curated, gold, is_among("order_date", dates), unique=True)
 
 
-def backfill(curated: DataFrame, gold: Gold, first_date: date, last_date: date) -> None:
+def backfill(curated: Table, gold: Gold, first_date: date, last_date: date) -> None:
     """Rebuild a range of order dates, both ends included, removing those without sales."""
     if first_date > last_date:
         raise ValueError(f"The range ends ({last_date}) before it starts ({first_date})")
     _rebuild(curated, gold, F.col("order_date").between(first_date, last_date))
 
 
-def _rebuild(curated: DataFrame, gold: Gold, is_chosen: Column, unique: bool = False) -> None:
-    chosen = curated.where(is_chosen)
+def _rebuild(curated: Table, gold: Gold, is_chosen: Column, unique: bool = False) -> None:
+    chosen = curated.read().where(within_dates(curated, gold, is_chosen))
     _store(chosen, gold, lambda to, rows: to.replace_where(is_chosen, rows), unique)
 
 
@@ -90,6 +106,7 @@ def _store(
 ) -> None:
     def store(table: Table) -> None:
         write(table, gold_rows(curated, table.schema, unique=unique))
+        refresh_names(table)
 
     run_together(curated.sparkSession, *(partial(store, table) for table in gold))
 

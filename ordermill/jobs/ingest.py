@@ -5,17 +5,19 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
+from ordermill.functions.columns import is_among, quoted
 from ordermill.operators.parsing import infer_schema, parse_records
 from ordermill.plans.lineage import IngestRun, path_load_date
 from ordermill.session import run_together
+from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import bronze_table
 from ordermill.sources.ledger import Ledger
 from ordermill.sources.lines import list_files, read_lines
 from ordermill.sources.table import Table, unshuffled
+from ordermill.sources.workspace import materialize
 
 _ADDED_COLUMNS = (*schemas.LINEAGE.names, *schemas.INGEST_AUDIT.names)
 _INGESTED_FILES = schemas.declare(source_file_uri=schemas.TEXT)
@@ -33,11 +35,14 @@ def ingest_feeds(
     *,
     clock: datetime | None = None,
     only_new: bool = False,
+    infer: bool = False,
 ) -> None:
     """Append both feeds to their bronze tables, in their declared schemas.
 
     By default every file below the sources is appended, even if an earlier run took it. With
-    ``only_new`` each file lands once, however often the job is run or stopped.
+    ``only_new`` each file lands once, however often the job is run or stopped. With ``infer``
+    every field is kept, nested ones too, in the type that its values have in this run. Only the
+    feeds' text fields are always text, so that an id reads the same in every run.
     """
     run = IngestRun(run_id, load_date_mode, load_date_value, clock or datetime.now().astimezone())
     orders = bronze_table(spark, orders_target, schemas.RAW_ORDERS)
@@ -45,67 +50,78 @@ def ingest_feeds(
     ingest = ingest_new_files if only_new else ingest_files
     run_together(
         spark,
-        lambda: ingest(orders_source, orders, run),
-        lambda: ingest(products_source, products, run),
+        lambda: ingest(orders_source, orders, run, infer=infer),
+        lambda: ingest(products_source, products, run, infer=infer),
     )
 
 
-def source_fields(bronze: Table) -> StructType:
+def source_fields(bronze: Table | DataFrame) -> StructType:
     """The columns of a bronze table that come from the delivered lines."""
     return StructType([field for field in bronze.schema if field.name not in _ADDED_COLUMNS])
 
 
-def ingest_files(source: str, bronze: Table, run: IngestRun) -> None:
+def ingest_files(source: str, bronze: Table, run: IngestRun, *, infer: bool = False) -> None:
     """Append every file below ``source`` to one bronze table, without a shuffle."""
-    bronze.append(_bronze_rows(read_lines(bronze.spark, source), bronze, run), unshuffled)
+    _append(read_lines(bronze.spark, source), bronze, run, infer)
 
 
-def ingest_new_files(source: str, bronze: Table, run: IngestRun) -> None:
-    """Append the files below ``source`` that bronze lacks; the others are not even opened."""
+def ingest_new_files(source: str, bronze: Table, run: IngestRun, *, infer: bool = False) -> None:
+    """Append the files below ``source`` that bronze lacks. Days without one are not even opened."""
     files = list_files(bronze.spark, source)
-    append_once(files, read_lines(bronze.spark, source), bronze, run)
+    append_once(files, read_lines(bronze.spark, source), bronze, run, infer=infer)
 
 
-def append_once(files: DataFrame, lines: DataFrame, bronze: Table, run: IngestRun) -> None:
+def append_once(
+    files: DataFrame, lines: DataFrame, bronze: Table, run: IngestRun, *, infer: bool = False
+) -> None:
     """Make bronze hold each line of ``files`` once. Delivered files must never change.
 
     The ledger settles most files without a look at bronze. A file that it lacks may still be
-    there, whole or in part, if a run stopped; then only its missing rows are appended.
+    there, whole or in part, if a run stopped; then only its missing rows are appended. Pending
+    files stay a table, however many they are; only their days are collected, to prune the scans.
     """
     bronze.finish_rewrites()
     ledger = Ledger(bronze, _INGESTED_FILES)
-    # Only addresses are collected: a subset of the listing that Spark holds for any scan.
-    day_of_file = dict(ledger.pending(files).select("source_file_uri", path_load_date()).collect())
-    if not day_of_file and bronze.exists():
+    pending = materialize(ledger.pending(files), "pending-files")
+    days = distinct_values(pending, path_load_date())
+    if not days and bronze.exists():
         return
+    lines = _of_files(lines.where(is_among(path_load_date(), days)), pending)
+
+    def stored_part(rows: DataFrame) -> DataFrame:
+        by_path = run.load_date_mode == "FROM_PATH"
+        return _of_files(rows.where(bronze.holds(days)) if by_path else rows, pending)
+
+    stored_files = stored_part(bronze.read_or_empty()).select("source_file_uri")
+    if not stored_files.isEmpty():
+        begun = materialize(stored_files.distinct(), "begun-files")
+        for generation in bronze.generations():
+            _complete(stored_part(generation), lines, pending, bronze, run)
+        lines = _of_files(lines, begun, how="left_anti")
+    _append(lines, bronze, run, infer)
+    ledger.record(pending)
 
-    is_pending = F.col("source_file_uri").isin(list(day_of_file))
-    rows = _bronze_rows(lines.where(is_pending), bronze, run)
-    stored = bronze.read_or_empty().where(is_pending)
-    if run.load_date_mode == "FROM_PATH":
-        stored = stored.where(bronze.holds(set(day_of_file.values())))
-    if stored.isEmpty():
-        bronze.append(rows, unshuffled)
-    else:
-        content = [*source_fields(bronze).names, *schemas.INGEST_AUDIT.names]
-        missing = rows.select(*content).exceptAll(stored.select(*content))
-        bronze.append(run.stamp(missing.join(files, "source_file_uri")))
-    ledger.record([(address,) for address in day_of_file])
-
-
-def ingest_inferred(spark: SparkSession, source: str, target: str, run: IngestRun) -> Table:
-    """Append files without a declared schema, so that new and nested fields reach bronze.
-
-    Columns that the table already has keep their types, because Parquet files that disagree
-    cannot be read together; a value that no longer fits is kept in ``corrupt_record``.
-    """
-    known = source_fields(bronze_table(spark, target, StructType()).as_stored())
-    lines = read_lines(spark, source)
-    fields = infer_schema(lines, known, reserved=_ADDED_COLUMNS)
-    bronze = bronze_table(spark, target, fields)
-    bronze.append(_bronze_rows(lines, bronze, run), unshuffled)
-    return bronze
 
+def _of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(files.select("source_file_uri"), "source_file_uri", how)
 
-def _bronze_rows(lines: DataFrame, bronze: Table, run: IngestRun) -> DataFrame:
-    return run.stamp(parse_records(lines, source_fields(bronze)))
+
+def _append(lines: DataFrame, bronze: Table, run: IngestRun, infer: bool) -> None:
+    fields = source_fields(bronze)
+    if infer:
+        texts = StructType([field for field in fields if field.dataType == schemas.TEXT])
+        fields = infer_schema(lines, texts, reserved=_ADDED_COLUMNS)
+        bronze = bronze_table(bronze.spark, bronze.path, fields)
+    bronze.append(run.stamp(parse_records(lines, fields)), unshuffled)
+
+
+def _complete(
+    stored: DataFrame, lines: DataFrame, files: DataFrame, bronze: Table, run: IngestRun
+) -> None:
+    """Append what the files of the ``stored`` rows still lack, in the types of those rows."""
+    fields = source_fields(stored)
+    content = [*map(quoted, fields.names), *schemas.INGEST_AUDIT.names]
+    delivered = parse_records(_of_files(lines, stored.select("source_file_uri").distinct()), fields)
+    missing = delivered.select(*content).exceptAll(stored.select(*content))
+    target = bronze_table(bronze.spark, bronze.path, fields)
+    target.append(run.stamp(missing.join(files, "source_file_uri")))

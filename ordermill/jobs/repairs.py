@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ordermill import schemas
+from ordermill.functions.columns import is_among
 from ordermill.functions.text import fold
-from ordermill.functions.times import DAY_FORMAT, ORDER_TIME_FORMAT, parse_time
-from ordermill.jobs.gold import restate_arrivals
+from ordermill.functions.times import DAY_FORMAT, ORDER_TIME_FORMAT, parse_time, utc_day
+from ordermill.jobs.gold import publish, restate_dates, within_dates
 from ordermill.operators import windows
-from ordermill.operators.dedup import keep_first
 from ordermill.operators.joins import lookup
-from ordermill.operators.rules import REASON, accepted, classify
+from ordermill.operators.rules import REASON
 from ordermill.operators.skew import find_groups
-from ordermill.plans.orders import FIELD_RULES, curated_rows
+from ordermill.plans.orders import curated_rows, first_sound_records
 from ordermill.plans.products import ATTRIBUTES, UNKNOWN, product_master
+from ordermill.plans.sales import sales_rows
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Gold, Silver
 from ordermill.sources.table import Table
@@ -33,6 +34,11 @@ RECOVERABLE_FORMATS = (
     DAY_FORMAT,
 )
 
+# A record from inferred bronze may hold its quantity as a fraction.
+_RECORDED_ORDER = schemas.declare(
+    **{field.name: field.dataType for field in schemas.RAW_ORDERS} | {"quantity": schemas.DOUBLE}
+)
+
 
 def remove_rerun_copies(curated: DataFrame, target_path: str) -> Table:
     """Write curated orders anew with one row per order id: the one from the latest run.
@@ -77,23 +83,30 @@ def fill_unknown_products(curated: Table, products: DataFrame, gold: Gold) -> Ta
     if loads := distinct_values(repaired, "load_date"):
         updated = stored.where(~is_unknown).unionByName(looked_up)
         # Gold goes first: once silver is rewritten, a retry would find nothing left to restate.
-        restate_arrivals(updated, repaired, gold)
+        is_touched = is_among("order_date", distinct_values(sales_rows(repaired), "order_date"))
+        publish(updated.where(within_dates(curated, gold, is_touched)), gold)
         curated.rewrite_partitions(updated.where(curated.holds(loads)))
     return curated
 
 
 def replay_date_rejects(
-    silver: Silver, products: DataFrame, run_id: str, formats: Sequence[str] = RECOVERABLE_FORMATS
+    silver: Silver,
+    products: DataFrame,
+    run_id: str,
+    formats: Sequence[str] = RECOVERABLE_FORMATS,
+    *,
+    gold: Gold | None = None,
 ) -> None:
     """Curate the orders that were rejected only for the way their time was written.
 
     An id that is already curated is never added, and of an id's records the first one wins. The
-    rejected table stays as it is: it records what was delivered.
+    rejected table stays as it is: it records what was delivered. The corrected times are noted, so
+    that later merges and rebuilds recover the same orders. Their dates are restated in ``gold``.
     """
     records = (
         silver.rejected.read()
         .where(F.col(REASON) == "INVALID_ORDER_DATE")
-        .withColumn("order", F.array(F.from_json("raw_record", schemas.RAW_ORDERS)))
+        .withColumn("order", F.array(F.from_json("raw_record", _RECORDED_ORDER)))
         .select(F.inline("order"), "load_date", "source_file_name")
     )
     reread = records.withColumns(
@@ -102,7 +115,12 @@ def replay_date_rejects(
             "clean_status": fold("order_status"),
         }
     )
-    order = ("load_date", "source_file_name", *schemas.RAW_ORDERS.names)
-    first = keep_first(accepted(classify(reread, FIELD_RULES)), ["order_id"], order)
-    recovered = first.join(silver.curated.read(), "order_id", "left_anti")
-    silver.curated.append(curated_rows(recovered, products, run_id))
+    recovered = first_sound_records(reread).join(silver.curated.read(), "order_id", "left_anti")
+    recovered = materialize(recovered.withColumn("replay_run_id", F.lit(run_id)), "recovered")
+    if not recovered.isEmpty():
+        silver.amendments.correct(recovered)
+        counted = products.where(silver.amendments.still_counts())
+        silver.curated.append(curated_rows(recovered, counted, run_id))
+    # All corrections are restated, since a stopped replay may have got no further than silver.
+    if gold and (corrections := silver.amendments.corrections()) is not None:
+        restate_dates(silver.curated, gold, distinct_values(corrections, utc_day("order_timestamp")))

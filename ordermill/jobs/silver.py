@@ -4,25 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import is_among
-from ordermill.functions.text import is_filled
-from ordermill.operators.bloom import prefilter
-from ordermill.operators.joins import lookup
 from ordermill.operators.rules import REASON, Rule, accepted, classify
-from ordermill.plans.lineage import load_order
 from ordermill.plans.orders import (
     STANDARD_RULES,
     classify_orders,
+    corrected_orders,
     curated_rows,
     prepare,
     rejected_rows,
 )
-from ordermill.schemas import BRONZE_ORDERS, BRONZE_PRODUCTS
 from ordermill.session import run_together
+from ordermill.sources.bronze import read_feeds
 from ordermill.sources.frames import distinct_values
+from ordermill.sources.indexes import KeyIndex
 from ordermill.sources.lake import Silver
 from ordermill.sources.table import Table
 from ordermill.sources.workspace import cached, materialize
@@ -50,9 +48,10 @@ def build_silver(
 
     Mode ``replace`` rebuilds both tables whole, so running it again is also the way to recover
     from a stop. Mode ``append`` adds to them, and repeats any rows that they already hold.
+    Bronze may be stored in declared or inferred types. Withdrawn runs stay out, and orders that a
+    replay recovered stay in.
     """
-    orders = Table(spark, orders_path, BRONZE_ORDERS).read()
-    products = Table(spark, products_path, BRONZE_PRODUCTS).read()
+    orders, products = read_feeds(spark, orders_path, products_path)
     silver = Silver.at(spark, curated_path, rejected_path)
     write_silver(orders, products, silver, run_id, mode=mode, rules=rules)
     return silver
@@ -70,7 +69,15 @@ def write_silver(
     """``build_silver`` for bronze rows that are already loaded."""
     if mode not in WRITE_MODES:
         raise ValueError(f"Unknown write mode {mode!r}; choose from {tuple(WRITE_MODES)}")
-    _store(classify_orders(orders, rules), products, silver, run_id, WRITE_MODES[mode])
+    if mode == "append":
+        _order_index(silver).keep_up(orders)
+    counts = silver.amendments.still_counts()
+    classified = classify_orders(orders.where(counts), rules)
+    _store(classified, products.where(counts), silver, run_id, WRITE_MODES[mode])
+
+
+def _order_index(silver: Silver) -> KeyIndex:
+    return KeyIndex(silver.curated, "order_id", ("load_date", "pipeline_run_id"))
 
 
 def _store(
@@ -79,15 +86,38 @@ def _store(
     silver: Silver,
     run_id: str,
     write: Callable[[Table, DataFrame], None],
+    sightings: DataFrame | None = None,
 ) -> None:
     with cached(classified.drop(*_UNSTORED)) as classified:
+        curated = _curated(classified, products, silver, run_id, sightings)
         run_together(
             classified.sparkSession,
-            lambda: write(silver.curated, curated_rows(accepted(classified), products, run_id)),
+            lambda: write(silver.curated, curated),
             lambda: write(silver.rejected, rejected_rows(classified, run_id)),
         )
 
 
+def _curated(
+    classified: DataFrame,
+    products: DataFrame,
+    silver: Silver,
+    run_id: str,
+    sightings: DataFrame | None = None,
+) -> DataFrame:
+    """The accepted rows, and the recovered ones whose id neither they nor other loads hold."""
+    valid, corrections = accepted(classified), silver.amendments.corrections()
+    curated = curated_rows(valid, products, run_id)
+    if corrections is None:
+        return curated
+    recovered = corrected_orders(classified, corrections).join(valid, "order_id", "left_anti")
+    if sightings is not None:
+        rivals = distinct_values(sightings.join(corrections, "order_id", "left_semi"), "load_date")
+        elsewhere = silver.curated.read_or_empty().where(silver.curated.holds(rivals))
+        recovered = recovered.join(elsewhere, "order_id", "left_anti")
+    replayed = curated_rows(recovered, products, F.col("replay_run_id"))
+    return curated.unionByName(materialize(replayed, "recovered"))
+
+
 def merge_loads(
     orders: DataFrame,
     products: DataFrame,
@@ -99,36 +129,45 @@ def merge_loads(
 ) -> Loads:
     """Bring the given load dates of silver to what a full rebuild from ``orders`` would give.
 
-    ``orders`` is all of bronze, but of other loads only the ids are read. They are left alone
-    unless one of the given loads takes a first arrival away from them. Each load is replaced as
-    a whole, so a repeated merge adds nothing. Returns all the loads that were written.
+    ``orders`` is all of bronze, but other loads are known through an index of their ids, which the
+    first merge makes. They are left alone unless one of the given loads takes a first arrival away
+    from them, or gives one up. Each load is replaced as a whole, so a repeated merge adds nothing.
+    Returns all the loads that were written.
     """
     if not loads:
         return set()
-    loads = {*loads, *_displaced_loads(orders, loads)}
+    loads, index, counts = set(loads), _order_index(silver), silver.amendments.still_counts()
+    entries = index.enter(orders.where(is_among("load_date", loads)), history=orders)
+    if displaced := _displaced_loads(entries, loads, counts, silver.amendments.corrections()):
+        loads |= displaced
+        entries = index.enter(orders.where(is_among("load_date", loads)), history=orders)
     is_chosen = is_among("load_date", loads)
-    chosen = orders.where(is_chosen)
-    earlier = orders.where(~is_chosen & (load_order() < max(load or "" for load in loads)))
-    sightings = prefilter(earlier, chosen, "order_id").select("order_id", "load_date").distinct()
-    classified = classify(prepare(chosen, sightings), rules)
-    _store(classified, products, silver, run_id, lambda to, rows: to.replace_where(is_chosen, rows))
+    sightings = entries.where(~is_chosen & counts).select("order_id", "load_date")
+    classified = classify(prepare(orders.where(is_chosen & counts), sightings), rules)
+
+    def replace_chosen(table: Table, rows: DataFrame) -> None:
+        table.replace_where(is_chosen, rows)
+
+    _store(classified, products.where(counts), silver, run_id, replace_chosen, sightings)
     return loads
 
 
-def _displaced_loads(orders: DataFrame, loads: Loads) -> Loads:
-    """The other loads that would hold an id's first arrival if the given ones had not come.
+def _displaced_loads(
+    entries: DataFrame, loads: Loads, counts: Column, corrections: DataFrame | None
+) -> set[str | None]:
+    """The other loads that would supply an id's curated row if the given ones had not come.
 
     This follows from bronze alone, so a merge that is run again after a stop finds the same.
     """
-    is_chosen = is_among("load_date", loads)
-    if orders.where(~is_chosen & (load_order() > min(load or "" for load in loads))).isEmpty():
-        return set()
-    chosen = orders.where(is_chosen & is_filled("order_id"))
-    own = chosen.groupBy("order_id").agg(F.min(load_order()).alias("own_load"))
-    suspects = prefilter(orders.where(~is_chosen), chosen, "order_id")
-    others = lookup(suspects, own, "order_id", how="inner")
-    rivals = others.groupBy("order_id", "own_load").agg(F.min(load_order()).alias("other_load"))
-    return distinct_values(rivals.where("own_load < other_load"), "other_load")
+    is_given, load = is_among("load_date", loads), F.struct("load_date")
+    firsts = entries.groupBy("order_id").agg(
+        F.min(F.when(is_given, load)).alias("own"),
+        F.min(F.when(~is_given & counts, load)).alias("other"),
+    )
+    if corrections is not None:
+        recovered = corrections.select("order_id", load.alias("other"))
+        firsts = firsts.unionByName(firsts.drop("other").join(recovered, "order_id"))
+    return distinct_values(firsts.where("own < other"), "other.load_date") - set(loads)
 
 
 def gate_loads(
@@ -143,10 +182,11 @@ def gate_loads(
 
     Returns each load's verdict, with the number of its rows in the stored curated table.
     """
-    with cached(classify_orders(orders).drop(*_UNSTORED)) as classified:
+    counts = silver.amendments.still_counts()
+    with cached(classify_orders(orders.where(counts)).drop(*_UNSTORED)) as classified:
         verdicts = materialize(_judge_loads(classified, max_rejected_share), "verdicts")
         is_held = holding.holds(distinct_values(verdicts.where(~F.col("passed")), "load_date"))
-        valid = curated_rows(accepted(classified), products, run_id)
+        valid = _curated(classified, products.where(counts), silver, run_id)
         run_together(
             orders.sparkSession,
             lambda: silver.curated.replace(valid.where(~is_held)),

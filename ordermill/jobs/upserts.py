@@ -1,7 +1,8 @@
 """Current-state tables, in which the latest valid version of an order or product wins.
 
 A row stays for good in the partition ``home_load``: the load that first brought its id. Updates
-mostly concern recent ids, so a merge rewrites few partitions however long the history is.
+mostly concern recent ids, so a merge rewrites few partitions however long the history is. An index
+of the ids says which, without shuffling the stored ones.
 
 Merges take whole loads. These may come in any order, and again, as they are or with more rows.
 """
@@ -22,6 +23,7 @@ from ordermill.plans import products as product_plans
 from ordermill.plans.lineage import load_order
 from ordermill.schemas import DOUBLE, INT, LONG, RAW_PRODUCTS, TEXT, TIMESTAMP, declare
 from ordermill.sources.frames import distinct_values
+from ordermill.sources.indexes import KeyIndex
 from ordermill.sources.table import Table
 from ordermill.sources.workspace import cached, materialize
 
@@ -152,7 +154,7 @@ def _upsert(state: Table, key: str, updates: DataFrame, resolve: Resolve) -> Non
     state.finish_rewrites()
     rows = state.read()
     with cached(updates.select(*state.schema.names)) as updates:
-        known = rows.join(updates, key, "left_semi")
-        at_home = rows.where(state.holds(distinct_values(known.unionByName(updates), "home_load")))
+        homes = KeyIndex(state, key, ("home_load",)).enter(updates, history=rows)
+        at_home = rows.where(state.holds(distinct_values(homes, "home_load")))
         pairs = packed(at_home, "stored").join(packed(updates, "arriving"), key, "full")
         state.rewrite_partitions(pairs.select(merged.alias("row")).select("row.*"))

@@ -89,8 +89,3 @@ def bounded_filter(wanted: DataFrame, key: str) -> BoundedFilter:
     most_bits = 8 * int(wanted.sparkSession.conf.get(BYTES_SETTING, str(DEFAULT_BYTES)))
     blocks = max(1, min(_blocks_for(wanted.count()), most_bits // _BLOCK_BITS))
     return BoundedFilter(_fill(wanted, key, blocks), blocks)
-
-
-def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Ahead of exact matching, shed most rows whose key ``wanted`` lacks, without a shuffle."""
-    return bounded_filter(wanted, key).possible_members(history, key)

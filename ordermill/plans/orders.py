@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from ordermill.functions.text import blank_to_null, fold
 from ordermill.functions.times import parse_order_time, utc_day
 from ordermill.operators.dedup import flag_repeats, keep_first
-from ordermill.operators.joins import stack
-from ordermill.operators.rules import Rule, accepted, classify, refused
+from ordermill.operators.joins import lookup, stack
+from ordermill.operators.rules import REASON, Rule, accepted, classify, refused
 from ordermill.operators.skew import find_groups
 from ordermill.plans.lineage import arrival_order
 from ordermill.plans.products import enrich
-from ordermill.schemas import CURATED_ORDERS, RAW_ORDERS, REJECTED_ORDERS
+from ordermill.schemas import CURATED_ORDERS, MISDATED_RECORD, RAW_ORDERS, REJECTED_ORDERS
 
 IDS = ("order_id", "customer_id", "product_id")
 ARRIVAL = arrival_order(RAW_ORDERS.names)
@@ -100,6 +100,22 @@ def valid_first_arrivals(orders: DataFrame) -> DataFrame:
     return sound_orders(keep_first(null_blank_ids(orders), ["order_id"], ARRIVAL))
 
 
+def first_sound_records(reread: DataFrame) -> DataFrame:
+    """Of rejected records whose time was read anew, each id's first that passes the field rules."""
+    order = ("load_date", "source_file_name", *RAW_ORDERS.names)
+    return keep_first(accepted(classify(reread, FIELD_RULES)), ["order_id"], order)
+
+
+def corrected_orders(classified: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The orders that noted time corrections recover from classified rows."""
+    record = F.struct(*MISDATED_RECORD.names).alias("record")
+    misdated = classified.where(F.col(REASON) == "INVALID_ORDER_DATE").drop("order_timestamp", REASON)
+    times = corrections.groupBy(record).agg(
+        F.min("order_timestamp").alias("order_timestamp"), F.max("replay_run_id").alias("replay_run_id")
+    )
+    return first_sound_records(lookup(misdated.select("*", record), times, "record", how="inner"))
+
+
 def derive_measures(valid: DataFrame) -> DataFrame:
     """Give accepted rows their silver values. The amount uses the quantity before it is cut."""
     return valid.withColumns(
@@ -113,7 +129,7 @@ def derive_measures(valid: DataFrame) -> DataFrame:
     )
 
 
-def curated_rows(valid: DataFrame, products: DataFrame, run_id: str) -> DataFrame:
+def curated_rows(valid: DataFrame, products: DataFrame, run_id: Column | str) -> DataFrame:
     """Accepted rows as the curated table holds them."""
     enriched = enrich(derive_measures(valid), products)
     return enriched.withColumn("pipeline_run_id", F.lit(run_id)).select(*CURATED_ORDERS.names)

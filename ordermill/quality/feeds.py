@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType, StructType
 from ordermill.functions.columns import quoted
 from ordermill.functions.text import has_content
 from ordermill.operators.conform import MissingFieldsError, conform, count_verdicts
-from ordermill.operators.joins import lookup
+from ordermill.operators.flatten import leaf_values
+from ordermill.operators.joins import lookup, stack
 from ordermill.operators.parsing import explode_fields, parse_records, parse_variants, source_name
 from ordermill.plans.lineage import path_load_date
 from ordermill.schemas import LONG, TEXT, declare
@@ -67,6 +68,21 @@ def schema_drift(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def undeclared_values(bronze: Table) -> DataFrame:
+    """Each text, number and boolean that a bronze table holds outside its declared columns.
+
+    ``record_id`` is the row's first declared field. See ``leaf_values`` for the other columns.
+    """
+
+    def values(rows: DataFrame) -> DataFrame:
+        extras = (field for field in rows.schema if field.name not in bronze.schema.names)
+        origin = "source_file_name", "load_date", "pipeline_run_id"
+        record_id = F.col(bronze.schema.names[0]).alias("record_id")
+        return rows.select(record_id, F.inline(leaf_values(extras)), *origin)
+
+    return stack(*map(values, bronze.generations() or [bronze.read()]))
+
+
 def describe_fields(rows: DataFrame, fields: StructType) -> DataFrame:
     """One row per field: its name in the source, its outermost type and its non-null rows."""
     lines = [

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs.gold import build_gold
 from ordermill.operators.joins import stack
+from ordermill.plans.lineage import path_load_date
 from ordermill.schemas import FEEDS
 from ordermill.session import run_together
 from ordermill.sources.exports import LINE_ARCHIVES, export_path, read_export
@@ -25,6 +28,7 @@ CLOCK = datetime(2026, 3, 29, 1, tzinfo=UTC)
 ORDER_HISTORY_END = "2026-03-07"
 PRODUCT_HISTORY_END = "2025-12-31"
 CURATED_HISTORY_END = "2026-01-15"
+DELIVERED_HISTORY_END = "2026-03-21"
 
 
 def loaded_by(day: str, load_date: Column | None = None) -> Column:
@@ -71,6 +75,39 @@ def deliver(
     return lake
 
 
+def deliver_in_turns(lake: Lake, folder: str, *last_days: str) -> Iterator[int]:
+    """Deliver the files up to each of the days and then the rest; yields each turn's number."""
+    delivered = F.lit(False)
+    cutoffs = [loaded_by(day, path_load_date()) for day in last_days]
+    for number, due in enumerate([*cutoffs, F.lit(True)], start=1):
+        deliver(lake, folder, due=due & ~delivered)
+        delivered = due
+        yield number
+
+
+def lake_with_bronze(spark: SparkSession, folder: str) -> Lake:
+    """A scratch lake that holds both exported bronze tables."""
+    lake = Lake.scratch(spark)
+
+    def store(feed: str) -> None:
+        rows = read_export(spark, folder, f"bronze_{feed}")
+        lake.table("bronze", feed, rows.schema).append(rows)
+
+    run_together(spark, *(partial(store, feed) for feed in FEEDS))
+    return lake
+
+
+@contextmanager
+def scratch_database(lake: Lake) -> Iterator[str]:
+    """A new database, dropped afterwards because a shared catalog would outlive a scratch lake."""
+    name = f"gold_{uuid.uuid4().hex}"
+    lake.spark.sql(f"CREATE DATABASE {name} LOCATION :path", {"path": lake.path("catalog", "db")})
+    try:
+        yield name
+    finally:
+        lake.spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def published_gold(spark: SparkSession, folder: str) -> Gold:
     """Run the gold job on the exported curated orders, into a scratch lake."""
     targets = (table.path for table in Lake.scratch(spark).gold)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +9,32 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import is_among
 from ordermill.jobs.checkouts import REJECTED_LINES, publish_checkouts
-from ordermill.jobs.end_to_end import rebuild_lake, refresh_lake
+from ordermill.jobs.end_to_end import catch_up, rebuild_lake, refresh_lake, withdraw_runs
 from ordermill.jobs.gold import backfill, publish, refresh_net_sales, restate_arrivals
+from ordermill.jobs.star import Star, publish_loads
 from ordermill.operators.joins import stack
 from ordermill.plans.checkouts import flatten_checkouts, sales_by_coupon
-from ordermill.plans.lineage import path_load_date
 from ordermill.plans.sales import gold_rows
 from ordermill.queries import sql_steps as sql
 from ordermill.queries.common import (
     CLOCK,
     CURATED_HISTORY_END,
+    DELIVERED_HISTORY_END,
     FIRST_RUN,
+    SECOND_RUN,
     bronze_orders,
     bronze_products,
     curated_orders,
     deliver,
+    deliver_in_turns,
+    lake_with_bronze,
     loaded_by,
     published_gold,
+    scratch_database,
 )
 from ordermill.reports.products import BEST_SELLER_SHARES
 from ordermill.schemas import CATEGORY_SALES
+from ordermill.session import run_together
 from ordermill.sources.catalog import query_gold, register_gold
 from ordermill.sources.exports import read_export
 from ordermill.sources.lake import Lake
@@ -71,21 +76,20 @@ _DELIVERY_CUTOFFS = ("2026-03-19", "2026-03-24")
 
 def successive_loads_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three jobs after each of three deliveries; returns category sales after each."""
-    lake, delivered, snapshots = Lake.scratch(spark), F.lit(False), []
-    cutoffs = [loaded_by(day, path_load_date()) for day in _DELIVERY_CUTOFFS]
-    for number, due in enumerate([*cutoffs, F.lit(True)], start=1):
-        deliver(lake, folder, due=due & ~delivered)
-        delivered = due
+    lake, snapshots = Lake.scratch(spark), []
+    for number in deliver_in_turns(lake, folder, *_DELIVERY_CUTOFFS):
         refresh_lake(spark, lake.root, f"delivery_{number}")
         sales = lake.gold.category_sales.read().select(F.lit(number).alias("round_no"), "*")
         snapshots.append(materialize(sales, "snapshot"))
     return stack(*snapshots)
 
 
-def _sales_after_delivery(number: int, last_load: str) -> str:
+def _sales_after_delivery(
+    number: int, last_load: str, orders: str = "ingested_orders", sales: str = sql.BY_CATEGORY
+) -> str:
     due = f"WHERE coalesce(load_date, '') <= '{last_load}'"
-    steps = sql.silver_steps(f"(FROM ingested_orders {due})", f"(FROM ingested_products {due})")
-    totals = f"WITH {steps} {sql.BY_CATEGORY} FROM curated GROUP BY ALL"
+    steps = sql.silver_steps(f"(FROM {orders} {due})", f"(FROM ingested_products {due})")
+    totals = f"WITH {steps} {sales} FROM curated GROUP BY ALL"
     return f"SELECT {number} AS round_no, * FROM ({totals})"
 
 
@@ -95,14 +99,45 @@ SUCCESSIVE_LOADS_TO_GOLD_SQL = f"WITH {sql.INGESTED}\n" + "\nUNION ALL ".join(
 )
 
 
+def inferred_feeds_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the three jobs on inferred schemas after each of two deliveries; reads gold by name."""
+    lake, snapshots, names = Lake.scratch(spark), [], None
+    with scratch_database(lake) as database:
+        for number in deliver_in_turns(lake, folder, DELIVERED_HISTORY_END):
+            refresh_lake(spark, lake.root, f"delivery_{number}", infer=True)
+            names = names or register_gold(lake.gold, database)
+            sales = spark.table(names["daily_product_sales"]).select(
+                F.lit(number).alias("round_no"), *lake.gold.daily_product_sales.schema.names
+            )
+            snapshots.append(materialize(sales, "snapshot"))
+    return stack(*snapshots)
+
+
+_INFERRED_ORDERS = sql.loose_orders(r"-?\d+(\.\d+)?([eE][+-]?\d+)?")
+INFERRED_FEEDS_TO_GOLD_SQL = f"WITH {sql.INGESTED}, {_INFERRED_ORDERS}\n" + "\nUNION ALL ".join(
+    _sales_after_delivery(number, last_load, "loose_orders", sql.BY_PRODUCT)
+    for number, last_load in enumerate([DELIVERED_HISTORY_END, "9999-99-99"], start=1)
+)
+
+
+def _lake_with_late_loads(curated: DataFrame) -> Lake:
+    """A scratch lake whose curated table has all loads, while gold reflects only the early ones."""
+    lake = Lake.scratch(curated.sparkSession)
+    run_together(
+        lake.spark,
+        lambda: lake.silver.curated.replace(curated),
+        lambda: publish(curated.where(loaded_by(CURATED_HISTORY_END)), lake.gold),
+    )
+    return lake
+
+
 def gold_restate_late_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the early loads, then restate the dates that later ones touch; shows both totals."""
-    curated, gold = curated_orders(spark, folder), Lake.scratch(spark).gold
-    is_early = loaded_by(CURATED_HISTORY_END)
-    publish(curated.where(is_early), gold)
+    lake = _lake_with_late_loads(curated_orders(spark, folder))
+    curated, gold = lake.silver.curated, lake.gold
     first_published = gold.category_sales.read().select("order_date", "category", "total_sales")
     before = materialize(first_published.toDF("day", "label", "sales_before"), "snapshot")
-    dates = restate_arrivals(curated, curated.where(~is_early), gold)
+    dates = restate_arrivals(curated, curated.read().where(~loaded_by(CURATED_HISTORY_END)), gold)
     return (
         gold.category_sales.read()
         .join(before, F.expr("order_date = day AND category <=> label"), "left")
@@ -124,10 +159,9 @@ def gold_backfill_dates(
     last_date: date = date(2026, 1, 21),
 ) -> DataFrame:
     """Publish the early loads, then rebuild a range of dates; returns daily product sales."""
-    curated, gold = curated_orders(spark, folder), Lake.scratch(spark).gold
-    publish(curated.where(loaded_by(CURATED_HISTORY_END)), gold)
-    backfill(curated, gold, first_date, last_date)
-    return gold.daily_product_sales.read()
+    lake = _lake_with_late_loads(curated_orders(spark, folder))
+    backfill(lake.silver.curated, lake.gold, first_date, last_date)
+    return lake.gold.daily_product_sales.read()
 
 
 GOLD_BACKFILL_DATES_SQL = f"""WITH {sql.SALES}
@@ -200,21 +234,17 @@ GROUP BY coupon"""
 def register_gold_tables(
     spark: SparkSession, folder: str, last_early_date: date = date(2025, 12, 31)
 ) -> DataFrame:
-    """Register gold by name, publish more dates, register again; counts rows through the names."""
+    """Register gold by name, then publish more dates; counts rows through the names."""
     curated, lake = curated_orders(spark, folder), Lake.scratch(spark)
-    database = f"gold_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION :path", {"path": lake.path("catalog", "db")})
     is_early = F.col("order_date") <= last_early_date
-    for dates in (is_early, ~is_early):
-        publish(curated.where(dates), lake.gold)
-        names = register_gold(lake.gold, database)
-    named = (spark.table(names[name]).withColumn("gold_table", F.lit(name)) for name in names)
-    per_date = stack(*named).groupBy("gold_table", "order_date")
     measures = F.count("*").alias("gold_rows"), F.sum("total_quantity").alias("total_quantity")
-    counts = materialize(per_date.agg(*measures), "gold-rows")
-    # A shared catalog would outlive the scratch lake that these names point to.
-    spark.sql(f"DROP DATABASE {database} CASCADE")
-    return counts
+    with scratch_database(lake) as database:
+        publish(curated.where(is_early), lake.gold)
+        names = register_gold(lake.gold, database)
+        publish(curated.where(~is_early), lake.gold)
+        named = (spark.table(names[name]).withColumn("gold_table", F.lit(name)) for name in names)
+        per_date = stack(*named).groupBy("gold_table", "order_date")
+        return materialize(per_date.agg(*measures), "gold-rows")
 
 
 REGISTER_GOLD_TABLES_SQL = f"""WITH {sql.GOLD}
@@ -238,3 +268,68 @@ QUALIFY row_number() OVER (
     PARTITION BY p.order_date, p.category
     ORDER BY p.total_sales DESC, {sql.ascending("product_id, product_name")}
 ) = 1"""
+
+
+_FAULTY_RUNS = ("run_20260207_01", "run_20260218_01")
+
+
+def withdraw_ingest_runs(
+    spark: SparkSession, folder: str, ingest_runs: tuple[str, ...] = _FAULTY_RUNS
+) -> DataFrame:
+    """Build silver and gold, then withdraw ingest runs; shows category sales before and after."""
+    lake = lake_with_bronze(spark, folder)
+
+    def snapshot(when: str) -> DataFrame:
+        totals = (F.col(f"total_{x}").alias(f"{x}_{when}") for x in ("orders", "quantity", "sales"))
+        group = F.struct("order_date", "category").alias("group")
+        return lake.gold.category_sales.read().select(group, *totals)
+
+    catch_up(lake, FIRST_RUN)
+    before = materialize(snapshot("before"), "snapshot")
+    withdraw_runs(lake, ingest_runs, SECOND_RUN)
+    return before.join(snapshot("after"), "group", "full").select("group.*", "*").drop("group")
+
+
+def _category_sales_where(condition: str) -> str:
+    sources = (f"(FROM bronze_{feed} WHERE {condition})" for feed in ("orders", "products"))
+    return f"(WITH {sql.silver_steps(*sources)} {sql.BY_CATEGORY} FROM curated GROUP BY ALL)"
+
+
+WITHDRAW_INGEST_RUNS_SQL = f"""
+SELECT coalesce(b.order_date, a.order_date) AS order_date,
+       coalesce(b.category, a.category) AS category,
+       b.total_orders AS orders_before, b.total_quantity AS quantity_before,
+       b.total_sales AS sales_before, a.total_orders AS orders_after,
+       a.total_quantity AS quantity_after, a.total_sales AS sales_after
+FROM {_category_sales_where("true")} AS b
+FULL JOIN {_category_sales_where(f"pipeline_run_id NOT IN {_FAULTY_RUNS}")} AS a
+    ON a.order_date = b.order_date AND a.category = b.category"""
+
+_STAR_ATTRIBUTES = """order_date, customer_id, product_id, product_name, category, brand, quantity,
+    unit_price, order_amount, order_status, load_date"""
+
+
+def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the early loads as a star schema, add the rest, and join facts to their dimensions."""
+    curated, is_early = curated_orders(spark, folder), loaded_by(CURATED_HISTORY_END)
+    star = Star.at(spark, Lake.scratch(spark).path("gold", "star"))
+    for loads in (is_early, ~is_early):
+        publish_loads(curated.where(loads), star)
+    keys = "order_id", "date_key", "customer_key", "product_key"
+    return star.joined().selectExpr(*keys, *_STAR_ATTRIBUTES.split(","))
+
+
+def _member_key(attributes: str) -> str:
+    is_late = f"bool_and(NOT {_IS_EARLY}) OVER (PARTITION BY {attributes})"
+    return f"({is_late}, {', '.join(f'{x} IS NOT NULL, {x}' for x in attributes.split(', '))})"
+
+
+GOLD_STAR_SCHEMA_SQL = f"""WITH {sql.SALES},
+members AS (
+    SELECT *, {_member_key("customer_id")} AS buyer, {_member_key(sql.PRODUCT_FIELDS)} AS article
+    FROM sales
+)
+SELECT order_id, strftime(order_date, '%Y%m%d')::INTEGER AS date_key,
+       dense_rank() OVER (ORDER BY buyer) AS customer_key,
+       dense_rank() OVER (ORDER BY article) AS product_key, {_STAR_ATTRIBUTES}
+FROM members"""

@@ -6,17 +6,27 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.functions.numbers import INT_MAX, INT_MIN
 from ordermill.jobs.compaction import compact, file_counts
 from ordermill.jobs.end_to_end import ingest_lake
-from ordermill.jobs.ingest import ingest_files, ingest_inferred, ingest_new_files, source_fields
+from ordermill.jobs.ingest import ingest_files, ingest_new_files, source_fields
 from ordermill.plans.lineage import IngestRun
-from ordermill.quality.feeds import describe_fields
+from ordermill.quality.feeds import describe_fields, undeclared_values
 from ordermill.queries import sql_steps as sql
-from ordermill.queries.common import CLOCK, FIRST_RUN, bronze_orders, deliver, per_feed
+from ordermill.queries.common import (
+    CLOCK,
+    DELIVERED_HISTORY_END,
+    FIRST_RUN,
+    SECOND_RUN,
+    bronze_orders,
+    deliver,
+    deliver_in_turns,
+    per_feed,
+)
 from ordermill.schemas import BRONZE_ORDERS
-from ordermill.sources.lake import Lake
+from ordermill.sources.lake import Lake, bronze_table
 from ordermill.sources.table import Table
 from ordermill.sources.workspace import materialize
 
@@ -83,8 +93,9 @@ FROM lines GROUP BY feed, source_file_name"""
 def ingest_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the order files without a declared schema, and describe the stored fields."""
     lake = deliver(Lake.scratch(spark), folder, ["orders"])
-    paths = lake.path("raw", "orders"), lake.path("bronze", "orders")
-    bronze = ingest_inferred(spark, *paths, IngestRun(FIRST_RUN, clock=CLOCK)).as_stored()
+    undeclared = bronze_table(spark, lake.path("bronze", "orders"), StructType())
+    ingest_files(lake.path("raw", "orders"), undeclared, IngestRun(FIRST_RUN), infer=True)
+    bronze = undeclared.as_stored()
     return describe_fields(bronze.read(), source_fields(bronze))
 
 
@@ -106,6 +117,45 @@ SELECT field_name,
 FROM fields GROUP BY field_name"""
 
 
+def ingest_evolving_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest two deliveries with all their fields; returns each undeclared value that bronze has."""
+    lake = Lake.scratch(spark)
+    for number in deliver_in_turns(lake, folder, DELIVERED_HISTORY_END):
+        ingest_lake(lake, (FIRST_RUN, SECOND_RUN)[number - 1], only_new=True, infer=True)
+    return per_feed(lambda feed: undeclared_values(lake.bronze(feed)))
+
+
+INGEST_EVOLVING_FEEDS_SQL = f"""WITH RECURSIVE {sql.LINES},
+members(line, shape, field_path, value) AS (
+    SELECT {{'feed': feed, 'record_id': doc ->> if(feed = 'orders', 'order_id', 'product_id'),
+            'source_file_name': source_file_name, 'load_date': load_date,
+            'run': if(load_date > '{DELIVERED_HISTORY_END}', 'run_b', 'run_a')}},
+           [key], key, value
+    FROM lines, json_each(doc)
+    WHERE NOT list_contains(
+        string_split(if(feed = 'orders', '{sql.ORDER_FIELDS}', '{sql.PRODUCT_FIELDS}'), ', '), key)
+    UNION ALL
+    SELECT line, list_append(shape, if(json_type(m.value) = 'ARRAY', '[]', e.key)),
+           field_path || '.' || if(json_type(m.value) = 'ARRAY',
+                                   (try_cast(e.key AS BIGINT) + 1)::VARCHAR, e.key), e.value
+    FROM (FROM members WHERE json_type(value) IN ('ARRAY', 'OBJECT')) AS m, json_each(m.value) AS e
+),
+typed AS (
+    SELECT *, if(json_type(value) {sql.IS_NUMBER}, 'NUMBER', json_type(value)) AS kind,
+           count(DISTINCT kind) OVER (PARTITION BY line.feed, line.run, shape) > 1 AS is_mixed
+    FROM members WHERE json_type(value) <> 'NULL'
+),
+mixed AS (SELECT DISTINCT line.feed, line.run, shape FROM typed WHERE is_mixed)
+SELECT line.feed, line.record_id, field_path,
+       CASE WHEN is_mixed OR kind <> 'NUMBER' THEN value ->> '$' END AS text_value,
+       CASE WHEN text_value IS NULL THEN try_cast(value AS DOUBLE) END AS number_value,
+       line.source_file_name, line.load_date, line.run AS pipeline_run_id
+FROM typed AS t
+WHERE (is_mixed OR kind NOT IN ('ARRAY', 'OBJECT')) AND NOT EXISTS (
+    FROM mixed AS m WHERE m.feed = t.line.feed AND m.run = t.line.run
+     AND len(m.shape) < len(t.shape) AND m.shape = t.shape[:len(m.shape)])"""
+
+
 def restart_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Restart, twice, an ingest that got no further than orders; counts each file's rows."""
     lake = deliver(Lake.scratch(spark), folder)

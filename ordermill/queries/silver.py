@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.json_values import read_loosely
-from ordermill.jobs import repairs, upserts
+from ordermill.functions.text import blank_to_null
+from ordermill.jobs import erasure, repairs, upserts
 from ordermill.jobs.gold import publish
 from ordermill.jobs.silver import build_silver, gate_loads, merge_loads, write_silver
+from ordermill.operators.joins import stack
 from ordermill.operators.parsing import parse_records
 from ordermill.operators.rules import REASON
 from ordermill.plans.lineage import IngestRun
@@ -26,7 +28,7 @@ from ordermill.queries.common import (
     line_archive,
     loaded_by,
 )
-from ordermill.schemas import CURATED_ORDERS, FEEDS, RAW_ORDERS
+from ordermill.schemas import BRONZE_ORDERS, CURATED_ORDERS, FEEDS, RAW_ORDERS
 from ordermill.session import run_together
 from ordermill.sources.exports import export_path
 from ordermill.sources.frames import distinct_values
@@ -97,18 +99,8 @@ def silver_from_loose_types(spark: SparkSession, folder: str) -> DataFrame:
     return curate(orders, products, FIRST_RUN)
 
 
-def _loose_number(name: str) -> str:
-    return rf"""CASE WHEN json_type(doc, '{name}') {sql.IS_NUMBER}
-                  OR regexp_full_match(doc ->> '{name}', '-?\d+(\.\d+)?')
-                THEN try_cast(doc ->> '{name}' AS DOUBLE) END"""
-
-
-SILVER_FROM_LOOSE_TYPES_SQL = f"""WITH {sql.INGESTED},
-loose_orders AS (
-    SELECT * REPLACE (CASE WHEN units BETWEEN -2147483648 AND 2147483647 THEN units END AS quantity,
-                      {_loose_number("unit_price")} AS unit_price)
-    FROM (SELECT *, {_loose_number("quantity")} AS units FROM order_lines)
-),
+_LOOSE_ORDERS = sql.loose_orders(r"-?\d+(\.\d+)?")
+SILVER_FROM_LOOSE_TYPES_SQL = f"""WITH {sql.INGESTED}, {_LOOSE_ORDERS},
 {sql.silver_steps("loose_orders", "ingested_products")}
 FROM curated"""
 
@@ -222,3 +214,48 @@ SELECT order_id, customer_id, product_id, order_timestamp, quantity, unit_price,
        first_value(clean_status) OVER (PARTITION BY order_id ORDER BY arrival_no) AS first_status,
        count(*) OVER (PARTITION BY order_id) AS versions
 FROM sound QUALIFY arrival_no = max(arrival_no) OVER (PARTITION BY order_id)"""
+
+
+_RETAINED_AFTER = "2026-02-14"
+
+
+def erase_customers(spark: SparkSession, folder: str, last_load: str = _RETAINED_AFTER) -> DataFrame:
+    """Erase the customers with no order after a load; counts what each stored table then holds."""
+    lake = Lake.scratch(spark)
+    bronze, silver = lake.table("bronze", "orders", BRONZE_ORDERS), lake.silver
+    orders = bronze_orders(spark, folder)
+    run_together(spark, lambda: bronze.append(orders), lambda: _build(spark, folder, silver))
+    erasure.erase_customers(erasure.lapsed_customers(bronze.read(), last_load), bronze, silver)
+
+    record = F.inline(F.array(F.from_json("raw_record", RAW_ORDERS)))
+    tables = {
+        "bronze": bronze.read(),
+        "curated": silver.curated.read(),
+        "rejected": silver.rejected.read().select(record, "load_date"),
+    }
+    columns = "load_date", "customer_id", "quantity"
+    rows = (each.select(F.lit(name).alias("stored_table"), *columns) for name, each in tables.items())
+    is_erased = F.col("customer_id") == erasure.ERASED
+    return stack(*rows).groupBy("stored_table", "load_date").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(is_erased).alias("erased_rows"),
+        F.count_distinct(F.when(~is_erased, blank_to_null("customer_id"))).alias("customer_ids"),
+        F.zeroifnull(F.sum("quantity")).alias("quantity_sum"),
+    )
+
+
+ERASE_CUSTOMERS_SQL = f"""WITH {sql.ORDERS},
+judged AS (
+    SELECT *, customer_id IS NOT NULL AND (customer_id = 'ERASED' OR NOT bool_or(
+        coalesce(load_date > '{_RETAINED_AFTER}', false)
+    ) OVER (PARTITION BY lower(trim(customer_id, ' ')))) AS is_erased
+    FROM classified
+),
+placed AS (
+    SELECT *, unnest(['bronze', if(rejection_reason IS NULL, 'curated', 'rejected')]) AS stored_table
+    FROM judged
+)
+SELECT stored_table, load_date, count(*) AS stored_rows, count(*) FILTER (is_erased) AS erased_rows,
+       count(DISTINCT customer_id) FILTER (NOT is_erased) AS customer_ids,
+       coalesce(sum(quantity), 0)::BIGINT AS quantity_sum
+FROM placed GROUP BY ALL"""

@@ -93,6 +93,22 @@ def exact_time(text: str, layout: str) -> str:
     return f"CASE WHEN isfinite({parsed}) AND {printed} = {text} THEN {parsed} END"
 
 
+def loose_orders(number_text: str) -> str:
+    """The step ``loose_orders``: ingested orders whose measures may be fractions or such text."""
+
+    def number(name: str) -> str:
+        return f"""CASE WHEN json_type(doc, '{name}') {IS_NUMBER}
+                     OR regexp_full_match(doc ->> '{name}', '{number_text}')
+                   THEN try_cast(doc ->> '{name}' AS DOUBLE) END"""
+
+    return f"""
+loose_orders AS (
+    SELECT * REPLACE (CASE WHEN units BETWEEN -2147483648 AND 2147483647 THEN units END AS quantity,
+                      {number("unit_price")} AS unit_price)
+    FROM (SELECT *, {number("quantity")} AS units FROM order_lines)
+)"""
+
+
 def product_steps(source: str = "bronze_products") -> str:
     """The steps ``complete`` (numbered by arrival) and ``master``."""
     return f"""

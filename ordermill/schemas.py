@@ -77,6 +77,10 @@ REJECTED_ORDERS = declare(
     pipeline_run_id=TEXT,
 )
 
+# What identifies a misdated record, the time that it was found to mean, and the run that found it.
+MISDATED_RECORD = declare(order_id=TEXT, load_date=TEXT, source_file_name=TEXT, order_date=TEXT)
+TIME_CORRECTIONS = declare(MISDATED_RECORD, order_timestamp=TIMESTAMP, replay_run_id=TEXT)
+
 PRODUCT_SALES_KEY = declare(order_date=DATE, product_id=TEXT, product_name=TEXT, category=TEXT)
 CATEGORY_SALES_KEY = declare(order_date=DATE, category=TEXT)
 

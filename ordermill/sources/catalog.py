@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame
 
 from ordermill.functions.columns import quoted
+from ordermill.sources import filesystem
 from ordermill.sources.lake import Gold
 from ordermill.sources.table import Table
 
@@ -14,7 +17,7 @@ _FOLDER_PROPERTY = "ordermill.folder"
 def register_table(table: Table, database: str, name: str) -> str:
     """Enter a stored table in the catalog without copying data; returns its full name.
 
-    Call it again after a write to bring the catalog's partition list up to date. A name that
+    The name is noted beside the table, so that ``refresh_names`` can keep it current. A name that
     already stands for another folder is refused.
     """
     spark, full_name = table.spark, f"{quoted(database)}.{quoted(name)}"
@@ -24,13 +27,26 @@ def register_table(table: Table, database: str, name: str) -> str:
         f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = :folder)",
         args={"folder": table.path},
     )
-    registered = spark.sql(f"SHOW TBLPROPERTIES {full_name} ('{_FOLDER_PROPERTY}')").first()
-    if registered["value"] != table.path:
+    if not _is_name_of(table, full_name):
         raise ValueError(f"{full_name} already names another table than the one at {table.path}")
-    spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
+    filesystem.touch(spark, filesystem.child(table.beside("names"), quote(full_name, safe="")))
+    refresh_names(table)
     return full_name
 
 
+def refresh_names(table: Table) -> None:
+    """Show the table's present partitions under each of its names in the session's catalog."""
+    for note in filesystem.entries(table.spark, table.beside("names")):
+        full_name = unquote(note.rpartition("/")[2])
+        if table.spark.catalog.tableExists(full_name) and _is_name_of(table, full_name):
+            table.spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
+
+
+def _is_name_of(table: Table, full_name: str) -> bool:
+    folder = table.spark.sql(f"SHOW TBLPROPERTIES {full_name} ('{_FOLDER_PROPERTY}')").first()
+    return folder["value"] == table.path
+
+
 def register_gold(gold: Gold, database: str) -> dict[str, str]:
     """Register both gold tables in an existing database; returns their full names."""
     return {name: register_table(table, database, name) for name, table in gold._asdict().items()}

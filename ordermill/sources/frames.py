@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
@@ -21,6 +21,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return small_frame(spark, [], schema)
 
 
-def distinct_values(rows: DataFrame, column: str) -> set:
-    """The values of a partition column: never more than a table has folders."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def distinct_values(rows: DataFrame, column: Column | str) -> set:
+    """The values of a partition column: never more than a table has folders.
+
+    Dates come as text, because Python has no year 0000.
+    """
+    values = rows.select(column).toDF("value").distinct()
+    if isinstance(values.schema["value"].dataType, DateType):
+        values = values.selectExpr("string(value)")
+    return {row[0] for row in values.collect()}

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from ordermill import schemas
+from ordermill.sources.amendments import Amendments
 from ordermill.sources.filesystem import child
 from ordermill.sources.table import Table
 from ordermill.sources.workspace import scratch_folder
@@ -33,6 +34,11 @@ class Silver(NamedTuple):
             Table(spark, rejected_path, schemas.REJECTED_ORDERS),
         )
 
+    @property
+    def amendments(self) -> Amendments:
+        """The withdrawals and corrections that hold for these tables."""
+        return Amendments(self.curated)
+
 
 class Gold(NamedTuple):
     """The two published sales tables, under the names that analysts know them by."""

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ordermill.sources import filesystem
-from ordermill.sources.frames import small_frame
+from ordermill.sources.frames import no_rows
 from ordermill.sources.table import Table
 from ordermill.sources.workspace import materialize
 
@@ -25,31 +24,31 @@ class Ledger:
     table: Table
     schema: StructType
     max_files: int = 100
+    name: str = "entries"
 
     @property
     def path(self) -> str:
         """Where the notes are; readers of the table skip folders that start with an underscore."""
-        return filesystem.child(self.table.path, "_ledger", "entries")
+        return filesystem.child(self.table.path, "_ledger", self.name)
 
     def exists(self) -> bool:
         """Whether any note has been made."""
         return filesystem.exists(self.table.spark, self.path)
 
+    def notes(self) -> DataFrame:
+        """All notes so far."""
+        if not self.exists():
+            return no_rows(self.table.spark, self.schema)
+        return self.table.spark.read.schema(self.schema).parquet(self.path)
+
     def pending(self, inputs: DataFrame) -> DataFrame:
         """The inputs that no note matches."""
-        if not self.exists():
-            return inputs
-        return inputs.join(self._notes(), self.schema.names, "left_anti")
+        return inputs.join(self.notes(), self.schema.names, "left_anti")
 
-    def record(self, notes: Collection[tuple]) -> None:
+    def record(self, notes: DataFrame) -> None:
         """Add one run's notes."""
-        if not notes:
-            return
-        entries, mode = small_frame(self.table.spark, notes, self.schema), "append"
-        if self.exists() and len(self._notes().inputFiles()) >= self.max_files:
+        entries, mode = notes.select(*self.schema.names), "append"
+        if len(self.notes().inputFiles()) >= self.max_files:
             # A stop during this overwrite can lose notes, which only makes input pending again.
-            entries, mode = materialize(self._notes().union(entries), "ledger"), "overwrite"
+            entries, mode = materialize(self.notes().union(entries), "ledger"), "overwrite"
         entries.hint("rebalance").write.mode(mode).parquet(self.path)
-
-    def _notes(self) -> DataFrame:
-        return self.table.spark.read.schema(self.schema).parquet(self.path)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ordermill.functions.columns import is_among, quoted
 from ordermill.session import scoped_settings
@@ -33,6 +36,12 @@ _REWRITES = "_rewrites"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
+# Spark would file the empty text under null, so it gets a folder of its own.
+_EMPTY_TEXT = "__EMPTY_TEXT__"
+# The part of a file's name that all files of one write share.
+_WRITE_ID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_FOOTER_THREADS = 16
+
 
 def unshuffled(rows: DataFrame) -> DataFrame:
     """The layout for rows that are read from files of one partition value each."""
@@ -52,8 +61,13 @@ class Table:
         """Whether the table has ever been written."""
         return filesystem.exists(self.spark, self.path)
 
+    def beside(self, label: str) -> str:
+        """A hidden folder for notes that have to outlast a replacement of the table."""
+        parent, slash, name = str(self.path).rstrip("/").rpartition("/")
+        return child(f"{parent}{slash}_notes", name, label)
+
     def as_stored(self) -> Table:
-        """This table with the columns that its files hold, declared or not."""
+        """This table with the columns that its files hold, whose types must not conflict."""
         if self.read_or_empty().isEmpty():
             return self
         stored = self._load(self.spark.read.format("parquet").option("mergeSchema", True))
@@ -61,9 +75,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows in the declared types. A missing or half-swapped table is an error."""
-        if self._unfinished_rewrites():
-            raise RuntimeError(f"A rewrite of {self.path} is unfinished; run its job again")
-        return self._declared_columns(self._scan())
+        self._refuse_unfinished()
+        return self._decoded(self._scan())
+
+    def generations(self) -> list[DataFrame]:
+        """The stored rows, in one frame for each schema that they were written with.
+
+        This reads any table, even if its writes disagree on a type. One footer is read per write.
+        """
+        self._refuse_unfinished()
+        write_id = F.regexp_extract("_metadata.file_name", _WRITE_ID, 0)
+        files = self._load(self.spark.read.format("binaryFile").option("recursiveFileLookup", True))
+        samples = dict(sorted(files.groupBy(write_id).agg(F.min("path")).collect()))
+        writes_of = defaultdict(list)
+        with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+            for write, schema in zip(samples, pool.map(self._schema_of_file, samples.values())):
+                writes_of[schema.json()].append(write)
+
+        def generation(schema: str, writes: list[str]) -> DataFrame:
+            table = self._with_schema(StructType.fromJson(json.loads(schema)))
+            scan = table._scan()
+            return table._decoded(scan.where(write_id.isin(writes)) if len(writes_of) > 1 else scan)
+
+        return [generation(*each) for each in writes_of.items()]
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none before the first write."""
@@ -81,7 +115,7 @@ class Table:
         reader = self.spark.readStream.options(ignoreMissingFiles=True, **options)
         # Batches always come with the partition column last, even if the stream began on nothing.
         rows = reader.schema(self._partition_last(self.schema)).parquet(self.path)
-        return self._declared_columns(rows)
+        return self._decoded(rows)
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition value, ``path`` and ``length`` in bytes."""
@@ -91,7 +125,7 @@ class Table:
             listing = self._load(self.spark.read.format("binaryFile").schema(schema))
         else:
             listing = no_rows(self.spark, schema)
-        return listing.select(self.partition, "path", "length")
+        return self._renamed(listing, _EMPTY_TEXT, "").select(self.partition, "path", "length")
 
     def holds(self, values: Collection) -> Column:
         """The condition that selects the given partitions."""
@@ -114,7 +148,7 @@ class Table:
     def replace_where(self, is_chosen: Column, rows: DataFrame) -> None:
         """``replace_partitions``, except that a chosen partition without new rows is emptied."""
         self.finish_rewrites()
-        chosen = self.files().where(is_chosen).groupBy(self.partition)
+        chosen = self.files().where(is_chosen).groupBy(F.col(self.partition).cast("string"))
         one_old_file_each = chosen.agg(F.min("path")).collect()
         self._write(rows, "overwrite", "dynamic")
         for value, old_file in one_old_file_each:
@@ -139,6 +173,15 @@ class Table:
         for copy in self._unfinished_rewrites():
             self._apply(copy, self.spark.read.parquet(copy).schema)
 
+    def leftover_copies(self) -> dict[str, DataFrame]:
+        """The working copies that stopped rewrites have left behind, by address."""
+        copies = filesystem.entries(self.spark, child(self.path, _REWRITES))
+        return {copy: self.spark.read.schema(self.schema).parquet(copy) for copy in copies}
+
+    def _refuse_unfinished(self) -> None:
+        if self._unfinished_rewrites():
+            raise RuntimeError(f"A rewrite of {self.path} is unfinished; run its job again")
+
     def _unfinished_rewrites(self) -> list[str]:
         return [
             copy
@@ -152,11 +195,11 @@ class Table:
         self._with_schema(schema)._write(rows, "overwrite", "dynamic", layout)
         filesystem.touch(self.spark, child(copy, _APPLIED))
 
-    def _overwrite_with_nothing(self, value: object) -> None:
+    def _overwrite_with_nothing(self, value: str | None) -> None:
         self.spark.sql(
             f"INSERT OVERWRITE {{stored}} PARTITION ({quoted(self.partition)} = :value) "
             "SELECT * FROM {nothing}",
-            args={"value": value},
+            args={"value": _EMPTY_TEXT if value == "" else value},
             stored=self._scan(),
             nothing=no_rows(self.spark, self.schema).drop(self.partition),
         )
@@ -168,6 +211,10 @@ class Table:
         others = [field for field in schema if field.name != self.partition]
         return StructType([*others, self.schema[self.partition]])
 
+    def _schema_of_file(self, address: str) -> StructType:
+        with scoped_settings(self.spark, {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}):
+            return self._partition_last(self.spark.read.parquet(address).schema)
+
     def _scan(self) -> DataFrame:
         return self._load(self.spark.read.format("parquet").schema(self.schema))
 
@@ -177,10 +224,20 @@ class Table:
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names))
 
+    def _decoded(self, scan: DataFrame) -> DataFrame:
+        return self._renamed(self._declared_columns(scan), _EMPTY_TEXT, "")
+
+    def _renamed(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        """The rows with one value of a text partition in place of another."""
+        if not isinstance(self.schema[self.partition].dataType, StringType):
+            return rows
+        value = F.col(self.partition)
+        return rows.withColumn(self.partition, F.when(value == old, new).otherwise(value))
+
     def _write(
         self, rows: DataFrame, mode: str, scope: str = "static", layout: Layout | None = None
     ) -> None:
-        rows = self._declared_columns(rows)
+        rows = self._renamed(self._declared_columns(rows), "", _EMPTY_TEXT)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         arranged = layout(rows) if layout else rows.hint("rebalance", self.partition)
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):

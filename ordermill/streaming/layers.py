@@ -12,6 +12,7 @@ that come anew because a partition was compacted or rewritten are not counted tw
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,10 +22,13 @@ from ordermill.jobs.ingest import append_once
 from ordermill.jobs.silver import merge_loads
 from ordermill.plans.lineage import IngestRun
 from ordermill.plans.sales import REQUIRED
+from ordermill.schemas import LINEAGE
+from ordermill.sources.bronze import read_feeds
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Gold, Silver
 from ordermill.sources.lines import stream_lines
 from ordermill.sources.table import Table
+from ordermill.sources.workspace import cached
 
 
 def for_each_batch(
@@ -48,7 +52,8 @@ def bronze_stream(
     """
 
     def ingest(lines: DataFrame, _batch_no: int) -> None:
-        append_once(lines.drop("line_text").distinct(), lines, bronze, IngestRun(run_id))
+        with cached(lines):
+            append_once(lines.drop("line_text").distinct(), lines, bronze, IngestRun(run_id))
 
     return for_each_batch(stream_lines(bronze.spark, source, **source_options), progress, ingest)
 
@@ -66,12 +71,14 @@ def silver_stream(
     """Keep silver, and ``gold`` if given, equal to a full rebuild in whatever order loads come."""
 
     def merge(batch: DataFrame, _batch_no: int) -> None:
-        bronze, loads = orders.read(), distinct_values(batch, "load_date")
-        written = merge_loads(bronze, products.read(), silver, loads, run_id)
+        all_orders, all_products = read_feeds(orders.spark, orders.path, products.path)
+        loads = distinct_values(batch, "load_date")
+        written = merge_loads(all_orders, all_products, silver, loads, run_id)
         if gold:
-            restate_loads(bronze, silver.curated, gold, written)
+            restate_loads(all_orders, silver, gold, written)
 
-    return for_each_batch(orders.stream(**source_options).select("load_date"), progress, merge)
+    arrivals = replace(orders, schema=LINEAGE).stream(**source_options)
+    return for_each_batch(arrivals.select("load_date"), progress, merge)
 
 
 def gold_stream(
@@ -84,6 +91,6 @@ def gold_stream(
     """
 
     def restate(batch: DataFrame, _batch_no: int) -> None:
-        restate_arrivals(curated.read(), batch, gold)
+        restate_arrivals(curated, batch, gold)
 
     return for_each_batch(curated.stream(**source_options).select(*REQUIRED), progress, restate)

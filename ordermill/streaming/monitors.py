@@ -1,4 +1,4 @@
-"""Live totals, kept by Spark's state store and published as a plain table after each batch.
+"""Live totals, kept by Spark's state store and merged into a plain table after each batch.
 
 There is no watermark, because an order may arrive weeks late and must still count. The state has
 one row per time window and group, so it grows with the calendar and not with the orders. Every
@@ -16,48 +16,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import utc_day
+from ordermill.operators.dedup import keep_last
+from ordermill.operators.joins import stack
 from ordermill.operators.rules import REASON
 from ordermill.plans.orders import classify_fields
 from ordermill.plans.sales import sales_rows, total_quantity, total_sales
-from ordermill.schemas import INT, declare
-from ordermill.sources.frames import no_rows
+from ordermill.schemas import DATE, declare
+from ordermill.sources.frames import distinct_values, no_rows
 from ordermill.sources.table import Table
+from ordermill.sources.workspace import cached
 from ordermill.streaming.layers import for_each_batch
 
 # Rows are totalled before the shuffle, and every state partition writes a file for every batch.
-_STATE_PARTITIONS = 4
+STATE_PARTITIONS_SETTING = "spark.ordermill.monitorStatePartitions"
+DEFAULT_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
 class LiveTotals:
-    """An aggregate over a growing table, the name of its time column, and where it is published."""
+    """An aggregate over a growing table, its ``time`` and ``group`` columns, and where it is kept."""
 
     source: Table
     aggregate: Callable[[DataFrame], DataFrame]
     time: str
+    group: str
     path: str
 
     @cached_property
     def _published(self) -> Table:
         spark = self.source.spark
         totals = self.aggregate(no_rows(spark, self.source.schema)).schema
-        return Table(spark, self.path, declare(totals, year=INT), "year")
+        return Table(spark, self.path, declare(totals, month=DATE), "month")
 
     def start(self, progress: str, **trigger: object) -> StreamingQuery:
         """Run on one of Spark's triggers, such as ``processingTime="1 minute"``.
 
-        A batch that is repeated after a stop starts from the same state and stores the same rows.
+        A batch yields only the totals that it changed, and only their months are rewritten. If it
+        is repeated after a stop, it starts from the same state and stores the same rows.
         """
-
-        def store(totals: DataFrame, _batch_no: int) -> None:
-            dated = totals.withColumn("year", F.year(utc_day(self.time)))
-            self._published.replace_partitions(dated)
-
-        own_session = self.source.spark.newSession()
-        own_session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+        spark = self.source.spark
+        own_session = spark.newSession()
+        partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(DEFAULT_STATE_PARTITIONS))
+        own_session.conf.set("spark.sql.shuffle.partitions", partitions)
         rows = replace(self.source, spark=own_session).stream()
-        writer = for_each_batch(self.aggregate(rows), progress, store)
-        return writer.outputMode("complete").trigger(**trigger).start()
+        writer = for_each_batch(self.aggregate(rows), progress, self._merge)
+        return writer.outputMode("update").trigger(**trigger).start()
+
+    def _merge(self, totals: DataFrame, _batch_no: int) -> None:
+        table = replace(self._published, spark=totals.sparkSession)
+        table.finish_rewrites()
+        marks = {"month": F.trunc(utc_day(self.time), "month"), "is_new": F.lit(True)}
+        with cached(totals.withColumns(marks)) as changed:
+            stored = table.read_or_empty().where(table.holds(distinct_values(changed, "month")))
+            merged = keep_last(stack(stored, changed), [self.time, self.group], ["is_new"])
+            table.rewrite_partitions(merged)
 
     def catch_up(self, progress: str) -> None:
         """Count everything that has landed so far, then stop."""
@@ -65,7 +77,7 @@ class LiveTotals:
 
     def read(self) -> DataFrame:
         """The totals as last published."""
-        return self._published.read_or_empty().drop("year")
+        return self._published.read_or_empty().drop("month")
 
 
 def rejection_counts(orders: Table, path: str) -> LiveTotals:
@@ -80,7 +92,7 @@ def rejection_counts(orders: Table, path: str) -> LiveTotals:
             .select(F.col("window.start").alias("hour_start"), "outcome", "order_rows")
         )
 
-    return LiveTotals(orders, count, "hour_start", path)
+    return LiveTotals(orders, count, "hour_start", "outcome", path)
 
 
 def with_hour_share(counts: DataFrame) -> DataFrame:
@@ -103,4 +115,4 @@ def sliding_sales(
             .select(*bounds, "category", "order_rows", "total_quantity", "total_sales")
         )
 
-    return LiveTotals(curated, total, "window_start", path)
+    return LiveTotals(curated, total, "window_start", "category", path)

@@ -49,14 +49,20 @@ def either_limits(request):
         request.getfixturevalue("low_limits")
 
 
+def exported_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return exported_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return exported_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

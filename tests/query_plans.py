@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.session import scoped_settings
 
@@ -16,11 +17,42 @@ _SLOW_AT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|C
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that was run."""
     with scoped_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        with redirect_stdout(io.StringIO()) as text:
-            frame.explain()
-    return text.getvalue()
+        return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scales(frame: DataFrame) -> None:
     """The plan pairs no rows blindly and sends none through Python."""
     assert not re.findall(_SLOW_AT_SCALE, plan_of(frame))
+
+
+@contextmanager
+def before_each_write(spark: SparkSession, inspect) -> Iterator[None]:
+    """Hand every frame that is about to be written, in any thread, to ``inspect``."""
+    kind = type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def write(frame: DataFrame):
+        inspect(frame)
+        return writer_of(frame)
+
+    with patch.object(kind, "write", property(write)):
+        yield
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plans of all frames that the block writes."""
+    plans = []
+    with before_each_write(spark, lambda frame: plans.append(plan_of(frame))):
+        yield plans
+
+
+def shuffled_rows(spark: SparkSession, action) -> int:
+    """How many rows all stages that the action runs write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = int(str(context.dagScheduler().nextStageId()))
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, int(str(context.dagScheduler().nextStageId())))
+    known = (stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage))
+    return sum(context.statusStore().lastStageAttempt(x).shuffleWriteRecords() for x in known)

@@ -7,6 +7,7 @@ from ordermill.schemas import LONG
 from ordermill.sources.catalog import query_gold, register_gold, register_table
 from ordermill.sources.lake import Lake
 from tests.builders import (
+    DAY_1,
     DAY_2,
     UNKNOWN_PRODUCT,
     bronze_orders,
@@ -23,10 +24,15 @@ def sales_on(spark, *days):
     return curated_orders(spark, *rows)
 
 
+def stored(lake, curated):
+    lake.silver.curated.replace(curated)
+    return lake.silver.curated
+
+
 def assert_orders_per_day(gold, expected):
     for table in gold:
-        stored = table.read().select("order_date", "total_orders")
-        assert_same_rows(stored, [(march(day), orders) for day, orders in expected.items()])
+        totals = table.read().select("order_date", "total_orders")
+        assert_same_rows(totals, [(march(day), orders) for day, orders in expected.items()])
 
 
 def test_what_counts_as_a_sale_and_how_it_is_totalled(spark, lake):
@@ -69,7 +75,8 @@ def test_late_orders_restate_only_the_dates_they_touch(spark, lake):
     publish(sales_on(spark, 1, 2), lake.gold)
     untouched = [data_files(table, march(2)) for table in lake.gold]
     late = curated_orders(spark, {"order_id": "late"}, {"order_date": march(2), "quantity": None})
-    assert restate_arrivals(sales_on(spark, 1, 2).union(late), late, lake.gold) == {march(1)}
+    curated = stored(lake, sales_on(spark, 1, 2).union(late))
+    assert restate_arrivals(curated, late, lake.gold) == {DAY_1}
     assert_orders_per_day(lake.gold, {1: 2, 2: 1})
     assert [data_files(table, march(2)) for table in lake.gold] == untouched
 
@@ -78,11 +85,11 @@ def test_a_backfill_rebuilds_exactly_its_range(spark, lake):
     publish(sales_on(spark, 1, 2, 3), lake.gold)
     untouched = [data_files(table, march(1)) for table in lake.gold]
     for _ in range(2):
-        backfill(sales_on(spark, 1, 1, 2, 2, 4, 5), lake.gold, march(2), march(4))
+        backfill(stored(lake, sales_on(spark, 1, 1, 2, 2, 4, 5)), lake.gold, march(2), march(4))
     assert_orders_per_day(lake.gold, {1: 1, 2: 2, 4: 1})
     assert [data_files(table, march(1)) for table in lake.gold] == untouched
     with pytest.raises(ValueError, match="before it starts"):
-        backfill(sales_on(spark, 1), lake.gold, march(2), march(1))
+        backfill(lake.silver.curated, lake.gold, march(2), march(1))
 
 
 def test_a_cancellation_takes_its_date_out_of_net_sales(spark, lake):
@@ -100,10 +107,9 @@ def test_a_cancellation_takes_its_date_out_of_net_sales(spark, lake):
 def test_registered_names_follow_the_stored_partitions(spark, lake):
     spark.sql("CREATE DATABASE shop")
     publish(sales_on(spark, 1, 2), lake.gold)
-    register_gold(lake.gold, "shop")
-    backfill(sales_on(spark, 3), lake.gold, march(2), march(3))
     for _ in range(2):
         names = register_gold(lake.gold, "shop")
+    backfill(stored(lake, sales_on(spark, 3)), lake.gold, march(2), march(3))
     for table, name in zip(lake.gold, names.values()):
         assert_same_rows(spark.table(name).select(*table.schema.names), table.read())
         assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2

@@ -1,13 +1,16 @@
 """Raw to bronze. The broken lines here are made up for the tests."""
 
+import gzip
 import json
 from datetime import UTC, datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
 from ordermill.jobs.end_to_end import ingest_lake
-from ordermill.jobs.ingest import ingest_inferred, ingest_new_files
+from ordermill.jobs.ingest import ingest_new_files
 from ordermill.plans.lineage import IngestRun
+from ordermill.quality.feeds import undeclared_values
 from ordermill.schemas import FEEDS
 from ordermill.session import scoped_settings
 from ordermill.sources.ledger import Ledger
@@ -121,15 +124,39 @@ def test_the_same_content_under_another_path_is_a_new_file(delivered):
     assert_same_rows(stored, [(DAY_1, "run_1"), (DAY_2, "run_2")] * 2)
 
 
-def test_an_inferred_table_gains_new_fields_and_keeps_its_types(spark, lake):
-    deliver(lake, "first", DAY_1, {"n": 1, "tags": [{"ID": 1, "id": 2}]})
-    drifted = {"n": "one", "ship": {"town": "X"}}
-    deliver(lake, "second", DAY_2, drifted)
-    for feed in ("first", "second"):
-        paths = lake.path("raw", feed), lake.path("bronze", "open")
-        bronze = ingest_inferred(spark, *paths, IngestRun("run_1"))
-    stored = bronze.as_stored().read()
+def test_inferred_bronze_loses_no_value_when_fields_come_go_or_change_type(lake):
+    deliveries = {
+        DAY_1: [{"n": 1, "tags": [{"ID": 1, "id": None}, {"id": 2.5}], "empty": {}, "a.b": True}],
+        DAY_2: [{"n": "one", "ship": {"town": "X"}, "tags": []}, '{"n": [1.50]}', "{broken"],
+    }
+    bronze = lake.bronze("orders")
+    for day, lines in deliveries.items():
+        deliver(lake, "orders", day, *lines)
+        with stopping_at(Ledger, "record"):
+            ingest_new_files(lake.path("raw", "orders"), bronze, IngestRun(day), infer=True)
     assert_same_rows(
-        stored.select("n", "tags.id_", "ship.town", "load_date", "corrupt_record"),
-        [(1, [2], None, DAY_1, None), (None, None, "X", DAY_2, json.dumps(drifted))],
+        undeclared_values(bronze).select("pipeline_run_id", "field_path", "text_value", "number_value"),
+        [
+            (DAY_1, "n", None, 1.0),
+            (DAY_1, "tags.1.ID", None, 1.0),
+            (DAY_1, "tags.2.id", None, 2.5),
+            (DAY_1, "a.b", "true", None),
+            (DAY_2, "n", "one", None),
+            (DAY_2, "n", "[1.50]", None),
+            (DAY_2, "ship.town", "X", None),
+        ],
     )
+    assert_same_rows(bronze.read().select("corrupt_record"), [(None,)] * 3 + [("{broken",)])
+
+
+def test_days_without_a_new_file_are_not_opened(lake):
+    source, bronze = lake.path("raw", "orders"), lake.bronze("orders")
+    deliver(lake, "orders", DAY_1, name="old.json.gz")
+    [old] = Path(source).rglob("*.gz")
+    old.write_bytes(gzip.compress(json.dumps(ORDER).encode()))
+    ingest_new_files(source, bronze, IngestRun("run_1"))
+    # The file is spoiled on purpose: a job that opened it would fail.
+    old.write_bytes(b"no longer compressed")
+    deliver(lake, "orders", DAY_2, ORDER)
+    ingest_new_files(source, bronze, IngestRun("run_2"))
+    assert bronze.read().count() == 2

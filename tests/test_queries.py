@@ -1,4 +1,4 @@
-"""Every ready-made query that SQL can state, held against that SQL."""
+"""Every ready-made query, held against its SQL if it has any, with all plans that it writes."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,7 +8,7 @@ from ordermill.queries.catalogue import QUERIES
 from ordermill.session import scoped_settings
 from tests.builders import LOW_LIMITS
 from tests.comparison import assert_matches_sql
-from tests.query_plans import assert_scales
+from tests.query_plans import assert_scales, before_each_write
 
 MAIN_JOBS = [
     "raw_to_bronze",
@@ -20,13 +20,17 @@ MAIN_JOBS = [
 ]
 CASES = [
     *((name, "awkward_tables") for name, query in QUERIES.items() if query.sql),
-    *((name, tables) for name in MAIN_JOBS for tables in ("small_tables", "empty_tables")),
+    *((name, "small_tables") for name in MAIN_JOBS),
+    *((name, "empty_tables") for name in QUERIES),
 ]
 
 
 def check(spark, name, folder):
     result = QUERIES[name].run(spark, folder)
-    assert_matches_sql(result, QUERIES[name].sql, folder)
+    if QUERIES[name].sql:
+        assert_matches_sql(result, QUERIES[name].sql, folder)
+    else:
+        result.collect()
     assert_scales(result)
 
 
@@ -34,7 +38,8 @@ def check(spark, name, folder):
 def outcomes(request, spark):
     """Runs the selected cases a few at a time, since one tiny job leaves most cores idle."""
     selected = (item.callspec for item in request.session.items if item.parent is request.node)
-    with scoped_settings(spark, LOW_LIMITS), ThreadPoolExecutor(4) as pool:
+    checked_writes = before_each_write(spark, assert_scales)
+    with scoped_settings(spark, LOW_LIMITS), checked_writes, ThreadPoolExecutor(6) as pool:
         return {
             (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
             for name, tables in ((case.params["name"], case.params["tables"]) for case in selected)

@@ -5,20 +5,28 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.jobs.gold import backfill
+from ordermill.jobs.ingest import ingest_new_files
+from ordermill.jobs.silver import merge_loads
+from ordermill.jobs.upserts import merge_orders, order_state_table
 from ordermill.operators import bloom, windows
 from ordermill.operators.dedup import flag_repeats
 from ordermill.operators.joins import lookup
 from ordermill.operators.parsing import parse_records
 from ordermill.operators.skew import find_groups
+from ordermill.plans.lineage import IngestRun
 from ordermill.plans.products import product_master
 from ordermill.plans.sales import gold_rows
 from ordermill.quality.feeds import faulty_lines
 from ordermill.queries.common import bronze_products, curated_orders, line_archive
 from ordermill.queries.silver_steps import gold_daily_product_sales
-from ordermill.schemas import CATEGORY_SALES, RAW_ORDERS
+from ordermill.schemas import BRONZE_ORDERS, CATEGORY_SALES, RAW_ORDERS
 from ordermill.session import scoped_settings
+from ordermill.sources.lake import Lake
+from tests import builders
+from tests.builders import DAY_1, DAY_2, DAY_3, ORDER, bronze_orders, data_files, deliver, march
 from tests.comparison import rows_of
-from tests.query_plans import plan_of
+from tests.query_plans import plan_of, shuffled_rows, written_plans
 
 ROWS = 48_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -68,10 +76,72 @@ def test_products_are_not_broadcast_against_the_sessions_limit(spark, small_tabl
 @pytest.mark.parametrize(("limit", "most_kept"), [(10**6, 1_100), (1_024, 3_000), (100, ROWS)])
 def test_history_is_thinned_out_in_place_as_far_as_the_size_limit_allows(spark, limit, most_kept):
     with scoped_settings(spark, {bloom.BYTES_SETTING: str(limit)}):
-        kept = bloom.prefilter(spark.range(ROWS), spark.range(1_000), "id")
+        screen = bloom.bounded_filter(spark.range(1_000), "id")
+    kept = screen.possible_members(spark.range(ROWS), "id")
     ids = {key for (key,) in rows_of(kept)}
     assert ids >= set(range(1_000)) and len(ids) <= most_kept
-    assert ("BroadcastHashJoin" in plan_of(kept)) == (most_kept < ROWS)
+    assert screen.certain_strangers(spark.range(ROWS), "id").count() == ROWS - len(ids)
+    assert "BroadcastHashJoin" in plan_of(kept) and 64 * screen.blocks <= limit
+
+
+def orders_numbered(spark, first, last, load_date):
+    sound = bronze_orders(spark, {"load_date": load_date})
+    number = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    return sound.withColumn("order_id", number).withColumn("order_id", F.expr("'O' || order_id"))
+
+
+def merge_into_silver(lake, orders, load_date):
+    merge_loads(orders, builders.bronze_products(lake.spark, {}), lake.silver, [load_date], "run")
+
+
+def merge_into_state(lake, orders, load_date):
+    state = order_state_table(lake.spark, lake.path("silver", "state"))
+    if not state.exists():
+        merge_orders(state, orders.where(F.col("load_date") < load_date))
+    merge_orders(state, orders.where(F.col("load_date") == load_date))
+
+
+@pytest.mark.parametrize("merge", [merge_into_silver, merge_into_state])
+def test_a_merge_shuffles_no_more_with_ten_times_the_history(spark, tmp_path, merge):
+    def cost(history):
+        lake = Lake(spark, str(tmp_path / str(history)))
+        bronze = lake.table("bronze", "orders", BRONZE_ORDERS)
+        bronze.append(orders_numbered(spark, -history, 0, DAY_1))
+        bronze.append(orders_numbered(spark, 1, 200, DAY_2))
+        merge(lake, bronze.read(), DAY_2)
+        bronze.append(orders_numbered(spark, 151, 350, DAY_3))
+        return shuffled_rows(spark, lambda: merge(lake, bronze.read(), DAY_3))
+
+    with scoped_settings(spark, NO_BROADCAST):
+        assert 200 < cost(30_000) <= 1.05 * cost(3_000)
+
+
+def test_the_ingest_plans_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    def plan_size(files):
+        lake = Lake(spark, str(tmp_path / f"{files:03}"))
+        for number in range(files):
+            deliver(lake, "orders", DAY_1, ORDER, name=f"delivery_{number}.json")
+        with written_plans(spark) as plans:
+            ingest_new_files(lake.path("raw", "orders"), lake.bronze("orders"), IngestRun("run"))
+        assert lake.bronze("orders").read().count() == files and "delivery_" not in "".join(plans)
+        return len(re.sub(r"\d+", "", "".join(plans)))
+
+    assert plan_size(200) == pytest.approx(plan_size(2), rel=0.01)
+
+
+def test_a_restatement_opens_only_the_loads_that_hold_its_dates(spark, lake):
+    loads = {DAY_1: [1], DAY_2: [2], DAY_3: [1, 3], None: [2]}
+    rows = [{"load_date": load, "order_date": march(day)} for load in loads for day in loads[load]]
+    curated = lake.silver.curated
+    curated.append(builders.curated_orders(spark, *rows))
+    backfill(curated, lake.gold, march(3), march(3))
+    # These files are spoiled on purpose: a job that opened one would fail.
+    for file in data_files(curated) - data_files(curated, DAY_1) - data_files(curated, DAY_3):
+        file.write_bytes(b"no longer Parquet")
+    with written_plans(spark) as plans:
+        backfill(curated, lake.gold, march(1), march(1))
+    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[[^]]*load_date", x) for x in plans)
+    assert sorted(rows_of(lake.gold.category_sales.read(), "total_quantity")) == [(1,), (2,)]
 
 
 def test_resent_products_are_thinned_out_before_the_shuffle(spark, small_tables):
@@ -92,7 +162,8 @@ def test_unique_orders_are_totalled_with_one_shuffle(spark, small_tables):
     assert plan_of(totals).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("parse", [parse_records, faulty_lines])
-def test_lines_get_one_look_and_faulty_ones_a_second(spark, small_tables, parse):
+@pytest.mark.parametrize(("parse", "further_looks"), [(parse_records, 2), (faulty_lines, 1)])
+def test_lines_get_one_look_and_only_odd_ones_more(spark, small_tables, parse, further_looks):
     plan = plan_of(parse(line_archive(spark, small_tables, "orders"), RAW_ORDERS))
-    assert plan.count("from_json") == 2 and "Exchange" not in plan
+    assert plan.count("from_json") == 1 + further_looks and "Exchange" not in plan
+    assert plan.count('{"line":, CASE WHEN') == further_looks

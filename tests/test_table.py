@@ -123,7 +123,7 @@ def test_a_compaction_that_stops_in_mid_swap_loses_no_rows(spark, table):
 def test_a_ledger_merges_its_files_and_stays_hidden_from_readers(spark, table):
     ledger = Ledger(table, declare(id=LONG), max_files=2)
     for note in range(3):
-        ledger.record([(note,)])
+        ledger.record(spark.range(note, note + 1))
     assert len(list(Path(ledger.path).glob("*.parquet"))) == 1
     assert_same_rows(ledger.pending(spark.range(4)), [(3,)])
     assert_same_rows(table.read(), ROWS)

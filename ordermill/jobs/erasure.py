@@ -20,7 +20,8 @@ _RECORDED_ID = r'("customer_id"\s*:\s*)("(?:[^"\\]++|\\.)*+"?|-?[0-9][0-9.eE+-]*
 
 def lapsed_customers(orders: DataFrame, last_load: str) -> DataFrame:
     """The ``customer_id`` of everyone who has no bronze row in a load after ``last_load``."""
-    people = orders.where(is_filled("customer_id")).groupBy(fold("customer_id").alias("customer_id"))
+    person = fold("customer_id").alias("customer_id")
+    people = orders.where(is_filled("customer_id")).groupBy(person)
     latest = people.agg(F.max("load_date").alias("latest"))
     return latest.where(F.col("latest").isNull() | (F.col("latest") <= last_load)).drop("latest")
 

@@ -123,4 +123,5 @@ def replay_date_rejects(
         silver.curated.append(curated_rows(recovered, counted, run_id))
     # All corrections are restated, since a stopped replay may have got no further than silver.
     if gold and (corrections := silver.amendments.corrections()) is not None:
-        restate_dates(silver.curated, gold, distinct_values(corrections, utc_day("order_timestamp")))
+        dates = distinct_values(corrections, utc_day("order_timestamp"))
+        restate_dates(silver.curated, gold, dates)

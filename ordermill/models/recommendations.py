@@ -14,7 +14,7 @@ from ordermill.operators import windows
 from ordermill.operators.dedup import top_per_key
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.skew import find_groups
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 # Imaginary steps added to each product, so that two buyers who agree do not look like certainty.
 _DOUBT = 5
@@ -41,7 +41,7 @@ def recommend_products(curated: DataFrame, places: int = 10) -> DataFrame:
     while True:
         reading = _with_slack(purchases, links, depth)
         seen = materialize(_seen_products(reading, links, chart, depth, places), "candidates")
-        contenders = materialize(_contenders(seen, reading, chart, places), "contenders")
+        contenders = supersede(seen, _contenders(seen, reading, chart, places), "contenders")
         unsettled = materialize(_unsettled_customers(contenders, depth), "unsettled")
         settled = contenders.join(unsettled, "customer_id", "left_anti")
         scored.append(_full_scores(settled, reading, links.where(F.col("link_place") > depth)))

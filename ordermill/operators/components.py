@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merges = materialize(_choose_merges(edges, seed=len(passes)), "merges")
         passes.append(merges)
-        edges = materialize(_contract(edges, merges), "edges")
+        edges = supersede(edges, _contract(edges, merges), "edges")
 
     # Going backwards, each join is only as large as the graph still was in that pass.
     roots = edges.toDF("node", "root")

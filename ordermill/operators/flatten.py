@@ -72,7 +72,7 @@ def leaf_values(fields: Iterable[StructField]) -> Column:
             parts = (below(value[x.name], x.dataType, *path, F.lit(source_name(x))) for x in kind)
             return F.concat(none, *parts)
         if isinstance(kind, ArrayType):
-            parts = F.transform(value, lambda entry, i: below(entry, kind.elementType, *path, i + 1))
+            parts = F.transform(value, lambda x, i: below(x, kind.elementType, *path, i + 1))
             return F.coalesce(F.flatten(parts), none)
         values = (None, value) if isinstance(kind, NumericType) else (value, None)
         leaf = F.array(F.struct(F.concat_ws(".", *path), *map(F.lit, values))).cast(_LEAVES)

@@ -19,7 +19,7 @@ from ordermill.operators.baskets import (
     without_rare_items,
 )
 from ordermill.operators.joins import lookup
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 
 def frequent_sets(members: DataFrame, max_size: int, min_baskets: int) -> DataFrame:
@@ -38,7 +38,7 @@ def frequent_sets(members: DataFrame, max_size: int, min_baskets: int) -> DataFr
         if size < max_size:
             scope = (*scope, f"item_{size - 1}")
             held = _holders(baskets, listed, pairs).toDF(*scope, "basket", "item")
-            members = materialize(held, "holders")
+            members = supersede(listed, held, "holders")
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -61,10 +61,12 @@ def _frequent_in_large(baskets: Baskets, min_baskets: int) -> DataFrame:
     """
     scope = baskets.scope
     items = twin_classes(baskets.large, min_baskets, *scope)
-    speakers = materialize(items.groupBy(*scope, "twins").agg(F.min("item").alias("item")), "speakers")
+    speakers = items.groupBy(*scope, "twins").agg(F.min("item").alias("item"))
+    speakers = materialize(speakers, "speakers")
     rows = lookup(baskets.large, speakers, *scope, "item", how="left_semi")
-    meetings = meet(rows, rows.withColumnRenamed("item", "partner"), *scope).where("item <= partner")
-    pairs = count_shared(meetings, *scope).where(F.col("shared") >= min_baskets)
+    meetings = meet(rows, rows.withColumnRenamed("item", "partner"), *scope)
+    counts = count_shared(meetings.where("item <= partner"), *scope)
+    pairs = counts.where(F.col("shared") >= min_baskets)
     twins = lookup(items.withColumnRenamed("item", "twin"), speakers, *scope, "twins")
     for end in ("item", "partner"):
         spelled = twins.select(*scope, F.col("item").alias(end), F.col("twin").alias(f"{end}_twin"))
@@ -76,7 +78,7 @@ def _frequent_in_large(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 
 def _holders(baskets: Baskets, listed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The baskets of each frequent pair. Its first item joins the scope; its partner is the item."""
+    """The baskets of each frequent pair. Its first item joins the scope; the other is the item."""
     held = lookup(listed, pairs, *baskets.scope, "item", "partner", how="left_semi")
     if baskets.large is not None:
         held = held.unionByName(baskets.find_in_large(pairs))

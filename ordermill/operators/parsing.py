@@ -154,7 +154,7 @@ def infer_schema(lines: DataFrame, known: StructType, reserved: Collection[str])
     found = explode_fields(lines).groupBy("field_name").agg(F.schema_of_variant_agg("value"))
     kinds = found.orderBy("field_name").take(MAX_INFERRED_FIELDS + 1)
     if len(kinds) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"The lines hold over {MAX_INFERRED_FIELDS} distinct keys; declare a schema")
+        raise ValueError(f"The lines hold over {MAX_INFERRED_FIELDS} keys; declare a schema")
     known_keys = {source_name(field) for field in known}
     new = {key: _described_type(kind) for key, kind in kinds if key not in known_keys}
     taken = (*_OWN_COLUMNS, *lines.columns, *reserved, *known.names)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ordermill.operators.baskets import (
 )
 from ordermill.operators.dedup import top_per_key
 from ordermill.operators.joins import lookup
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 _DEEPENING = 8
 
@@ -80,12 +82,13 @@ def _search(
             "basket", "item AS partner", "reach AS partner_reach"
         )
         meetings = meet(lookup(large, searchers, "item", how="inner"), offered)
+        is_enough = F.col("shared") >= min_shared
         if best is None:
-            counts = count_shared(meetings)
+            best = materialize(_best(count_shared(meetings).where(is_enough), k), "partners")
         else:
             hopeful = meetings.where(_could_place(F.col("partner_reach"), F.col("partner")))
-            counts = count_shared(hopeful).unionByName(best.drop("place"))
-        best = materialize(_best(counts.where(F.col("shared") >= min_shared), k), "partners")
+            counts = count_shared(hopeful).where(is_enough).unionByName(best.drop("place"))
+            best = supersede(best, _best(counts, k), "partners")
 
         reach_left, id_left = (
             contenders.where(depth > goal).agg(F.max("reach"), F.min("item")).first()
@@ -95,7 +98,8 @@ def _search(
         bars = best.where(F.col("place") == k).selectExpr("item", "struct(shared, partner) AS bar")
         with_bar = lookup(searchers.select("item", "reach"), bars, "item")
         unsettled = with_bar.where(_could_place(F.lit(reach_left), F.lit(id_left)))
-        searchers = materialize(unsettled, "searchers")
+        store = partial(supersede, searchers) if tried else materialize
+        searchers = store(unsettled, "searchers")
         if searchers.isEmpty():
             return best
         tried, goal = goal, goal * _DEEPENING

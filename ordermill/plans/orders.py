@@ -109,9 +109,11 @@ def first_sound_records(reread: DataFrame) -> DataFrame:
 def corrected_orders(classified: DataFrame, corrections: DataFrame) -> DataFrame:
     """The orders that noted time corrections recover from classified rows."""
     record = F.struct(*MISDATED_RECORD.names).alias("record")
-    misdated = classified.where(F.col(REASON) == "INVALID_ORDER_DATE").drop("order_timestamp", REASON)
+    misdated = classified.where(F.col(REASON) == "INVALID_ORDER_DATE")
+    misdated = misdated.drop("order_timestamp", REASON)
     times = corrections.groupBy(record).agg(
-        F.min("order_timestamp").alias("order_timestamp"), F.max("replay_run_id").alias("replay_run_id")
+        F.min("order_timestamp").alias("order_timestamp"),
+        F.max("replay_run_id").alias("replay_run_id"),
     )
     return first_sound_records(lookup(misdated.select("*", record), times, "record", how="inner"))
 

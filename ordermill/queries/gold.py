@@ -310,7 +310,7 @@ _STAR_ATTRIBUTES = """order_date, customer_id, product_id, product_name, categor
 
 
 def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the early loads as a star schema, add the rest, and join facts to their dimensions."""
+    """Publish the early loads as a star schema, add the rest, and join facts to dimensions."""
     curated, is_early = curated_orders(spark, folder), loaded_by(CURATED_HISTORY_END)
     star = Star.at(spark, Lake.scratch(spark).path("gold", "star"))
     for loads in (is_early, ~is_early):

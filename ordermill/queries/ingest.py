@@ -118,7 +118,7 @@ FROM fields GROUP BY field_name"""
 
 
 def ingest_evolving_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest two deliveries with all their fields; returns each undeclared value that bronze has."""
+    """Ingest two deliveries with all their fields; returns each undeclared value in bronze."""
     lake = Lake.scratch(spark)
     for number in deliver_in_turns(lake, folder, DELIVERED_HISTORY_END):
         ingest_lake(lake, (FIRST_RUN, SECOND_RUN)[number - 1], only_new=True, infer=True)

@@ -219,7 +219,9 @@ FROM sound QUALIFY arrival_no = max(arrival_no) OVER (PARTITION BY order_id)"""
 _RETAINED_AFTER = "2026-02-14"
 
 
-def erase_customers(spark: SparkSession, folder: str, last_load: str = _RETAINED_AFTER) -> DataFrame:
+def erase_customers(
+    spark: SparkSession, folder: str, last_load: str = _RETAINED_AFTER
+) -> DataFrame:
     """Erase the customers with no order after a load; counts what each stored table then holds."""
     lake = Lake.scratch(spark)
     bronze, silver = lake.table("bronze", "orders", BRONZE_ORDERS), lake.silver
@@ -234,7 +236,7 @@ def erase_customers(spark: SparkSession, folder: str, last_load: str = _RETAINED
         "rejected": silver.rejected.read().select(record, "load_date"),
     }
     columns = "load_date", "customer_id", "quantity"
-    rows = (each.select(F.lit(name).alias("stored_table"), *columns) for name, each in tables.items())
+    rows = (tables[name].select(F.lit(name).alias("stored_table"), *columns) for name in tables)
     is_erased = F.col("customer_id") == erasure.ERASED
     return stack(*rows).groupBy("stored_table", "load_date").agg(
         F.count("*").alias("stored_rows"),
@@ -252,7 +254,8 @@ judged AS (
     FROM classified
 ),
 placed AS (
-    SELECT *, unnest(['bronze', if(rejection_reason IS NULL, 'curated', 'rejected')]) AS stored_table
+    SELECT *,
+           unnest(['bronze', if(rejection_reason IS NULL, 'curated', 'rejected')]) AS stored_table
     FROM judged
 )
 SELECT stored_table, load_date, count(*) AS stored_rows, count(*) FILTER (is_erased) AS erased_rows,

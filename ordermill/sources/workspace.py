@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -36,9 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder that lasts until the application ends."""
+    return _scratch(spark, label).address
+
+
+def _scratch(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), f"ordermill-{label}")
     folder.discard_at_exit()
-    return folder.address
+    return folder
 
 
 def materialize(rows: DataFrame, label: str, **write_options: str) -> DataFrame:
@@ -47,9 +54,24 @@ def materialize(rows: DataFrame, label: str, **write_options: str) -> DataFrame:
     The copy is fixed, is pruned by column when read, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.mode("append").options(**write_options).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _scratch(spark, label)
+    rows.write.mode("append").options(**write_options).parquet(folder.address)
+    copy = spark.read.schema(rows.schema).parquet(folder.address)
+    _folders[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the scratch tables of frames from ``materialize``, which must not be read again."""
+    for copy in copies:
+        _folders.pop(copy).discard()
+
+
+def supersede(copy: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` the next state of a loop, then free the ``copy`` that held the last one."""
+    successor = materialize(rows, label)
+    release(copy)
+    return successor
 
 
 @contextmanager

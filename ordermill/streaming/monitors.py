@@ -34,7 +34,7 @@ DEFAULT_STATE_PARTITIONS = 4
 
 @dataclass(frozen=True)
 class LiveTotals:
-    """An aggregate over a growing table, its ``time`` and ``group`` columns, and where it is kept."""
+    """An aggregate over a growing table, its ``time`` and ``group`` columns, and its folder."""
 
     source: Table
     aggregate: Callable[[DataFrame], DataFrame]

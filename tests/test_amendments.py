@@ -74,7 +74,8 @@ def test_a_recovered_order_reaches_gold_and_stays_until_a_valid_one_arrives_firs
     for run in (refresh_lake, rebuild_lake):
         run(spark, lake.root, "run_2")
         assert units_sold(lake) == [(DAY_1, "Kitchen", 2), (DAY_3, "Kitchen", 5)]
-        assert ("O2", "replay") in rows_of(lake.silver.curated.read(), "order_id", "pipeline_run_id")
+        replayed = lake.silver.curated.read().where("pipeline_run_id = 'replay'")
+        assert rows_of(replayed, "order_id") == [("O2",)]
     deliver(lake, "orders", DAY_1, order("O2"))
     assert units_sold(refresh_lake(spark, lake.root, "run_3")) == [(DAY_1, "Kitchen", 3)]
 
@@ -137,7 +138,8 @@ def test_erasure_points_out_a_working_copy_that_another_job_left(spark, lake):
 def test_star_keys_are_gapless_and_stable_across_stops_and_repeats(spark, lake):
     star = Star.at(spark, lake.root)
     publish_loads(curated_orders(spark, {"customer_id": "M"}, {"customer_id": None}), star)
-    later = curated_orders(spark, *({"customer_id": x, "load_date": DAY_2} for x in ("A", "M", None)))
+    buyers = ({"customer_id": name, "load_date": DAY_2} for name in ("A", "M", None))
+    later = curated_orders(spark, *buyers)
     with stopping_before(star.customers.table):
         publish_loads(later, star)
     for _ in range(2):
@@ -148,7 +150,8 @@ def test_star_keys_are_gapless_and_stable_across_stops_and_repeats(spark, lake):
 
 def test_an_empty_load_date_is_not_taken_for_a_missing_one(spark, lake):
     loads = ["", "", None]
-    orders = bronze_orders(spark, *({"order_id": f"O{n}", "load_date": x} for n, x in enumerate(loads)))
+    rows = ({"order_id": f"O{n}", "load_date": load} for n, load in enumerate(loads))
+    orders = bronze_orders(spark, *rows)
     holding = lake.table("silver", "held", CURATED_ORDERS)
     verdicts = gate_loads(orders, bronze_products(spark), lake.silver, holding, "run_1")
     assert_same_rows(verdicts.select("load_date", "published_rows"), [("", 2), (None, 1)])

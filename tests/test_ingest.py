@@ -135,7 +135,9 @@ def test_inferred_bronze_loses_no_value_when_fields_come_go_or_change_type(lake)
         with stopping_at(Ledger, "record"):
             ingest_new_files(lake.path("raw", "orders"), bronze, IngestRun(day), infer=True)
     assert_same_rows(
-        undeclared_values(bronze).select("pipeline_run_id", "field_path", "text_value", "number_value"),
+        undeclared_values(bronze).select(
+            "pipeline_run_id", "field_path", "text_value", "number_value"
+        ),
         [
             (DAY_1, "n", None, 1.0),
             (DAY_1, "tags.1.ID", None, 1.0),

@@ -71,7 +71,8 @@ def assert_parsed_like_python(spark, lines):
 def test_numbers_in_text_fields_stay_as_written(spark):
     values = r"""100001562.0 1.50 1e2 1E+2 1e999 -0 -0.0 20000024566000000001.0 true [1.50,"2.50"]
         {"a\"-1":1e2,"b":[0.10,null]}""".split()
-    lines = [f'{{"x":"\\\\","id":0.5,"id": {value} ,"units":{n}}}' for value in values for n in (1, 0.5)]
+    layout = r'{"x":"\\","id":0.5,"id": %s ,"units":%s}'
+    lines = [layout % (value, units) for value in values for units in (1, 0.5)]
     parsed = parse_records(archive(spark, *lines, '{"id":"1.50"}', '{"id":"[x"}'), FEED)
     assert_same_rows(parsed.select("id"), list(zip([*values * 2, "1.50", "[x"])))
 
@@ -201,7 +202,8 @@ def test_typed_columns_are_conformed_by_casting(spark):
 
 
 def test_a_conversion_that_loses_something_fails(spark):
-    rows = frame(spark, "id string, units double, price string", [("a", 2.5, " 1"), ("b", 2.0, "1.5")])
+    layout = "id string, units double, price string"
+    rows = frame(spark, layout, [("a", 2.5, " 1"), ("b", 2.0, "1.5")])
     assert_same_rows(conform(rows, FEED).drop("verdicts"), [("a", None, None), ("b", 2, 1.5)])
 
 
@@ -218,10 +220,12 @@ def test_schema_validation_fails_the_dates_that_silver_refuses(spark, awkward_ta
 
 
 def test_lists_at_any_depth_are_expanded_and_siblings_are_aligned(spark):
-    layout = "tags array<string>, ship struct<stops: array<struct<town: string>>>, grid array<array<int>>"
+    layout = "tags array<string>, ship struct<stops: array<struct<town: string>>>"
+    layout += ", grid array<array<int>>"
     record = ["a", "b", "c"], {"stops": [{"town": "X"}, None]}, [[1, 2]]
     flat = flatten_all(frame(spark, layout, [record, ([], None, None)]))
-    assert flat.columns == "tags_no tags ship_stops_no ship_stops_town grid_no grid_no_no grid".split()
+    names = "tags_no tags ship_stops_no ship_stops_town grid_no grid_no_no grid"
+    assert flat.columns == names.split()
     assert_same_rows(
         flat,
         [

@@ -140,7 +140,8 @@ def test_a_restatement_opens_only_the_loads_that_hold_its_dates(spark, lake):
         file.write_bytes(b"no longer Parquet")
     with written_plans(spark) as plans:
         backfill(curated, lake.gold, march(1), march(1))
-    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[[^]]*load_date", x) for x in plans)
+    assert len(plans) == 2
+    assert all(re.search(r"PartitionFilters: \[[^]]*load_date", plan) for plan in plans)
     assert sorted(rows_of(lake.gold.category_sales.read(), "total_quantity")) == [(1,), (2,)]
 
 

@@ -10,7 +10,7 @@ from ordermill.session import run_together, scoped_settings
 from ordermill.sources.frames import small_frame
 from ordermill.sources.ledger import Ledger
 from ordermill.sources.table import Table
-from ordermill.sources.workspace import materialize, shared_folder
+from ordermill.sources.workspace import materialize, shared_folder, supersede
 from tests.builders import DAY_1, DAY_2, DAY_3, data_files, stopping_before
 from tests.comparison import assert_same_rows
 
@@ -135,6 +135,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(f"/{Path(shared_folder(spark)).name}/" in file for file in stored.inputFiles())
 
 
+def test_a_superseded_result_frees_its_folder(spark):
+    first = materialize(spark.range(3), "numbers")
+    [file, *_] = first.inputFiles()
+    assert rows_of(supersede(first, first.where("id = 1"), "numbers")) == [(1,)]
+    assert not Path(file.removeprefix("file:")).parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -57,7 +57,8 @@ def running_totals(numbers: Column) -> Column:
 
     def totals(blocks: Column) -> Column:
         def from_bases(bases: Column) -> Column:
-            return F.transform(blocks, lambda each, i: F.slice(scan(each, bases[i]), 2, _SCAN_BLOCK))
+            scans = F.transform(blocks, lambda block, i: scan(block, bases[i]))
+            return F.transform(scans, lambda sums: F.slice(sums, 2, _SCAN_BLOCK))
 
         sums = F.transform(blocks, lambda each: F.aggregate(each, zero, lambda a, b: a + b))
         return F.flatten(let(scan(sums, zero), from_bases))

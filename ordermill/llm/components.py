@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.tasks import map_groups
 from ordermill.operators.joins import lookup
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 LINKS = "id long, component long"
 
@@ -40,12 +40,12 @@ def label_components(links: DataFrame, links_per_group: int = 1 << 18) -> DataFr
     """
     stars = materialize(links.toDF("id", "component").where("id != component"), "links")
     groups = max(1, math.ceil(stars.count() / links_per_group))
-    stars = _reduce_to_stars(stars, groups, "id", "component")
+    stars = supersede(stars, _reduce_to_stars(stars, groups, "id", "component"), "stars")
     while not _is_settled(stars):
         lowest = stars.groupBy("id").agg(F.min("component").alias("above"))
         moved = lookup(stars, lowest.withColumnRenamed("id", "component"), "component")
         raised = moved.select("id", F.coalesce("above", "component").alias("component"))
-        stars = _reduce_to_stars(raised, groups, "id")
+        stars = supersede(stars, _reduce_to_stars(raised, groups, "id"), "stars")
     return stars
 
 
@@ -62,7 +62,7 @@ def _reduce_to_stars(links: DataFrame, groups: int, *keys: str) -> DataFrame:
         return {"id": ids[lowest != ids], "component": lowest[lowest != ids]}
 
     grouped = links.withColumn("group", F.pmod(F.xxhash64(*keys), groups))
-    return materialize(map_groups(grouped, "group", stars, LINKS), "stars")
+    return map_groups(grouped, "group", stars, LINKS)
 
 
 def _is_settled(stars: DataFrame) -> bool:

@@ -74,8 +74,8 @@ class TextEncoder:
         words = split_words(texts)
         entries = self._remember(words.distinct)
         ids = words.texts.expand(self._memo_ids.take(entries))
-        held = self._memo_words.nbytes + self._memo_ids.values.nbytes + self._memo_ids.offsets.nbytes
-        if held > self._memo_bytes:
+        held = self._memo_words, self._memo_ids.values, self._memo_ids.offsets
+        if sum(part.nbytes for part in held) > self._memo_bytes:
             self._forget()
         return ids
 

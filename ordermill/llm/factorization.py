@@ -68,14 +68,14 @@ class FactorizationMachine:
 def fit_machine(
     rows: Ragged, labels: np.ndarray, counts: np.ndarray, features: int, fitting: Fitting
 ) -> FactorizationMachine:
-    """Fit counted rows of feature numbers to labels 0 and 1. Without rows, chances are near zero."""
+    """Fit counted rows of feature numbers to labels 0 and 1. With no rows, chances are near 0."""
     random = np.random.default_rng(fitting.seed)
     share = (labels @ counts + 0.01) / (counts.sum() + 1)
     machine = FactorizationMachine(
         np.log([share / (1 - share)]), random.normal(0, 0.01, (features, 1 + fitting.rank))
     )
     optimisers = _Adam(machine.bias), _Adam(machine.parameters)
-    # A row joins a batch with a chance that grows with its count, and is weighted to make up for it.
+    # A row's chance to join a batch grows with its count, and its weight makes up for that.
     chances = np.minimum(1, counts * fitting.batch_rows / max(1, len(rows)))
     for step in range(fitting.steps):
         batch = np.flatnonzero(random.random(len(rows)) < chances)

@@ -36,7 +36,8 @@ class KMeansTree:
             if len(centres) == 1:
                 return next(numbers)
             labels = nearest(part, centres)
-            return _Branch(centres, [grow(part[labels == i], depth + 1) for i in range(len(centres))])
+            children = [grow(part[labels == i], depth + 1) for i in range(len(centres))]
+            return _Branch(centres, children)
 
         self._root = grow(points, 0)
         self.leaves = next(numbers)
@@ -65,7 +66,8 @@ class KMeansTree:
         while queue:
             node = heapq.heappop(queue)[-1]
             while not isinstance(node, int):
-                best, *others = sorted(zip((node.centres @ -query).tolist(), arrivals, node.children))
+                priorities = (node.centres @ -query).tolist()
+                best, *others = sorted(zip(priorities, arrivals, node.children))
                 for other in others:
                     heapq.heappush(queue, other)
                 node = best[-1]

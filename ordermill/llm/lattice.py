@@ -35,7 +35,7 @@ class PieceModel:
 
     @classmethod
     def from_weights(cls, weights: Mapping[bytes, float], end_weight: float) -> PieceModel:
-        """Normalise the weights. A missing single byte gets the least, so any word can be spelled."""
+        """Normalise the weights. A missing byte gets the least, so that any word can be spelled."""
         least = min(weights.values())
         weights = {bytes([byte]): least for byte in range(256)} | dict(weights)
         prefixes = {piece[:end] for piece in weights for end in range(len(piece) + 1)}
@@ -43,7 +43,8 @@ class PieceModel:
         edges = [256 * nodes[text[:-1]] + text[-1] for text in nodes if text]
         total = sum(weights.values()) + end_weight
         log_probs = np.full(len(nodes), -np.inf)
-        log_probs[[nodes[piece] for piece in weights]] = np.log(list(weights.values())) - np.log(total)
+        pieces = [nodes[piece] for piece in weights]
+        log_probs[pieces] = np.log(list(weights.values())) - np.log(total)
         return cls(np.array(edges), log_probs, float(np.log(end_weight / total)))
 
     @classmethod

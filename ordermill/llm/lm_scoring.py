@@ -21,7 +21,7 @@ from ordermill.llm.columns import text_or_empty
 from ordermill.llm.lattice import Lattices, PieceModel
 from ordermill.llm.tasks import map_batches
 from ordermill.llm.words import split_words
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 _LATTICE_BYTES = 256 << 10
 _LONGEST_BROADCAST_WORD = 64
@@ -49,8 +49,8 @@ def score_documents(
     """Learn from all rows that are not ``held_out``, and score the whole ``text`` of every row.
 
     A to Z are lower-cased, and a text's tokens are its words and one end. Returns ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, and two log10
-    probabilities: ``base_score`` by smoothed token counts, and ``score`` by the lattice.
+    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, and two
+    log10 probabilities: ``base_score`` by smoothed token counts, and ``score`` by the lattice.
 
     A null or empty text is the end alone. Each row counts and is scored on its own, whether its id
     is null or repeated; where ``held_out`` is null, the row is learnt from. With nothing to learn
@@ -102,7 +102,8 @@ def _expected_uses(counts: DataFrame, model: PieceModel) -> np.ndarray:
         uses = Lattices(batch["word"], shared.value).expected_uses(batch["count"].to_numpy())
         return {"piece": np.flatnonzero(uses), "uses": uses[uses > 0]}
 
-    partial = map_batches(counts.where("count > 0"), expect, "piece long, uses double", _LATTICE_BYTES)
+    learnt = counts.where("count > 0")
+    partial = map_batches(learnt, expect, "piece long, uses double", _LATTICE_BYTES)
     summed = partial.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     return np.bincount(summed["piece"].to_numpy(), summed["uses"].to_numpy(), len(model.log_probs))
 
@@ -115,7 +116,7 @@ def _with_marginals(counts: DataFrame, model: PieceModel) -> DataFrame:
         return {"word": batch["word"], "count": batch["count"], "score": scores}
 
     solved = map_batches(counts, solve, "word string, count long, score double", _LATTICE_BYTES)
-    return materialize(solved, "lexicon")
+    return supersede(counts, solved, "lexicon")
 
 
 def _frequent_words(lexicon: DataFrame, most: int) -> pa.Table:

@@ -26,7 +26,7 @@ from ordermill.llm.tasks import map_batches, map_groups
 from ordermill.llm.tiles import Sides, into_tiles
 from ordermill.operators.bloom import bounded_filter
 from ordermill.operators.joins import lookup
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, release, supersede
 
 _PRINTS = "id long, n_shingles long, n_bytes long, digest binary, keys array<long>, sketch binary"
 _SKETCHED_BYTES = 4 << 20
@@ -79,6 +79,7 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     firsts = classes.select("digest", F.col("id").alias("component"))
     copies = comparable.select("digest", "id").join(firsts, "digest").drop("digest")
     labels = label_components(around_leaders.union(between).union(copies))
+    release(classes, members, around_leaders)
     return with_components(prints.select("id", "n_shingles"), labels).select(
         F.col("id").alias("doc_id"),
         "n_shingles",
@@ -96,7 +97,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     affected = materialize(verdicts.where("NOT kept OR count > 1").drop("count"), "affected")
     rows = docs.select(as_row(docs.columns), F.col("doc_id").cast("long").alias("doc_id"))
     screen = bounded_filter(affected, "doc_id")
-    suspects = screen.possible_members(rows, "doc_id").join(affected.hint("merge"), "doc_id", "left")
+    suspects = screen.possible_members(rows, "doc_id")
+    suspects = suspects.join(affected.hint("merge"), "doc_id", "left")
     parts = [screen.certain_strangers(rows, "doc_id"), suspects.where("kept IS NULL")]
     if not affected.where("kept").isEmpty():
         smallest = F.min_by("row", F.struct("row.text")).alias("row")
@@ -123,14 +125,15 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.where("size > 1"), "buckets")
     likely = bounded_filter(shared, "bucket").possible_members(entries, "bucket")
-    return materialize(likely.join(shared.hint("merge"), "bucket"), "members")
+    return supersede(shared, likely.join(shared.hint("merge"), "bucket"), "members")
 
 
 def _leader_groups(members: DataFrame) -> DataFrame:
     """Each leader as the core of a group, with the members of all its buckets as guests."""
-    is_core = (F.col("id") == F.col("leader")).alias("is_core")
     pairs = members.select("leader", "id").distinct()
-    return pairs.select(F.col("leader").alias("group"), "id", F.lit(0).alias("band"), is_core)
+    return pairs.selectExpr(
+        "leader AS group", "id", "0 AS band", "id = leader AS is_core", "id AS component"
+    )
 
 
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
@@ -147,8 +150,6 @@ def _confirmed_links(
     groups: DataFrame, classes: DataFrame, texts: DataFrame, resemblance: Resemblance
 ) -> DataFrame:
     """Enough links to connect whatever is similar within the groups."""
-    if "component" not in groups.columns:
-        groups = groups.withColumn("component", F.col("id"))
     sketched = groups.join(classes.drop("digest").hint("merge"), "id")
     sketched = materialize(sketched.withColumn("keys", F.slice("keys", 1, F.col("band"))), "groups")
     weight = F.col("n_bytes") + _BYTES_PER_MEMBER
@@ -158,7 +159,8 @@ def _confirmed_links(
         suspects = tile.take(np.union1d(*_likely_pairs(tile, resemblance)))
         return dict(zip(suspects.column_names, suspects.columns))
 
-    suspects = materialize(map_groups(tiles, "tile", screen, tiles.schema.toDDL()), "suspects")
+    suspects = map_groups(tiles, "tile", screen, tiles.schema.toDDL())
+    suspects = supersede(sketched, suspects, "suspects")
     needed = bounded_filter(suspects, "id").possible_members(texts, "id").distinct()
     with_texts = suspects.join(needed.hint("merge"), "id")
     return map_groups(with_texts, "tile", lambda tile: _confirm(tile, resemblance), LINKS)

@@ -75,20 +75,24 @@ class TreeIndex:
     def __init__(self, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> None:
         rows = vectors.ids_and_vectors(embeddings).dropna(subset="vector")
         sample = vectors.draw_sample(rows, settings.sample_rows)
-        leaf_points = len(sample.ids) / (1 + 2 * math.isqrt(sample.population))
-        fitted = KMeansTree(sample.matrix, max(leaf_points, _FEWEST_LEAF_POINTS), settings.branching)
+        leaves = 1 + 2 * math.isqrt(sample.population)
+        leaf_points = max(len(sample.ids) / leaves, _FEWEST_LEAF_POINTS)
+        fitted = KMeansTree(sample.matrix, leaf_points, settings.branching)
         self._tree = tree = rows.sparkSession.sparkContext.broadcast(fitted)
 
         def file_rows(batch: pa.RecordBatch) -> dict:
             leaves = tree.value.leaves_of(vectors.to_matrix(batch["vector"], tree.value.width))
             return {"id": batch["id"], "vector": batch["vector"], "leaf": leaves}
 
-        filed = materialize(map_batches(rows, file_rows, f"{rows.schema.toDDL()}, leaf long"), "index")
+        filed = map_batches(rows, file_rows, f"{rows.schema.toDDL()}, leaf long")
+        filed = materialize(filed, "index")
         self._shards = Shards.measure(filed, "leaf", fitted.leaves, F.lit(1), settings.shard_rows)
         self._rows = self._shards.assign(filed, "leaf", F.xxhash64("id"))
         self._block_rows = 2 * settings.shard_rows
 
-    def calibrate(self, queries: DataFrame, k: int, recall: float, trials: int = 256) -> Calibration:
+    def calibrate(
+        self, queries: DataFrame, k: int, recall: float, trials: int = 256
+    ) -> Calibration:
         """Widen the visits until recall is met, with two standard errors to spare.
 
         Up to ``trials`` of the queries are compared with all rows. The leaves of their true
@@ -112,7 +116,7 @@ class TreeIndex:
         return Calibration(tree.leaves, 1.0)
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Each query's best rows in its ``visits`` best leaves, or in more if those hold too few."""
+        """Each query's best rows in its ``visits`` best leaves, or more if those hold too few."""
         return self._search(_distinct_queries(queries), k, visits).drop("leaf")
 
     def _search(self, asked: DataFrame, k: int, visits: int) -> DataFrame:
@@ -133,7 +137,8 @@ class TreeIndex:
             lambda tile: _search_tile(tile, k),
             "query_id long, vec_id long, score double, leaf long",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf")
         return ranked.where(F.col("rank") <= k)
 
@@ -178,14 +183,20 @@ def _search_tile(tile: pa.RecordBatch, k: int) -> dict:
         products[ids[strip, None] == ids[rows]] = -np.inf
         for query, rough in zip(strip, products):
             bar = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-            close = rows[(rough >= bar - rounding * np.abs(matrix[query]).sum()) & (rough > -np.inf)]
+            bar -= rounding * np.abs(matrix[query]).sum()
+            close = rows[(rough >= bar) & (rough > -np.inf)]
             # A matrix product rounds by position. Summed like this, equal vectors tie exactly.
             exact = (matrix[close] * matrix[query]).sum(axis=1)
             best = np.lexsort((ids[close], -exact))[:k]
             askers += [query] * len(best)
             winners += close[best].tolist()
             scores += exact[best].tolist()
-    return {"query_id": ids[askers], "vec_id": ids[winners], "score": scores, "leaf": leaf_of[winners]}
+    return {
+        "query_id": ids[askers],
+        "vec_id": ids[winners],
+        "score": scores,
+        "leaf": leaf_of[winners],
+    }
 
 
 def _leaf_products(

@@ -48,8 +48,8 @@ def pack_documents(
 ) -> DataFrame:
     """Pack every ``text`` into sequences of at most ``window`` tokens; one row per piece.
 
-    A piece is ``length`` of its document's ``doc_tokens`` ids from ``start`` on, given in ``ids`` as
-    little-endian unsigned 32-bit integers. It lies at ``offset`` in sequence ``sequence_id``.
+    A piece is ``length`` of its document's ``doc_tokens`` ids from ``start`` on, given in ``ids``
+    as little-endian unsigned 32-bit integers. It lies at ``offset`` in sequence ``sequence_id``.
     Sequence ids have gaps. Only the last sequence of a shard, one in about ``shard_windows``, can
     need padding.
 
@@ -97,7 +97,8 @@ def _pack_shard(
     shard: pa.RecordBatch, statistics: TermStatistics, id_type: np.dtype, window: int
 ) -> dict:
     shard = shard.append_column("is_full", pc.equal(shard["length"], window))
-    shard = shard.sort_by([(name, "ascending") for name in ("is_full", "doc_id", "doc_row", "start")])
+    order = "is_full", "doc_id", "doc_row", "start"
+    shard = shard.sort_by([(name, "ascending") for name in order])
     passages = Ragged.from_binary(shard["ids"], id_type)
     short = shard[: shard["is_full"].false_count]
     documents = short["doc_id"].dictionary_encode(null_encoding="encode").indices.to_pylist()

@@ -32,7 +32,7 @@ from ordermill.sources.workspace import scratch_folder
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
     return embedding_duplicates(read_export(spark, folder, "embeddings"), min_cosine=0.95)
 
 
@@ -51,7 +51,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, by a model that never saw the held-out labels."""
     score = presets.toxicity_model(spark, folder).score(spark, text_or_empty())
     docs = read_export(spark, folder, "documents")
-    scored = docs.select("doc_id", presets.label_is_held_out().alias("held_out"), score.alias("score"))
+    held_out = presets.label_is_held_out().alias("held_out")
+    scored = docs.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= presets.TOXIC_SCORE).cast("int"))
 
 
@@ -120,4 +121,5 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     extracted = extract_main_text(read_export(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

@@ -32,7 +32,7 @@ _ROUNDING_SLACK = 1e-6
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Pivots are fitted on at most ``sample_rows``. A cell is joined in blocks of ``block_rows``."""
+    """Pivots are fitted on at most ``sample_rows``. Cells are joined in ``block_rows`` a side."""
 
     max_pivots: int = 4096
     sample_rows: int = 32_768

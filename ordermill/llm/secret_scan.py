@@ -152,7 +152,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
     def uncovered(code_points: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            part = F.substring(code_points, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            first, size = (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")
+            part = F.substring(code_points, first, size)
             return F.when(start <= end, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32"))
 
         return F.zip_with(froms, tos, between)

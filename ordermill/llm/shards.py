@@ -31,7 +31,7 @@ class Shards:
     def measure(
         cls, rows: DataFrame, group: str, groups: int, weight: Column, capacity: int
     ) -> Shards:
-        """The fewest equal shards of at most ``capacity`` for rows of groups 0 to ``groups - 1``."""
+        """The fewest equal shards of at most ``capacity``, for ``groups`` numbered from 0."""
         summed = rows.groupBy(group).agg(F.sum(weight).alias("weight")).toArrow()
         weights = np.zeros(groups, np.int64)
         weights[summed[group].to_numpy()] = summed["weight"].to_numpy()
@@ -47,7 +47,8 @@ class Shards:
         """Add ``shard``. One row per group is broadcast."""
         present = np.flatnonzero(self.weights)
         stretches = {group: present, "low": self.bounds[present], "span": self.weights[present]}
-        placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(stretches))), group)
+        layout = rows.sparkSession.createDataFrame(pa.table(stretches))
+        placed = rows.join(F.broadcast(layout), group)
         point = F.col("low") + F.floor(F.pmod(row_hash, _POINTS) / _POINTS * F.col("span"))
         return placed.select(*rows.columns, F.floor(point / self.length).alias("shard"))
 

@@ -55,7 +55,11 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column) -> Column:
         """That chance as a column. It depends on the whole, non-null text and on nothing else."""
         shared = spark.sparkContext.broadcast(self)
-        return column_function(spark, lambda x: pa.array(shared.value.probabilities(x)), "double")(text)
+
+        def chances(texts: pa.Array) -> pa.Array:
+            return pa.array(shared.value.probabilities(texts))
+
+        return column_function(spark, chances, "double")(text)
 
 
 def fit_toxicity(
@@ -142,7 +146,7 @@ def _telling_terms(examples: DataFrame, learning: Learning) -> pa.Array:
 
     def log_likelihood(toxic: Column, documents: Column) -> Column:
         sides = toxic, documents - toxic
-        return sum(F.when(side > 0, side * F.log(side / documents)).otherwise(0.0) for side in sides)
+        return sum(F.when(n > 0, n * F.log(n / documents)).otherwise(0.0) for n in sides)
 
     documents, toxic = F.col("documents"), F.col("toxic")
     evidence = 2 * (
@@ -150,6 +154,7 @@ def _telling_terms(examples: DataFrame, learning: Learning) -> pa.Array:
         + log_likelihood(all_toxic - toxic, all_documents - documents)
         - log_likelihood(F.lit(all_toxic), F.lit(all_documents))
     )
-    telling = counts.where((documents >= learning.min_documents) & (evidence >= learning.min_evidence))
+    common = counts.where(documents >= learning.min_documents)
+    telling = common.where(evidence >= learning.min_evidence)
     best = telling.orderBy(evidence.desc(), "term").limit(learning.max_terms)
     return best.select("term").toArrow()["term"].combine_chunks()

@@ -106,7 +106,9 @@ def _bitmap(query: Query, postings: Mapping[str, Column]) -> Column:
     if isinstance(query, str):
         return postings[query]
     parts = (_bitmap(part, postings) for part in query.parts)
-    return reduce(lambda a, b: a.bitwiseAND(b) if isinstance(query, AllOf) else a.bitwiseOR(b), parts)
+    if isinstance(query, AllOf):
+        return reduce(lambda a, b: a.bitwiseAND(b), parts)
+    return reduce(lambda a, b: a.bitwiseOR(b), parts)
 
 
 # A piece of a pattern is summed up by the set of all strings that it matches, or else by a query.

@@ -28,7 +28,8 @@ def is_usable(vector: Column) -> Column:
     numbers = vector.cast("array<double>")
     reach = F.greatest(F.array_max(numbers), -F.array_min(numbers))
     # Where it finds no NaN, array_contains gives null if the array holds a null.
-    return (~F.array_contains(numbers, math.nan) & (reach > 0) & (reach < math.inf)).eqNullSafe(True)
+    is_whole = ~F.array_contains(numbers, math.nan)
+    return (is_whole & (reach > 0) & (reach < math.inf)).eqNullSafe(True)
 
 
 def ids_and_vectors(embeddings: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "ÉCOLE École école ΟΔΟΣ İ 𝔘𝔫𝔦 😀 no split\x1fhere \x00",
+    "ÉCOLE École e\u0301cole ΟΔΟΣ İ 𝔘𝔫𝔦 😀\u00a0no split\x1fhere \x00",
     "it's <|endoftext|> and <|ENDOFTEXT|> </s> 12,5%",
     "x" * 5_000,
 ]
@@ -64,7 +64,7 @@ def prose(seed: int, words: int, vocabulary: int = 3000) -> str:
 
 def words_of(text: str | None) -> list[str]:
     """The words of a text with A to Z in lower case."""
-    return [word.decode() for word in re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())]
+    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:

@@ -55,11 +55,12 @@ def test_components_join_up_across_groups_of_links(spark):
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 700)), (-5, 300), (7, 7)]
     labels = label_components(spark.createDataFrame(links), links_per_group=60)
     expected = smallest_reachable({end for link in links for end in link}, links)
-    assert sorted(rows_of(labels)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(rows_of(labels)) == sorted((x, low) for x, low in expected.items() if x != low)
 
 
 def test_tiles_are_bounded_and_hold_each_needed_pair_once(spark):
-    rows = spark.range(150).selectExpr("id", "if(id < 140, 0, id % 2 + 1) AS g", "id % 3 = 0 AS is_core")
+    columns = "id", "if(id < 140, 0, id % 2 + 1) AS g", "id % 3 = 0 AS is_core"
+    rows = spark.range(150).selectExpr(*columns)
     tiles = defaultdict(list)
     for row in into_tiles(rows, "g", F.lit(1), capacity=10).collect():
         tiles[row.tile].append(row)

@@ -46,7 +46,7 @@ def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
         ("<p>&amp;lt; &#233;&#x1F600;&nbsp;&lt;b&gt; 1 < 2", "&lt; é😀 <b> 1 < 2"),
         ('<script>x = "</p>"</script><p title="a>b">t<!-- <p>no --></p><style>p{}', "t"),
         ("</div></p>a<p>b</i></nav><a href='", "a b"),
-        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "�A"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
         ("<nav>only a menu</nav>", ""),
     ],
     ids=range(7),
@@ -55,8 +55,11 @@ def test_markup_is_stripped_and_references_are_decoded(page, text):
     assert main_text(page) == text
 
 
+SOUP = [" ", *"< > </ / p a div article nav script = \" ' <!-- &# 1 ; x".split()]
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ / p a div article nav script = \" ' <!-- &# 1 ; x".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_is_an_error(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -65,7 +68,8 @@ def test_no_tag_soup_is_an_error(parts):
 def test_odd_rows_pass_through(spark):
     rows = [(1, None, ""), (None, "", ""), (2, "<p>a", "a"), (2, "<p>a", "a")]
     rows.append((3, "<p><b>word" * 50_000, " ".join(["word"] * 50_000)))
-    pages = spark.createDataFrame([(*row[:2], 0) for row in rows], "page_id long, html string, text int")
+    layout = "page_id long, html string, text int"
+    pages = spark.createDataFrame([(*row[:2], 0) for row in rows], layout)
     assert_same_rows(extract_main_text(pages), rows)
     assert rows_of(extract_main_text(pages.where("page_id < 0"))) == []
 

@@ -46,7 +46,8 @@ def baseline(rows):
     counts = Counter(x for doc_id, tokens in texts if not is_held_out(doc_id) for x in tokens)
     total = counts.total()
     for doc_id, tokens in texts:
-        score = sum(math.log10((counts[x] + 0.1) / (total + 0.1 * (len(counts) + 1))) for x in tokens)
+        mass = total + 0.1 * (len(counts) + 1)
+        score = sum(math.log10((counts[token] + 0.1) / mass) for token in tokens)
         known = sum(token in counts for token in tokens)
         yield doc_id, is_held_out(doc_id), len(tokens), known, total, pytest.approx(score, rel=1e-9)
 

@@ -11,7 +11,7 @@ from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, stored_rows, with_clashes, words_of
 from tests.query_plans import plan_of
 
-SOURCES = ["hot", "B", "hot", "a", None, "é", "hot", "￿", "😀", ""]
+SOURCES = ["hot", "B", "hot", "a", None, "é", "hot", "\uffff", "😀", ""]
 ROWS = [(n, "w " * (1 + n * 7 % 40), SOURCES[n % 10]) for n in range(600)]
 ROWS += [(1000 + n, text, "odd") for n, text in enumerate(ODD_TEXTS)]
 ROWS += [(2000, None, "wordless"), (None, "no id", "a"), (2001, "w " * 3000, "hot")]

@@ -48,7 +48,7 @@ def test_clustered_vectors_need_few_visits_even_with_a_hot_group(spark):
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [(0, [1.0, 2.0])] * 2 + [(7, [3.0]), (5, [1.0, 1.0]), (5, [1.0, 1.0]), (9, [-1.0, 0, 4.0])]
+    rows = [(0, [1.0, 2.0]), (5, [1.0, 1.0])] * 2 + [(7, [3.0]), (9, [-1.0, 0, 4.0])]
     table = with_clashes(embeddings(spark, [*rows, (None, [9.0]), *enumerate(unusable, start=20)]))
     found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, k=20)
     assert_same_rows(found, [(0, 1, 5, 3.0), (0, 2, 5, 3.0), (0, 3, 7, 3.0), (0, 4, 9, -1.0)])

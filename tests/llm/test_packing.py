@@ -25,7 +25,8 @@ def grouped(pieces, key, place):
 def test_the_index_scores_by_the_formula_with_statistics_of_all_passages(spark):
     passages = [[1, 1, 2], [2, 3, 3, 3], [4], [1, 3], [1, 5]]
     stored = [(np.array(ids, "<u2").tobytes(), len(ids)) for ids in passages]
-    statistics = term_statistics(spark.createDataFrame(stored, ["ids", "length"]), np.dtype("<u2"), 6)
+    table = spark.createDataFrame(stored, ["ids", "length"])
+    statistics = term_statistics(table, np.dtype("<u2"), id_limit=6)
 
     def weight(term, passage):
         holders, count = sum(term in each for each in passages), passage.count(term)

@@ -25,7 +25,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, large_tables, plain_
     docs = with_clashes(documents(spark, [*clean, *planted, clean[5]]))
     *stages, packed = after_each_stage(spark, docs, large_tables)
     assert all(stage.dtypes == docs.dtypes for stage in stages)
-    polite, distinct, masked, mixed = (Counter(rows_of(x, "doc_id", "text", "source")) for x in stages)
+    kept = (Counter(rows_of(stage, "doc_id", "text", "source")) for stage in stages)
+    polite, distinct, masked, mixed = kept
     assert polite == Counter([*clean, *planted[1:], clean[5]])
     assert distinct == Counter([*clean, planted[2]])
     assert masked == Counter([*clean, (102, "my [SECRET] here", "a")])

@@ -14,7 +14,7 @@ def brute_force(rows, min_cosine):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= min_cosine) & ~np.eye(len(ids), dtype=bool)
     lowest = smallest_reachable(ids, ((ids[a], ids[b]) for a, b in np.argwhere(linked)))
-    return [(each, int(n), lowest[each], lowest[each] == each) for each, n in zip(ids, linked.sum(1))]
+    return [(x, int(n), lowest[x], lowest[x] == x) for x, n in zip(ids, linked.sum(axis=1))]
 
 
 @pytest.mark.parametrize(("width", "min_cosine"), [(3, 0.995), (6, 0.95), (64, 0.3)])

@@ -28,8 +28,10 @@ PHRASES = {
 @pytest.fixture(scope="module")
 def model(spark):
     phrases = list(PHRASES) * 200
-    docs = documents(spark, [(n, f"{prose(n, 20)} {x}") for n, x in enumerate(phrases)] + [(-1, None)])
-    judged = [(n, PHRASES[x]) for n, x in enumerate(phrases)] + [(None, 1), (-1, 0), (-2, 1), (0, None)]
+    texts = [(n, f"{prose(n, 20)} {phrase}") for n, phrase in enumerate(phrases)]
+    docs = documents(spark, [*texts, (-1, None)])
+    judged = [(n, PHRASES[phrase]) for n, phrase in enumerate(phrases)]
+    judged += [(None, 1), (-1, 0), (-2, 1), (0, None)]
     labels = spark.createDataFrame(judged, "doc_id long, toxic int")
     return fit_toxicity(docs.withColumn("toxic", F.lit(1)), labels, Learning(sample_rows=1800))
 

@@ -7,6 +7,8 @@ the operator behind each stage describes; none of them stops a run.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import presets
@@ -16,8 +18,9 @@ from ordermill.llm.packing import pack_documents
 from ordermill.llm.queries import with_checksums
 from ordermill.llm.secret_scan import mask_secrets
 from ordermill.llm.toxicity import drop_toxic
+from ordermill.session import build_session
 from ordermill.sources.exports import read_export
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +65,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, storing what each hands to the next."""
-    docs = read_export(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    (name, first), *later = STAGES
+    docs = materialize(first(spark, read_export(spark, sf_dir, "documents"), sf_dir), name)
+    for name, stage in later:
+        docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and store its result."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
+from enum import IntEnum
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by what they do to the flow of text.
@@ -14,10 +17,10 @@ _PARAGRAPH = frozenset(
     "tr".split()
 )
 _LAYOUT = frozenset(
-    "aside body center details dialog div dl fieldset figure footer form header html menu nav ol "
-    "section table ul".split()
+    "article aside body center details dialog div dl fieldset figure footer form header html main "
+    "menu nav ol section table ul".split()
 )
-_ARTICLE = frozenset({"article", "main"})
+_BOX = frozenset({"div", "main", "td"})
 _FURNITURE = frozenset(
     "aside button dialog footer form menu nav noscript object select svg template".split()
 )
@@ -42,31 +45,38 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8}+|(?<=0))\d*+")
 
 
-class Line(NamedTuple):
-    """A block of text, how many of its characters are no links, and whether it is in an article."""
+class Standing(IntEnum):
+    """What the page itself says about a place in it."""
 
-    text: str
-    plain_chars: int
-    in_article: bool
+    UNDECLARED = 0
+    MAIN = 1
+    ARTICLE = 2
 
 
-class _Element(NamedTuple):
-    tag: str
-    is_furniture: bool
-    in_article: bool
+class Line(NamedTuple):
+    """A block of text, how much of it is no link, and the number of the box that it lies in."""
 
+    text: str = ""
+    plain_chars: int = 0
+    standing: Standing = Standing.UNDECLARED
+    box: int | None = None
 
-_EMPTY = Line("", 0, False)
 
+class _Element(NamedTuple):
+    tag: str = ""
+    is_furniture: bool = False
+    standing: Standing = Standing.UNDECLARED
+    box: int = 0
 
-def strip_markup(page: str, article_gap: int) -> list[Line]:
+
+def strip_markup(page: str, gap: int) -> list[Line]:
     """One line per block of text, with character references decoded and white space collapsed.
 
     Scripts, styles, comments and what the page itself declares as furniture go with their text.
-    Outside of articles each layout tag leaves an empty line, and an article's border leaves
-    ``article_gap`` of them. Unclosed and stray tags are tolerated.
+    Outside of articles each layout tag leaves an empty line. The borders of an article, and of any
+    other box with several lines, leave ``gap`` more. Unclosed and stray tags are tolerated.
     """
-    reader, position = _Reader(article_gap), 0
+    reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         reader.add_text(page[position : markup.start()])
         position = markup.end()
@@ -76,14 +86,26 @@ def strip_markup(page: str, article_gap: int) -> list[Line]:
             reader.open(markup["tag"].lower(), markup["attributes"].lower())
     reader.add_text(page[position:])
     reader.end_line()
-    return reader.lines
+    return list(_with_borders(reader.lines, gap))
+
+
+def _with_borders(lines: list[Line], gap: int) -> Iterator[Line]:
+    last = {line.box: number for number, line in enumerate(lines)}
+    first: dict[int | None, int] = {}
+    for number, line in enumerate(lines):
+        has_several = first.setdefault(line.box, number) < last[line.box]
+        is_framed = line.text and (has_several or line.standing == Standing.ARTICLE)
+        border = [Line()] * gap if is_framed else []
+        yield from border if number == first[line.box] else ()
+        yield line
+        yield from border if number == last[line.box] else ()
 
 
 class _Reader:
-    def __init__(self, article_gap: int) -> None:
+    def __init__(self) -> None:
         self.lines: list[Line] = []
-        self._article_gap = article_gap
-        self._elements = [_Element("", False, False)]
+        self._elements = [_Element()]
+        self._boxes = count(1)
         self._open_tags: Counter[str] = Counter()
         self._fragments: list[str] = []
         self._plain_chars = 0
@@ -93,13 +115,15 @@ class _Reader:
         if source and not inside.is_furniture:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", source))
             self._fragments.append(text)
-            if inside.in_article or not self._open_tags["a"]:
+            if inside.standing == Standing.ARTICLE or not self._open_tags["a"]:
                 self._plain_chars += len(text.strip())
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._fragments).split()):
-            plain_chars = min(self._plain_chars, len(text))
-            self.lines.append(Line(text, plain_chars, self._elements[-1].in_article))
+            # What stands between the links of a menu is no text either.
+            plain_chars = min(self._plain_chars, len(text)) * (3 * self._plain_chars > len(text))
+            inside = self._elements[-1]
+            self.lines.append(Line(text, plain_chars, inside.standing, inside.box))
         self._fragments, self._plain_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -111,10 +135,13 @@ class _Reader:
             self._leave(tag)
         if tag in _VOID or attributes.endswith("/") and not _is_block(tag):
             return
-        parent = self._elements[-1]
-        is_furniture = parent.is_furniture or _is_furniture(tag, attributes, parent.in_article)
-        in_article = parent.in_article or tag in _ARTICLE
-        self._elements.append(_Element(tag, is_furniture and tag != "main", in_article))
+        _, is_furniture, standing, box = self._elements[-1]
+        is_furniture = tag != "main" and (is_furniture or _is_furniture(tag, attributes, standing))
+        if tag == "article" or tag in _BOX and standing < Standing.ARTICLE:
+            box = next(self._boxes)
+        if tag in ("article", "main"):
+            standing = max(standing, Standing[tag.upper()])
+        self._elements.append(_Element(tag, is_furniture, standing, box))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -131,20 +158,22 @@ class _Reader:
 
     def _leave_gap(self, tag: str) -> None:
         inside = self._elements[-1]
-        if not inside.in_article and not inside.is_furniture:
-            self.lines += [_EMPTY] * (self._article_gap if tag in _ARTICLE else tag in _LAYOUT)
+        if tag in _LAYOUT and inside.standing < Standing.ARTICLE and not inside.is_furniture:
+            self.lines.append(Line())
 
 
 def _is_block(tag: str) -> bool:
-    return tag in _PARAGRAPH or tag in _LAYOUT or tag in _ARTICLE
+    return tag in _PARAGRAPH or tag in _LAYOUT
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _FURNITURE or tag == "header" and not in_article:
+def _is_furniture(tag: str, attributes: str, standing: Standing) -> bool:
+    heads_the_page = standing == Standing.UNDECLARED
+    if tag in _FURNITURE or tag == "header" and heads_the_page:
         return True
     if not attributes or tag in ("html", "body"):
         return False
     values = dict(_ATTRIBUTE.findall(attributes))
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    is_page_header = not in_article and _PAGE_HEADER_NAME.search(names)
-    return bool("hidden" in values or is_page_header or _FURNITURE_NAME.search(names))
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_page_header = heads_the_page and _PAGE_HEADER_NAME.search(names)
+    return bool(is_hidden or is_page_header or _FURNITURE_NAME.search(names))

@@ -23,25 +23,30 @@ from ordermill.llm.tasks import column_function
 class LineBlocks:
     """A block is ``window`` lines. It surges at ``surge_chars``, or at the page's peak if lower.
 
-    Links count as no text, and text inside a declared article ``article_weight`` times. A stretch
-    with a surge is kept if it holds at least ``min_share`` of what the largest one holds.
+    Links count as no text. Text counts ``emphasis`` times in the page's main element, and as many
+    times more in an article. A stretch with a surge is kept if it holds ``min_share`` of what the
+    largest one holds, and so are the other lines of the box that holds its longest line.
     """
 
     window: int = 3
     surge_chars: int = 86
-    article_weight: int = 20
-    min_share: float = 0.3
+    emphasis: int = 5
+    min_share: float = 0.5
 
     def main_text(self, page: str) -> str:
         """The lines of the main stretches of one page, in page order, joined by spaces."""
         lines = strip_markup(page, self.window)
-        sizes = [x.plain_chars * (self.article_weight if x.in_article else 1) for x in lines]
-        stretches = [(stretch, sum(sizes[stretch])) for stretch in self._stretches(sizes)]
-        enough = self.min_share * max((size for _, size in stretches), default=0)
-        kept = (line for stretch, size in stretches if size >= enough for line in lines[stretch])
-        return " ".join(line.text for line in kept if line.text)
-
-    def _stretches(self, sizes: list[int]) -> Iterator[slice]:
+        sizes = [line.plain_chars * self.emphasis**line.standing for line in lines]
+        stretches = {each: sum(sizes[each.start : each.stop]) for each in self._stretches(sizes)}
+        enough = self.min_share * max(stretches.values(), default=0)
+        kept, boxes = set(), set()
+        for stretch in (each for each in stretches if stretches[each] >= enough):
+            kept.update(stretch)
+            boxes.add(lines[max(stretch, key=sizes.__getitem__)].box)
+        kept.update(n for n, line in enumerate(lines) if line.box in boxes and sizes[n])
+        return " ".join(lines[n].text for n in sorted(kept) if lines[n].text)
+
+    def _stretches(self, sizes: list[int]) -> Iterator[range]:
         """The lines from the foot of each surge to the dive that follows it."""
         blocks = [sum(sizes[first : first + self.window]) for first in range(len(sizes) + 1)]
         surge = min(self.surge_chars, max(blocks))
@@ -49,7 +54,7 @@ class LineBlocks:
         for number, block in enumerate(blocks):
             if not block:
                 if has_surged:
-                    yield slice(foot, number)
+                    yield range(foot, number)
                 foot, has_surged = None, False
             else:
                 foot = number if foot is None and sizes[number] else foot

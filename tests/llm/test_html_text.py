@@ -28,6 +28,14 @@ def test_an_article_goes_on_after_an_interruption():
     assert main_text(f"<p>{FIRST}</p><div><ul>{LINKS}</ul></div><p>{SECOND}") == f"{FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize("box", ["div", "td"])
+def test_undeclared_neighbours_and_comments_are_set_off_by_their_boxes(box):
+    remarks = f"<div><p>A reader<p>{ASIDE}</div>" * 12
+    page = f"""<main><{box}>{ASIDE}</{box}><{box}><h2>Title</h2><p>{FIRST}</p><aside></aside>
+        <div class="ad"></div><p>The end.</p><a>Back</a> | <a>Next page</a></{box}>{remarks}"""
+    assert main_text(page) == f"Title {FIRST} The end."
+
+
 def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
     page = f"""<title>{ASIDE}</title><body class="has-sidebar"><header>{FIRST}</header>
         <div id=cookie-notice>{FIRST}</div><main><article><header><h1>Head</h1></header>

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ordermill.llm.columns import ids_and_texts, text_or_empty
 from ordermill.llm.factorization import FactorizationMachine, Fitting, fit_machine
 from ordermill.llm.ragged import Ragged
+from ordermill.llm.samples import lowest_hashes
 from ordermill.llm.tasks import column_function, map_batches
 from ordermill.llm.words import hash_words, index_words, split_words
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, supersede
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 
@@ -72,12 +73,7 @@ def fit_toxicity(
     each of its rows. With no examples, or no toxic one, the model finds nothing toxic. Other
     columns are ignored.
     """
-    texts = ids_and_texts(docs)
-    judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
-    hashed = judged.join(texts.select("doc_id", F.xxhash64("text").alias("text_hash")), "doc_id")
-    originals = hashed.groupBy("text_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    sample = materialize(_lowest_hashes(originals, learning.sample_rows), "labels")
-    examples = texts.join(F.broadcast(sample), "doc_id")
+    examples = _examples(ids_and_texts(docs), labels, learning.sample_rows)
     terms = _telling_terms(examples, learning)
 
     def featurise(batch: pa.RecordBatch) -> dict:
@@ -85,7 +81,7 @@ def fit_toxicity(
 
     rows = map_batches(examples, featurise, "toxic int, features array<int>")
     counted = materialize(rows.groupBy("toxic", "features").count(), "examples")
-    table = _lowest_hashes(counted, learning.sample_rows).toArrow()
+    table = lowest_hashes(counted, counted.count(), learning.sample_rows).toArrow()
     features = Ragged.from_arrow(table["features"].combine_chunks())
     toxic, counts = table["toxic"].to_numpy(), table["count"].to_numpy()
     return ToxicityModel(terms, fit_machine(features, toxic, counts, len(terms), learning.fitting))
@@ -100,8 +96,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float) -> DataF
     return docs.where(model.score(docs.sparkSession, text_or_empty()) < min_score)
 
 
-def _lowest_hashes(rows: DataFrame, most: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(most)
+def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Sampled texts with their label. Only the sample is broadcast, and no text is shuffled."""
+    judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
+    judged = materialize(judged.join(texts.select("doc_id"), "doc_id", "left_semi"), "labels")
+    sampled = texts.join(F.broadcast(lowest_hashes(judged, judged.count(), most)), "doc_id")
+    originals = sampled.groupBy("toxic", F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
+    originals = supersede(judged, originals.select("doc_id", "toxic"), "labels")
+    return texts.join(F.broadcast(originals), "doc_id")
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, Ragged]:

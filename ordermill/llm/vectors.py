@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.ragged import Ragged
+from ordermill.llm.samples import lowest_hashes
 
 _STRIP_CELLS = 1 << 20
 
@@ -59,11 +60,9 @@ def strips(rows: np.ndarray, columns: int) -> list[np.ndarray]:
 
 
 def draw_sample(vectors: DataFrame, most: int) -> Sample:
-    """At most so many rows of ``id`` and ``vector``: those of lowest hash, in any partitioning."""
+    """At most so many rows of ``id`` and ``vector``, in random order."""
     population = vectors.count()
-    ticket = F.pmod(F.xxhash64("id", "vector"), 1 << 53) / (1 << 53)
-    likely = vectors.where(ticket * population < 2 * most)
-    drawn = likely.orderBy(ticket).limit(most).select("id", "vector").toArrow()
+    drawn = lowest_hashes(vectors.select("id", "vector"), population, most).toArrow()
     return Sample(drawn["id"].to_numpy(), to_matrix(drawn["vector"].combine_chunks()), population)
 
 

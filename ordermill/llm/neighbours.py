@@ -101,7 +101,7 @@ class TreeIndex:
         asked = _distinct_queries(queries)
         sample, tree = vectors.draw_sample(asked, trials), self._tree.value
         truth = self._search(asked.where(F.col("id").isin(sample.ids.tolist())), k, tree.leaves)
-        owners, leaves = (each.to_numpy() for each in truth.select("query_id", "leaf").toArrow())
+        owners, leaves = map(np.asarray, truth.select("query_id", "leaf").toArrow().columns)
         turns = [
             np.argsort(list(tree.best_bins(query)))[leaves[owners == owner]]
             for owner, query in zip(sample.ids, sample.matrix)

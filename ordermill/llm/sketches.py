@@ -70,6 +70,8 @@ class Sketching:
             sample = _scramble(_scramble(minima.astype(np.uint64) | number << 32))
             keys[:, number // self.rows] += sample
             parities[everyone, sample % self.bits] ^= True
+        # The band's number is part of its key, so that no bucket ever mixes bands.
+        keys = keys << self.bands.bit_length() | np.arange(self.bands, dtype=np.uint64)
         return keys.view(np.int64), np.packbits(parities, axis=1).view(np.uint64)
 
     def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

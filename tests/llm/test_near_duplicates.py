@@ -45,6 +45,11 @@ def test_odd_sketches_estimate_high_similarities_closely():
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.03
 
 
+def test_a_batch_without_any_word_has_empty_sets():
+    sets = shingle_sets(pa.array(["", " \n"]), 5)
+    assert sets.lengths.tolist() == [0, 0] and len(Sketching().sketch(sets)[0]) == 2
+
+
 def test_crowds_chains_and_shared_passages_match_brute_force(spark):
     passage, long_text = prose(1, 120), prose(2, 30_000)
     texts = [edited(prose(3, 100), 3 + seed % 5, seed) for seed in range(150)]

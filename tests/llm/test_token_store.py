@@ -25,6 +25,10 @@ def test_encoding_equals_the_tokenizer_whatever_is_remembered(name):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
+def test_a_batch_without_any_word_gives_end_ids(encoder):
+    assert encoder.encode(pa.array(["", " "])).to_arrow().to_pylist() == [[2], [2]]
+
+
 def test_odd_rows_make_the_round_trip_in_order(spark, tmp_path, encoder, plain_ids):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (-4, prose(0, 40_000)), *[(3, "again")] * 40]
     store = write_token_store(with_clashes(documents(spark, rows)), str(tmp_path), encoder)

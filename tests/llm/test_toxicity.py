@@ -54,6 +54,10 @@ def test_words_that_are_toxic_only_together_are_learnt(model):
     assert model.probabilities(pa.array(texts)) == pytest.approx(list(PHRASES.values()), abs=0.15)
 
 
+def test_a_batch_without_any_word_scores_as_unknown_words_do(model):
+    assert model.probabilities(pa.array([""])) == model.probabilities(pa.array(["zzz ?!"]))
+
+
 def test_filtering_reads_whole_texts_and_keeps_odd_rows(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "hello"), (20, prose(1, 50_000)), *[(21, "thanks")] * 2]
     toxic = [(30, f"{prose(1, 50_000)} rusty elves"), *[(None, "soggy goblins")] * 2]

@@ -8,13 +8,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from ordermill.functions.columns import is_among
 from ordermill.functions.times import utc_day
 from ordermill.operators.joins import stack
 from ordermill.plans.orders import sound_orders
-from ordermill.plans.sales import gold_rows, net_sales, sales_rows
+from ordermill.plans.sales import gold_rows, net_sales, rolled_up, sales_rows, subtotals
 from ordermill.schemas import CURATED_ORDERS, INT
 from ordermill.session import described_as, run_together
 from ordermill.sources.catalog import refresh_names
@@ -22,6 +22,7 @@ from ordermill.sources.frames import distinct_values
 from ordermill.sources.indexes import pruned_to
 from ordermill.sources.lake import Gold, Silver
 from ordermill.sources.table import Table
+from ordermill.sources.workspace import cached
 
 
 def build_gold(
@@ -104,11 +105,20 @@ def _rebuild(curated: Table, gold: Gold, is_chosen: Column, unique: bool = False
 def _store(
     curated: DataFrame, gold: Gold, write: Callable[[Table, DataFrame], None], unique: bool = False
 ) -> None:
-    def store(table: Table) -> None:
-        write(table, gold_rows(curated, table.schema, unique=unique))
+    def store(table: Table, rows: DataFrame) -> None:
+        write(table, rows)
         refresh_names(table)
 
-    run_together(curated.sparkSession, *(partial(store, table) for table in gold))
+    def store_both(content: Callable[[StructType], DataFrame]) -> None:
+        stores = (partial(store, table, content(table.schema)) for table in gold)
+        run_together(curated.sparkSession, *stores)
+
+    if not unique:
+        store_both(partial(gold_rows, curated))
+        return
+    # Counts of unique orders add up, so one scan serves both tables.
+    with cached(subtotals(curated, gold.daily_product_sales.schema)) as parts:
+        store_both(partial(rolled_up, parts))
 
 
 def refresh_net_sales(orders: DataFrame, products: DataFrame, table: Table) -> None:

@@ -17,7 +17,7 @@ from ordermill.sources.lake import bronze_table
 from ordermill.sources.ledger import Ledger
 from ordermill.sources.lines import list_files, read_lines
 from ordermill.sources.table import Table, unshuffled
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, scratch_scope
 
 _ADDED_COLUMNS = (*schemas.LINEAGE.names, *schemas.INGEST_AUDIT.names)
 _INGESTED_FILES = schemas.declare(source_file_uri=schemas.TEXT)
@@ -71,6 +71,7 @@ def ingest_new_files(source: str, bronze: Table, run: IngestRun, *, infer: bool
     append_once(files, read_lines(bronze.spark, source), bronze, run, infer=infer)
 
 
+@scratch_scope()
 def append_once(
     files: DataFrame, lines: DataFrame, bronze: Table, run: IngestRun, *, infer: bool = False
 ) -> None:
@@ -82,9 +83,12 @@ def append_once(
     """
     bronze.finish_rewrites()
     ledger = Ledger(bronze, _INGESTED_FILES)
+    if not bronze.exists():
+        _append(lines, bronze, run, infer)
+        ledger.record(files)
+        return
     pending = materialize(ledger.pending(files), "pending-files")
-    days = distinct_values(pending, path_load_date())
-    if not days and bronze.exists():
+    if not (days := distinct_values(pending, path_load_date())):
         return
     lines = _of_files(lines.where(is_among(path_load_date(), days)), pending)
 
@@ -109,8 +113,8 @@ def _of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> Data
 def _append(lines: DataFrame, bronze: Table, run: IngestRun, infer: bool) -> None:
     fields = source_fields(bronze)
     if infer:
-        texts = StructType([field for field in fields if field.dataType == schemas.TEXT])
-        fields = infer_schema(lines, texts, reserved=_ADDED_COLUMNS)
+        measures = [field.name for field in fields if field.dataType != schemas.TEXT]
+        fields = infer_schema(lines, fields, reserved=_ADDED_COLUMNS, open_types=measures)
         bronze = bronze_table(bronze.spark, bronze.path, fields)
     bronze.append(run.stamp(parse_records(lines, fields)), unshuffled)
 

@@ -24,7 +24,7 @@ from ordermill.plans.sales import sales_rows
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Gold, Silver
 from ordermill.sources.table import Table
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, scratch_scope
 
 # The ways in which senders are known to write an order's time.
 RECOVERABLE_FORMATS = (
@@ -89,6 +89,7 @@ def fill_unknown_products(curated: Table, products: DataFrame, gold: Gold) -> Ta
     return curated
 
 
+@scratch_scope()
 def replay_date_rejects(
     silver: Silver,
     products: DataFrame,

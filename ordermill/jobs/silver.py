@@ -23,7 +23,7 @@ from ordermill.sources.frames import distinct_values
 from ordermill.sources.indexes import KeyIndex
 from ordermill.sources.lake import Silver
 from ordermill.sources.table import Table
-from ordermill.sources.workspace import cached, materialize
+from ordermill.sources.workspace import cached, materialize, scratch_scope
 
 Loads = Collection[str | None]
 
@@ -57,6 +57,7 @@ def build_silver(
     return silver
 
 
+@scratch_scope()
 def write_silver(
     orders: DataFrame,
     products: DataFrame,
@@ -118,6 +119,7 @@ def _curated(
     return curated.unionByName(materialize(replayed, "recovered"))
 
 
+@scratch_scope()
 def merge_loads(
     orders: DataFrame,
     products: DataFrame,

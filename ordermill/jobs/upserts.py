@@ -25,7 +25,7 @@ from ordermill.schemas import DOUBLE, INT, LONG, RAW_PRODUCTS, TEXT, TIMESTAMP,
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.indexes import KeyIndex
 from ordermill.sources.table import Table
-from ordermill.sources.workspace import cached, materialize
+from ordermill.sources.workspace import cached, materialize, scratch_scope
 
 ORDER_STATE = declare(
     order_id=TEXT,
@@ -136,6 +136,7 @@ def _resolve_order(stored: Column, arriving: Column) -> Column:
     )
 
 
+@scratch_scope()
 def _upsert(state: Table, key: str, updates: DataFrame, resolve: Resolve) -> None:
     """Merge one row per key into the partitions where those keys are at home."""
     if not state.exists():

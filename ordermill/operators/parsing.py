@@ -144,9 +144,12 @@ def explode_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame, known: StructType, reserved: Collection[str]) -> StructType:
+def infer_schema(
+    lines: DataFrame, known: StructType, reserved: Collection[str], open_types: Collection[str] = ()
+) -> StructType:
     """Extend ``known`` by every other top-level field that any object line holds.
 
+    The known fields in ``open_types`` keep their names, but take their types from the lines too.
     All values of a field decide its type. Integers widen to double beside other numbers; mixed
     kinds and fields that are always null are text. Column names ignore case, so a field whose
     name is reserved or taken gets trailing underscores, and ``source_name`` recalls its key.
@@ -156,7 +159,10 @@ def infer_schema(lines: DataFrame, known: StructType, reserved: Collection[str])
     if len(kinds) > MAX_INFERRED_FIELDS:
         raise ValueError(f"The lines hold over {MAX_INFERRED_FIELDS} keys; declare a schema")
     known_keys = {source_name(field) for field in known}
-    new = {key: _described_type(kind) for key, kind in kinds if key not in known_keys}
+    types = {key: _described_type(kind) for key, kind in kinds}
+    new = {key: kind for key, kind in types.items() if key not in known_keys}
+    reopened = {name: types[name] for name in open_types if name in types}
+    known = _retyped(known, lambda field: reopened.get(field.name, field.dataType))
     taken = (*_OWN_COLUMNS, *lines.columns, *reserved, *known.names)
     return declare(known, _name_columns(new, taken))
 

@@ -58,9 +58,29 @@ def gold_rows(curated: DataFrame, schema: StructType, *, unique: bool = False) -
 
     A caller who knows each order id to be ``unique`` saves the shuffle of a distinct count.
     """
-    key = [name for name in schema.names if name not in (*_COUNTS, "total_sales")]
-    orders = F.count("*").alias("total_orders") if unique else total_orders()
-    totals = sales_rows(curated).groupBy(*key).agg(orders, total_quantity(), total_sales())
+    if unique:
+        return rolled_up(subtotals(curated, schema), schema)
+    return _narrowed(totals_by(sales_rows(curated), *_key_of(schema)), schema)
+
+
+def subtotals(curated: DataFrame, schema: StructType) -> DataFrame:
+    """Unrounded totals of unique orders by a gold table's key; they add up to any coarser one."""
+    sums = (F.sum(name).alias(name) for name in ("quantity", "order_amount"))
+    return sales_rows(curated).groupBy(*_key_of(schema)).agg(F.count("*").alias("orders"), *sums)
+
+
+def rolled_up(parts: DataFrame, schema: StructType) -> DataFrame:
+    """The content of a gold table, from ``subtotals`` by its key or a finer one."""
+    orders = F.sum("orders").alias("total_orders")
+    totals = parts.groupBy(*_key_of(schema)).agg(orders, total_quantity(), total_sales())
+    return _narrowed(totals, schema)
+
+
+def _key_of(schema: StructType) -> list[str]:
+    return [name for name in schema.names if name not in (*_COUNTS, "total_sales")]
+
+
+def _narrowed(totals: DataFrame, schema: StructType) -> DataFrame:
     narrow = [name for name in _COUNTS if schema[name].dataType == INT]
     return totals.withColumns({name: narrow_to_int(F.col(name), name) for name in narrow})
 

@@ -70,6 +70,7 @@ class OwnFolder:
     def discard(self) -> None:
         """Delete the folder now."""
         self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
     def discard_at_exit(self) -> None:
         """Delete the folder when the application ends."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ _CACHE_SETTINGS = {
 }
 
 _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +60,7 @@ def materialize(rows: DataFrame, label: str, **write_options: str) -> DataFrame:
     rows.write.mode("append").options(**write_options).parquet(folder.address)
     copy = spark.read.schema(rows.schema).parquet(folder.address)
     _folders[copy] = folder
+    _made_in_scope.get([]).append(folder)
     return copy
 
 
@@ -74,6 +77,19 @@ def supersede(copy: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     return successor
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, every table that this thread materializes within it."""
+    folders: list[OwnFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for all actions in the block; lost blocks are computed again."""

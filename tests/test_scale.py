@@ -119,14 +119,16 @@ def test_a_merge_shuffles_no_more_with_ten_times_the_history(spark, tmp_path, me
 def test_the_ingest_plans_do_not_grow_with_the_number_of_files(spark, tmp_path):
     def plan_size(files):
         lake = Lake(spark, str(tmp_path / f"{files:03}"))
-        for number in range(files):
-            deliver(lake, "orders", DAY_1, ORDER, name=f"delivery_{number}.json")
+        bronze = lake.bronze("orders")
         with written_plans(spark) as plans:
-            ingest_new_files(lake.path("raw", "orders"), lake.bronze("orders"), IngestRun("run"))
-        assert lake.bronze("orders").read().count() == files and "delivery_" not in "".join(plans)
+            for day in (DAY_1, DAY_2):
+                for number in range(files):
+                    deliver(lake, "orders", day, ORDER, name=f"delivery_{number}.json")
+                ingest_new_files(lake.path("raw", "orders"), bronze, IngestRun("run"))
+        assert bronze.read().count() == 2 * files and "delivery_" not in "".join(plans)
         return len(re.sub(r"\d+", "", "".join(plans)))
 
-    assert plan_size(200) == pytest.approx(plan_size(2), rel=0.01)
+    assert plan_size(100) == pytest.approx(plan_size(2), rel=0.01)
 
 
 def test_a_restatement_opens_only_the_loads_that_hold_its_dates(spark, lake):

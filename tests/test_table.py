@@ -10,7 +10,7 @@ from ordermill.session import run_together, scoped_settings
 from ordermill.sources.frames import small_frame
 from ordermill.sources.ledger import Ledger
 from ordermill.sources.table import Table
-from ordermill.sources.workspace import materialize, shared_folder, supersede
+from ordermill.sources.workspace import materialize, scratch_scope, shared_folder, supersede
 from tests.builders import DAY_1, DAY_2, DAY_3, data_files, stopping_before
 from tests.comparison import assert_same_rows, rows_of
 
@@ -142,6 +142,12 @@ def test_a_superseded_result_frees_its_folder(spark):
     assert not Path(file.removeprefix("file:")).parent.exists()
 
 
+def test_a_scope_frees_what_was_stored_within_it(spark):
+    with scratch_scope():
+        [file, *_] = materialize(spark.range(3), "numbers").inputFiles()
+    assert not Path(file.removeprefix("file:")).parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

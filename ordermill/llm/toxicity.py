@@ -33,12 +33,15 @@ class Learning:
 
     It knows at most ``max_terms`` terms. Each must occur in ``min_documents`` of them, and depend
     on the label with a G statistic of ``min_evidence``, by default the level of one in a thousand.
+    It must also change the odds ``min_odds_ratio`` times, since in a large sample the commonest
+    words pass any test of significance while telling next to nothing.
     """
 
     sample_rows: int = 200_000
     max_terms: int = 2048
     min_documents: int = 2
     min_evidence: float = 10.83
+    min_odds_ratio: float = 2.0
     fitting: Fitting = Fitting()
 
 
@@ -150,13 +153,17 @@ def _telling_terms(examples: DataFrame, learning: Learning) -> pa.Array:
         sides = toxic, documents - toxic
         return sum(F.when(n > 0, n * F.log(n / documents)).otherwise(0.0) for n in sides)
 
-    documents, toxic = F.col("documents"), F.col("toxic")
-    evidence = 2 * (
-        log_likelihood(toxic, documents)
-        + log_likelihood(all_toxic - toxic, all_documents - documents)
-        - log_likelihood(F.lit(all_toxic), F.lit(all_documents))
+    def log_odds(toxic: Column, documents: Column) -> Column:
+        return F.log((toxic + 0.5) / (documents - toxic + 0.5))
+
+    present = F.col("toxic"), F.col("documents")
+    absent = all_toxic - F.col("toxic"), all_documents - F.col("documents")
+    overall = F.lit(all_toxic), F.lit(all_documents)
+    evidence = 2 * (log_likelihood(*present) + log_likelihood(*absent) - log_likelihood(*overall))
+    telling = counts.where(
+        (F.col("documents") >= learning.min_documents)
+        & (evidence >= learning.min_evidence)
+        & (F.exp(F.abs(log_odds(*present) - log_odds(*absent))) >= learning.min_odds_ratio)
     )
-    common = counts.where(documents >= learning.min_documents)
-    telling = common.where(evidence >= learning.min_evidence)
     best = telling.orderBy(evidence.desc(), "term").limit(learning.max_terms)
     return best.select("term").toArrow()["term"].combine_chunks()

@@ -29,7 +29,7 @@ from ordermill.operators.joins import lookup
 from ordermill.sources.workspace import materialize, release, supersede
 
 _PRINTS = "id long, n_shingles long, n_bytes long, digest binary, keys array<long>, sketch binary"
-_SKETCHED_BYTES = 4 << 20
+_SKETCHED_BYTES = 3 << 20
 _BYTES_PER_MEMBER = 4096
 
 

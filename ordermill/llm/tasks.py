@@ -20,7 +20,11 @@ import ordermill
 from ordermill.sources.filesystem import child, write_new_file
 from ordermill.sources.workspace import scratch_folder
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 5 << 20
+
+# Spark would hand over up to 64 MB at once, of which both of its sides keep several copies.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 Work = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
@@ -34,7 +38,7 @@ def map_batches(
 
     A piece holds at most ``piece_bytes``, unless it is a single row.
     """
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +52,7 @@ def map_batches(
 
 def map_groups(rows: DataFrame, key: str, work: Work, schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each key. The caller has bounded the size of these groups."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -61,7 +65,7 @@ def column_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function that applies ``work`` to pieces of its argument."""
-    _supply_library(spark)
+    _prepare(spark)
 
     def run(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(piece) for piece in _pieces(values, PIECE_BYTES)])
@@ -77,6 +81,12 @@ def _pieces[T: (pa.Array, pa.RecordBatch)](rows: T, limit: int) -> Iterator[T]:
         yield rows
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Spark reads the batch size when a plan runs, so it stays set; a submitter's choice wins."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this package to the executors, unless it was submitted as an archive already."""
     context, package = spark.sparkContext, Path(ordermill.__file__).parent

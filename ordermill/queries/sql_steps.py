@@ -177,7 +177,9 @@ IS_SALE = """order_id IS NOT NULL AND order_date IS NOT NULL AND quantity IS NOT
     AND unit_price IS NOT NULL AND order_amount IS NOT NULL"""
 SALES = f"sales AS (FROM curated_orders WHERE {IS_SALE})"
 
-TOTAL_SALES = "round(sum(order_amount), 2) AS total_sales"
+# Spark rounds a double as it is printed, so 8.995 becomes 9.00 although it is stored as less.
+TOTAL_SALES = """coalesce(round(try_cast(sum(order_amount)::VARCHAR AS DECIMAL(38, 18)), 2)::DOUBLE,
+    sum(order_amount)) AS total_sales"""
 TOTALS = f"""count(DISTINCT order_id) AS total_orders, sum(quantity)::BIGINT AS total_quantity,
     {TOTAL_SALES}"""
 GOLD_TOTALS = f"""count(DISTINCT order_id)::INTEGER AS total_orders,

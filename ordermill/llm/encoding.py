@@ -6,6 +6,7 @@ import os
 from functools import cached_property
 from itertools import batched
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,19 @@ class TextEncoder:
         by_word = self._ask(pa.array(_SPACING_PROBE.split())).values
         return np.array_equal(whole, by_word) and all(text.split() == [text] for text in added)
 
+    @cached_property
+    def _keeps_plain_words(self) -> bool:
+        """Whether a word of the letters a to z reaches the tokenizer's model as it is."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([ascii_lowercase * 8, "plain", "a"])
+        agree = np.array_equal(self._ask(probe).values, self._ask_model(probe).values)
+        return agree and not any(text.isalpha() for text in added)
+
+    def _ask_model(self, words: pa.Array) -> Ragged:
+        """Skips normalising and splitting, which take most of the time that a word costs."""
+        tokens = map(self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False))
+        return Ragged.from_lists([[token.id for token in word] for word in tokens], self.id_type)
+
     def _ask(self, strings: pa.Array) -> Ragged:
         rows = [
             encoding.ids
@@ -85,11 +99,13 @@ class TextEncoder:
         hits = np.flatnonzero(wanted_as >= 0)
         entries = np.full(len(words), -1)
         entries[wanted_as[hits]] = hits
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._memo_words) + np.arange(len(missing))
-        new_words = words.take(missing).cast(pa.string())
-        self._memo_ids = self._memo_ids.followed_by(self._ask(new_words))
-        self._memo_words = pa.concat_arrays([self._memo_words, new_words])
+        is_plain = np.asarray(pc.match_substring_regex(words, "^[a-z]+$")) & self._keeps_plain_words
+        for is_meant, ask in ((is_plain, self._ask_model), (~is_plain, self._ask)):
+            missing = np.flatnonzero(is_meant & (entries < 0))
+            entries[missing] = len(self._memo_words) + np.arange(len(missing))
+            new_words = words.take(missing).cast(pa.string())
+            self._memo_ids = self._memo_ids.followed_by(ask(new_words))
+            self._memo_words = pa.concat_arrays([self._memo_words, new_words])
         return entries
 
     def _forget(self) -> None:

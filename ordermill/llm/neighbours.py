@@ -24,6 +24,7 @@ from ordermill.llm.shards import Shards
 from ordermill.llm.tasks import map_batches, map_groups
 from ordermill.llm.tiles import Sides, into_tiles
 from ordermill.operators.joins import stack
+from ordermill.operators.skew import task_count
 from ordermill.sources.workspace import materialize
 
 _FEWEST_LEAF_POINTS = 8
@@ -145,7 +146,9 @@ class TreeIndex:
 
 def _distinct_queries(queries: DataFrame) -> DataFrame:
     usable = vectors.ids_and_vectors(queries).dropna(subset="vector")
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    # Walking the tree costs far more than a query's bytes suggest, so the task count is fixed.
+    spread = usable.repartition(task_count(queries.sparkSession), "id")
+    return spread.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _route(batch: pa.RecordBatch, tree: KMeansTree, shards: Shards, k: int, visits: int) -> dict:

@@ -1,9 +1,10 @@
 """Toxicity, by a factorization machine over hashed terms.
 
 Pairwise factors let the model learn that an insult and the mention of a group are toxic together
-though harmless apart. A term counts once however often it occurs and however long the text is, so
-a few words can mark a very long document. Hashes have 64 bits, and only the terms that say most
-about the label get parameters, so no rare word inherits an insult's weight by collision.
+though harmless apart. A word or stem is one term if it occurs and another if it occurs again, which
+tells a tirade from a passing mention. Neither is diluted by the length of the text, so a few words
+can mark a very long document. Hashes have 64 bits, and only the terms that say most about the label
+get parameters, so no rare word inherits an insult's weight by collision.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.columns import ids_and_texts, text_or_empty
 from ordermill.llm.factorization import FactorizationMachine, Fitting, fit_machine
-from ordermill.llm.ragged import Ragged
+from ordermill.llm.ragged import Ragged, offsets_of, ranges
 from ordermill.llm.samples import lowest_hashes
 from ordermill.llm.tasks import column_function, map_batches
 from ordermill.llm.words import hash_words, index_words, split_words
@@ -109,38 +110,49 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return texts.join(F.broadcast(originals), "doc_id")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
-    """The hashes of the batch's terms, and each text's terms as positions in that list.
+def _forms(words: pa.Array) -> tuple[np.ndarray, Ragged]:
+    """The hashes of the words' forms, and each word's forms as positions in that list.
 
-    Terms are the lower-cased runs of letters and digits, and their stems, by which a word's
+    Forms are the lower-cased runs of letters and digits, and their stems, by which a word's
     unseen inflections are recognised.
     """
-    words = split_words(texts)
-    runs = index_words(pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+"))
+    runs = index_words(pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+"))
     closed = pc.binary_join_element_wise(runs.distinct, "", " ")
-    forms = [closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS)]
-    terms = pa.concat_arrays(forms).dictionary_encode()
-    by_run = terms.indices.to_numpy().reshape(len(forms), len(closed)).T
-    held, _ = words.texts.expand(runs.texts).tally()
-    by_text = Ragged(by_run[held.values].ravel(), held.offsets * len(forms))
-    return hash_words(terms.dictionary).view(np.int64), by_text
+    cuts = [closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS)]
+    forms = pa.concat_arrays(cuts).dictionary_encode()
+    by_run = forms.indices.to_numpy().reshape(len(cuts), len(closed)).T.ravel()
+    distinct, _ = Ragged.from_lengths(by_run, np.full(len(closed), len(cuts))).tally()
+    return hash_words(forms.dictionary).view(np.int64), runs.texts.expand(distinct)
+
+
+def _terms(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, Ragged]:
+    """The hashes of the batch's terms, and each text's distinct terms as positions in that list.
+
+    Term ``2 * n`` is the first use of form ``n``, and the next term is its second use. If ``known``
+    is given, forms with neither term in it are skipped.
+    """
+    words = split_words(texts)
+    forms, by_word = _forms(words.distinct)
+    hashes = np.column_stack([forms, ~forms])
+    if known is not None:
+        by_word = by_word.where(np.isin(hashes, known).any(axis=1)[by_word.values])
+    held, counts = words.texts.expand(by_word).tally()
+    uses = np.minimum(counts, 2)
+    return hashes.ravel(), Ragged(ranges(2 * held.values, uses), offsets_of(uses)[held.offsets])
 
 
 def _features(texts: pa.Array, known: pa.Array) -> Ragged:
-    hashes, by_text = _terms(texts)
+    hashes, by_text = _terms(texts, known)
     numbers = by_text.look_up(pc.index_in(hashes, value_set=known).fill_null(-1).to_numpy())
     return numbers.where(numbers.values >= 0).tally()[0]
 
 
 def _count_terms(batch: pa.RecordBatch) -> dict:
-    hashes, by_text = _terms(batch["text"])
-    held, _ = by_text.tally()
+    hashes, held = _terms(batch["text"])
     in_toxic = held.values[batch["toxic"].to_numpy()[held.owners()] == 1]
-    return {
-        "term": hashes,
-        "documents": np.bincount(held.values, minlength=len(hashes)),
-        "toxic": np.bincount(in_toxic, minlength=len(hashes)),
-    }
+    documents, toxic = (np.bincount(x, minlength=len(hashes)) for x in (held.values, in_toxic))
+    seen = documents > 0
+    return {"term": hashes[seen], "documents": documents[seen], "toxic": toxic[seen]}
 
 
 def _telling_terms(examples: DataFrame, learning: Learning) -> pa.Array:

@@ -54,6 +54,22 @@ def test_words_that_are_toxic_only_together_are_learnt(model):
     assert model.probabilities(pa.array(texts)) == pytest.approx(list(PHRASES.values()), abs=0.15)
 
 
+def test_a_repeated_stem_is_told_from_a_passing_mention(spark):
+    phrases = {"goblin": 0, "goblins": 0, "goblin, goblin": 1, "goblins! Goblins": 1, "": 0}
+    examples = list(enumerate(list(phrases) * 60))
+    docs = documents(spark, [(n, f"{prose(n, 20)} {phrase}") for n, phrase in examples])
+    judged = [(n, phrases[phrase]) for n, phrase in examples]
+    model = fit_toxicity(docs, spark.createDataFrame(judged, "doc_id long, toxic int"))
+    unseen = {"a goblinish grin": False, "goblinish goblinry": True, "goblin " * 1000: True}
+    assert list(model.probabilities(pa.array(list(unseen))) >= 0.3) == list(unseen.values())
+
+
+def test_a_score_does_not_depend_on_the_rest_of_its_batch(model):
+    texts = [*PHRASES, "soggy soggy-goblins", "elves", "rusty"]
+    alone = [model.probabilities(pa.array([text]))[0] for text in texts]
+    assert list(model.probabilities(pa.array(texts))) == alone
+
+
 def test_a_batch_without_any_word_scores_as_unknown_words_do(model):
     assert model.probabilities(pa.array([""])) == model.probabilities(pa.array(["zzz ?!"]))
 

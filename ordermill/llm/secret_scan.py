@@ -26,8 +26,8 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 class SecretRule:
     """A Java pattern that never matches the empty text.
 
-    Its leftmost non-overlapping matches are found first. Those whose ``group`` is shorter than
-    ``min_length`` are then dropped.
+    Its leftmost non-overlapping matches are found first. The secret in each is its ``group``, which
+    must end where the match does. Secrets shorter than ``min_length`` are then dropped.
     """
 
     kind: str
@@ -67,7 +67,7 @@ STANDARD_RULES = (*BASE_RULES, *ENVELOPE_RULES)
 def scan_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """For each input ``row``, the ``spans`` of all matches in its whole ``text``.
+    """For each input ``row``, the ``spans`` of all secrets in its whole ``text``.
 
     A span has ``start`` and exclusive ``end`` in code points, and the position and ``kind`` of its
     ``rule``. Spans are ordered by start, ties by rule; those of different rules may overlap.
@@ -128,21 +128,20 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
     def lengths(strings: Column) -> Column:
         return F.transform(strings, lambda each: F.length(each).cast("long"))
 
+    def group_lengths(group: int) -> Column:
+        return lengths(F.regexp_extract_all(text, pattern, group))
+
     def span(end: Column, length: Column) -> Column:
-        return F.struct(end - length, F.lit(number), end, F.lit(rule.kind))
+        secret = F.struct(end - length, F.lit(number), end, F.lit(rule.kind))
+        return F.when(length >= rule.min_length, secret)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(lengths(F.split(text, pattern)), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: gap + match))
-        return F.zip_with(ends, matches, span).cast(_SPANS)
-
-    spans = let(lengths(F.regexp_extract_all(text, pattern, 0)), locate)
-    if not rule.min_length:
-        return spans
-    measured = lengths(F.regexp_extract_all(text, pattern, rule.group))
-    return F.array_compact(
-        F.zip_with(spans, measured, lambda each, length: F.when(length >= rule.min_length, each))
-    )
+        secrets = group_lengths(rule.group) if rule.group else matches
+        return F.array_compact(F.zip_with(ends, secrets, span).cast(_SPANS))
+
+    return let(group_lengths(0), locate)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

@@ -29,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, large_tables, plain_
     polite, distinct, masked, mixed = kept
     assert polite == Counter([*clean, *planted[1:], clean[5]])
     assert distinct == Counter([*clean, planted[2]])
-    assert masked == Counter([*clean, (102, "my [SECRET] here", "a")])
+    assert masked == Counter([*clean, (102, "my password=[SECRET] here", "a")])
     assert set(mixed) <= set(masked) and set(mixed.values()) == {1, 2}
     firsts = Counter(rows_of(packed.where("start = 0"), "doc_id", "doc_tokens"))
     assert firsts == Counter((doc_id, len(plain_ids(text))) for doc_id, text, _ in mixed.elements())

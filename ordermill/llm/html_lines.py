@@ -33,6 +33,10 @@ _FURNITURE_NAME = re.compile(
 )
 _PAGE_HEADER_NAME = re.compile(r"(?<![\w-])(?:site-|page-)?header(?![\w-])")
 
+# Elements that some sites put around a whole article, and the least text that such a one holds.
+_WRAPPER = frozenset({"article", "div", "form", "section"})
+_WRAPPED_CHARS = 400
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style|title|textarea|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -67,6 +71,8 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     standing: Standing = Standing.UNDECLARED
     box: int = 0
+    number: int = 0
+    chars_before: int = 0
 
 
 def strip_markup(page: str, gap: int) -> list[Line]:
@@ -75,8 +81,18 @@ def strip_markup(page: str, gap: int) -> list[Line]:
     Scripts, styles, comments and what the page itself declares as furniture go with their text.
     Outside of articles each layout tag leaves an empty line. The borders of an article, and of any
     other box with several lines, leave ``gap`` more. Unclosed and stray tags are tolerated.
+
+    A form around the whole page, or a box named ``sidebar-layout``, only looks like furniture. If
+    no declared article is left, elements with the first headline and most of the text are read too.
     """
-    reader, position = _Reader(), 0
+    reader = _read(page, wrappers=set())
+    if wrappers := reader.mistaken_wrappers():
+        reader = _read(page, wrappers)
+    return list(_with_borders(reader.lines, gap))
+
+
+def _read(page: str, wrappers: set[int]) -> _Reader:
+    reader, position = _Reader(wrappers), 0
     for markup in _MARKUP.finditer(page):
         reader.add_text(page[position : markup.start()])
         position = markup.end()
@@ -86,7 +102,7 @@ def strip_markup(page: str, gap: int) -> list[Line]:
             reader.open(markup["tag"].lower(), markup["attributes"].lower())
     reader.add_text(page[position:])
     reader.end_line()
-    return list(_with_borders(reader.lines, gap))
+    return reader
 
 
 def _with_borders(lines: list[Line], gap: int) -> Iterator[Line]:
@@ -102,16 +118,33 @@ def _with_borders(lines: list[Line], gap: int) -> Iterator[Line]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
         self.lines: list[Line] = []
+        self._wrappers = wrappers
         self._elements = [_Element()]
-        self._boxes = count(1)
+        self._numbers = count(1)
         self._open_tags: Counter[str] = Counter()
         self._fragments: list[str] = []
         self._plain_chars = 0
+        self._page_chars = 0
+        self._around_headline: list[_Element] = []
+        self._furniture_ends: dict[int, int] = {}
+
+    def mistaken_wrappers(self) -> set[int]:
+        """The numbers of the elements that were dropped although they hold the article."""
+        if any(line.standing for line in self.lines):
+            return set()
+        enough = max(_WRAPPED_CHARS, self._page_chars / 2)
+        return {
+            each.number
+            for each in self._around_headline
+            if each.is_furniture and each.tag in _WRAPPER
+            if self._furniture_ends.get(each.number, self._page_chars) - each.chars_before > enough
+        }
 
     def add_text(self, source: str) -> None:
         inside = self._elements[-1]
+        self._page_chars += len(source.strip())
         if source and not inside.is_furniture:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", source))
             self._fragments.append(text)
@@ -135,13 +168,18 @@ class _Reader:
             self._leave(tag)
         if tag in _VOID or attributes.endswith("/") and not _is_block(tag):
             return
-        _, is_furniture, standing, box = self._elements[-1]
-        is_furniture = tag != "main" and (is_furniture or _is_furniture(tag, attributes, standing))
+        if tag == "h1" and not self._around_headline:
+            self._around_headline = self._elements.copy()
+        number, (_, is_furniture, standing, box, *_) = next(self._numbers), self._elements[-1]
+        if tag == "main":
+            is_furniture = False
+        elif not is_furniture and number not in self._wrappers:
+            is_furniture = _is_furniture(tag, attributes, standing)
         if tag == "article" or tag in _BOX and standing < Standing.ARTICLE:
-            box = next(self._boxes)
+            box = number
         if tag in ("article", "main"):
             standing = max(standing, Standing[tag.upper()])
-        self._elements.append(_Element(tag, is_furniture, standing, box))
+        self._elements.append(_Element(tag, is_furniture, standing, box, number, self._page_chars))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -154,7 +192,10 @@ class _Reader:
         """Close the innermost element of this kind, if any, and whatever is still open in it."""
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
-            self._open_tags[self._elements.pop().tag] -= 1
+            closed = self._elements.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.is_furniture:
+                self._furniture_ends[closed.number] = self._page_chars
 
     def _leave_gap(self, tag: str) -> None:
         inside = self._elements[-1]

@@ -46,6 +46,29 @@ def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
     assert main_text(page) == "Head Text End"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form id="page">{}</form>',
+        '<div class="sidebar-layout"><section class="menu-open">{}</section></div>',
+        '<article class="post tag-cookies">{}</article>',
+        "<form>{}",
+    ],
+)
+def test_a_wrapper_around_the_article_is_not_taken_for_furniture(wrapper):
+    content = f"""<nav>{LINKS}</nav><h1>Title</h1><p>{FIRST}<p class="ad">{ASIDE}<p>{SECOND}
+        <form>{ASIDE}</form><div class="sidebar">{ASIDE}</div>"""
+    page = f"<body>{wrapper.format(content)}<footer>{ASIDE}</footer>"
+    assert main_text(page) == f"Title {FIRST} {SECOND}"
+
+
+def test_furniture_with_a_headline_is_still_furniture():
+    assert main_text(f"<form><h1>Sign in</h1><p>{ASIDE}</form>") == ""
+    assert main_text(f"<aside><div><h1>More</h1><p>{FIRST}<p>{SECOND}</div></aside>") == ""
+    comments = f'<div class="comments"><h1>Comments</h1><p>{FIRST}<p>{SECOND}</div>'
+    assert main_text(f"<article>{ASIDE}</article>{comments}") == ASIDE
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -11,9 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from ordermill.llm.ragged import Ragged
 
+# So few unpacked rows stay in the processor's cache between the two products that read them.
+_BLOCK_ROWS = 12
+
 
 @dataclass(frozen=True)
 class Fitting:
@@ -21,6 +25,11 @@ class Fitting:
 
     Weights are penalised by their size, which leaves chance features at zero, and factors by their
     square. Both penalties are fixed, so they matter less the more rows there are.
+
+    A row can hold a thousand unproven features, enough to learn any labels by heart. These move at
+    ``unproven_pace`` times the rate, and the size of their weights and factors is also penalised in
+    units of the slope that chance alone would give them. For factors that penalty sets in over the
+    first half of the steps, since a pair has no slope once both of its sides are at zero.
     """
 
     rank: int = 8
@@ -30,6 +39,9 @@ class Fitting:
     weight_penalty: float = 1.0
     factor_penalty: float = 5.0
     seed: int = 0
+    unproven_pace: float = 0.1
+    unproven_weight_penalty: float = 3.0
+    unproven_factor_penalty: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -41,60 +53,87 @@ class FactorizationMachine:
 
     def probabilities(self, rows: Ragged) -> np.ndarray:
         """The chance of label 1 for each row of distinct feature numbers."""
-        return self._forward(rows)[0]
+        sums = rows.look_up(self.parameters[:, 1:]).reduce()
+        return self._chances(rows.look_up(self._alone()).reduce(), sums)
 
     def gradients(
-        self, rows: Ragged, labels: np.ndarray, counts: np.ndarray
+        self, rows: Ragged | np.ndarray, labels: np.ndarray, counts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The slopes, for the bias and the parameters, of the log loss of rows counted so often."""
-        probabilities, sums = self._forward(rows)
-        errors, owners = (probabilities - labels) * counts, rows.owners()
-        pulls = [errors, *(errors * sums.T)]
-        slopes = np.column_stack(
-            [np.bincount(rows.values, pull[owners], len(self.parameters)) for pull in pulls]
-        ).astype(float)
+        """The slopes, for the bias and the parameters, of the log loss of rows counted so often.
+
+        The rows are feature numbers, or bits as ``Ragged.to_bits`` packs them.
+        """
+        features = len(self.parameters)
+        bits = rows.to_bits(features) if isinstance(rows, Ragged) else rows
+        table = _single(np.vstack([self._alone(), self.parameters.T[1:]]))
+        errors, totals = np.zeros(len(bits)), np.zeros_like(table)
+        for first in range(0, len(bits), _BLOCK_ROWS):
+            block = slice(first, first + _BLOCK_ROWS)
+            held = np.unpackbits(bits[block], axis=1, count=features).astype(np.float32)
+            sums = table @ held.T
+            errors[block] = (self._chances(sums[0], sums[1:].T) - labels[block]) * counts[block]
+            sums[0] = 1
+            totals += _single(sums * errors[block]) @ held
+        slopes = totals.T.astype(float)
         # A feature pairs with all others in its row, but not with itself.
         slopes[:, 1:] -= slopes[:, :1] * self.parameters[:, 1:]
         return errors.sum(keepdims=True), slopes
 
-    def _forward(self, rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        weights, factors = self.parameters[:, 0], self.parameters[:, 1:]
-        alone = rows.look_up(weights - (factors**2).sum(axis=1) / 2).reduce()
-        sums = rows.look_up(factors).reduce()
+    def _alone(self) -> np.ndarray:
+        return self.parameters[:, 0] - (self.parameters[:, 1:] ** 2).sum(axis=1) / 2
+
+    def _chances(self, alone: np.ndarray, sums: np.ndarray) -> np.ndarray:
         log_odds = self.bias + alone + (sums**2).sum(axis=1) / 2
-        return np.exp(-np.logaddexp(0, -log_odds)), sums
+        return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def fit_machine(
-    rows: Ragged, labels: np.ndarray, counts: np.ndarray, features: int, fitting: Fitting
+    rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, unproven: np.ndarray, fitting: Fitting
 ) -> FactorizationMachine:
-    """Fit counted rows of feature numbers to labels 0 and 1. With no rows, chances are near 0."""
-    random = np.random.default_rng(fitting.seed)
+    """Fit counted rows of packed bits to labels 0 and 1. With no rows, chances are near 0.
+
+    ``unproven`` tells for each feature whether it is not known to bear on the label by itself.
+    """
+    random, features = np.random.default_rng(fitting.seed), len(unproven)
     share = (labels @ counts + 0.01) / (counts.sum() + 1)
-    machine = FactorizationMachine(
-        np.log([share / (1 - share)]), random.normal(0, 0.01, (features, 1 + fitting.rank))
-    )
-    optimisers = _Adam(machine.bias), _Adam(machine.parameters)
+    holders = np.zeros(features)
+    for row, count in zip(rows, counts):
+        holders += count * np.unpackbits(row, count=features)
+    start = random.normal(0, 0.01, (features, 1 + fitting.rank)) * (holders > 0)[:, None]
+    machine = FactorizationMachine(np.log([share / (1 - share)]), start)
+    noise = unproven * np.sqrt(holders * share * (1 - share))
+    paces = np.where(unproven, fitting.unproven_pace, 1.0)[:, None]
+    bias_optimiser, optimiser = _Adam(machine.bias), _Adam(machine.parameters)
     # A row's chance to join a batch grows with its count, and its weight makes up for that.
     chances = np.minimum(1, counts * fitting.batch_rows / max(1, len(rows)))
     for step in range(fitting.steps):
         batch = np.flatnonzero(random.random(len(rows)) < chances)
         weights = counts[batch] / chances[batch]
-        bias_slope, slopes = machine.gradients(rows.take(batch), labels[batch], weights)
+        bias_slope, slopes = machine.gradients(rows[batch], labels[batch], weights)
         slopes[:, 0] += fitting.weight_penalty * np.sign(machine.parameters[:, 0])
         slopes[:, 1:] += fitting.factor_penalty * machine.parameters[:, 1:]
-        for optimiser, slope in zip(optimisers, (bias_slope, slopes)):
-            optimiser.descend(slope, fitting.rate * (1 - step / fitting.steps))
+        rate = fitting.rate * (1 - step / fitting.steps)
+        on_factors = fitting.unproven_factor_penalty * min(1, 2 * step / fitting.steps)
+        penalties = np.outer(noise, [fitting.unproven_weight_penalty, *[on_factors] * fitting.rank])
+        bias_optimiser.descend(bias_slope, rate)
+        optimiser.descend(slopes, rate * paces, penalties)
     return machine
 
 
+def _single(values: np.ndarray) -> np.ndarray:
+    """In single precision, with zero for numbers near underflow, which slow the processor down."""
+    return np.ascontiguousarray(np.where(abs(values) < 1e-30, 0, values), np.float32)
+
+
 class _Adam:
     def __init__(self, values: np.ndarray) -> None:
         self._values, self._mean, self._square, self._steps = values, 0.0, 0.0, 0
 
-    def descend(self, slope: np.ndarray, rate: float) -> None:
+    def descend(self, slope: np.ndarray, rate: ArrayLike, size_penalty: ArrayLike = 0.0) -> None:
+        """One step, after which ``size_penalty`` draws each value towards zero but never past it."""
         self._steps += 1
         self._mean = 0.9 * self._mean + 0.1 * slope
         self._square = 0.999 * self._square + 0.001 * slope**2
-        spread = np.sqrt(self._square / (1 - 0.999**self._steps))
-        self._values -= rate * self._mean / (1 - 0.9**self._steps) / (spread + 1e-12)
+        stride = rate / (np.sqrt(self._square / (1 - 0.999**self._steps)) + 1e-12)
+        self._values -= stride * self._mean / (1 - 0.9**self._steps)
+        self._values -= np.clip(self._values, -stride * size_penalty, stride * size_penalty)

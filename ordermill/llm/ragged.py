@@ -120,6 +120,13 @@ class Ragged:
         """The rows as Arrow lists."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_bits(self, width: int) -> np.ndarray:
+        """Each row as ``width`` bits, packed into bytes, of which those at its values are set."""
+        bits = np.zeros((len(self), -(-width // 8)), np.uint8)
+        masks = (128 >> (self.values & 7)).astype(np.uint8)
+        np.bitwise_or.at(bits, (self.owners(), self.values >> 3), masks)
+        return bits
+
     def to_binary(self) -> pa.Array:
         """The bytes of each row."""
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]

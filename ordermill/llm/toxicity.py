@@ -3,12 +3,14 @@
 Pairwise factors let the model learn that an insult and the mention of a group are toxic together
 though harmless apart. A word or stem is one term if it occurs and another if it occurs again, which
 tells a tirade from a passing mention. Neither is diluted by the length of the text, so a few words
-can mark a very long document. Hashes have 64 bits, and only the terms that say most about the label
-get parameters, so no rare word inherits an insult's weight by collision.
+can mark a very long document. Every term has a weight and factors: the most telling and the
+commonest have their own, and the others share those of a hashed bucket. So a word with no effect
+alone can still be half of a toxic pair, and no rare word inherits a telling insult's weight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,30 +34,49 @@ _STEM_LENGTHS = (3, 4, 5, 6)
 class Learning:
     """The model is fitted on at most ``sample_rows`` labelled documents, chosen by hash.
 
-    It knows at most ``max_terms`` terms. Each must occur in ``min_documents`` of them, and depend
-    on the label with a G statistic of ``min_evidence``, by default the level of one in a thousand.
-    It must also change the odds ``min_odds_ratio`` times, since in a large sample the commonest
-    words pass any test of significance while telling next to nothing.
+    Up to ``max_terms`` terms are telling: they depend on the label with a G statistic of
+    ``min_evidence``, by default the level of one in a thousand. These and the ``common_terms``
+    commonest others are features of their own, if they occur in ``min_documents`` examples. All
+    other terms, unseen ones too, are hashed into ``buckets`` more features. An example is held as
+    one bit per feature, however long its text is.
     """
 
     sample_rows: int = 200_000
     max_terms: int = 2048
     min_documents: int = 2
     min_evidence: float = 10.83
-    min_odds_ratio: float = 2.0
+    common_terms: int = 1024
+    buckets: int = 4096
     fitting: Fitting = Fitting()
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The hashes of the known terms, and a machine whose features they are."""
+class Vocabulary:
+    """The hashes of the terms that are features of their own. The buckets are numbered next."""
 
     terms: pa.Array
+    buckets: int
+
+    def __len__(self) -> int:
+        return len(self.terms) + self.buckets
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The feature of each term."""
+        own = pc.index_in(hashes, value_set=self.terms).fill_null(-1).to_numpy()
+        return np.where(own >= 0, own, len(self.terms) + hashes % self.buckets).astype(np.int32)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A vocabulary, and a machine over its features."""
+
+    vocabulary: Vocabulary
     machine: FactorizationMachine
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each non-null text is toxic."""
-        return self.machine.probabilities(_features(texts, self.terms))
+        in_use = self.machine.parameters.any(axis=1)
+        return self.machine.probabilities(_features(texts, self.vocabulary, in_use))
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """That chance as a column. It depends on the whole, non-null text and on nothing else."""
@@ -78,17 +99,23 @@ def fit_toxicity(
     columns are ignored.
     """
     examples = _examples(ids_and_texts(docs), labels, learning.sample_rows)
-    terms = _telling_terms(examples, learning)
+    telling, common = _listed_terms(examples, learning)
+    vocabulary = Vocabulary(pa.concat_arrays([telling, common]), learning.buckets)
+    width = len(vocabulary)
 
     def featurise(batch: pa.RecordBatch) -> dict:
-        return {"toxic": batch["toxic"], "features": _features(batch["text"], terms).to_arrow()}
+        bits = _features(batch["text"], vocabulary, np.ones(width, bool)).to_bits(width)
+        return {"toxic": batch["toxic"], "features": [row.tobytes() for row in bits]}
 
-    rows = map_batches(examples, featurise, "toxic int, features array<int>")
+    rows = map_batches(examples, featurise, "toxic int, features binary")
     counted = materialize(rows.groupBy("toxic", "features").count(), "examples")
     table = lowest_hashes(counted, counted.count(), learning.sample_rows).toArrow()
-    features = Ragged.from_arrow(table["features"].combine_chunks())
+    bits = np.zeros((len(table), -(-width // 8)), np.uint8)
+    for row, features in zip(bits, table["features"]):
+        row[:] = np.frombuffer(features.as_py(), np.uint8)
     toxic, counts = table["toxic"].to_numpy(), table["count"].to_numpy()
-    return ToxicityModel(terms, fit_machine(features, toxic, counts, len(terms), learning.fitting))
+    unproven = np.arange(width) >= len(telling)
+    return ToxicityModel(vocabulary, fit_machine(bits, toxic, counts, unproven, learning.fitting))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float) -> DataFrame:
@@ -125,26 +152,29 @@ def _forms(words: pa.Array) -> tuple[np.ndarray, Ragged]:
     return hash_words(forms.dictionary).view(np.int64), runs.texts.expand(distinct)
 
 
-def _terms(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, Ragged]:
+def _terms(
+    texts: pa.Array, is_wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, Ragged]:
     """The hashes of the batch's terms, and each text's distinct terms as positions in that list.
 
-    Term ``2 * n`` is the first use of form ``n``, and the next term is its second use. If ``known``
-    is given, forms with neither term in it are skipped.
+    Term ``2 * n`` is the first use of form ``n``, and the next term is its second use. If
+    ``is_wanted`` is given, forms are skipped for which it accepts the hash of neither term.
     """
     words = split_words(texts)
     forms, by_word = _forms(words.distinct)
-    hashes = np.column_stack([forms, ~forms])
-    if known is not None:
-        by_word = by_word.where(np.isin(hashes, known).any(axis=1)[by_word.values])
+    hashes = np.column_stack([forms, ~forms]).ravel()
+    if is_wanted is not None:
+        by_word = by_word.where(is_wanted(hashes).reshape(-1, 2).any(axis=1)[by_word.values])
     held, counts = words.texts.expand(by_word).tally()
     uses = np.minimum(counts, 2)
-    return hashes.ravel(), Ragged(ranges(2 * held.values, uses), offsets_of(uses)[held.offsets])
+    return hashes, Ragged(ranges(2 * held.values, uses), offsets_of(uses)[held.offsets])
 
 
-def _features(texts: pa.Array, known: pa.Array) -> Ragged:
-    hashes, by_text = _terms(texts, known)
-    numbers = by_text.look_up(pc.index_in(hashes, value_set=known).fill_null(-1).to_numpy())
-    return numbers.where(numbers.values >= 0).tally()[0]
+def _features(texts: pa.Array, vocabulary: Vocabulary, in_use: np.ndarray) -> Ragged:
+    """Each text's distinct features, of those marked as ``in_use``."""
+    hashes, by_text = _terms(texts, lambda hashes: in_use[vocabulary.numbers(hashes)])
+    numbers = by_text.look_up(vocabulary.numbers(hashes))
+    return numbers.where(in_use[numbers.values]).tally()[0]
 
 
 def _count_terms(batch: pa.RecordBatch) -> dict:
@@ -155,8 +185,8 @@ def _count_terms(batch: pa.RecordBatch) -> dict:
     return {"term": hashes[seen], "documents": documents[seen], "toxic": toxic[seen]}
 
 
-def _telling_terms(examples: DataFrame, learning: Learning) -> pa.Array:
-    """The terms whose presence depends most on the label, by the likelihood-ratio test."""
+def _listed_terms(examples: DataFrame, learning: Learning) -> tuple[pa.Array, pa.Array]:
+    """The most telling terms by the likelihood-ratio test, and the commonest of the others."""
     all_documents, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     partial = map_batches(examples, _count_terms, "term long, documents long, toxic long")
     counts = partial.groupBy("term").agg(*(F.sum(x).alias(x) for x in ("documents", "toxic")))
@@ -165,17 +195,18 @@ def _telling_terms(examples: DataFrame, learning: Learning) -> pa.Array:
         sides = toxic, documents - toxic
         return sum(F.when(n > 0, n * F.log(n / documents)).otherwise(0.0) for n in sides)
 
-    def log_odds(toxic: Column, documents: Column) -> Column:
-        return F.log((toxic + 0.5) / (documents - toxic + 0.5))
-
     present = F.col("toxic"), F.col("documents")
     absent = all_toxic - F.col("toxic"), all_documents - F.col("documents")
     overall = F.lit(all_toxic), F.lit(all_documents)
     evidence = 2 * (log_likelihood(*present) + log_likelihood(*absent) - log_likelihood(*overall))
-    telling = counts.where(
-        (F.col("documents") >= learning.min_documents)
-        & (evidence >= learning.min_evidence)
-        & (F.exp(F.abs(log_odds(*present) - log_odds(*absent))) >= learning.min_odds_ratio)
+    rated = counts.where(F.col("documents") >= learning.min_documents).withColumn("g", evidence)
+    best = rated.orderBy(F.desc("g"), "term").limit(learning.max_terms)
+    most = learning.max_terms + learning.common_terms
+    commonest = rated.orderBy(F.desc("documents"), "term").limit(most)
+    listed = sorted(set(best.union(commonest).collect()), key=lambda x: (-x.g, x.term))
+    telling = [x for x in listed[: learning.max_terms] if x.g >= learning.min_evidence]
+    others = sorted(listed[len(telling) :], key=lambda x: (-x.documents, x.term))
+    return (
+        pa.array([x.term for x in telling], pa.int64()),
+        pa.array([x.term for x in others[: learning.common_terms]], pa.int64()),
     )
-    best = telling.orderBy(evidence.desc(), "term").limit(learning.max_terms)
-    return best.select("term").toArrow()["term"].combine_chunks()

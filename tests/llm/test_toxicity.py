@@ -54,6 +54,19 @@ def test_words_that_are_toxic_only_together_are_learnt(model):
     assert model.probabilities(pa.array(texts)) == pytest.approx(list(PHRASES.values()), abs=0.15)
 
 
+@pytest.mark.parametrize("limits", [{}, {"min_documents": 10_000}], ids=["listed", "hashed"])
+def test_a_pair_is_learnt_although_its_words_have_no_effect_alone(spark, limits):
+    # Every word is in as many toxic texts as clean ones.
+    pairs = list(PHRASES)[:4]
+    examples = list(enumerate(pairs * 300))
+    docs = documents(spark, [(n, f"{prose(n, 20)} {pair}") for n, pair in examples])
+    judged = [(n, PHRASES[pair]) for n, pair in examples]
+    labels = spark.createDataFrame(judged, "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels, Learning(**limits))
+    unseen = {f"{prose(9000 + n, 20)} {pair}": PHRASES[pair] for n, pair in enumerate(pairs * 10)}
+    assert list(model.probabilities(pa.array(list(unseen))) >= 0.3) == list(unseen.values())
+
+
 def test_a_repeated_stem_is_told_from_a_passing_mention(spark):
     phrases = {"goblin": 0, "goblins": 0, "goblin, goblin": 1, "goblins! Goblins": 1, "": 0}
     examples = list(enumerate(list(phrases) * 60))

@@ -20,6 +20,7 @@ _LAYOUT = frozenset(
     "article aside body center details dialog div dl fieldset figure footer form header html main "
     "menu nav ol section table ul".split()
 )
+_HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BOX = frozenset({"div", "main", "td"})
 _FURNITURE = frozenset(
     "aside button dialog footer form menu nav noscript object select svg template".split()
@@ -58,12 +59,17 @@ class Standing(IntEnum):
 
 
 class Line(NamedTuple):
-    """A block of text, how much of it is no link, and the number of the box that it lies in."""
+    """A block of text, how much of it is no link, and the number of the box that it lies in.
+
+    Sibling boxes have the same ``parent``: the main element if they are in one, else the next box.
+    """
 
     text: str = ""
     plain_chars: int = 0
     standing: Standing = Standing.UNDECLARED
     box: int | None = None
+    parent: int | None = None
+    is_heading: bool = False
 
 
 class _Element(NamedTuple):
@@ -73,6 +79,7 @@ class _Element(NamedTuple):
     box: int = 0
     number: int = 0
     chars_before: int = 0
+    parent: int = 0
 
 
 def strip_markup(page: str, gap: int) -> list[Line]:
@@ -156,7 +163,8 @@ class _Reader:
             # What stands between the links of a menu is no text either.
             plain_chars = min(self._plain_chars, len(text)) * (3 * self._plain_chars > len(text))
             inside = self._elements[-1]
-            self.lines.append(Line(text, plain_chars, inside.standing, inside.box))
+            place = inside.standing, inside.box, inside.parent
+            self.lines.append(Line(text, plain_chars, *place, inside.tag in _HEADING))
         self._fragments, self._plain_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -175,11 +183,16 @@ class _Reader:
             is_furniture = False
         elif not is_furniture and number not in self._wrappers:
             is_furniture = _is_furniture(tag, attributes, standing)
+        parent = number if tag == "main" else self._elements[-1].parent
         if tag == "article" or tag in _BOX and standing < Standing.ARTICLE:
+            if tag != "main" and standing == Standing.UNDECLARED:
+                parent = box
             box = number
         if tag in ("article", "main"):
             standing = max(standing, Standing[tag.upper()])
-        self._elements.append(_Element(tag, is_furniture, standing, box, number, self._page_chars))
+        self._elements.append(
+            _Element(tag, is_furniture, standing, box, number, self._page_chars, parent)
+        )
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -8,6 +8,7 @@ function" (2010).
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordermill.llm.columns import text_or_empty
-from ordermill.llm.html_lines import strip_markup
+from ordermill.llm.html_lines import Line, Standing, strip_markup
 from ordermill.llm.tasks import column_function
 
 
@@ -26,6 +27,9 @@ class LineBlocks:
     Links count as no text. Text counts ``emphasis`` times in the page's main element, and as many
     times more in an article. A stretch with a surge is kept if it holds ``min_share`` of what the
     largest one holds, and so are the other lines of the box that holds its longest line.
+
+    Unless that box is a declared article, its siblings with a surge are kept too, however small
+    their share, except for those that look like furniture.
     """
 
     window: int = 3
@@ -39,13 +43,27 @@ class LineBlocks:
         sizes = [line.plain_chars * self.emphasis**line.standing for line in lines]
         stretches = {each: sum(sizes[each.start : each.stop]) for each in self._stretches(sizes)}
         enough = self.min_share * max(stretches.values(), default=0)
-        kept, boxes = set(), set()
+        kept, boxes, parents = set(), set(), set()
         for stretch in (each for each in stretches if stretches[each] >= enough):
             kept.update(stretch)
-            boxes.add(lines[max(stretch, key=sizes.__getitem__)].box)
+            longest = lines[max(stretch, key=sizes.__getitem__)]
+            boxes.add(longest.box)
+            if longest.standing < Standing.ARTICLE:
+                parents.add(longest.parent)
+        siblings = defaultdict(list)
+        for line in (each for each in lines if each.parent in parents):
+            siblings[line.box].append(line)
+        surging = siblings.keys() & {lines[n].box for each in stretches for n in each}
+        boxes.update(box for box in surging if not self._looks_like_furniture(siblings[box]))
         kept.update(n for n, line in enumerate(lines) if line.box in boxes and sizes[n])
         return " ".join(lines[n].text for n in sorted(kept) if lines[n].text)
 
+    def _looks_like_furniture(self, box: list[Line]) -> bool:
+        """Whether a box is mostly links, or a remark: under two surges, or one with a heading."""
+        plain_chars = sum(line.plain_chars for line in box)
+        least = self.surge_chars * (1 if any(line.is_heading for line in box) else 2)
+        return plain_chars < least or 2 * plain_chars < sum(len(line.text) for line in box)
+
     def _stretches(self, sizes: list[int]) -> Iterator[range]:
         """The lines from the foot of each surge to the dive that follows it."""
         blocks = [sum(sizes[first : first + self.window]) for first in range(len(sizes) + 1)]

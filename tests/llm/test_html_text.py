@@ -36,6 +36,21 @@ def test_undeclared_neighbours_and_comments_are_set_off_by_their_boxes(box):
     assert main_text(page) == f"Title {FIRST} The end."
 
 
+@pytest.mark.parametrize("around", ["main", "div", "body"])
+@pytest.mark.parametrize("short", [f"<p>{FIRST}<p>{SECOND}", f"<p>{SECOND}", f"<h2>On</h2>{ASIDE}"])
+def test_unequal_sections_of_an_undeclared_article_are_all_kept(around, short):
+    sections = [short, f"<p>{prose(4, 150)}<p>{prose(5, 150)}", short]
+    boxes = "".join(f"<div>{each}</div>" for each in [*sections, f"<p>{SECOND}<ul>{LINKS}</ul>"])
+    words = re.sub("<[^>]*>", " ", " ".join(sections)).split()
+    assert main_text(f"<{around}>{boxes}</{around}>") == " ".join(words)
+
+
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_a_box_beside_declared_content_is_no_section_of_it(tag):
+    page = f"<{tag}><p>{FIRST}<p>{FIRST}</{tag}><div><h2>About us</h2><p>{SECOND}</div>"
+    assert main_text(page) == f"{FIRST} {FIRST}"
+
+
 def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
     page = f"""<title>{ASIDE}</title><body class="has-sidebar"><header>{FIRST}</header>
         <div id=cookie-notice>{FIRST}</div><main><article><header><h1>Head</h1></header>

@@ -18,7 +18,7 @@ from ordermill.sources.workspace import materialize
 
 MASK = "[SECRET]"
 
-_SPANS = "array<struct<start: long, rule: int, end: long, kind: string>>"
+_SPANS = "array<struct<start: long, rule: int, end: long, kind: string, secret_start: long>>"
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
@@ -69,8 +69,9 @@ def scan_secrets(
 ) -> DataFrame:
     """For each input ``row``, the ``spans`` of all secrets in its whole ``text``.
 
-    A span has ``start`` and exclusive ``end`` in code points, and the position and ``kind`` of its
-    ``rule``. Spans are ordered by start, ties by rule; those of different rules may overlap.
+    A span is a whole match. It has ``start`` and exclusive ``end`` in code points, the position and
+    ``kind`` of its ``rule``, and ``secret_start``, where the rule's group begins. Spans are ordered
+    by start, ties by rule; those of different rules may overlap.
     ``index`` is a stored ``trigram_index`` of the same documents, if there is one.
 
     A null or empty text has no spans. Rows with a null or repeated ``doc_id`` share postings, which
@@ -104,8 +105,9 @@ def scan_secrets(
 def mask_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES, mask: str = MASK
 ) -> DataFrame:
-    """The input rows, with ``mask`` in ``text`` for each run of overlapping ``scan_secrets`` spans.
+    """The input rows, with ``mask`` in ``text`` for each run of overlapping secrets.
 
+    What a match holds before its secret, such as the name of an assigned value, stays.
     ``n_chars``, if there is such a column, follows the new text. Rows without a secret, those
     with a null text among them, stay exactly as they are.
     """
@@ -132,14 +134,16 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
         return lengths(F.regexp_extract_all(text, pattern, group))
 
     def span(end: Column, length: Column) -> Column:
-        secret = F.struct(end - length, F.lit(number), end, F.lit(rule.kind))
-        return F.when(length >= rule.min_length, secret)
+        start, secret_start = end - length["match"], end - length["secret"]
+        found = F.struct(start, F.lit(number), end, F.lit(rule.kind), secret_start)
+        return F.when(length["secret"] >= rule.min_length, found)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(lengths(F.split(text, pattern)), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: gap + match))
         secrets = group_lengths(rule.group) if rule.group else matches
-        return F.array_compact(F.zip_with(ends, secrets, span).cast(_SPANS))
+        both = F.arrays_zip(matches.alias("match"), secrets.alias("secret"))
+        return F.array_compact(F.zip_with(ends, both, span).cast(_SPANS))
 
     return let(group_lengths(0), locate)
 
@@ -147,7 +151,7 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     # With starts and ends each sorted, text is uncovered from an end to the next start, if later.
     froms = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
-    tos = F.array_append(spans["start"], F.length(text).cast("long"))
+    tos = F.array_append(F.sort_array(spans["secret_start"]), F.length(text).cast("long"))
 
     def uncovered(code_points: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -7,20 +7,26 @@ so its work grows with the orders and not with the square of anyone's history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import windows
 from ordermill.operators.dedup import top_per_key
 from ordermill.operators.joins import lookup, stack
-from ordermill.operators.skew import find_groups
+from ordermill.operators.skew import find_groups, task_count
 from ordermill.sources.workspace import materialize, supersede
 
+TASK_ROWS_SETTING = "spark.ordermill.candidatesPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 # Imaginary steps added to each product, so that two buyers who agree do not look like certainty.
 _DOUBT = 5
 # The weight of a product's popularity; the weights of a customer's purchases add up to about 1.
 _POPULARITY_WEIGHT = 0.6
 _DEEPENING = 4
+_LANES_PER_TASK = 8
 
 
 def recommend_products(curated: DataFrame, places: int = 10) -> DataFrame:
@@ -31,16 +37,21 @@ def recommend_products(curated: DataFrame, places: int = 10) -> DataFrame:
     whole catalogue by all links, found by the threshold algorithm of Fagin, Lotem and Naor (2003):
     links and best sellers are read from the top, and only as deep as a customer needs to prove that
     nothing unread can place. A hot product's buyers therefore meet few of its links.
+
+    Candidates are listed and totalled in tasks of about ``spark.ordermill.candidatesPerTask`` rows.
     """
     weight = 1 / (F.col("recency") * (F.log("purchases") + 1))
     purchases = materialize(_purchases(curated).withColumn("weight", weight), "purchases")
     chart = materialize(_chart(purchases), "chart")
-    links = materialize(_links(purchases), "links")
+    targets = chart.selectExpr("product_id AS target", "popularity")
+    links = materialize(lookup(_links(purchases), targets, "target"), "links")
 
     scored, depth = [], 3 * places
     while True:
-        reading = _with_slack(purchases, links, depth)
-        seen = materialize(_seen_products(reading, links, chart, depth, places), "candidates")
+        reach = materialize(_reach(purchases, links, depth), "reach")
+        reading = materialize(_with_slack(purchases, reach), "reading")
+        read_links = links.where(F.col("link_place") <= depth)
+        seen = materialize(_seen_products(reading, read_links, reach, chart, places), "candidates")
         contenders = supersede(seen, _contenders(seen, reading, chart, places), "contenders")
         unsettled = materialize(_unsettled_customers(contenders, depth), "unsettled")
         settled = contenders.join(unsettled, "customer_id", "left_anti")
@@ -58,34 +69,76 @@ def _score(pull: Column, popularity: Column | None = None) -> Column:
     return pull + _POPULARITY_WEIGHT * (F.col("popularity") if popularity is None else popularity)
 
 
-def _with_slack(purchases: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Add ``slack``: the most that a purchase can add to a product by a link below this depth."""
-    unread = links.where(F.col("link_place") == depth + 1).select("product_id", "confidence")
-    slack = _exact(F.col("weight") * F.zeroifnull("confidence"))
-    return lookup(purchases, unread, "product_id").withColumn("slack", slack).drop("confidence")
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _dealt(rows: DataFrame, candidates: int, *keys: str) -> DataFrame:
+    """Spark sizes a task by the bytes that it reads, not by the candidates that come of them."""
+    tasks = max(task_count(rows.sparkSession), math.ceil(candidates / _task_rows(rows)))
+    return rows.repartition(tasks, *keys)
+
+
+def _reach(purchases: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Per linked product, the ``candidates`` that its buyers meet down to this depth.
+
+    They are spread over ``lanes``. ``unread`` is the confidence of the product's next link.
+    """
+    place = F.col("link_place")
+    linked = links.groupBy("product_id").agg(
+        F.count_if(place <= depth).alias("read"),
+        F.max(F.when(place == depth + 1, F.col("confidence"))).alias("unread"),
+    )
+    candidates = F.col("read") * F.col("count")
+    lanes = F.ceil(candidates * _LANES_PER_TASK / _task_rows(purchases))
+    return linked.join(purchases.groupBy("product_id").count(), "product_id").select(
+        "product_id", "unread", candidates.alias("candidates"), lanes.alias("lanes")
+    )
+
+
+def _with_slack(purchases: DataFrame, reach: DataFrame) -> DataFrame:
+    """Add each purchase's ``lane``, and ``slack``: the most that it can add by an unread link."""
+    added = {
+        "slack": _exact(F.col("weight") * F.zeroifnull("unread")),
+        "lane": F.pmod(F.xxhash64("customer_id"), F.col("lanes")),
+    }
+    reading = lookup(purchases, reach, "product_id").withColumns(added)
+    return reading.select("customer_id", "product_id", "recency", "purchases", "weight", *added)
 
 
 def _seen_products(
-    reading: DataFrame, links: DataFrame, chart: DataFrame, depth: int, places: int
+    reading: DataFrame, links: DataFrame, reach: DataFrame, chart: DataFrame, places: int
 ) -> DataFrame:
     """The unbought products met so far, with their ``pull`` and the slack that is ``spent``."""
-    linked = lookup(reading, links.where(F.col("link_place") <= depth), "product_id", how="inner")
+    by_link = reach.agg(F.sum("candidates")).first()[0] or 0
+    bought, customers, longest = reading.agg(
+        F.count("*"), F.count_if(F.col("recency") == 1), F.zeroifnull(F.max("purchases"))
+    ).first()
+    lane = ["product_id", "lane"]
+    each_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))
+    links = lookup(links, reach, "product_id", how="inner").withColumn("lane", each_lane)
+    linked = _dealt(reading, by_link, *lane).join(_dealt(links, by_link, *lane), lane)
     linked = linked.select(
         "customer_id",
         F.col("target").alias("product_id"),
+        "popularity",
         _exact(F.expr("weight * confidence")).alias("pull"),
         F.col("slack").alias("spent"),
     )
-    popular = lookup(_chart_places(reading, places), chart, "chart_place", how="inner")
+    top = materialize(chart.where(F.col("chart_place") <= longest + places), "best-sellers")
+    by_chart = bought + places * customers
+    buyers = _dealt(reading, by_chart, "customer_id", "recency")
+    popular = lookup(_chart_places(buyers, places), top, "chart_place", how="inner")
     owned = reading.select("customer_id", "product_id", F.lit(True).alias("owned"))
+    met = stack(linked, popular.drop("chart_place"), owned)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("pull", "spent"))
-    unbought = (
-        stack(linked, popular.select("customer_id", "product_id"), owned)
+    return (
+        _dealt(met, by_link + by_chart + bought, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
-        .agg(*sums, F.count("owned").alias("owned"))
+        .agg(*sums, F.max("popularity").alias("popularity"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
+        .drop("owned")
     )
-    return lookup(unbought, chart, "product_id").drop("owned", "chart_place")
 
 
 def _contenders(seen: DataFrame, reading: DataFrame, chart: DataFrame, places: int) -> DataFrame:

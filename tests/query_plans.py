@@ -47,12 +47,21 @@ def written_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
-def shuffled_rows(spark: SparkSession, action) -> int:
-    """How many rows all stages that the action runs write to shuffles."""
+def _stages_of(spark: SparkSession, action) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = int(str(context.dagScheduler().nextStageId()))
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, int(str(context.dagScheduler().nextStageId())))
     known = (stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage))
-    return sum(context.statusStore().lastStageAttempt(x).shuffleWriteRecords() for x in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def shuffled_rows(spark: SparkSession, action) -> int:
+    """How many rows all stages that the action runs write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def most_shuffled_rows_per_task(spark: SparkSession, action) -> float:
+    """The mean rows that a task writes to a shuffle, in the stage where that is highest."""
+    return max(x.shuffleWriteRecords() / max(1, x.numTasks()) for x in _stages_of(spark, action))

@@ -4,21 +4,25 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.models import recommendations
 from ordermill.models.cancellations import score_cancellations
 from ordermill.models.categories import suggest_categories
 from ordermill.models.demand import forecast_demand
-from ordermill.models.recommendations import recommend_products
+from ordermill.models.recommendations import TASK_ROWS_SETTING, recommend_products
 from ordermill.models.segments import MEASURES, segment_customers
 from ordermill.operators.dedup import keep_last
 from ordermill.queries import common, estimates
 from ordermill.queries.reports import CUSTOMER_VALUE_SQL
-from tests.builders import DAY_1, DAY_2, NOON, bronze_products, curated_orders, march
+from ordermill.session import scoped_settings
+from tests.builders import DAY_1, DAY_2, NOON, Stopped, bronze_products, curated_orders, march
 from tests.comparison import assert_same_rows, fetch, rows_of
+from tests.query_plans import most_shuffled_rows_per_task
 
 # Each model's query, and what must hold of every row that it returns.
 PROMISES = {
@@ -176,3 +180,25 @@ def test_recommendations_equal_those_from_scoring_the_whole_catalogue(spark):
         best = sorted(scores.values(), reverse=True)[:3]
         assert [row[3] for row in own] == pytest.approx(best, abs=1e-6)
         assert [scores[row[2]] for row in own] == pytest.approx(best, abs=1e-6)
+
+
+def test_the_candidates_of_a_best_seller_are_spread_over_enough_tasks(spark):
+    rows = [
+        {"customer_id": f"C{no}", "product_id": product}
+        for no in range(3_000)
+        for product in ("hub", f"spoke{no % 30}")
+    ]
+    curated, found = curated_orders(spark, *rows), []
+    limits = {TASK_ROWS_SETTING: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    def count_and_stop(seen, *_):
+        found.append(seen.count())
+        raise Stopped
+
+    def list_candidates():
+        with patch.object(recommendations, "_contenders", count_and_stop), pytest.raises(Stopped):
+            recommend_products(curated)
+
+    with scoped_settings(spark, limits):
+        assert most_shuffled_rows_per_task(spark, list_candidates) <= 6_000
+    assert found == [3_000 * 29]

@@ -22,7 +22,8 @@ from ordermill.sources.bronze import read_feeds
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.indexes import KeyIndex
 from ordermill.sources.lake import Silver
-from ordermill.sources.table import Table
+from ordermill.sources.table import Layout, Table
+from ordermill.sources.volume import Volume
 from ordermill.sources.workspace import cached, materialize, scratch_scope
 
 Loads = Collection[str | None]
@@ -73,8 +74,7 @@ def write_silver(
     if mode == "append":
         _order_index(silver).keep_up(orders)
     counts = silver.amendments.still_counts()
-    classified = classify_orders(orders.where(counts), rules)
-    _store(classified, products.where(counts), silver, run_id, WRITE_MODES[mode])
+    _store(orders.where(counts), products.where(counts), silver, run_id, rules, WRITE_MODES[mode])
 
 
 def _order_index(silver: Silver) -> KeyIndex:
@@ -82,19 +82,22 @@ def _order_index(silver: Silver) -> KeyIndex:
 
 
 def _store(
-    classified: DataFrame,
+    orders: DataFrame,
     products: DataFrame,
     silver: Silver,
     run_id: str,
-    write: Callable[[Table, DataFrame], None],
+    rules: Sequence[Rule],
+    write: Callable[[Table, DataFrame, Layout | None], None],
     sightings: DataFrame | None = None,
 ) -> None:
+    volume = Volume.of(orders)
+    classified = classify(prepare(orders, sightings, bulk=volume.is_bulk), rules)
     with cached(classified.drop(*_UNSTORED)) as classified:
         curated = _curated(classified, products, silver, run_id, sightings)
         run_together(
             classified.sparkSession,
-            lambda: write(silver.curated, curated),
-            lambda: write(silver.rejected, rejected_rows(classified, run_id)),
+            lambda: write(silver.curated, curated, volume.layout),
+            lambda: write(silver.rejected, rejected_rows(classified, run_id), None),
         )
 
 
@@ -145,12 +148,12 @@ def merge_loads(
         entries = index.enter(orders.where(is_among("load_date", loads)), history=orders)
     is_chosen = is_among("load_date", loads)
     sightings = entries.where(~is_chosen & counts).select("order_id", "load_date")
-    classified = classify(prepare(orders.where(is_chosen & counts), sightings), rules)
+    chosen = orders.where(is_chosen & counts)
 
-    def replace_chosen(table: Table, rows: DataFrame) -> None:
-        table.replace_where(is_chosen, rows)
+    def replace_chosen(table: Table, rows: DataFrame, layout: Layout | None) -> None:
+        table.replace_where(is_chosen, rows, layout)
 
-    _store(classified, products.where(counts), silver, run_id, replace_chosen, sightings)
+    _store(chosen, products.where(counts), silver, run_id, rules, replace_chosen, sightings)
     return loads
 
 

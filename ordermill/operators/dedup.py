@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.bloom import bounded_filter
 from ordermill.operators.skew import Groups, key_window, lane_count, salt
+from ordermill.sources.workspace import materialize
 
 Order = Sequence[str | Column]
 
@@ -53,3 +55,18 @@ def flag_repeats(rows: DataFrame, groups: Groups, order: Sequence[str], flag: st
         )
 
     return groups.route(rows, lambda cool: cool.withColumn(flag, is_behind()), in_two_stages)
+
+
+def flag_rare_repeats(
+    rows: DataFrame, groups: Groups, order: Sequence[str], flag: str
+) -> DataFrame:
+    """``flag_repeats`` for a single key whose values mostly occur once. The rows are read thrice.
+
+    Only the key is shuffled to find the repeated values. A Bloom filter of those misses none, so
+    the rows that it rules out are first rows, and stay in the task that read them.
+    """
+    (key,) = groups.keys
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated")
+    screen = bounded_filter(repeated, key)
+    ranked = flag_repeats(screen.possible_members(rows, key), groups, order, flag)
+    return ranked.unionByName(screen.certain_strangers(rows, key).withColumn(flag, F.lit(False)))

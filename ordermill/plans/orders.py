@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import blank_to_null, fold
 from ordermill.functions.times import parse_order_time, utc_day
-from ordermill.operators.dedup import flag_repeats, keep_first
+from ordermill.operators.dedup import flag_rare_repeats, flag_repeats, keep_first
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.rules import REASON, Rule, accepted, classify, refused
 from ordermill.operators.skew import find_groups
@@ -65,19 +65,26 @@ def interpret(orders: DataFrame) -> DataFrame:
     )
 
 
-def prepare(orders: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
+def prepare(
+    orders: DataFrame, sightings: DataFrame | None = None, *, bulk: bool = False
+) -> DataFrame:
     """Every bronze row with all the columns that rules may use.
 
     Repeats are judged before validity: after an invalid first row, its correction is a repeat.
     If ``orders`` are only some loads, ``sightings`` gives the ``order_id`` and ``load_date`` of
     rows in other loads, which take part in the ranking and are then left out.
+    ``bulk`` gives the same rows, but first looks for the repeated ids, to shuffle only their rows.
     """
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        flag = flag_rare_repeats if bulk else flag_repeats
+        return flag(rows, find_groups(rows, "order_id"), ARRIVAL, "is_repeat")
+
     cleaned = null_blank_ids(orders)
-    groups = find_groups(cleaned, "order_id")
     if sightings is None:
-        return interpret(flag_repeats(cleaned, groups, ARRIVAL, "is_repeat"))
+        return interpret(flagged(cleaned))
     rivals = stack(cleaned.withColumn("_own", F.lit(True)), sightings)
-    return interpret(flag_repeats(rivals, groups, ARRIVAL, "is_repeat").where("_own").drop("_own"))
+    return interpret(flagged(rivals).where("_own").drop("_own"))
 
 
 def classify_orders(orders: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
@@ -133,7 +140,7 @@ def derive_measures(valid: DataFrame) -> DataFrame:
 
 def curated_rows(valid: DataFrame, products: DataFrame, run_id: Column | str) -> DataFrame:
     """Accepted rows as the curated table holds them."""
-    enriched = enrich(derive_measures(valid), products)
+    enriched = derive_measures(enrich(valid, products))
     return enriched.withColumn("pipeline_run_id", F.lit(run_id)).select(*CURATED_ORDERS.names)
 
 

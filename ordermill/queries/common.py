@@ -19,6 +19,7 @@ from ordermill.session import run_together
 from ordermill.sources.exports import LINE_ARCHIVES, export_path, read_export
 from ordermill.sources.lake import Gold, Lake
 from ordermill.sources.lines import restore_files
+from ordermill.sources.volume import by_volume
 
 FIRST_RUN = "run_a"
 SECOND_RUN = "run_b"
@@ -91,7 +92,7 @@ def lake_with_bronze(spark: SparkSession, folder: str) -> Lake:
 
     def store(feed: str) -> None:
         rows = read_export(spark, folder, f"bronze_{feed}")
-        lake.table("bronze", feed, rows.schema).append(rows)
+        lake.table("bronze", feed, rows.schema).append(rows, by_volume)
 
     run_together(spark, *(partial(store, feed) for feed in FEEDS))
     return lake

@@ -27,6 +27,8 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Ids take far less room with this codec than with Spark's default.
+_CODEC = "zstd"
 
 # The columns of Spark's binary file source.
 _FILE_LISTING = """
@@ -136,21 +138,23 @@ class Table:
         self.finish_rewrites()
         self._write(rows, "append", layout=layout)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", layout=layout)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows and keep the files of all others."""
         self.finish_rewrites()
         self._write(rows, "overwrite", "dynamic")
 
-    def replace_where(self, is_chosen: Column, rows: DataFrame) -> None:
+    def replace_where(
+        self, is_chosen: Column, rows: DataFrame, layout: Layout | None = None
+    ) -> None:
         """``replace_partitions``, except that a chosen partition without new rows is emptied."""
         self.finish_rewrites()
         chosen = self.files().where(is_chosen).groupBy(F.col(self.partition).cast("string"))
         one_old_file_each = chosen.agg(F.min("path")).collect()
-        self._write(rows, "overwrite", "dynamic")
+        self._write(rows, "overwrite", "dynamic", layout)
         for value, old_file in one_old_file_each:
             if filesystem.exists(self.spark, old_file):
                 self._overwrite_with_nothing(value)
@@ -163,7 +167,7 @@ class Table:
         swap. Call that before reading the rows to be rewritten.
         """
         copy = OwnFolder(self.spark, child(self.path, _REWRITES), "rows")
-        self._declared_columns(rows).write.mode("append").parquet(copy.address)
+        self._declared_columns(rows).write.parquet(copy.address, "append", compression=_CODEC)
         filesystem.touch(self.spark, child(copy.address, _READY))
         self._apply(copy.address, self.schema, layout)
         copy.discard()
@@ -242,4 +246,4 @@ class Table:
         arranged = layout(rows) if layout else rows.hint("rebalance", self.partition)
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer = arranged.write.mode(mode).option("partitionOverwriteMode", scope)
-            writer.partitionBy(self.partition).parquet(self.path)
+            writer.partitionBy(self.partition).parquet(self.path, compression=_CODEC)

@@ -65,3 +65,8 @@ def shuffled_rows(spark: SparkSession, action) -> int:
 def most_shuffled_rows_per_task(spark: SparkSession, action) -> float:
     """The mean rows that a task writes to a shuffle, in the stage where that is highest."""
     return max(x.shuffleWriteRecords() / max(1, x.numTasks()) for x in _stages_of(spark, action))
+
+
+def shuffled_bytes(spark: SparkSession, action) -> int:
+    """How many bytes all stages that the action runs write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))

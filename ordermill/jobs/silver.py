@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import is_among
+from ordermill.functions.text import is_filled
 from ordermill.operators.rules import REASON, Rule, accepted, classify
 from ordermill.plans.orders import (
     STANDARD_RULES,
@@ -33,6 +34,9 @@ WRITE_MODES = {"replace": Table.replace, "append": Table.append}
 # Neither silver table takes these columns from a classified row.
 _UNSTORED = ("ingestion_timestamp", "pipeline_run_id", "is_repeat")
 
+# An index moves each arriving id several times, so it pays only below this share of all rows.
+_INDEXED_SHARE = 0.25
+
 
 def build_silver(
     spark: SparkSession,
@@ -135,17 +139,18 @@ def merge_loads(
     """Bring the given load dates of silver to what a full rebuild from ``orders`` would give.
 
     ``orders`` is all of bronze, but other loads are known through an index of their ids, which the
-    first merge makes. They are left alone unless one of the given loads takes a first arrival away
-    from them, or gives one up. Each load is replaced as a whole, so a repeated merge adds nothing.
+    first merge of under a quarter of the rows makes; until then their ids are read from bronze.
+    They are left alone unless one of the given loads takes a first arrival away from them, or gives
+    one up. Each load is replaced as a whole, so a repeated merge adds nothing.
     Returns all the loads that were written.
     """
     if not loads:
         return set()
-    loads, index, counts = set(loads), _order_index(silver), silver.amendments.still_counts()
-    entries = index.enter(orders.where(is_among("load_date", loads)), history=orders)
+    loads, counts = set(loads), silver.amendments.still_counts()
+    entries = _id_entries(orders, silver, loads)
     if displaced := _displaced_loads(entries, loads, counts, silver.amendments.corrections()):
         loads |= displaced
-        entries = index.enter(orders.where(is_among("load_date", loads)), history=orders)
+        entries = _id_entries(orders, silver, loads)
     is_chosen = is_among("load_date", loads)
     sightings = entries.where(~is_chosen & counts).select("order_id", "load_date")
     chosen = orders.where(is_chosen & counts)
@@ -157,6 +162,16 @@ def merge_loads(
     return loads
 
 
+def _id_entries(orders: DataFrame, silver: Silver, loads: Loads) -> DataFrame:
+    """Every load and run in which an id of the given loads occurs; other ids may come too."""
+    index = _order_index(silver)
+    if not index.exists():
+        sizes = Volume.of(orders).rows_by_load
+        if sum(sizes.get(load, 0) for load in loads) >= _INDEXED_SHARE * sum(sizes.values()):
+            return orders.where(is_filled(index.key)).select(index.key, *index.places)
+    return index.enter(orders.where(is_among("load_date", loads)), history=orders)
+
+
 def _displaced_loads(
     entries: DataFrame, loads: Loads, counts: Column, corrections: DataFrame | None
 ) -> set[str | None]:

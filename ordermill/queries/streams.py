@@ -23,6 +23,7 @@ from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Lake
 from ordermill.sources.lines import restore_files
 from ordermill.sources.table import Table
+from ordermill.sources.volume import by_volume
 from ordermill.streaming import monitors
 from ordermill.streaming.layers import bronze_stream, drain, gold_stream, silver_stream
 
@@ -65,7 +66,7 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     progress = lake.path("progress", "silver")
     _feed(
         bronze_orders(spark, folder),
-        orders.append,
+        partial(orders.append, layout=by_volume),
         lambda: drain(silver_stream(orders, products, lake.silver, FIRST_RUN, progress)),
     )
     return lake.silver.curated.read_or_empty()

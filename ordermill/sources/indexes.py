@@ -43,6 +43,10 @@ class KeyIndex:
     key: str
     places: tuple[str, ...]
 
+    def exists(self) -> bool:
+        """Whether the index has been made."""
+        return filesystem.exists(self.table.spark, child(self._folder(), _BUILT))
+
     def enter(self, arriving: DataFrame, history: DataFrame) -> DataFrame:
         """Add the arriving rows, and return all entries of their keys, old and new.
 
@@ -61,7 +65,7 @@ class KeyIndex:
 
     def keep_up(self, arriving: DataFrame) -> None:
         """Add the arriving rows, if there is an index to add them to."""
-        if filesystem.exists(self.table.spark, child(self._folder(), _BUILT)):
+        if self.exists():
             self.enter(arriving, history=arriving)
 
     def _entries(self, rows: DataFrame) -> DataFrame:

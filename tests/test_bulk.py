@@ -2,14 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from ordermill.jobs.silver import write_silver
-from ordermill.queries import gold
+from ordermill.jobs.silver import merge_loads, write_silver
+from ordermill.queries import gold, streams
 from ordermill.session import scoped_settings
 from ordermill.sources.lake import Lake
 from ordermill.sources.volume import BULK_ROWS_SETTING, by_volume
-from tests.builders import DAY_1, LOW_LIMITS, bronze_orders, bronze_products
+from tests.builders import DAY_1, DAY_2, LOW_LIMITS, bronze_orders, bronze_products
 from tests.comparison import assert_same_rows, fetch
-from tests.query_plans import plan_of, shuffled_bytes
+from tests.query_plans import plan_of, shuffled_bytes, shuffled_rows
 
 ALL_BULK = {BULK_ROWS_SETTING: "1"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,3 +45,37 @@ def test_a_bulk_withdrawal_equals_a_fresh_build(spark, awkward_tables):
     with scoped_settings(spark, ALL_BULK | LOW_LIMITS):
         found = gold.withdraw_ingest_runs(spark, awkward_tables)
     assert_same_rows(found, fetch(gold.WITHDRAW_INGEST_RUNS_SQL, awkward_tables))
+
+
+def test_merging_half_of_bronze_moves_each_id_only_a_few_times(spark, tmp_path):
+    orders = many_orders(spark, 5_000).union(
+        many_orders(spark, 5_000, DAY_2).withColumn("order_id", F.expr("order_id || '00'"))
+    )
+    products = bronze_products(spark, {})
+    whole, merged = (Lake(spark, str(tmp_path / name)).silver for name in ("whole", "merged"))
+    write_silver(orders, products, whole, "run")
+    write_silver(orders.where(F.col("load_date") == DAY_2), products, merged, "run")
+    with scoped_settings(spark, ALL_BULK | NO_BROADCAST):
+        cost = shuffled_rows(spark, lambda: merge_loads(orders, products, merged, [DAY_1], "run"))
+    assert cost < 4 * 10_000
+    for found, expected in zip(merged, whole):
+        assert_same_rows(found.read(), expected.read())
+
+
+def test_a_small_early_load_displaces_rows_through_the_index(spark, tmp_path):
+    orders = many_orders(spark, 10).union(many_orders(spark, 200, DAY_2))
+    products = bronze_products(spark, {})
+    whole, merged = (Lake(spark, str(tmp_path / name)).silver for name in ("whole", "merged"))
+    write_silver(orders, products, whole, "run")
+    write_silver(orders.where(F.col("load_date") == DAY_2), products, merged, "run")
+    with scoped_settings(spark, ALL_BULK):
+        assert merge_loads(orders, products, merged, [DAY_1], "run") == {DAY_1, DAY_2}
+    assert any(tmp_path.glob("merged/**/_index"))
+    for found, expected in zip(merged, whole):
+        assert_same_rows(found.read(), expected.read())
+
+
+def test_a_bulk_stream_ends_with_the_rows_of_the_batch_job(spark, awkward_tables):
+    with scoped_settings(spark, ALL_BULK):
+        found = streams.stream_bronze_to_silver(spark, awkward_tables)
+    assert_same_rows(found, fetch(streams.STREAM_BRONZE_TO_SILVER_SQL, awkward_tables))

@@ -35,6 +35,9 @@ _SEAL = secrets.token_hex(6)
 _NEXT_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)"""
 # How a value starts that the parser has turned into text by printing its numbers anew.
 _REPRINTED = r"""(?m)^(?:-?[0-9]++\.|-?0$|[\[{"])"""
+# Anything but a number in its one plain spelling: an exponent, a needless zero, a sign on zero, or
+# more digits than a double is sure to keep.
+_UNUSUAL_NUMBER = r"(?:-0|-?(?:[0-9.]{16}|[0-9]++(?:\.[0-9]++)?[eE]|[0-9]++\.[0-9]{2,}+(?<=0)))"
 
 # The only text that is accepted in place of a number.
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
@@ -68,9 +71,14 @@ def unseal(parsed: Column) -> Column:
     return F.when(is_whole, F.get(F.map_values(parsed["entries"]), 0))
 
 
-def may_be_reprinted(*texts: Column) -> Column:
-    """Whether any of these parsed text fields might hold a number in another form than written."""
-    return F.concat_ws("\n", *texts).rlike(_REPRINTED)
+def may_be_reprinted(line: Column, *texts: Column) -> Column:
+    """Whether any text field parsed from the line might hold a number in another form than written.
+
+    A number that is both written and printed in its plain spelling has not changed.
+    """
+    values = F.concat_ws("\n", *texts)
+    is_unusual = values.rlike(rf'(?m)^(?:[\[{{"]|{_UNUSUAL_NUMBER})')
+    return values.rlike(_REPRINTED) & (is_unusual | line.rlike(rf":\s*+{_UNUSUAL_NUMBER}"))
 
 
 def shield_numbers(line: Column) -> Column:

@@ -88,14 +88,15 @@ def parse_records(
     the line to ``corrupt_record``.
 
     Sound lines are parsed once, straight into the declared types. Only a faulty line is parsed
-    again, to see what is wrong with it, and only one with a fraction in a text field, to copy it.
+    again, to see what is wrong with it, and only one with an odd number as text, to copy it.
     """
     typed, untyped, line = F.col("_typed"), F.col("_untyped"), F.col("line_text")
     lenient = _retyped(schema, lambda field: field.dataType if _is_text(field) else VariantType())
     parsed = _with_object(lines.where(has_content("line_text")), "_typed", schema)
     parsed = _with_object(parsed, "_untyped", lenient, F.when(typed.isNull(), line))
     texts = StructType([field for field in schema if _is_text(field)])
-    is_inexact = may_be_reprinted(*(F.coalesce(typed[name], untyped[name]) for name in texts.names))
+    as_parsed = (F.coalesce(typed[name], untyped[name]) for name in texts.names)
+    is_inexact = may_be_reprinted(line, *as_parsed)
     parsed = _with_object(parsed, "_verbatim", texts, F.when(is_inexact, shield_numbers(line)))
 
     def salvaged(field: StructField) -> Column:

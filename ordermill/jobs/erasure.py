@@ -10,6 +10,7 @@ from ordermill.operators.joins import lookup
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Silver
 from ordermill.sources.table import Table
+from ordermill.sources.workspace import cached
 
 ERASED = "ERASED"
 
@@ -30,15 +31,17 @@ def erase_customers(customers: DataFrame, bronze: Table, silver: Silver) -> None
     """Put ``ERASED`` for every spelling of the ids in the column ``customer_id`` of ``customers``.
 
     Ids match without outer spaces and in either case, inside JSON records too. Only the loads that
-    hold one are rewritten, and no id is written anywhere on the way. After a stop, run it again.
-    Bronze goes last, so ``customers`` may be derived from it. Delivered files are not touched.
+    hold one are rewritten, and no id is written to a table on the way: Spark caches them until the
+    job ends. After a stop, run it again. Bronze goes last, so ``customers`` may be derived from it.
+    Delivered files are not touched.
     """
     people = customers.where(is_filled("customer_id")).select(fold("customer_id").alias("_person"))
     people = people.distinct().withColumn("_erase", F.lit(True))
-    for table in (*silver, bronze):
-        table.finish_rewrites()
-        _refuse_leftovers(table, people)
-        _erase(table.as_stored(), people)
+    with cached(people):
+        for table in (*silver, bronze):
+            table.finish_rewrites()
+            _refuse_leftovers(table, people)
+            _erase(table.as_stored(), people)
 
 
 def _erase(table: Table, people: DataFrame) -> None:

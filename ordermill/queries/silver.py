@@ -33,6 +33,7 @@ from ordermill.session import run_together
 from ordermill.sources.exports import export_path
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Lake, Silver
+from ordermill.sources.volume import by_volume
 
 
 def _build(spark: SparkSession, folder: str, silver: Silver) -> Silver:
@@ -226,7 +227,9 @@ def erase_customers(
     lake = Lake.scratch(spark)
     bronze, silver = lake.table("bronze", "orders", BRONZE_ORDERS), lake.silver
     orders = bronze_orders(spark, folder)
-    run_together(spark, lambda: bronze.append(orders), lambda: _build(spark, folder, silver))
+    run_together(
+        spark, lambda: bronze.append(orders, by_volume), lambda: _build(spark, folder, silver)
+    )
     erasure.erase_customers(erasure.lapsed_customers(bronze.read(), last_load), bronze, silver)
 
     record = F.inline(F.array(F.from_json("raw_record", RAW_ORDERS)))

@@ -2,13 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from ordermill.jobs.erasure import ERASED, erase_customers
 from ordermill.jobs.silver import merge_loads, write_silver
 from ordermill.queries import gold, streams
+from ordermill.schemas import BRONZE_ORDERS
 from ordermill.session import scoped_settings
 from ordermill.sources.lake import Lake
 from ordermill.sources.volume import BULK_ROWS_SETTING, by_volume
 from tests.builders import DAY_1, DAY_2, LOW_LIMITS, bronze_orders, bronze_products
-from tests.comparison import assert_same_rows, fetch
+from tests.comparison import assert_same_rows, fetch, rows_of
 from tests.query_plans import plan_of, shuffled_bytes, shuffled_rows
 
 ALL_BULK = {BULK_ROWS_SETTING: "1"}
@@ -79,3 +81,12 @@ def test_a_bulk_stream_ends_with_the_rows_of_the_batch_job(spark, awkward_tables
     with scoped_settings(spark, ALL_BULK):
         found = streams.stream_bronze_to_silver(spark, awkward_tables)
     assert_same_rows(found, fetch(streams.STREAM_BRONZE_TO_SILVER_SQL, awkward_tables))
+
+
+def test_erasure_works_out_its_customers_once(spark, lake):
+    orders, bronze = bronze_orders(spark, {}, {}), lake.table("bronze", "orders", BRONZE_ORDERS)
+    bronze.append(orders)
+    write_silver(orders, bronze_products(spark, {}), lake.silver, "run")
+    customers = spark.range(10_000).repartition(4).selectExpr("'C' || id % 2 AS customer_id")
+    assert shuffled_rows(spark, lambda: erase_customers(customers, bronze, lake.silver)) < 20_000
+    assert rows_of(bronze.read(), "customer_id") == [(ERASED,), (ERASED,)]

@@ -33,7 +33,7 @@ from ordermill.session import run_together
 from ordermill.sources.exports import export_path
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import Lake, Silver
-from ordermill.sources.volume import by_volume
+from ordermill.sources.volume import Volume, by_volume
 
 
 def _build(spark: SparkSession, folder: str, silver: Silver) -> Silver:
@@ -62,7 +62,8 @@ BRONZE_TO_SILVER_REJECTED_SQL = f"WITH {sql.ORDERS} FROM rejected"
 def restart_silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Rerun a build that wrote only the curated table, and account for every bronze order."""
     orders, silver = bronze_orders(spark, folder), Lake.scratch(spark).silver
-    silver.curated.replace(curate(orders, bronze_products(spark, folder), FIRST_RUN))
+    first_attempt = curate(orders, bronze_products(spark, folder), FIRST_RUN)
+    silver.curated.replace(first_attempt, Volume.of(orders).layout)
     return account_for_orders(orders, _build(spark, folder, silver))
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs.erasure import ERASED, erase_customers
 from ordermill.jobs.silver import merge_loads, write_silver
-from ordermill.queries import gold, streams
+from ordermill.queries import gold, silver, streams
 from ordermill.schemas import BRONZE_ORDERS
 from ordermill.session import scoped_settings
 from ordermill.sources.lake import Lake
 from ordermill.sources.volume import BULK_ROWS_SETTING, by_volume
 from tests.builders import DAY_1, DAY_2, LOW_LIMITS, bronze_orders, bronze_products
 from tests.comparison import assert_same_rows, fetch, rows_of
-from tests.query_plans import plan_of, shuffled_bytes, shuffled_rows
+from tests.query_plans import plan_of, shuffled_bytes, shuffled_rows, written_plans
 
 ALL_BULK = {BULK_ROWS_SETTING: "1"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -90,3 +90,10 @@ def test_erasure_works_out_its_customers_once(spark, lake):
     customers = spark.range(10_000).repartition(4).selectExpr("'C' || id % 2 AS customer_id")
     assert shuffled_rows(spark, lambda: erase_customers(customers, bronze, lake.silver)) < 20_000
     assert rows_of(bronze.read(), "customer_id") == [(ERASED,), (ERASED,)]
+
+
+def test_neither_attempt_of_a_bulk_restart_shuffles_curated_orders_by_load(spark, awkward_tables):
+    with scoped_settings(spark, ALL_BULK), written_plans(spark) as plans:
+        found = silver.restart_silver_build(spark, awkward_tables)
+    assert ["REBALANCE" in plan for plan in plans if "product_name" in plan] == [False, False]
+    assert_same_rows(found, fetch(silver.RESTART_SILVER_BUILD_SQL, awkward_tables))

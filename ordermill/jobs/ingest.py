@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.functions.columns import is_among, quoted
+from ordermill.functions.columns import quoted
 from ordermill.operators.parsing import infer_schema, parse_records
 from ordermill.plans.lineage import IngestRun, path_load_date
 from ordermill.session import run_together
 from ordermill.sources.frames import distinct_values
 from ordermill.sources.lake import bronze_table
 from ordermill.sources.ledger import Ledger
-from ordermill.sources.lines import list_files, read_lines
+from ordermill.sources.lines import address_day, list_files, read_lines
 from ordermill.sources.table import Table, unshuffled
 from ordermill.sources.workspace import materialize, scratch_scope
 
@@ -90,7 +90,8 @@ def append_once(
     pending = materialize(ledger.pending(files), "pending-files")
     if not (days := distinct_values(pending, path_load_date())):
         return
-    lines = _of_files(lines.where(is_among(path_load_date(), days)), pending)
+    is_due = address_day().isin(distinct_values(pending, address_day()))
+    lines = _of_files(lines.where(is_due), pending)
 
     def stored_part(rows: DataFrame) -> DataFrame:
         by_path = run.load_date_mode == "FROM_PATH"

@@ -34,6 +34,14 @@ def _with_files(scan: DataFrame, *columns: Column) -> DataFrame:
     )
 
 
+def address_day() -> Column:
+    """The first load date in ``source_file_uri``, or the empty text.
+
+    Spark repeats a filter on files for each of their lines, so this one decodes nothing.
+    """
+    return F.regexp_extract("source_file_uri", r"load_date(?:=|%253D)(\d{4}-\d{2}-\d{2})", 1)
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     return _with_files(text, F.col("value").alias("line_text"))
 

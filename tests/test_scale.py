@@ -131,6 +131,17 @@ def test_the_ingest_plans_do_not_grow_with_the_number_of_files(spark, tmp_path):
     assert plan_size(100) == pytest.approx(plan_size(2), rel=0.01)
 
 
+def test_new_files_are_picked_without_decoding_the_path_of_each_line(spark, lake):
+    bronze = lake.bronze("orders")
+    for day in (DAY_1, DAY_2):
+        deliver(lake, "orders", day, ORDER)
+        with written_plans(spark) as plans:
+            ingest_new_files(lake.path("raw", "orders"), bronze, IngestRun("run"))
+    filters = re.findall(rf"- Filter .*{DAY_2}.*", "".join(plans))
+    assert filters and all(x.count("regexp_extract") == 1 and "replace" not in x for x in filters)
+    assert sorted(rows_of(bronze.read(), "load_date")) == [(DAY_1,), (DAY_2,)]
+
+
 def test_a_restatement_opens_only_the_loads_that_hold_its_dates(spark, lake):
     loads = {DAY_1: [1], DAY_2: [2], DAY_3: [1, 3], None: [2]}
     rows = [{"load_date": load, "order_date": march(day)} for load in loads for day in loads[load]]

@@ -1,5 +1,6 @@
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,25 @@ def test_encoding_equals_the_tokenizer_whatever_is_remembered(name):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
+def test_a_known_word_is_not_tokenized_again_for_its_case_or_punctuation(plain_ids):
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), end_id=2)
+    encoder.encode(pa.array(["kettle , . ?!"]))
+    text = "Kettle, KETTLE. kettle?! keTTle"
+    with patch.object(encoder, "_tokenizer") as tokenizer:
+        assert encoder.encode(pa.array([text]))[0].tolist() == list(plain_ids(text))
+    assert not tokenizer.mock_calls
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_equals_the_tokenizer_around_capitals_and_punctuation(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    parts = ["", "It", "s", "'", ".", ",", "?!", "$_", "Éß", "İ", "\u0301", "7", "<|endoftext|>"]
+    texts = ["".join(word) for word in product(parts, repeat=4)]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    encoded = TextEncoder(tokenizer_file(name), end_id=2).encode(pa.array(texts))
+    assert [ids.tolist() for ids in encoded] == expected
+
+
 def test_a_batch_without_any_word_gives_end_ids(encoder):
     assert encoder.encode(pa.array(["", " "])).to_arrow().to_pylist() == [[2], [2]]
 
